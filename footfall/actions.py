@@ -40,15 +40,10 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: T.St
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def snapshot(periods: DataFrame) -> DataFrame:
-    """Evaluate a result of one row per day or month now, so that later writes can't change it."""
-    return periods.sparkSession.createDataFrame(periods.toArrow(), periods.schema)
-
-
 def calendar_values(rows: DataFrame, period: Column | str) -> list[str]:
-    """The distinct hours, days or months in ``rows``, in order. The calendar bounds their number.
+    """The distinct days or months in ``rows``, in order. The calendar bounds their number.
 
     They come as text, because wrong device clocks reach years that Python's dates can't hold.
     """
-    values = rows.withColumn("period", F.col(period) if isinstance(period, str) else period).select("period")
-    return sorted(row[0] for row in values.distinct().select(F.col("period").cast("string")).collect() if row[0])
+    values = rows.select(period).toDF("period").distinct().select(F.col("period").cast("string"))
+    return sorted(row.period for row in values.collect() if row.period)

@@ -59,9 +59,19 @@ def parse_array_members(text: Column) -> Column:
     return F.coalesce(parse_strict(text, f"array<{OBJECT}>"), mixed)
 
 
-def last_value(keys: Column, values: Column, key: str) -> Column:
-    """The value that an object gives last for ``key``, null if it gives none."""
-    return F.get(values, F.size(keys) - F.array_position(F.reverse(keys), key))
+def last_value(members: Column, key: str) -> Column:
+    """The value that a parsed object gives last for ``key``, null if it gives none."""
+    keys = F.map_keys(members)
+    return F.get(F.map_values(members), F.size(keys) - F.array_position(F.reverse(keys), key))
+
+
+def last_entries(members: Column) -> Column:
+    """The ``key`` and ``value`` of a parsed object's members; of a key written twice, only the later."""
+    keys, entries = F.map_keys(members), F.map_entries(members)
+    without_repeats = F.filter(
+        entries, lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+    )
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(without_repeats)
 
 
 def tag_literals(text: Column) -> Column:
@@ -86,6 +96,11 @@ def kind_of(tagged: Column) -> Column:
     )
 
 
+def untagged_string(tagged: Column) -> Column:
+    """The original of a key or string read from ``tag_literals`` text."""
+    return F.substr(tagged, F.lit(2))
+
+
 def written_number(tagged: Column) -> Column:
     """The original spelling of a number read from ``tag_literals`` text; null for other values."""
     return F.when(tagged.rlike("^[-0-9]"), F.substring_index(tagged, ":", 1))

@@ -4,7 +4,7 @@ Spark's ``date_trunc``, ``date_format`` and ``timestamp_diff`` pass a ``timestam
 session's zone, which moves instants that fall into a daylight-saving gap. Nothing here does.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -27,10 +27,25 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min)
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """The days from ``first`` through ``last``."""
+    return [first + offset * DAY for offset in range((last - first).days + 1)]
+
+
+def in_utc(value: datetime) -> datetime:
+    """An instant as a UTC time without zone. One that has no zone is taken as UTC already."""
+    return value.replace(tzinfo=None) - (value.utcoffset() or timedelta())
+
+
 def instant(value: datetime) -> Column:
-    """A UTC instant as a literal. A value with a zone is converted; one without is taken as UTC."""
-    in_utc = value.replace(tzinfo=None) - (value.utcoffset() or timedelta())
-    return F.expr(f"TIMESTAMP_NTZ '{in_utc.isoformat(' ')}'")
+    """An instant as a literal."""
+    return F.expr(f"TIMESTAMP_NTZ '{in_utc(value)}'")
+
+
+def instant_for(column: str, instants: Mapping[date, datetime]) -> Column:
+    """The instant that ``instants`` gives for the value of a date column; null for other dates."""
+    cases = " ".join(f"WHEN DATE '{day}' THEN TIMESTAMP_NTZ '{in_utc(value)}'" for day, value in instants.items())
+    return F.expr(f"CASE {column} {cases} END" if cases else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
 def day_of(moment: Column | str) -> Column:
@@ -48,18 +63,24 @@ def month_of(moment: Column | str) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
+def start_of(day: Column | str) -> Column:
+    """The instant at which a date begins."""
+    return _column(day).cast("timestamp_ntz")
+
+
+def hour_of(moment: Column | str) -> Column:
+    """The instant at which the UTC hour begins."""
+    return start_of(day_of(moment)) + F.hour(moment).cast("interval hour")
+
+
 def following_midnight(moment: Column | str) -> Column:
     """The instant at which the UTC day ends."""
-    return F.date_add(day_of(moment), 1).cast("timestamp_ntz")
+    return start_of(F.date_add(day_of(moment), 1))
 
 
-def floor_to(moment: Column | str, step: timedelta) -> Column:
-    """Round an instant down to a whole number of ``step`` since midnight."""
-    if step % timedelta(seconds=1) or DAY % step:
-        raise ValueError(f"a day can't be cut into steps of {step}")
-    day_start = day_of(moment).cast("timestamp_ntz")
-    seconds = (_column(moment) - day_start).cast("bigint")
-    return day_start + (seconds - seconds % int(step.total_seconds())).cast("interval second")
+def time_window(moment: Column | str, length: timedelta, step: timedelta | None = None) -> Column:
+    """The window, with ``start`` and ``end``, that an instant falls into; with a ``step``, a row for each."""
+    return F.window(moment, f"{length.total_seconds():f} seconds", f"{(step or length).total_seconds():f} seconds")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -74,9 +95,9 @@ def in_interval(moment: Column | str, start: datetime | None, end: datetime | No
     return inside if end is None else inside & (value < instant(end))
 
 
-def is_among(column: str, values: Iterable[object], data_type: str = "date") -> Column:
-    """Whether a column has one of the given dates, instants or numbers, as literals that prune a scan."""
-    literals = ", ".join(f"CAST('{value}' AS {data_type})" for value in values)
+def is_among(column: str, days: Iterable[date | str]) -> Column:
+    """Whether a date column has one of the given values, as literals that prune a scan."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
     return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 

@@ -16,6 +16,16 @@ def optional(name: str, data_type: T.DataType) -> T.StructField:
     return T.StructField(name, data_type, nullable=True)
 
 
+def counts(*names: str) -> list[T.StructField]:
+    """Required columns that count something."""
+    return [required(name, T.LongType()) for name in names]
+
+
+def instants(*names: str) -> list[T.StructField]:
+    """Required columns that hold a UTC time."""
+    return [required(name, T.TimestampNTZType()) for name in names]
+
+
 EVENT_KEY = ("distinct_id", "event_time")
 
 CLEAN_RECORD = T.StructType(
@@ -40,6 +50,11 @@ CLEAN_RECORD = T.StructType(
 )
 RECORD_COLUMNS = tuple(CLEAN_RECORD.names)
 
+USER = required("distinct_id", T.LongType())
+EVENT_TIME = required("event_time", T.TimestampNTZType())
+EVENT_DATE = required("event_date", T.DateType())
+EVENT_MONTH = required("event_month", T.DateType())
+USER_COUNT = optional("cnt", T.LongType())
 LOAD_STAMP = required("dl_updated_at", T.TimestampNTZType())
 BATCH_START = required("batch_start", T.TimestampNTZType())
 
@@ -49,8 +64,8 @@ EVENT = T.StructType(
 )
 STAGED_EVENT = T.StructType([BATCH_START, *CLEAN_RECORD])
 
-DAU = T.StructType([required("event_date", T.DateType()), optional("cnt", T.LongType()), LOAD_STAMP])
-MAU = T.StructType([required("event_month", T.DateType()), optional("cnt", T.LongType()), LOAD_STAMP])
+DAU = T.StructType([EVENT_DATE, USER_COUNT, LOAD_STAMP])
+MAU = T.StructType([EVENT_MONTH, USER_COUNT, LOAD_STAMP])
 
 PULL_FILE = T.StructType([required("path", T.StringType()), required("content", T.StringType())])
 STAGED_FILE = T.StructType([required("file_name", T.StringType()), required("content", T.StringType())])

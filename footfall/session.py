@@ -1,4 +1,4 @@
-"""The Spark session for the command line and for local runs."""
+"""Spark sessions for the command line, for local runs and for reads that need settings of their own."""
 
 from collections.abc import Mapping
 
@@ -8,7 +8,7 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column costs several round trips to the JVM each.
+    # Recording the Python call site of every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -22,3 +22,12 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A sibling of ``spark`` with the same SQL settings except those given. ``spark`` isn't changed."""
+    sibling = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    for key, value in {**changed_since_start, **settings}.items():
+        sibling.conf.set(key, value)
+    return sibling

@@ -25,11 +25,31 @@ def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(EXTRACT_SCHEMAS[table]).parquet(extract_path(data_dir, table))
 
 
-def with_periods(events: DataFrame) -> DataFrame:
-    """Add ``event_month`` and ``event_date``, which the stored event table has as partition columns."""
-    return events.withColumns({"event_month": month_of("event_time"), "event_date": day_of("event_time")})
+def with_periods(rows: DataFrame) -> DataFrame:
+    """Add the ``event_month`` and ``event_date`` of each row's ``event_time``."""
+    return rows.withColumns({"event_month": month_of("event_time"), "event_date": day_of("event_time")})
+
+
+def with_batch_date(rows: DataFrame) -> DataFrame:
+    """Add ``batch_date``, the day of each row's ``batch_start``."""
+    return rows.withColumn("batch_date", day_of("batch_start"))
+
+
+def as_events(rows: DataFrame) -> DataFrame:
+    """Event rows in the shape that reports take, which is that of ``Warehouse.events.read()``."""
+    return with_periods(rows).withColumn("load_date", day_of("dl_updated_at"))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An extract's events in the shape that reports take: that of ``Warehouse.events.read()``."""
-    return with_periods(read_extract(spark, data_dir, "event_data"))
+    """An extract's event table."""
+    return as_events(read_extract(spark, data_dir, "event_data"))
+
+
+def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An extract's typed rows that await loading."""
+    return with_batch_date(read_extract(spark, data_dir, "staged_events"))
+
+
+def read_stored_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """An extract's daily and monthly metric table."""
+    return read_extract(spark, data_dir, "dau_stored"), read_extract(spark, data_dir, "mau_stored")

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +12,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        given = context._jvm.org.apache.hadoop.fs.Path(path)
+        given = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self._spark = spark
         self._storage = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._storage.makeQualified(given)
@@ -32,14 +30,18 @@ class Location:
         """Whether there is a file or folder here."""
         return self._storage.exists(self._path)
 
+    def count(self, pattern: str) -> int:
+        """How many entries of this folder match a glob pattern."""
+        return len(self._matches(pattern))
+
     def holds(self, pattern: str) -> bool:
         """Whether anything in this folder matches a glob pattern."""
-        return bool(self._storage.globStatus((self / pattern)._path))
+        return self.count(pattern) > 0
 
     def find(self, pattern: str) -> list[Location]:
-        """What matches a glob pattern in this folder."""
-        matches = self._storage.globStatus((self / pattern)._path) or []
-        return [Location(self._spark, match.getPath().toString()) for match in matches]
+        """What matches a glob pattern in this folder, ordered by name."""
+        paths = sorted(match.getPath().toString() for match in self._matches(pattern))
+        return [Location(self._spark, path) for path in paths]
 
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
@@ -48,14 +50,6 @@ class Location:
         self._storage.mkdirs(self._path)
         self._storage.deleteOnExit(self._path)
 
-    @contextmanager
-    def working_folder(self) -> Iterator[Location]:
-        """A new subfolder that is removed if the block succeeds, and stays for recovery if it fails."""
-        folder = self / uuid.uuid4().hex
-        self._storage.mkdirs(folder._path)
-        yield folder
-        self._storage.delete(folder._path, True)
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._storage.open(self._path)
@@ -72,8 +66,11 @@ class Location:
         finally:
             stream.close()
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._storage.globStatus((self / pattern)._path) or []
+
 
 def listed_files(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()`` in one call to the JVM instead of one per file."""
-    java = scan.sparkSession.sparkContext._jvm.java
-    return java.lang.String.join("\n", scan._jdf.inputFiles()).splitlines()
+    strings = getattr(scan.sparkSession.sparkContext._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\r\n", scan._jdf.inputFiles()).splitlines()

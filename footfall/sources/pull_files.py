@@ -2,7 +2,7 @@
 
 Devices are polled about once a minute, and each pull is saved as
 ``YYYY-MM-DD/YYYYMMDD-HHMMSS.json``, named by its pull time. A *location* of such files is either
-the folder above the dated folders, or a ``.parquet`` archive that holds one file per row.
+the folder above the dated folders, or an archive that holds one file per row.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,78 +15,72 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.actions import local_frame
-from footfall.functions.times import HOUR, floor_to, parse_compact_instant
+from footfall.functions.times import parse_compact_instant
 from footfall.scratch import new_folder
+from footfall.session import with_settings
+from footfall.sources.archives import is_archive, read_archive
 from footfall.sources.filesystem import Location, listed_files
 
 # A file stream ignores files that are this much older than its newest one; the default is a week.
 NEVER_TOO_OLD = "36500d"
 
 _PULL_PATH = r"^\d{4}-\d\d-\d\d/(\d{8}-\d{6})\.json\z"
-_IN_DATED_FOLDER = r"^\d{4}-\d\d-\d\d/\w[\w.-]*\z"
+_IN_DATED_FOLDER = r"^\d{4}-\d\d-\d\d/\w[\w.-]{0,200}\z"
 _ANY_DAY = "????-??-??"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def pull_time(path: Column | str = "path") -> Column:
-    """The time at which a file was pulled; null for a path that isn't that of a pull file."""
-    return parse_compact_instant(F.regexp_extract(path, _PULL_PATH, 1))
+def pull_time() -> Column:
+    """The time at which a file was pulled; null for a ``path`` that isn't that of a pull file."""
+    return parse_compact_instant(F.regexp_extract("path", _PULL_PATH, 1))
 
 
-def pull_hour(path: Column | str = "path") -> Column:
-    """The start of the hourly batch that a pull file belongs to."""
-    return floor_to(pull_time(path), HOUR)
+def pull_folder() -> Column:
+    """The name of the dated folder in ``path``."""
+    return F.substring_index("path", "/", 1)
 
 
-def _path_and_content(files: DataFrame) -> DataFrame:
-    # Filters on a path that comes from the file metadata are applied to the listing, before any file is opened.
-    path = F.substring_index("_metadata.file_path", "/", -2)
-    return files.select(path.alias("path"), F.col("content").cast("string"))
+def read_pull_files(spark: SparkSession, location: str, folders: Iterable[date | str] | None = None) -> DataFrame:
+    """The files at a location, or only those in the given dated ``folders``."""
+    names = None if folders is None else sorted(map(str, folders))
+    if is_archive(location):
+        files = read_archive(spark, location, schemas.PULL_FILE)
+        prefixes = [""] if names is None else [f"{name}/" for name in names]
+        return files.where(" OR ".join(f"startswith(path, '{prefix}')" for prefix in prefixes) or "false")
+    filled, empty = _read_folders(spark, location, _ANY_DAY if names is None else f"{{{','.join(names)}}}")
+    return filled.unionByName(empty)
 
 
-def read_pull_files(spark: SparkSession, location: str, days: Iterable[date] | None = None) -> DataFrame:
-    """The files at a location, or only those in the folders of ``days``."""
-    folders = None if days is None else sorted(day.isoformat() for day in days)
-    if not location.endswith(".parquet"):
-        return _read_folders(spark, location, _ANY_DAY if folders is None else f"{{{','.join(folders)}}}")
-    archive = spark.read.schema(schemas.PULL_FILE).parquet(location)
-    if folders is None:
-        return archive
-    return archive.where(" OR ".join(f"startswith(path, '{folder}/')" for folder in folders) or "false")
-
-
-def _read_folders(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The files in the folders that match ``pattern``.
-
-    Spark lists files of zero bytes but never scans them. They are failed pulls that must be
-    reported, so they are added from that listing, which has at most one pull per second.
-    """
-    if not Location(spark, root).holds(pattern):
+def read_empty_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files of zero bytes at a location, which a stream never delivers."""
+    if is_archive(location):
         return local_frame(spark, [], schemas.PULL_FILE)
-    scan = spark.read.format("binaryFile").schema(_BINARY_FILE).load(f"{root}/{pattern}")
-    filled = _path_and_content(scan)
-    listed = local_frame(spark, [("/".join(uri.split("/")[-2:]), "") for uri in listed_files(scan)], schemas.PULL_FILE)
-    return filled.unionByName(listed.join(filled, "path", "left_anti"))
-
+    return _read_folders(spark, location, _ANY_DAY)[1]
 
-def stream_pull_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files in the dated folders under ``root``, as they appear. Files of zero bytes give no row."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", NEVER_TOO_OLD)
-    return _path_and_content(reader.load(f"{root}/{_ANY_DAY}"))
 
+def stream_pull_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files at a location as they appear, however old they are."""
+    reader = _small_file_session(spark).readStream.option("maxFileAge", NEVER_TOO_OLD)
+    if is_archive(location):
+        return reader.schema(schemas.PULL_FILE).parquet(f"{location}/*.parquet")
+    return _path_and_content(reader.format("binaryFile").schema(_BINARY_FILE).load(f"{location}/{_ANY_DAY}"))
 
-def restore_folders(spark: SparkSession, archive: str, days: Iterable[date] | None = None) -> str:
-    """Unpack an archive, unchanged, into dated folders in scratch space and return their location.
 
-    Tasks can give files names of their own only on a mounted file system. On other storage the
-    archive itself is returned, which every job reads just as well.
-    """
+def new_raw_location(spark: SparkSession) -> str:
+    """An empty location in scratch space: dated folders where tasks can name files, else an archive."""
     folder = Location(spark, new_folder(spark, "raw"))
-    root = folder.mounted_path
-    if root is None:
-        return archive
+    return folder.uri if folder.mounted_path else f"{folder.uri}/pull_files.parquet"
+
+
+def write_pull_files(files: DataFrame, location: str) -> None:
+    """Add files, unchanged, to a location from ``new_raw_location``. Paths outside dated folders are left out."""
+    dated = files.where(F.col("path").rlike(_IN_DATED_FOLDER))
+    if is_archive(location):
+        dated.write.mode("append").parquet(location)
+        return
+    root = Location(files.sparkSession, location).mounted_path
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
                 target = Path(root, path.as_py())
@@ -94,12 +88,36 @@ def restore_folders(spark: SparkSession, archive: str, days: Iterable[date] | No
                 target.write_bytes(content.as_buffer())
             yield batch.select(["path"])
 
-    files = read_pull_files(spark, archive, days).where(F.col("path").rlike(_IN_DATED_FOLDER))
-    files.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
-    return folder.uri
+    dated.mapInArrow(unpack, "path string").write.format("noop").mode("append").save()
 
 
-PULL_TIMES_SQL = r"""
-SELECT *, try_strptime(regexp_extract(path, '^\d{4}-\d\d-\d\d/(\d{8}-\d{6})\.json$', 1), '%Y%m%d-%H%M%S') AS pull_time
-FROM pull_files
-"""
+def _small_file_session(spark: SparkSession) -> SparkSession:
+    """By default Spark would read only 32 small files per task, and look each new one up in a task of its own."""
+    return with_settings(
+        spark,
+        {
+            "spark.sql.files.openCostInBytes": "64k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        },
+    )
+
+
+def _path_and_content(files: DataFrame) -> DataFrame:
+    # Filters on a path that comes from the file metadata are applied to the listing, before any file is opened.
+    path = F.substring_index("_metadata.file_path", "/", -2)
+    return files.select(path.alias("path"), F.col("content").cast("string"))
+
+
+def _read_folders(spark: SparkSession, root: str, pattern: str) -> tuple[DataFrame, DataFrame]:
+    """The files with content and those of zero bytes, in the folders that match ``pattern``.
+
+    Spark lists files of zero bytes but never scans them. They are failed pulls that must be
+    reported, so they are taken from that listing, which has at most one pull per second.
+    """
+    if pattern == "{}" or not Location(spark, root).holds(pattern):
+        nothing = local_frame(spark, [], schemas.PULL_FILE)
+        return nothing, nothing
+    scan = _small_file_session(spark).read.format("binaryFile").schema(_BINARY_FILE).load(f"{root}/{pattern}")
+    filled = _path_and_content(scan)
+    listed = local_frame(spark, [("/".join(uri.split("/")[-2:]), "") for uri in listed_files(scan)], schemas.PULL_FILE)
+    return filled, listed.join(filled, "path", "left_anti")

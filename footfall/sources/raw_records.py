@@ -5,15 +5,16 @@ file is skipped whole. A key means the same with or without ``$``, and of two sp
 record the later counts. Keys outside the declared schema are dropped.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import json_text
 from footfall.functions.geo import parse_coordinate
 from footfall.functions.ids import short_user_id
-from footfall.functions.times import parse_iso_instant
+from footfall.functions.times import hour_of, parse_iso_instant
 from footfall.schemas import RECORD_COLUMNS
-from footfall.sources.pull_files import PULL_TIMES_SQL, pull_hour, pull_time
+from footfall.sources.extracts import extract_path
+from footfall.sources.pull_files import pull_time, read_pull_files
 
 OK = "ok"
 
@@ -44,7 +45,7 @@ def classify_files(files: DataFrame) -> DataFrame:
         .otherwise("invalid_json")
     )
     return (
-        files.withColumn("batch_start", pull_hour())
+        files.withColumn("batch_start", hour_of(pull_time()))
         .withColumn("objects", F.when(is_pull, json_text.parse_objects(content)))
         .withColumn("status", status)
     )
@@ -55,12 +56,16 @@ def _members(record: Column, tagged: Column) -> Column:
     plain, tags = F.map_values(record), F.map_values(tagged)
     as_written = F.zip_with(plain, tags, lambda value, tag: F.coalesce(json_text.written_number(tag), value))
     return F.struct(
-        F.transform(F.map_keys(record), lambda key: F.replace(key, F.lit("$"))).alias("keys"),
+        F.reverse(F.transform(F.map_keys(record), lambda key: F.replace(key, F.lit("$")))).alias("keys"),
         F.coalesce(as_written, plain).alias("values"),
         tags.alias("tags"),
     )
 
 
+def _last(part: str, key: str) -> Column:
+    return F.expr(f"get(record.{part}, size(record.keys) - array_position(record.keys, '{key}'))")
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per record of the pull files, and one with a null ``position`` per file without records.
 
@@ -80,15 +85,14 @@ def parse_files(files: DataFrame) -> DataFrame:
     records = members.select(
         "path", "batch_start", "status", "content", F.posexplode_outer("members").alias("index", "record")
     )
-    keys, values = F.col("record.keys"), F.col("record.values")
     texts = records.select(
         "path",
         (F.col("index") + 1).alias("position"),
         "batch_start",
         "status",
         "content",
-        json_text.last_value(keys, F.col("record.tags"), "elements").alias("elements_tag"),
-        *[json_text.last_value(keys, values, key).alias(column) for key, column in RAW_KEYS.items()],
+        _last("tags", "elements").alias("elements_tag"),
+        *[_last("values", key).alias(column) for key, column in RAW_KEYS.items()],
     )
     elements = F.col("elements")
     was_string = json_text.kind_of(F.col("elements_tag")) == "string"
@@ -125,63 +129,17 @@ def parse_records(files: DataFrame) -> DataFrame:
     return records_of(parse_files(files))
 
 
-ISO_INSTANT_SQL = r"""
-CASE WHEN regexp_full_match(raw_timestamp, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
-     THEN make_timestamp(epoch_us(try_cast(raw_timestamp AS TIMESTAMPTZ))) END
-"""
+def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``path`` and ``content`` of an extract's raw files."""
+    return read_pull_files(spark, extract_path(data_dir, "pull_files"))
 
-FILE_STATUS_SQL = f"""
-SELECT *,
-       CASE WHEN pull_time IS NULL THEN 'ignored'
-            WHEN members IS NULL THEN 'invalid_json'
-            WHEN len([m FOR m IN members IF m IS NULL OR json_type(m) <> 'OBJECT']) > 0 THEN 'wrong_shape'
-            ELSE 'ok' END AS status
-FROM (
-    SELECT *,
-           CASE WHEN NOT json_valid(content) THEN NULL
-                WHEN json_type(content) = 'ARRAY' THEN json_extract(content, '$[*]')
-                ELSE [content::JSON] END AS members
-    FROM ({PULL_TIMES_SQL})
-)
-"""
 
-RAW_MEMBERS_SQL = f"""
-SELECT path, pull_time, position, member.id AS place, member.key AS raw_key, member.type, member.value
-FROM (
-    SELECT path, pull_time, unnest(members) AS object, generate_subscripts(members, 1)::INT AS position
-    FROM ({FILE_STATUS_SQL}) WHERE status = 'ok'
-)
-LEFT JOIN json_each(object) AS member ON true
-"""
+def read_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records of an extract's raw files."""
+    return parse_records(read_raw_files(spark, data_dir))
 
-RAW_RECORDS_SQL = f"""
-SELECT path, position, pull_time, date_trunc('hour', pull_time) AS batch_start,
-       r['distinct_id'] ->> '$' AS raw_id,
-       r['previous_id'] ->> '$' AS previous_id,
-       r['timestamp'] ->> '$' AS raw_timestamp,
-       try_cast(left(regexp_replace(raw_id, '[^0-9]', '', 'g'), 4) AS BIGINT) AS distinct_id,
-       nullif(r['elements']::VARCHAR, 'null') AS elements,
-       r['event'] ->> '$' AS event,
-       {ISO_INSTANT_SQL} AS event_time,
-       split_part(path, '/', 2) AS file,
-       r['geoip_city_name'] ->> '$' AS geoip_city_name,
-       r['geoip_continent_code'] ->> '$' AS geoip_continent_code,
-       r['geoip_continent_name'] ->> '$' AS geoip_continent_name,
-       r['geoip_country_code'] ->> '$' AS geoip_country_code,
-       r['geoip_country_name'] ->> '$' AS geoip_country_name,
-       try_cast(r['geoip_latitude'] ->> '$' AS DOUBLE) AS geoip_latitude,
-       try_cast(r['geoip_longitude'] ->> '$' AS DOUBLE) AS geoip_longitude,
-       r['geoip_subdivision_1_code'] ->> '$' AS geoip_subdivision_1_code,
-       r['geoip_subdivision_1_name'] ->> '$' AS geoip_subdivision_1_name,
-       r['geoip_time_zone'] ->> '$' AS geoip_time_zone,
-       r['uuid'] ->> '$' AS uuid
-FROM (
-    SELECT path, position, pull_time, map(list(name), list(value)) AS r
-    FROM (
-        SELECT path, position, pull_time, coalesce(replace(raw_key, '$', ''), '') AS name,
-               last(value ORDER BY place) AS value
-        FROM ({RAW_MEMBERS_SQL}) GROUP BY ALL
-    )
-    GROUP BY ALL
-)
-"""
+
+def run_raw_records_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An extract's raw records, typed and cleaned, with their file, position, original id and element count."""
+    element_count = F.json_array_length("elements").alias("element_count")
+    return read_raw_records(spark, data_dir).select("path", "position", "raw_id", *RECORD_COLUMNS, element_count)

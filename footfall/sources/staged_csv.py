@@ -2,9 +2,10 @@
 
 A batch is named ``output_<start>_<end>...csv`` after the bounds of its hour. Feeds differ in the
 columns they send, so every file is read by its own header. A *location* of batches is either a
-folder, or a ``.parquet`` archive that holds one file per row.
+folder, or an archive that holds one file per row.
 """
 
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +16,22 @@ from footfall.actions import local_frame
 from footfall.functions.csv_text import split_fields, split_records, unquote
 from footfall.functions.geo import parse_coordinate
 from footfall.functions.ids import whole_user_id
-from footfall.functions.times import parse_compact_instant, parse_iso_instant
+from footfall.functions.times import in_utc, parse_compact_instant, parse_iso_instant
 from footfall.schemas import RECORD_COLUMNS
-from footfall.sources.extracts import read_extract
+from footfall.sources.archives import is_archive, read_archive
+from footfall.sources.extracts import extract_path, with_batch_date
 from footfall.sources.filesystem import Location
-from footfall.sources.raw_records import ISO_INSTANT_SQL
 
 # A file is parsed as one value, so the writer keeps each to a few tens of megabytes.
 RECORDS_PER_FILE = 100_000
 
 _BATCH_NAME = r"(?s)^output_(\d{14})_.*\.csv\z"
+_BATCH_DAY = r"(?s)^output_(\d{8}).*\.csv\z"
 
 
 def batch_name(start: datetime, end: datetime) -> str:
     """The name of the batch that holds the pulls of an interval."""
-    return f"output_{start:%Y%m%d%H%M%S}_{end:%Y%m%d%H%M%S}.csv"
+    return f"output_{in_utc(start):%Y%m%d%H%M%S}_{in_utc(end):%Y%m%d%H%M%S}.csv"
 
 
 def write_batch(records: DataFrame, folder: str, name: str) -> None:
@@ -37,33 +39,44 @@ def write_batch(records: DataFrame, folder: str, name: str) -> None:
 
     The batch is a folder of parts, each with a header of sorted column names and every value quoted.
     """
-    writer = records.select(*sorted(RECORD_COLUMNS)).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.csv(
-        f"{folder}/{name}",
-        mode="overwrite",
+    writer = records.select(*sorted(RECORD_COLUMNS)).write.options(
         header=True,
         quoteAll=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+        maxRecordsPerFile=RECORDS_PER_FILE,
     )
+    writer.csv(f"{folder}/{name}", mode="overwrite")
 
 
-def read_staged_files(spark: SparkSession, location: str, prefix: str = "output_") -> DataFrame:
-    """The ``file_name`` and ``content`` of the batches at a location whose name begins with ``prefix``."""
-    if location.endswith(".parquet"):
-        archive = spark.read.schema(schemas.STAGED_FILE).parquet(location)
-        return archive.where(F.col("file_name").startswith(prefix))
-    if not Location(spark, location).holds(f"{prefix}*"):
-        return local_frame(spark, [], schemas.STAGED_FILE)
-    name = F.regexp_extract("_metadata.file_path", r"/(output_[^/]*)(?:/part-[^/]*)?\z", 1)
-    files = spark.read.text(f"{location}/{prefix}*", wholetext=True)
-    return files.select(name.alias("file_name"), F.col("value").alias("content"))
+def read_staged_files(spark: SparkSession, location: str, prefixes: Sequence[str] = ("output_",)) -> DataFrame:
+    """The files at a location whose name has one of the ``prefixes``: file_name, content, batch_start.
 
-
-def read_batch_day(spark: SparkSession, location: str, day: date) -> DataFrame:
-    """The rows of all batches that start on ``day``, as ``parse_staged_files`` gives them."""
-    return parse_staged_files(read_staged_files(spark, location, f"output_{day:%Y%m%d}"))
+    ``batch_start`` is null if the name gives none.
+    """
+    pattern = f"{{{','.join(prefixes)}}}*"
+    if is_archive(location):
+        wanted = " OR ".join(f"startswith(file_name, '{prefix}')" for prefix in prefixes)
+        files = read_archive(spark, location, schemas.STAGED_FILE).where(wanted or "false")
+    elif prefixes and Location(spark, location).holds(pattern):
+        name = F.regexp_extract("_metadata.file_path", r"/(output_[^/]*)(?:/part-[^/]*)?\z", 1)
+        texts = spark.read.text(f"{location}/{pattern}", wholetext=True)
+        files = texts.select(name.alias("file_name"), F.col("value").alias("content"))
+    else:
+        files = local_frame(spark, [], schemas.STAGED_FILE)
+    return files.withColumn("batch_start", parse_compact_instant(F.regexp_extract("file_name", _BATCH_NAME, 1)))
+
+
+def read_batch_days(spark: SparkSession, location: str, days: Iterable[date]) -> DataFrame:
+    """The parsed rows of all batches of the given days, with their ``batch_date``, ready for the load.
+
+    A file whose name gives only the day counts as that day's first batch.
+    """
+    files = read_staged_files(spark, location, [f"output_{day:%Y%m%d}" for day in days])
+    day_start = parse_compact_instant(F.concat(F.regexp_extract("file_name", _BATCH_DAY, 1), F.lit("000000")))
+    return with_batch_date(parse_staged_files(files.withColumn("batch_start", F.coalesce("batch_start", day_start))))
 
 
 def parse_staged_files(files: DataFrame) -> DataFrame:
@@ -72,10 +85,7 @@ def parse_staged_files(files: DataFrame) -> DataFrame:
     Columns are matched by name; absent ones, empty fields and unreadable numbers and times are null.
     A record with more or fewer fields than its header has no values and the reason 'field_count'.
     """
-    start = parse_compact_instant(F.regexp_extract("file_name", _BATCH_NAME, 1))
-    split = files.where(start.isNotNull()).select(
-        "file_name", start.alias("batch_start"), split_records(F.col("content")).alias("records")
-    )
+    split = files.where(F.col("batch_start").isNotNull()).withColumn("records", split_records(F.col("content")))
     headed = split.withColumn("header", F.transform(split_fields(F.get("records", 0)), unquote))
     places = ", ".join(f"array_position(header, '{name}') - 1" for name in RECORD_COLUMNS)
     records = headed.withColumn("places", F.expr(f"array({places})")).selectExpr(
@@ -112,38 +122,4 @@ def well_formed_rows(files: DataFrame) -> DataFrame:
 
 def run_staged_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """All staged CSV batches of an extract as one typed table."""
-    return well_formed_rows(read_extract(spark, data_dir, "staged_files"))
-
-
-STAGED_CSV_READ_SQL = rf"""
-WITH lines AS (
-    SELECT file_name, batch_start, unnest(found) AS line, generate_subscripts(found, 1) AS number
-    FROM (
-        SELECT file_name, regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+') AS found,
-               try_strptime(regexp_extract(file_name, '^output_(\d{{14}})_.*\.csv$', 1), '%Y%m%d%H%M%S') AS batch_start
-        FROM staged_files
-    )
-    WHERE batch_start IS NOT NULL
-), split AS (
-    SELECT *, [nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
-               FOR f IN regexp_extract_all(',' || line, ',((?:"[^"]*"|[^",])*)', 1)] AS fields
-    FROM lines
-), named AS (
-    SELECT file_name, body.batch_start, map(head.fields, list_resize(body.fields, len(head.fields))) AS r,
-           r['event_time'] AS raw_timestamp
-    FROM split AS body JOIN split AS head USING (file_name)
-    WHERE head.number = 1 AND body.number > 1 AND len(body.fields) = len(head.fields)
-)
-SELECT file_name, batch_start,
-       try_cast(regexp_extract(r['distinct_id'], '^[0-9]+$') AS BIGINT) AS distinct_id,
-       r['elements'] AS elements, r['event'] AS event, {ISO_INSTANT_SQL} AS event_time, r['file'] AS file,
-       r['geoip_city_name'] AS geoip_city_name,
-       r['geoip_continent_code'] AS geoip_continent_code, r['geoip_continent_name'] AS geoip_continent_name,
-       r['geoip_country_code'] AS geoip_country_code, r['geoip_country_name'] AS geoip_country_name,
-       try_cast(r['geoip_latitude'] AS DOUBLE) AS geoip_latitude,
-       try_cast(r['geoip_longitude'] AS DOUBLE) AS geoip_longitude,
-       r['geoip_subdivision_1_code'] AS geoip_subdivision_1_code,
-       r['geoip_subdivision_1_name'] AS geoip_subdivision_1_name,
-       r['geoip_time_zone'] AS geoip_time_zone, r['uuid'] AS uuid
-FROM named
-"""
+    return well_formed_rows(read_staged_files(spark, extract_path(data_dir, "staged_files")))

@@ -1,70 +1,75 @@
 """Stored tables: plain partitioned Parquet with a declared schema.
 
-Every change is one Spark write, so it is committed only when all its tasks have succeeded and
-lost executors leave no trace in it. A table takes one writing job at a time.
+Every change is a Spark write, so it is committed only when all its tasks have succeeded and lost
+executors leave no trace in it. A table takes one writing job at a time.
 """
 
+import json
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
-from footfall.actions import local_frame
+from footfall.actions import calendar_values, local_frame
+from footfall.functions.times import day_of, is_among
 from footfall.sources.filesystem import Location
 
 _SCHEMA_FILE = "_schema.json"
+_RESTORED_FILE = "_RESTORED"
 
 
 @dataclass(frozen=True)
-class Partition:
-    """One level of folders: its column, the SQL expression that fills it, and its type."""
+class Period:
+    """A date column that exists for the layout: the ``unit`` (day, month or year) in which ``source`` lies."""
 
     name: str
-    expression: str
-    data_type: T.DataType = T.DateType()
+    unit: str
+    source: str
 
-
-def by_day(name: str, source: str) -> Partition:
-    """A folder per UTC date of ``source``."""
-    return Partition(name, f"CAST({source} AS DATE)")
-
-
-def by_month(name: str, source: str) -> Partition:
-    """A folder per UTC month of ``source``."""
-    return Partition(name, f"trunc(CAST({source} AS DATE), 'month')")
-
-
-def by_year(name: str, source: str) -> Partition:
-    """A folder per UTC year of ``source``."""
-    return Partition(name, f"trunc(CAST({source} AS DATE), 'year')")
+    def of(self, moment: str) -> str:
+        """SQL for the first day of the period that holds ``moment``."""
+        day = f"CAST({moment} AS DATE)"
+        return day if self.unit == "day" else f"trunc({day}, '{self.unit}')"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The definition of a table. Its key must decide the partition, so that equal keys always meet."""
+    """The definition of a table. Its key must decide the partition, so that equal keys always meet.
+
+    ``partitions`` are the folder levels, each a declared column or a period. Files are sorted by
+    ``cluster_by``. ``skip_by`` periods are stored in the files, because Spark skips row groups by
+    their statistics for a date but not for a ``timestamp_ntz``.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
-    partitions: tuple[Partition, ...] = ()
+    partitions: tuple[Period | str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    skip_by: tuple[Period, ...] = ()
 
     @property
     def partition_columns(self) -> list[str]:
         """The names of the folder levels, outermost first."""
-        return [partition.name for partition in self.partitions]
+        return [level.name if isinstance(level, Period) else level for level in self.partitions]
+
+    @property
+    def calendar(self) -> list[Period]:
+        """The folder levels that are periods. They all have the same source, the column that dates a row."""
+        return [level for level in self.partitions if isinstance(level, Period)]
 
     @property
-    def derived_partitions(self) -> list[Partition]:
-        """The partitions whose columns exist only for the layout."""
-        return [partition for partition in self.partitions if partition.name not in self.schema.names]
+    def added_columns(self) -> list[Period]:
+        """The columns that exist only for the layout."""
+        return [*self.skip_by, *self.calendar]
 
     @property
     def stored_schema(self) -> T.StructType:
-        """The declared columns, followed by those that exist only for the layout."""
-        derived = [T.StructField(partition.name, partition.data_type) for partition in self.derived_partitions]
-        return T.StructType([*self.schema, *derived])
+        """The declared columns, followed by the added ones."""
+        return T.StructType([*self.schema, *[T.StructField(added.name, T.DateType()) for added in self.added_columns]])
 
 
 class Table:
@@ -80,23 +85,23 @@ class Table:
         """The table's folder."""
         return Location(self.spark, self.path)
 
-    def has_data(self) -> bool:
-        """Whether any write has left data files, as far as the folder's listing tells."""
-        return self.folder.holds("[^_.]*")
-
     def create(self, seed: DataFrame | None = None) -> None:
         """Create the table, holding ``seed`` if given. An existing table is checked but left as it is."""
         declaration = self.folder / _SCHEMA_FILE
         if declaration.exists():
-            if declaration.read_text() != self.layout.schema.json():
+            if self.declared_schema() != self.layout.schema:
                 raise ValueError(f"{self.path} was created with another schema")
             return
-        if seed is not None and not self.has_data():
+        if seed is not None and not self.folder.holds("[^_.]*"):
             self.append(seed)
         declaration.write_text(self.layout.schema.json())
 
+    def declared_schema(self) -> T.StructType:
+        """The schema that the table was created with, as read from storage."""
+        return T.StructType.fromJson(json.loads((self.folder / _SCHEMA_FILE).read_text()))
+
     def read(self) -> DataFrame:
-        """The rows with their partition columns, for filters that prune. An unwritten table is empty."""
+        """The rows with the added columns, for filters that prune. An unwritten table is empty."""
         if not self.folder.exists():
             return local_frame(self.spark, [], self.layout.stored_schema)
         return self.spark.read.schema(self.layout.stored_schema).parquet(self.path)
@@ -105,14 +110,34 @@ class Table:
         """The rows with just their declared columns."""
         return self.read().selectExpr(*self.layout.schema.names)
 
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days of this table's calendar that ``rows`` fall on."""
+        return calendar_values(rows, day_of(self.layout.calendar[0].source))
+
+    def read_partitions_of(self, days: Collection[date | str]) -> DataFrame:
+        """All rows of the partitions that the given days fall into."""
+        dates = [f"DATE '{day}'" for day in days]
+        tests = [f"{level.name} IN ({', '.join(map(level.of, dates))})" for level in self.layout.calendar]
+        return self.read().where(" AND ".join(tests) if days else "false")
+
+    def read_days(self, days: Collection[date | str]) -> DataFrame:
+        """The rows of the given days, from only the partitions that can hold them."""
+        rows, finest = self.read_partitions_of(days), self.layout.calendar[-1]
+        return rows if finest.unit == "day" else rows.where(is_among(f"CAST({finest.source} AS DATE)", days))
+
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as they would be stored: columns matched by name and typed, partition columns added."""
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.layout.schema]
-        derived = [f"{partition.expression} AS {partition.name}" for partition in self.layout.derived_partitions]
-        return rows.selectExpr(*typed, *derived)
+        """``rows`` as they would be stored: columns matched by name and typed, layout columns added."""
+        typed = [f"CAST({column.name} AS {column.dataType.simpleString()})" for column in self.layout.schema]
+        added = [added.of(added.source) for added in self.layout.added_columns]
+        names = self.layout.stored_schema.names
+        return rows.selectExpr(*[f"{value} AS {name}" for value, name in zip(typed + added, names, strict=True)])
+
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Conformed rows dealt to tasks so that a small partition gets one file and a large one many."""
+        return self.conform(rows).hint("rebalance", *self.layout.partition_columns)
 
     def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Add ``rows`` as new files."""
+        """Add ``rows`` as new files. Callers that have already dealt the rows to tasks don't ``rebalance``."""
         self._writer(rows, rebalance).mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
@@ -122,25 +147,31 @@ class Table:
         writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def replace(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Replace the whole content. ``rows`` must not read this table."""
-        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
+        writer = self._writer(rows, rebalance=True).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
         self.create()
 
-    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
-        """A writer that refuses nulls in required columns and clusters each file.
+    def stranded_rows(self) -> Iterator[DataFrame]:
+        """What each killed ``replace_partitions`` had written but not yet moved into place.
 
-        Rebalancing gives a small partition one file and spreads a large one over many tasks. Callers
-        that have already dealt the rows to tasks turn it off.
+        Spark commits such a write by removing each old partition and then moving the new one in from a
+        staging folder. A staging folder is given once: it is marked when the caller asks for the next.
         """
+        for staging in self.folder.find(".spark-staging-*"):
+            if staging.holds("*=*") and not staging.holds(_RESTORED_FILE):
+                reader = self.spark.read.schema(self.layout.stored_schema).option("basePath", staging.uri)
+                yield reader.parquet(f"{staging.uri}/*=*")
+                (staging / _RESTORED_FILE).write_text("")
+
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
+        """A writer that refuses nulls in required columns and clusters each file."""
         folders = self.layout.partition_columns
-        arranged = self.conform(rows).selectExpr(*map(self._checked, self.layout.stored_schema))
-        if rebalance:
-            arranged = arranged.hint("rebalance", *folders)
-        if order := [*folders, *self.layout.cluster_by]:
-            arranged = arranged.sortWithinPartitions(*order)
-        return arranged.write.partitionBy(folders)
+        arranged = self.rebalanced(rows) if rebalance else self.conform(rows)
+        checked = arranged.selectExpr(*map(self._checked, self.layout.stored_schema))
+        order = [*folders, *self.layout.cluster_by]
+        return (checked.sortWithinPartitions(*order) if order else checked).write.partitionBy(folders)
 
     def _checked(self, field: T.StructField) -> str:
         if field.nullable:

@@ -15,68 +15,61 @@ from footfall.functions.times import midnight
 from footfall.schemas import optional, required
 from footfall.scratch import new_folder
 from footfall.sources.extracts import read_extract
-from footfall.sources.tables import Layout, Table, by_day, by_month, by_year
+from footfall.sources.run_log import RunLog
+from footfall.sources.tables import Layout, Period, Table
 
+# The row that a new metric table starts with: period, count and stamp.
 SENTINEL_DAY = date(2022, 1, 1)
 SENTINEL_ROW = (SENTINEL_DAY, 0, midnight(SENTINEL_DAY))
 
+MONTH_OF_TIME = Period("event_month", "month", "event_time")
+MONTH_OF_DATE = Period("event_month", "month", "event_date")
+YEAR_OF_MONTH = Period("event_year", "year", "event_month")
+BATCH_MONTH = Period("batch_month", "month", "batch_start")
+BATCH_DATE = Period("batch_date", "day", "batch_start")
+
+REASON = required("reason", T.StringType())
 _PATH = required("path", T.StringType())
-_POSITION = required("position", T.IntegerType())
-_REASON = required("reason", T.StringType())
 _RAW_VALUES = [optional("raw_id", T.StringType()), optional("raw_timestamp", T.StringType())]
-_BY_BATCH_MONTH = by_month("batch_month", "batch_start")
+_RAW_RECORD = [_PATH, required("position", T.IntegerType()), *schemas.STAGED_EVENT, *_RAW_VALUES]
 
 EVENTS = Layout(
     "event_data",
     schemas.EVENT,
     key=schemas.EVENT_KEY,
-    partitions=(by_month("event_month", "event_time"), by_day("event_date", "event_time")),
+    partitions=(MONTH_OF_TIME, Period("event_date", "day", "event_time")),
     cluster_by=("dl_updated_at",),
+    skip_by=(Period("load_date", "day", "dl_updated_at"),),
 )
-DAU = Layout("dau", schemas.DAU, key=("event_date",), partitions=(by_month("event_month", "event_date"),))
-MAU = Layout("mau", schemas.MAU, key=("event_month",), partitions=(by_year("event_year", "event_month"),))
+DAU = Layout("dau", schemas.DAU, key=("event_date",), partitions=(MONTH_OF_DATE,))
+MAU = Layout("mau", schemas.MAU, key=("event_month",), partitions=(YEAR_OF_MONTH,))
 
 STAGING = Layout(
     "staged_events",
-    T.StructType([_PATH, _POSITION, *schemas.STAGED_EVENT, *_RAW_VALUES]),
+    T.StructType(_RAW_RECORD),
     key=("path", "position"),
-    partitions=(_BY_BATCH_MONTH, by_day("batch_date", "batch_start")),
+    partitions=(BATCH_MONTH, BATCH_DATE),
     cluster_by=("batch_start",),
 )
 INGESTED_FILES = Layout(
     "ingested_files",
     T.StructType([_PATH, schemas.BATCH_START, required("status", T.StringType())]),
     key=("path",),
-    partitions=(_BY_BATCH_MONTH,),
+    partitions=(BATCH_MONTH,),
 )
 QUARANTINED_FILES = Layout(
     "quarantined_files",
-    T.StructType([_PATH, schemas.BATCH_START, _REASON, required("content", T.StringType())]),
+    T.StructType([_PATH, schemas.BATCH_START, REASON, required("content", T.StringType())]),
     key=("path",),
-    partitions=(_BY_BATCH_MONTH,),
-)
-REJECTED_ROWS = Layout(
-    "rejected_rows",
-    T.StructType([_REASON, *schemas.STAGED_EVENT, *_RAW_VALUES, optional("csv_record", T.StringType())]),
-    key=("batch_start",),
-    partitions=(_BY_BATCH_MONTH,),
+    partitions=(BATCH_MONTH,),
 )
 REJECTED_RECORDS = Layout(
-    "rejected_records",
-    T.StructType([_PATH, _POSITION, _REASON, *schemas.STAGED_EVENT, *_RAW_VALUES]),
-    key=("path", "position"),
-    partitions=(_BY_BATCH_MONTH,),
+    "rejected_records", T.StructType([REASON, *_RAW_RECORD]), key=("path", "position"), partitions=(BATCH_MONTH,)
 )
-RUN_LOG = Layout(
-    "run_log",
-    T.StructType(
-        [
-            required("batch_day", T.DateType()),
-            required("run_time", T.TimestampNTZType()),
-            required("attempt", T.StringType()),
-            required("step", T.StringType()),
-        ]
-    ),
+REJECTED_ROWS = Layout(
+    "rejected_rows",
+    T.StructType([REASON, *schemas.STAGED_EVENT, *_RAW_VALUES, optional("csv_record", T.StringType())]),
+    partitions=(BATCH_DATE,),
 )
 
 
@@ -92,9 +85,9 @@ class Warehouse:
         self.staging = self.table(STAGING)
         self.ingested_files = self.table(INGESTED_FILES)
         self.quarantined_files = self.table(QUARANTINED_FILES)
-        self.rejected_rows = self.table(REJECTED_ROWS)
         self.rejected_records = self.table(REJECTED_RECORDS)
-        self.run_log = self.table(RUN_LOG)
+        self.rejected_rows = self.table(REJECTED_ROWS)
+        self.run_log = RunLog(spark, f"{root}/run_log")
         self.csv_folder = f"{root}/staged_csv"
 
     @classmethod
@@ -111,11 +104,6 @@ class Warehouse:
         concurrently(spark, *copies)
         return warehouse
 
-    @property
-    def metric_tables(self) -> dict[str, Table]:
-        """The table of active users for each grain."""
-        return {"day": self.dau, "month": self.mau}
-
     def table(self, layout: Layout) -> Table:
         """The table of that layout in this warehouse."""
         return Table(self.spark, self.root, layout)
@@ -128,7 +116,7 @@ class Warehouse:
         """
         seeded = [
             partial(table.create, local_frame(self.spark, [SENTINEL_ROW], table.layout.schema))
-            for table in self.metric_tables.values()
+            for table in (self.dau, self.mau)
         ]
         concurrently(self.spark, self.events.create, *seeded)
 
@@ -138,18 +126,12 @@ class Warehouse:
 
 
 def stack_metrics(dau: DataFrame, mau: DataFrame) -> DataFrame:
-    """The daily and monthly table as one: grain, period, cnt, dl_updated_at."""
-    days = dau.selectExpr("'day' AS grain", "event_date AS period", "cnt", "dl_updated_at")
-    return days.unionByName(mau.selectExpr("'month' AS grain", "event_month AS period", "cnt", "dl_updated_at"))
+    """A daily and a monthly table as one: grain, period and their other columns."""
+    days = dau.select(F.lit("day").alias("grain"), "*").withColumnRenamed("event_date", "period")
+    months = mau.select(F.lit("month").alias("grain"), "*").withColumnRenamed("event_month", "period")
+    return days.unionByName(months)
 
 
 def is_sentinel(period: str) -> Column:
     """Whether a metric row is the one that its table was created with."""
-    return (F.col(period) == SENTINEL_DAY) & F.col("cnt").eqNullSafe(0)
-
-
-STORED_METRICS_SQL = """
-SELECT 'day' AS grain, event_date AS period, cnt, dl_updated_at FROM dau_stored
-UNION ALL
-SELECT 'month', event_month, cnt, dl_updated_at FROM mau_stored
-"""
+    return F.col(period).eqNullSafe(SENTINEL_DAY) & F.col("cnt").eqNullSafe(0)
