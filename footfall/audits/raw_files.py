@@ -14,7 +14,7 @@ from footfall.schemas import EVENT_KEY, RECORD_COLUMNS
 from footfall.scratch import materialize
 from footfall.sources.extracts import read_extract
 from footfall.sources.pull_files import pull_time
-from footfall.sources.raw_records import OK, classify_files, read_raw_files, read_raw_records, skipped_of
+from footfall.sources.raw_records import classify_files, read_raw_files, read_raw_records, skipped_of
 from footfall.sources.warehouse import Warehouse
 
 PULL_INTERVAL = timedelta(minutes=1)
@@ -29,11 +29,11 @@ def quarantine_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         F.coalesce(F.array_size("objects"), F.lit(0)).cast("bigint").alias("records"),
         F.octet_length("content").cast("bigint").alias("content_bytes"),
         "batch_start",
-        F.when(F.col("status") != OK, F.col("content")).alias("content"),
+        "skipped_content",
     )
     stored = materialize(verdicts, "verdicts")
     insert_missing(warehouse.quarantined_files, skipped_of(stored))
-    return stored.drop("batch_start", "content")
+    return stored.drop("batch_start", "skipped_content")
 
 
 def unusable_records(records: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ DAY = timedelta(days=1)
 HOUR = timedelta(hours=1)
 
 _ISO_WITH_ZONE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-_COMPACT = r"^(\d{4})(\d\d)(\d\d)-?(\d\d)(\d\d)(\d\d)\z"
-_PULL_FILE_NAME = r"^(\d{8}-\d{6})\.json\z"
+_COMPACT = r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z"
+_PULL_FILE_NAME = r"^\d{8}-\d{4}[0-5]\d\.json\z"
+# Where year, month, day, hour, minute and second begin in such a name, and how long they are.
+_PULL_NAME_FIELDS = ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))
 
 
 def _column(value: Column | str) -> Column:
@@ -109,10 +111,12 @@ def parse_iso_instant(text: Column) -> Column:
 
 
 def parse_compact_instant(digits: Column) -> Column:
-    """The instant that a file name gives as ``YYYYMMDDHHMMSS`` or ``YYYYMMDD-HHMMSS``, null if impossible."""
-    return F.regexp_replace(digits, _COMPACT, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+    """The instant that a file name gives as ``YYYYMMDDHHMMSS``; null for other text and impossible times."""
+    as_iso = F.regexp_replace(digits, _COMPACT, "$1-$2-$3 $4:$5:$6")
+    return F.when(digits.rlike(_COMPACT), as_iso.try_cast("timestamp_ntz"))
 
 
-def pull_time_of(file_name: Column | str) -> Column:
-    """The pull time in a name ``YYYYMMDD-HHMMSS.json``; null for any other name."""
-    return parse_compact_instant(F.regexp_extract(file_name, _PULL_FILE_NAME, 1))
+def pull_time_of(file_name: str) -> Column:
+    """The pull time in a column of names ``YYYYMMDD-HHMMSS.json``; null for any other name."""
+    fields = ", ".join(f"CAST(substr({file_name}, {start}, {length}) AS INT)" for start, length in _PULL_NAME_FIELDS)
+    return F.when(F.expr(file_name).rlike(_PULL_FILE_NAME), F.expr(f"try_make_timestamp_ntz({fields})"))

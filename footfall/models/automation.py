@@ -82,12 +82,12 @@ def automated_account_scores(events: DataFrame) -> DataFrame:
     )
 
 
-def human_active_users(events: DataFrame, scores: DataFrame) -> DataFrame:
+def human_active_users(events: DataFrame) -> DataFrame:
     """Daily and monthly users and events, next to those left when automated accounts are kept out."""
     users = by_grain(events).groupBy("grain", "period", "distinct_id").count()
     is_human = ~F.col("is_automated")
     return (
-        users.join(scores.select("distinct_id", "is_automated"), "distinct_id")
+        users.join(automated_account_scores(events).select("distinct_id", "is_automated"), "distinct_id")
         .groupBy("grain", "period")
         .agg(
             F.count("*").alias("users"),
@@ -105,5 +105,4 @@ def run_automated_account_scores(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_human_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """An extract's active users with and without bots and shared logins."""
-    events = read_events(spark, data_dir)
-    return human_active_users(events, automated_account_scores(events))
+    return human_active_users(read_events(spark, data_dir))

@@ -29,8 +29,8 @@ def _ordered(links: DataFrame, one: str, other: str) -> DataFrame:
 def _contracted(links: DataFrame, chunk_size: int) -> DataFrame:
     """Links that connect the same ids, with every chunk of a task's links turned into stars."""
 
-    def stars_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = pa.concat_arrays([batch[end] for end in ("node", "parent") for batch in chunk])
+    def stars_of(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        ends = pa.concat_arrays(chunk.columns)
         ids = ends.unique().sort()
         nodes, parents = pc.index_in(ends, ids).to_numpy().reshape(2, -1)
         root = np.arange(len(ids))
@@ -43,13 +43,13 @@ def _contracted(links: DataFrame, chunk_size: int) -> DataFrame:
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
-        for batch in batches:
-            chunk.append(batch)
+        for piece in (batch.slice(start, chunk_size) for batch in batches for start in range(0, len(batch), chunk_size)):
+            chunk.append(piece)
             if sum(map(len, chunk)) >= chunk_size:
-                yield stars_of(chunk)
+                yield stars_of(pa.concat_batches(chunk))
                 chunk = []
         if chunk:
-            yield stars_of(chunk)
+            yield stars_of(pa.concat_batches(chunk))
 
     return links.mapInArrow(shorten, links.schema)
 

@@ -1,5 +1,8 @@
 """Compaction of the event table. Every load adds a file to each date that its late rows touch."""
 
+from collections.abc import Mapping
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from footfall.actions import local_frame
 from footfall.functions.times import is_among
 from footfall.operators.counting import count_events, count_users
 from footfall.operators.upsert import restore_stranded
+from footfall.schemas import EVENT_KEY
 from footfall.scratch import materialize
 from footfall.sources.extracts import read_events
 from footfall.sources.tables import Table
@@ -22,6 +26,15 @@ def file_inventory(events: DataFrame) -> DataFrame:
     return files.groupBy("event_date").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
+def _deal(rows: DataFrame, group: str, tasks: Mapping[str, int]) -> DataFrame:
+    """Give each value of ``group``, written as text, so many tasks of its own, and share its rows by event key."""
+    first_tasks = accumulate(tasks.values(), initial=0)
+    plan = local_frame(rows.sparkSession, zip(tasks, tasks.values(), first_tasks), "value string, tasks int, first int")
+    placed = rows.join(plan, F.col(group) == F.col("value").cast(rows.schema[group].dataType))
+    task = F.col("first") + F.pmod(F.hash(*EVENT_KEY), F.col("tasks"))
+    return placed.repartitionById(max(sum(tasks.values()), 1), task)
+
+
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the dates that have more files than their size calls for, and return the inventory from before.
 
@@ -35,23 +48,16 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     sized = inventory.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes)).where("files > wanted")
     wanted = dict(sized.select(F.col("event_date").cast("string"), "wanted").collect())
     if wanted:
-        plan = local_frame(table.spark, wanted.items(), "day string, wanted bigint")
-        rows = events.where(is_among("event_date", wanted)).join(plan, F.col("event_date") == F.to_date("day"))
-        slice_of_day = F.pmod(F.xxhash64(*table.layout.key), F.col("wanted"))
-        table.replace_partitions(rows.repartition(sum(wanted.values()), "event_date", slice_of_day), rebalance=False)
+        rows = events.where(is_among("event_date", wanted))
+        table.replace_partitions(_deal(rows, "event_date", wanted), rebalance=False)
     return inventory
 
 
 def append_by_load(table: Table, events: DataFrame) -> None:
     """Import events in the layout that their loads would have left: separate files per stamp within a date."""
-    loads, tasks = [], 0
-    for stamp, rows in events.groupBy("dl_updated_at").count().collect():
-        width = rows // ROWS_PER_IMPORT_TASK + 1
-        loads.append((stamp, tasks, width))
-        tasks += width
-    plan = local_frame(table.spark, loads, "dl_updated_at timestamp_ntz, first_task int, width int")
-    task = F.col("first_task") + F.pmod(F.hash(*table.layout.key), F.col("width"))
-    table.append(events.join(plan, "dl_updated_at").repartitionById(max(tasks, 1), task), rebalance=False)
+    loads = events.groupBy("dl_updated_at").agg(F.ceil(F.count("*") / ROWS_PER_IMPORT_TASK).alias("tasks"))
+    tasks = dict(loads.select(F.col("dl_updated_at").cast("string"), "tasks").collect())
+    table.append(_deal(events, "dl_updated_at", tasks), rebalance=False)
 
 
 def run_event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

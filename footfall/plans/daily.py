@@ -15,7 +15,7 @@ from footfall.functions.times import DAY, in_utc, midnight
 from footfall.operators.upsert import UpsertCounts
 from footfall.plans.ingest import ingest_pending, unpack_to_scratch
 from footfall.plans.load import load_runs
-from footfall.plans.metrics import refresh_metric
+from footfall.plans.metrics import refresh_metrics
 from footfall.sources.extracts import extract_path, read_staged
 from footfall.sources.raw_records import read_raw_files
 from footfall.sources.run_log import Run, Step
@@ -44,12 +44,7 @@ def merge_step(warehouse: Warehouse, staged: DataFrame, runs: Collection[Run]) -
 
 def metrics_step(warehouse: Warehouse, runs: Collection[Run]) -> list[list[str]]:
     """The second half of ``runs``: refresh both metric tables. Returns the days and the months upserted."""
-    events, run_times = warehouse.events.read(), [run.run_time for run in runs]
-    periods = concurrently(
-        warehouse.spark,
-        lambda: refresh_metric(warehouse.dau, events, run_times),
-        lambda: refresh_metric(warehouse.mau, events, run_times),
-    )
+    periods = refresh_metrics(warehouse, [run.run_time for run in runs])
     warehouse.run_log.record(runs, Step.FINISHED)
     return periods
 

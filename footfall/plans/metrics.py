@@ -52,6 +52,13 @@ def refresh_metric(table: Table, events: DataFrame, run_times: Collection[dateti
     return sorted(touched)
 
 
+def refresh_metrics(warehouse: Warehouse, run_times: Collection[datetime]) -> list[list[str]]:
+    """Refresh both metric tables from the stored events, and return the days and the months upserted."""
+    events = warehouse.events.read()
+    refreshes = [partial(refresh_metric, table, events, run_times) for table in (warehouse.dau, warehouse.mau)]
+    return concurrently(warehouse.spark, *refreshes)
+
+
 def rebuild_metrics(warehouse: Warehouse, events: DataFrame, run_time: datetime) -> None:
     """Replace both metric tables by a recount of all ``events``. No guard applies and no old row survives."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.actions import local_frame
-from footfall.functions.times import parse_compact_instant
+from footfall.functions.times import pull_time_of
 from footfall.scratch import new_folder
 from footfall.session import with_settings
 from footfall.sources.archives import is_archive, read_archive
@@ -24,7 +24,6 @@ from footfall.sources.filesystem import Location, listed_files
 # A file stream ignores files that are this much older than its newest one; the default is a week.
 NEVER_TOO_OLD = "36500d"
 
-_PULL_PATH = r"^\d{4}-\d\d-\d\d/(\d{8}-\d{6})\.json\z"
 _IN_DATED_FOLDER = r"^\d{4}-\d\d-\d\d/\w[\w.-]{0,200}\z"
 _ANY_DAY = "????-??-??"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,7 +31,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 def pull_time() -> Column:
     """The time at which a file was pulled; null for a ``path`` that isn't that of a pull file."""
-    return parse_compact_instant(F.regexp_extract("path", _PULL_PATH, 1))
+    return F.when(F.col("path").rlike(_IN_DATED_FOLDER), pull_time_of("substring_index(path, '/', -1)"))
 
 
 def pull_folder() -> Column:

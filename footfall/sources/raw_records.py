@@ -26,16 +26,18 @@ RAW_KEYS = {
     **{name: name for name in RECORD_COLUMNS if name not in ("distinct_id", "event_time", "file")},
 }
 
+_FILE_COLUMNS = ("path", "batch_start", "status", "skipped_content")
+
 # Values that reading as text would blur: `elements` given as a string, and a number other than a
 # coordinate that the parser would respell. Only the rare files that have one are parsed twice.
-_BLURRED_VALUE = r'"(?=\s*+:)(?:(?<=elements")\s*+:\s*+"|(?<!itude")\s*+:\s*+(?:-0|-?\d++[.eE]))'
+_BLURRED_VALUE = r':(?<=["\s]:)(?:(?<=elements":|\s:)\s*+"|(?<!itude":)\s*+(?:-0|-?\d++[.eE]))'
 
 
 def classify_files(files: DataFrame) -> DataFrame:
     """Add to each file its ``batch_start``, its parsed ``objects`` and a ``status``.
 
     The status is 'ignored' for a path that isn't that of a pull file, 'invalid_json',
-    'wrong_shape' or 'ok'. Only 'ok' files have objects.
+    'wrong_shape' or 'ok'. Only 'ok' files have objects, and only unreadable ones ``skipped_content``.
     """
     content, is_pull = F.col("content"), F.col("batch_start").isNotNull()
     status = (
@@ -48,51 +50,42 @@ def classify_files(files: DataFrame) -> DataFrame:
         files.withColumn("batch_start", hour_of(pull_time()))
         .withColumn("objects", F.when(is_pull, json_text.parse_objects(content)))
         .withColumn("status", status)
+        .withColumn("skipped_content", F.when(is_pull & F.col("objects").isNull(), content))
     )
 
 
-def _members(record: Column, tagged: Column) -> Column:
-    """A record's keys without ``$`` and its values, with numbers as written if ``tagged`` is given."""
-    plain, tags = F.map_values(record), F.map_values(tagged)
-    as_written = F.zip_with(plain, tags, lambda value, tag: F.coalesce(json_text.written_number(tag), value))
-    return F.struct(
-        F.reverse(F.transform(F.map_keys(record), lambda key: F.replace(key, F.lit("$")))).alias("keys"),
-        F.coalesce(as_written, plain).alias("values"),
-        tags.alias("tags"),
-    )
-
+def _one_row_per_record(files: DataFrame) -> DataFrame:
+    """The file columns with each record's ``position``, its ``keys`` without ``$``, ``values`` and ``tags``.
 
-def _last(part: str, key: str) -> Column:
-    return F.expr(f"get(record.{part}, size(record.keys) - array_position(record.keys, '{key}'))")
+    The arrays run from the record's last member to its first, so a search finds the spelling that counts.
+    """
+    content = F.col("content")
+    tagged = F.when(content.rlike(_BLURRED_VALUE), json_text.parse_objects(json_text.tag_literals(content)))
+    parsed = classify_files(files.where(pull_time().isNotNull())).withColumn("tagged", F.coalesce(tagged, F.array()))
+    records = parsed.selectExpr(*_FILE_COLUMNS, "posexplode_outer(arrays_zip(objects, tagged)) AS (index, record)")
+    return records.selectExpr(
+        *_FILE_COLUMNS,
+        "index + 1 AS position",
+        "transform(reverse(map_keys(record.objects)), key -> replace(key, '$')) AS keys",
+        "reverse(map_values(record.objects)) AS values",
+        "reverse(map_values(record.tagged)) AS tags",
+    )
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per record of the pull files, and one with a null ``position`` per file without records.
 
     This lets a job stage, quarantine and log files from a single parse. Next to the cleaned columns,
-    a row has ``path``, ``position``, ``batch_start``, the file's ``status``, its ``content`` if it is
-    skipped, and the original ``raw_id``, ``raw_timestamp`` and ``previous_id``.
+    a row has ``path``, ``position``, ``batch_start``, the file's ``status`` and ``skipped_content``,
+    and the original ``raw_id``, ``raw_timestamp`` and ``previous_id``.
     """
-    content = F.col("content")
-    tagged = F.when(content.rlike(_BLURRED_VALUE), json_text.parse_objects(json_text.tag_literals(content)))
-    members = classify_files(files.where(pull_time().isNotNull())).select(
-        "path",
-        "batch_start",
-        "status",
-        F.when(F.col("status") != OK, content).alias("content"),
-        F.zip_with("objects", F.coalesce(tagged, F.array()), _members).alias("members"),
-    )
-    records = members.select(
-        "path", "batch_start", "status", "content", F.posexplode_outer("members").alias("index", "record")
-    )
-    texts = records.select(
-        "path",
-        (F.col("index") + 1).alias("position"),
-        "batch_start",
-        "status",
-        "content",
-        _last("tags", "elements").alias("elements_tag"),
-        *[_last("values", key).alias(column) for key, column in RAW_KEYS.items()],
+    as_written = F.zip_with("values", "tags", lambda value, tag: F.coalesce(json_text.written_number(tag), value))
+    records = _one_row_per_record(files).withColumn("values", F.coalesce(as_written, "values"))
+    texts = records.selectExpr(
+        *_FILE_COLUMNS,
+        "position",
+        "get(tags, array_position(keys, 'elements') - 1) AS elements_tag",
+        *[f"get(values, array_position(keys, '{key}') - 1) AS {column}" for key, column in RAW_KEYS.items()],
     )
     elements = F.col("elements")
     was_string = json_text.kind_of(F.col("elements_tag")) == "string"
@@ -110,7 +103,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def records_of(parsed: DataFrame) -> DataFrame:
     """The records among the rows of ``parse_files``."""
-    return parsed.where(F.col("position").isNotNull()).drop("status", "content")
+    return parsed.where(F.col("position").isNotNull()).drop("status", "skipped_content")
 
 
 def outcomes_of(parsed: DataFrame) -> DataFrame:
@@ -120,8 +113,8 @@ def outcomes_of(parsed: DataFrame) -> DataFrame:
 
 def skipped_of(files: DataFrame) -> DataFrame:
     """The unreadable pull files among classified or parsed ones: path, batch_start, reason, content."""
-    unreadable = files.where(~F.col("status").isin(OK, "ignored"))
-    return unreadable.select("path", "batch_start", F.col("status").alias("reason"), "content")
+    unreadable = files.where(F.col("skipped_content").isNotNull())
+    return unreadable.selectExpr("path", "batch_start", "status AS reason", "skipped_content AS content")
 
 
 def parse_records(files: DataFrame) -> DataFrame:

@@ -69,12 +69,13 @@ def read_staged_files(spark: SparkSession, location: str, prefixes: Sequence[str
     return files.withColumn("batch_start", parse_compact_instant(F.regexp_extract("file_name", _BATCH_NAME, 1)))
 
 
-def read_batch_days(spark: SparkSession, location: str, days: Iterable[date]) -> DataFrame:
-    """The parsed rows of all batches of the given days, with their ``batch_date``, ready for the load.
+def read_batch_days(spark: SparkSession, location: str, days: Iterable[date] | None = None) -> DataFrame:
+    """The parsed rows of all batches, or those of ``days``, with their ``batch_date``, ready for the load.
 
     A file whose name gives only the day counts as that day's first batch.
     """
-    files = read_staged_files(spark, location, [f"output_{day:%Y%m%d}" for day in days])
+    prefixes = ["output_"] if days is None else [f"output_{day:%Y%m%d}" for day in days]
+    files = read_staged_files(spark, location, prefixes)
     day_start = parse_compact_instant(F.concat(F.regexp_extract("file_name", _BATCH_DAY, 1), F.lit("000000")))
     return with_batch_date(parse_staged_files(files.withColumn("batch_start", F.coalesce("batch_start", day_start))))
 

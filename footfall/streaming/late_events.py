@@ -38,14 +38,14 @@ CLOSING_DAYS = Layout(
 class LateCorrectionStream(StreamJob):
     """Reports which past days gain users from rows staged after their own date.
 
-    Users are compared with ``history``, which must not change while the job runs.
+    Users are compared with ``history``, by default the event table, which must not change while the job runs.
     """
 
     name = "late_corrections"
 
-    def __init__(self, warehouse: Warehouse, history: DataFrame):
+    def __init__(self, warehouse: Warehouse, history: DataFrame | None = None):
         super().__init__(warehouse)
-        self.history = history
+        self.history = warehouse.events.read() if history is None else history
         self.late = Ledger(warehouse, "late_events", [EVENT_DATE, USER, EVENT_TIME, BATCH_START], MONTH_OF_DATE)
         self.report = warehouse.table(LATE_CORRECTIONS)
 

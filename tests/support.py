@@ -1,11 +1,14 @@
-"""Comparing results, and running the cross-check SQL."""
+"""Comparing results, running the cross-check SQL, and making jobs fail."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from footfall.crosscheck import crosscheck_sql
@@ -58,3 +61,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, name: str) -> No
         (field.name, field.type) for field in expected.schema
     ]
     assert_rows(actual, rows_of(expected))
+
+
+@contextmanager
+def failing_once(target: object, method: str) -> Iterator[None]:
+    """Make a method fail for the block, as if the job were stopped there, and expect the block to end by that."""
+    with patch.object(target, method, side_effect=RuntimeError("made-up stop")):
+        with pytest.raises(Exception, match="made-up stop"):
+            yield
