@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from footfall import schemas
 from footfall.functions.times import month_of
 from footfall.operators.counting import count_users
+from footfall.operators.lookup import look_up
 from footfall.scratch import materialize
 from footfall.sources.extracts import read_events
 
@@ -20,9 +21,10 @@ def repeated_uuids(events: DataFrame) -> DataFrame:
     The uuids themselves are compared among those, which makes the result exact.
     """
     rows = events.where(F.col("uuid") != "").withColumn("fingerprint", F.xxhash64("uuid"))
-    suspects = materialize(rows.groupBy("fingerprint").count().where("count > 1").drop("count"), "suspects")
+    suspects = materialize(rows.groupBy("fingerprint").count().where("count > 1"), "suspects")
     repeats = (
-        rows.join(suspects, "fingerprint", "left_semi")
+        look_up(rows, suspects, "fingerprint", value="count", weight="count")
+        .dropna(subset="count")
         .groupBy("uuid")
         .agg(
             F.count("*").alias("copies"),
@@ -38,13 +40,17 @@ def repeated_uuids(events: DataFrame) -> DataFrame:
 
 def event_column_profile(events: DataFrame) -> DataFrame:
     """Per load month and text column: null and empty rows, exact distinct values and the longest value."""
-    cells = events.withColumn("load_month", month_of("load_date")).unpivot(
-        "load_month", TEXT_COLUMNS, "column_name", "value"
-    )
-    value, rows = F.col("value"), F.col("count")
+    dated = events.withColumn("load_month", month_of("load_date"))
+    # The place columns have few combinations, so they are counted together before they are taken apart.
+    places = [name for name in TEXT_COLUMNS if name.startswith("geoip_")]
+    others = [name for name in TEXT_COLUMNS if name not in places]
+    kept, value, rows = ["load_month", "count"], F.col("value"), F.col("count")
+    place_cells = dated.groupBy("load_month", *places).count().unpivot(kept, places, "column_name", "value")
+    other_cells = dated.withColumn("count", F.lit(1)).unpivot(kept, others, "column_name", "value")
     return (
-        cells.groupBy("load_month", "column_name", "value")
-        .count()
+        place_cells.unionByName(other_cells)
+        .groupBy("load_month", "column_name", "value")
+        .agg(F.sum(rows).alias("count"))
         .groupBy("load_month", "column_name")
         .agg(
             F.sum(rows).alias("total_rows"),

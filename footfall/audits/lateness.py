@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import DAY, HOUR, pull_time_of
+from footfall.functions.times import DAY, HOUR, day_of, pull_time_of
 from footfall.operators.counting import count_events, count_users
 from footfall.operators.periods import by_grain
 from footfall.sources.extracts import read_events
@@ -16,6 +16,9 @@ from footfall.sources.extracts import read_events
 # Each band takes the delays below its bound that no earlier band took.
 DELAY_BANDS = {"future": timedelta(), "under_1h": HOUR, "under_1d": DAY, "under_7d": 7 * DAY}
 
+# An event that claims to be more than a day newer than its pull, or half a year older, has a wrong clock.
+CREDIBLE_DELAYS = (-DAY, 180 * DAY)
+
 
 def touched_periods(events: DataFrame) -> DataFrame:
     """The days and months that each load touched, with its rows in them and all rows that their recount covered."""
@@ -65,6 +68,25 @@ def dau_completeness(events: DataFrame) -> DataFrame:
     return lags.withColumn("known_share", F.sum("user_days").over(so_far) / F.sum("user_days").over(in_all))
 
 
+def clock_corrected_dau(events: DataFrame) -> DataFrame:
+    """Daily users as recorded, and with the events of evidently wrong clocks counted on their pull day instead.
+
+    ``moved_out`` and ``moved_in`` are the events that the correction takes from a day and gives to it.
+    """
+    is_wrong = ~(F.col("pulled") - F.col("event_time")).between(*map(F.lit, CREDIBLE_DELAYS))
+    corrected = F.when(is_wrong, day_of("pulled")).otherwise(F.col("event_date")).alias("corrected")
+    user_days = events.withColumn("pulled", pull_time_of("file")).groupBy("distinct_id", "event_date", corrected)
+    both_views = user_days.agg(F.count_if(is_wrong).alias("moved")).select(
+        "distinct_id", "moved", F.posexplode(F.array("event_date", "corrected")).alias("view", "day")
+    )
+    views = [F.col("view") == view for view in (0, 1)]
+    dau, corrected_dau = [F.count_distinct(F.when(view, F.col("distinct_id"))) for view in views]
+    moved_out, moved_in = [F.sum(F.when(view, F.col("moved")).otherwise(0)) for view in views]
+    return both_views.groupBy(F.col("day").alias("event_date")).agg(
+        dau.alias("dau"), corrected_dau.alias("corrected_dau"), moved_out.alias("moved_out"), moved_in.alias("moved_in")
+    )
+
+
 def run_touched_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and months that each load of an extract touched."""
     return touched_periods(read_events(spark, data_dir))
@@ -83,3 +105,8 @@ def run_active_user_restatements(spark: SparkSession, data_dir: str) -> DataFram
 def run_dau_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon the daily counts of an extract became final."""
     return dau_completeness(read_events(spark, data_dir))
+
+
+def run_clock_corrected_dau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What wrong device clocks do to the daily users of an extract."""
+    return clock_corrected_dau(read_events(spark, data_dir))

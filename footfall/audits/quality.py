@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.actions import local_frame
-from footfall.functions.times import DAY, in_utc
+from footfall.functions.times import DAY, instant
 from footfall.operators.counting import count_users
 from footfall.operators.periods import by_grain
 from footfall.schemas import EVENT_KEY
@@ -75,28 +74,35 @@ def quality_checks(staged: DataFrame, events: DataFrame, dau: DataFrame, mau: Da
 
 
 def source_freshness(
-    events: DataFrame, check_times: Sequence[datetime], max_age: timedelta = MAX_LOAD_AGE
+    events: DataFrame, first_check: datetime, checks: int = 1, every: timedelta = DAY, max_age: timedelta = MAX_LOAD_AGE
 ) -> DataFrame:
-    """For each check time: the newest load up to then, its age, and 'error' if there is none or it is too old.
+    """For each check: the newest load up to then, its age, and 'error' if there is none or it is too old.
 
-    Loads and checks form one timeline, which has a row per run and per check, not per event.
+    Every stamp goes to the first check that would see it, so only a row per check is put in order.
     """
-    checks = local_frame(events.sparkSession, [(in_utc(time),) for time in check_times], "checked_at timestamp_ntz")
-    timeline = checks.unionByName(events.select("dl_updated_at").distinct(), allowMissingColumns=True)
-    newest = F.max("dl_updated_at").over(Window.orderBy(F.coalesce("checked_at", "dl_updated_at")))
+    start, step = instant(first_check), F.lit(every)
+    until_last_check = instant(first_check + (checks - 1) * every) - F.col("dl_updated_at")
+    seen_by = F.greatest(checks - 1 - F.call_function("div", until_last_check, step), F.lit(0)).alias("check")
+    stamps = events.select("dl_updated_at").distinct().where(until_last_check >= F.lit(timedelta()))
+    timeline = stamps.select(seen_by, "dl_updated_at").unionByName(
+        events.sparkSession.range(checks, numPartitions=1).toDF("check"), allowMissingColumns=True
+    )
+    newest = F.max(F.max("dl_updated_at")).over(Window.orderBy("check"))
     age = F.col("checked_at") - F.col("newest_stamp")
     return (
-        timeline.select("checked_at", newest.alias("newest_stamp"))
-        .where(F.col("checked_at").isNotNull())
+        timeline.groupBy("check")
+        .agg((start + step * F.col("check")).alias("checked_at"), newest.alias("newest_stamp"))
         .withColumn("age_seconds", age.cast("bigint"))
         .withColumn("status", F.when(age <= F.lit(max_age), "pass").otherwise("error"))
+        .drop("check")
     )
 
 
 def metrics_reconciliation(events: DataFrame, dau: DataFrame, mau: DataFrame) -> DataFrame:
     """Every stored count against a full recount: 'ok', 'wrong', 'missing', or 'orphan' if it has no events.
 
-    ``pending_rows`` are the period's events that were loaded after its count was stored.
+    ``pending_rows`` are the period's events that were loaded after its count was stored. The stored
+    counts are broadcast: there is one per day or month.
     """
     period = ["grain", "period"]
     stored = (
@@ -107,7 +113,7 @@ def metrics_reconciliation(events: DataFrame, dau: DataFrame, mau: DataFrame) ->
     is_pending = F.col("counted_at").isNull() | (F.col("dl_updated_at") > F.col("counted_at"))
     recounted = (
         by_grain(events)
-        .join(stored, period, "left")
+        .join(F.broadcast(stored), period, "left")
         .groupBy(*period)
         .agg(count_users("actual_cnt"), F.count_if(is_pending).alias("pending_rows"))
     )
@@ -134,8 +140,7 @@ def run_source_freshness(
     last_check: datetime = datetime(2022, 11, 30, 12),
 ) -> DataFrame:
     """What a daily freshness check would have said about an extract's event table."""
-    check_times = [first_check + days * DAY for days in range((last_check - first_check) // DAY + 1)]
-    return source_freshness(read_events(spark, data_dir), check_times)
+    return source_freshness(read_events(spark, data_dir), first_check, (last_check - first_check) // DAY + 1)
 
 
 def run_metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import json_text
+from footfall.functions.keys import has_key
 from footfall.functions.times import day_of
-from footfall.operators.dedup import has_key, missing_key_reason
 from footfall.operators.sequences import with_neighbours
 from footfall.operators.upsert import insert_missing
 from footfall.schemas import EVENT_KEY, RECORD_COLUMNS
 from footfall.scratch import materialize
 from footfall.sources.extracts import read_extract
 from footfall.sources.pull_files import pull_time
-from footfall.sources.raw_records import classify_files, read_raw_files, read_raw_records, skipped_of
+from footfall.sources.raw_records import classify_files, read_raw_files, read_raw_records, skipped_of, unusable_of
 from footfall.sources.warehouse import Warehouse
 
 PULL_INTERVAL = timedelta(minutes=1)
@@ -36,25 +36,23 @@ def quarantine_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return stored.drop("batch_start", "skipped_content")
 
 
-def unusable_records(records: DataFrame) -> DataFrame:
-    """The raw records that lack a user or a time, with that as their ``reason``."""
-    return records.where(~has_key()).withColumn("reason", missing_key_reason())
-
-
 def quarantine_records(warehouse: Warehouse, records: DataFrame) -> None:
     """Set aside the raw records that can't enter the event table."""
-    insert_missing(warehouse.rejected_records, materialize(unusable_records(records), "rejected"))
+    insert_missing(warehouse.rejected_records, materialize(unusable_of(records), "rejected"))
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Every top-level key as written: its column, whether that is declared, and its records, types and dates."""
-    tagged = json_text.parse_objects(json_text.tag_literals(F.col("content")))
-    pulls = files.withColumn("pull_time", pull_time()).where(F.col("pull_time").isNotNull())
-    records = pulls.select("path", "pull_time", F.explode(tagged).alias("record"))
-    members = records.select("path", "pull_time", F.inline(json_text.last_entries(F.col("record"))))
-    typed = members.groupBy("key", "path", "pull_time", json_text.kind_of(F.col("value")).alias("kind")).count()
-    kinds_seen = [F.when(F.bool_or(F.col("kind") == kind), kind) for kind in JSON_TYPES]
-    keys = typed.groupBy(json_text.untagged_string(F.col("key")).alias("raw_key")).agg(
+    marked = json_text.parse_objects(F.col("marked_text"))
+    parsed = classify_files(files).withColumns(
+        {"pull_time": pull_time(), "marked_text": json_text.mark_strings(F.col("content"))}
+    )
+    records = parsed.select("path", "pull_time", F.inline(F.arrays_zip("objects", marked.alias("marked"))))
+    entries = json_text.last_entries(F.map_keys("objects"), F.map_values("marked"))
+    members = records.withColumn("entries", entries).selectExpr("path", "pull_time", "inline_outer(entries)")
+    typed = members.groupBy("key", "path", "pull_time", F.substring("value", 1, 1).alias("initial")).count()
+    kinds_seen = [F.when(F.bool_or(json_text.kind_of(F.col("initial")) == kind), kind) for kind in JSON_TYPES]
+    keys = typed.dropna(subset="key").groupBy(F.col("key").alias("raw_key")).agg(
         F.sum("count").alias("records"),
         F.count_distinct("path").alias("files"),
         F.concat_ws(",", *kinds_seen).alias("json_types"),

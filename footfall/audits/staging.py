@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.actions import calendar_values
+from footfall.functions.keys import has_key
 from footfall.functions.times import day_of, following_midnight, is_among
-from footfall.operators.dedup import PRECEDENCE, first_per_key, has_key
+from footfall.operators.dedup import PRECEDENCE, first_per_key
 from footfall.schemas import EVENT_KEY, RECORD_COLUMNS
 from footfall.sources.extracts import read_events, read_staged
 
-_KEY_PER_BATCH_DAY = ("batch_date", *EVENT_KEY)
+_KEY_PER_BATCH_DAY = ["batch_date", *EVENT_KEY]
 
 
 def staged_dedup(staged: DataFrame) -> DataFrame:
     """The row that each batch day would load for each key, with the number of ``copies`` it stands for."""
-    return first_per_key(staged.where(has_key()).select("batch_date", *RECORD_COLUMNS), _KEY_PER_BATCH_DAY)
+    rows = staged.where(has_key()).select("batch_date", *RECORD_COLUMNS)
+    copies = rows.groupBy(*_KEY_PER_BATCH_DAY).agg(F.count("*").alias("copies"))
+    winners = first_per_key(rows, _KEY_PER_BATCH_DAY)
+    return winners.join(copies.hint("merge"), _KEY_PER_BATCH_DAY).select(*rows.columns, "copies")
 
 
 def merge_change_feed(staged: DataFrame, events: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def merge_change_feed(staged: DataFrame, events: DataFrame) -> DataFrame:
     changes = (
         first_per_key(rows, _KEY_PER_BATCH_DAY)
         .withColumn("earlier", F.lag(version).over(Window.partitionBy(*EVENT_KEY).orderBy("batch_date")))
-        .join(stored_versions, list(EVENT_KEY), "left")
+        .join(stored_versions.hint("merge"), list(EVENT_KEY), "left")
     )
     old = F.coalesce("earlier", "stored")
     return changes.select(

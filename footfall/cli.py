@@ -9,15 +9,16 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from footfall.audits import events, lateness, quality, raw_files, raw_ids, staging
+from footfall.functions.ids import hashed_user_id, short_user_id
 from footfall.functions.times import HOUR, midnight
 from footfall.models import automation, churn, conversion, forecast, next_activity, nowcast, segments
 from footfall.plans import compaction, daily, dashboard, ingest, metrics, sampling, setup, sketches, user_days
 from footfall.reports import active_users, activities, estimates, identities, places, retention, visits
 from footfall.session import build_session
+from footfall.sources.feeds import CsvFeed, Feed, TableFeed
 from footfall.sources.pull_files import read_pull_files, stream_pull_files
 from footfall.sources.raw_records import parse_records
 from footfall.sources.run_log import Run
-from footfall.sources.staged_csv import read_batch_days
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.events import EventStream
 from footfall.streaming.ingest import ActiveUserStream, IngestStream, quarantine_empty_files
@@ -76,6 +77,7 @@ REPORTS = {
         lateness.lateness_profile,
         lateness.active_user_restatements,
         lateness.dau_completeness,
+        lateness.clock_corrected_dau,
         automation.automated_account_scores,
         automation.human_active_users,
         churn.churn_scores,
@@ -130,8 +132,14 @@ def _needed(options: Options, name: str) -> object:
     return getattr(options, name)
 
 
-def _staged(warehouse: Warehouse, options: Options, days: Sequence[date] | None = None) -> DataFrame:
-    return read_batch_days(warehouse.spark, options.csv, days) if options.csv else warehouse.staging.read()
+def _feed(warehouse: Warehouse, options: Options) -> Feed:
+    return CsvFeed(warehouse.spark, options.csv) if options.csv else TableFeed(warehouse.staging.read())
+
+
+def _staged(warehouse: Warehouse, options: Options) -> DataFrame:
+    """The staged rows of the day in the options, or of all days."""
+    feed = _feed(warehouse, options)
+    return feed.rows([options.day] if options.day else feed.days())
 
 
 @_command()
@@ -157,13 +165,13 @@ def ingest_pending(warehouse: Warehouse, options: Options) -> None:
 def run_day(warehouse: Warehouse, options: Options) -> daily.Outcome:
     """Load one batch day and refresh the metrics. The run time defaults to the following midnight."""
     run_time = options.run_time or Run.scheduled(options.day).run_time
-    return daily.process_day(warehouse, _staged(warehouse, options, [options.day]), options.day, run_time)
+    return daily.process_day(warehouse, _feed(warehouse, options), options.day, run_time)
 
 
 @_command(required=["last_day"], optional=["first_day", "csv"])
 def catch_up(warehouse: Warehouse, options: Options) -> daily.Outcome:
     """Finish interrupted runs and load all waiting batch days up to the last complete one."""
-    return daily.catch_up(warehouse, _staged(warehouse, options), options.first_day, options.last_day)
+    return daily.catch_up(warehouse, _feed(warehouse, options), options.first_day, options.last_day)
 
 
 @_command(required=["raw", "first_day", "last_day"])
@@ -178,6 +186,12 @@ def refresh_metrics(warehouse: Warehouse, options: Options) -> list[list[str]]:
     return metrics.refresh_metrics(warehouse, [options.run_time])
 
 
+@_command(required=["run_time"])
+def repair_metrics(warehouse: Warehouse, options: Options) -> None:
+    """Recount everything and upsert just the counts that are missing or wrong."""
+    metrics.repair_metrics(warehouse, warehouse.events.read(), options.run_time)
+
+
 @_command(required=["run_time"])
 def rebuild_metrics(warehouse: Warehouse, options: Options) -> None:
     """Replace both metric tables by a full recount."""
@@ -190,15 +204,16 @@ def compact(warehouse: Warehouse, options: Options) -> None:
     compaction.compact(warehouse.events)
 
 
+@_command()
+def build_user_days(warehouse: Warehouse, options: Options) -> None:
+    """Build the user-day rollup. From then on every refresh keeps it current and counts from it."""
+    user_days.build_user_days(warehouse.user_days, warehouse.events.read())
+
+
 @_command(optional=["day", "csv"])
-def roll_up(warehouse: Warehouse, options: Options) -> None:
-    """Add a batch day to the user-day table and the daily sketches, or without a day build them from all events."""
-    if options.day:
-        rows = _staged(warehouse, options, [options.day]).where(f"batch_date = DATE '{options.day}'")
-        user_days.add_user_days(warehouse.table(user_days.USER_DAYS), rows)
-    else:
-        rows = warehouse.events.read()
-        user_days.build_user_days(warehouse, rows)
+def sketch_users(warehouse: Warehouse, options: Options) -> None:
+    """Fold a batch day, or else the whole event table, into the daily user sketches."""
+    rows = _staged(warehouse, options) if options.day else warehouse.events.read()
     sketches.fold_into_sketches(warehouse.table(sketches.USER_SKETCHES), rows)
 
 
@@ -214,11 +229,11 @@ def sample_users(warehouse: Warehouse, options: Options) -> None:
     sampling.write_user_sample(warehouse, warehouse.events.read(), options.rate)
 
 
-@_command(optional=["run_time", "csv"])
+@_command(optional=["run_time", "day", "csv"])
 def check(warehouse: Warehouse, options: Options) -> DataFrame:
     """Show how fresh the event table is at the run time, by default now, and the standing quality checks."""
     stored = warehouse.events.read()
-    quality.source_freshness(stored, [options.run_time or datetime.now(UTC)]).show()
+    quality.source_freshness(stored, options.run_time or datetime.now(UTC)).show()
     return quality.quality_checks(_staged(warehouse, options), stored, warehouse.dau.rows(), warehouse.mau.rows())
 
 
@@ -229,7 +244,7 @@ def report(warehouse: Warehouse, options: Options) -> DataFrame | None:
         "events": warehouse.events.read,
         "dau": warehouse.dau.rows,
         "mau": warehouse.mau.rows,
-        "user_days": warehouse.table(user_days.USER_DAYS).read,
+        "user_days": warehouse.user_days.read,
         "sketches": warehouse.table(sketches.USER_SKETCHES).read,
         "staged": lambda: _staged(warehouse, options),
         "files": lambda: read_pull_files(warehouse.spark, _needed(options, "raw")),
@@ -258,6 +273,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description="User-activity analytics on Spark.")
     parser.add_argument("--warehouse", required=True, help="the folder that holds all tables")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    parser.add_argument("--full-ids", action="store_true", help="tell users apart by their full id, not by four digits")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for handler, required, optional, names in _commands:
         name = handler.__name__.replace("_", "-")
@@ -274,7 +290,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show what it returns."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = options.handler(Warehouse(build_session(options.local), options.warehouse), options)
+    user_id = hashed_user_id if options.full_ids else short_user_id
+    result = options.handler(Warehouse(build_session(options.local), options.warehouse, user_id), options)
     if isinstance(result, DataFrame):
         result.show(50, truncate=60)
     elif result is not None:

@@ -7,8 +7,10 @@ These expressions split the text instead and leave the matching to each file's o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
+_IN_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n\uFEFF]){_FIELD}(?:,{_FIELD})*+"
+_VALUE = rf',"?+((?<="){_IN_QUOTES}|[^,]*+)"?+[^,]*+'
 
 
 def split_records(text: Column) -> Column:
@@ -17,12 +19,6 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of one record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-
-
-def unquote(field: Column) -> Column:
-    """The value of a field, null if it is empty. A backslash is an ordinary character."""
-    inner = field.substr(F.lit(2), F.length(field) - 1 - field.endswith('"').cast("int"))
-    value = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.when(~field.isin("", '"', '""'), value)
+    """The values of one record, null where empty. A backslash is an ordinary character."""
+    values = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_VALUE), 1)
+    return F.transform(values, lambda value: F.when(value != "", F.replace(value, F.lit('""'), F.lit('"'))))

@@ -1,20 +1,29 @@
-"""The two ways in which the text of an id becomes a user number."""
+"""The ways in which the text of an id becomes a user number."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHORT_ID_DIGITS = 4
 
+IdRule = Callable[[Column], Column]
+
 
 def short_user_id(raw_id: Column | str) -> Column:
     """The first four ASCII digits of an id as an integer, null without digits: 'user-007351' gives 73.
 
-    This is the rule of the raw ingest. It allows 10,000 users only, so different people collide;
-    ``footfall.audits.raw_ids`` measures by how much.
+    This is the default rule of the raw ingest. It allows 10,000 users only, so different people
+    collide; ``footfall.audits.raw_ids`` measures by how much.
     """
     return F.substring(F.regexp_replace(raw_id, "[^0-9]+", ""), 1, SHORT_ID_DIGITS).try_cast("bigint")
 
 
+def hashed_user_id(raw_id: Column) -> Column:
+    """A 63-bit hash of the full id, null if it is empty. This keeps all accounts and devices apart."""
+    return F.when(raw_id != "", F.shiftrightunsigned(F.xxhash64(raw_id), 1))
+
+
 def whole_user_id(text: Column) -> Column:
     """The id as an integer if it is only ASCII digits and fits 64 bits, else null."""
     return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 OBJECT = "map<string,string>"
 
 _STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])'
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 
 def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:
@@ -53,8 +53,8 @@ def parse_array_members(text: Column) -> Column:
     """The members of a strict JSON array: objects as maps, every other member as null."""
     mixed = F.zip_with(
         parse_strict(text, "array<string>"),
-        parse_strict(tag_literals(text), "array<string>"),
-        lambda member, tagged: F.when(tagged.startswith("{"), F.from_json(member, OBJECT)),
+        parse_strict(mark_strings(text), "array<string>"),
+        lambda member, marked: F.when(marked.startswith("{"), F.from_json(member, OBJECT)),
     )
     return F.coalesce(parse_strict(text, f"array<{OBJECT}>"), mixed)
 
@@ -65,30 +65,34 @@ def last_value(members: Column, key: str) -> Column:
     return F.get(F.map_values(members), F.size(keys) - F.array_position(F.reverse(keys), key))
 
 
-def last_entries(members: Column) -> Column:
-    """The ``key`` and ``value`` of a parsed object's members; of a key written twice, only the later."""
-    keys, entries = F.map_keys(members), F.map_entries(members)
+def last_entries(keys: Column, values: Column) -> Column:
+    """An object's keys paired with its values; of a key written twice, only the later."""
+    entries = F.arrays_zip(keys.alias("key"), values.alias("value"))
     without_repeats = F.filter(
         entries, lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
     )
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(without_repeats)
 
 
-def tag_literals(text: Column) -> Column:
-    """Rewrite JSON so that its strings and numbers can be told apart after being read as text.
+def mark_strings(text: Column) -> Column:
+    """Put a space after every quote, so that among values read as text just the strings begin with one.
 
-    The string "a" becomes ":a" and the number 1.50 becomes "1.50:", which also keeps the parser from
-    respelling it as 1.5. Keys get the colon too. Invalid text stays invalid.
+    Valid JSON stays valid and keeps its shape, and invalid JSON stays invalid.
     """
-    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$2:$1"')
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def kind_of(tagged: Column) -> Column:
-    """The JSON type of a value read from ``tag_literals`` text."""
-    first = F.substring(tagged, 1, 1)
+def quote_numbers(text: Column) -> Column:
+    """Turn the numbers of valid JSON into strings, which keeps the parser from respelling 1.50 as 1.5."""
+    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+
+
+def kind_of(marked: Column) -> Column:
+    """The JSON type of a value that was read from ``mark_strings`` text. Its first character decides."""
+    first = F.substring(marked, 1, 1)
     return (
-        F.when(tagged.isNull(), "null")
-        .when(first == ":", "string")
+        F.when(marked.isNull(), "null")
+        .when(first == " ", "string")
         .when(first == "[", "array")
         .when(first == "{", "object")
         .when(first.isin("t", "f"), "boolean")
@@ -96,16 +100,6 @@ def kind_of(tagged: Column) -> Column:
     )
 
 
-def untagged_string(tagged: Column) -> Column:
-    """The original of a key or string read from ``tag_literals`` text."""
-    return F.substr(tagged, F.lit(2))
-
-
-def written_number(tagged: Column) -> Column:
-    """The original spelling of a number read from ``tag_literals`` text; null for other values."""
-    return F.when(tagged.rlike("^[-0-9]"), F.substring_index(tagged, ":", 1))
-
-
 def to_json_string(text: Column) -> Column:
     """Text as a JSON string, with its quotes and escapes."""
     return F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]\z", 1)

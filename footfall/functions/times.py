@@ -90,13 +90,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("decimal(18,6)").cast("double")
 
 
-def in_interval(moment: Column | str, start: datetime | None, end: datetime | None) -> Column:
-    """Whether an instant lies from ``start`` up to, not including, ``end``. ``None`` leaves a side open."""
-    value = _column(moment)
-    inside = value.isNotNull() if start is None else value >= instant(start)
-    return inside if end is None else inside & (value < instant(end))
-
-
 def is_among(column: str, days: Iterable[date | str]) -> Column:
     """Whether a date column has one of the given values, as literals that prune a scan."""
     literals = ", ".join(f"DATE '{day}'" for day in days)

@@ -46,7 +46,7 @@ def _features() -> Column:
 def churn_scores(events: DataFrame, cutoff: date) -> DataFrame:
     """The ``churn_probability`` of every user active in the four weeks before ``cutoff``.
 
-    Events from the cutoff on are used for nothing but ``churned``, the outcome to judge the scores by.
+    Events from the cutoff on are used for nothing but ``churned``, the outcome to compare the scores with.
     """
     past_cutoff = cutoff - HORIZON_DAYS * DAY
     standings = materialize(_standings(events, [past_cutoff, cutoff]), "standings").withColumn("features", _features())

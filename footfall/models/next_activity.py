@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.counting import most_frequent
+from footfall.operators.lookup import look_up
 from footfall.operators.sequences import with_neighbours
 from footfall.reports.activities import named
 from footfall.scratch import materialize
@@ -21,11 +22,12 @@ def _followed(events: DataFrame) -> DataFrame:
 def predict_next_activity(training: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``predicted_next`` to ``events``. An activity that nothing followed in training predicts its commonest."""
     flows = _followed(training).groupBy("event", "actual_next").count()
-    # Stored, so that Spark knows its size and broadcasts it only if the vocabulary is small.
-    model = materialize(flows.groupBy("event").agg(most_frequent("actual_next", "count").alias("likeliest")), "model")
+    rules = flows.groupBy("event").agg(
+        most_frequent("actual_next", "count").alias("predicted_next"), F.sum("count").alias("support")
+    )
+    predicted = look_up(events, materialize(rules, "rules"), "event", value="predicted_next", weight="support")
     commonest = training.groupBy("event").count().agg(most_frequent("event", "count")).scalar()
-    predicted = F.coalesce("likeliest", commonest).alias("predicted_next")
-    return events.join(model, "event", "left").select(*events.columns, predicted)
+    return predicted.withColumn("predicted_next", F.coalesce("predicted_next", commonest))
 
 
 def next_activity(events: DataFrame, cutoff: date) -> DataFrame:

@@ -42,8 +42,9 @@ def _contracted(links: DataFrame, chunk_size: int) -> DataFrame:
         return pa.record_batch({"node": ids.take(leaves), "parent": ids.take(root[leaves])})
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch.slice(start, chunk_size) for batch in batches for start in range(0, len(batch), chunk_size))
         chunk = []
-        for piece in (batch.slice(start, chunk_size) for batch in batches for start in range(0, len(batch), chunk_size)):
+        for piece in pieces:
             chunk.append(piece)
             if sum(map(len, chunk)) >= chunk_size:
                 yield stars_of(pa.concat_batches(chunk))

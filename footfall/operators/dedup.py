@@ -2,39 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.schemas import EVENT_KEY
+from footfall.functions.keys import has_key
+from footfall.schemas import EVENT_KEY, RECORD_COLUMNS
 
 # Of several rows with one key, the first in this order wins. Nulls come last.
 PRECEDENCE = ("file", "uuid", "event")
 
 
-def has_key() -> Column:
-    """Whether a row has both a user and a time."""
-    return F.expr("distinct_id IS NOT NULL AND event_time IS NOT NULL")
+def first_per_key(rows: DataFrame, key: Sequence[str] = EVENT_KEY, ahead: Sequence[str] = ()) -> DataFrame:
+    """The first whole row of each key by the sort terms ``ahead``, then ``PRECEDENCE``.
 
-
-def missing_key_reason() -> Column:
-    """'no_id', 'no_time' or 'no_id_no_time'; null for a row that has both."""
-    lacking = "concat_ws('_', IF(distinct_id IS NULL, 'no_id', NULL), IF(event_time IS NULL, 'no_time', NULL))"
-    return F.when(~has_key(), F.expr(lacking))
-
-
-def first_per_key(rows: DataFrame, key: Sequence[str] = EVENT_KEY, ahead: Sequence[Column] = ()) -> DataFrame:
-    """The first whole row of each key by ``ahead``, then ``PRECEDENCE``, with the number of its ``copies``.
-
-    The other columns break remaining ties, so a retry picks the same row. This is an aggregate and
-    not a window: a key that was sent a billion times leaves each task as one row.
+    The other columns break remaining ties, so a retry picks the same row. Spark applies the limit of
+    one within each task before the shuffle, so a key that was sent a billion times is no heavier there.
     """
-    values = [*PRECEDENCE, *[column for column in rows.columns if column not in (*key, *PRECEDENCE)]]
-    nulls_last = F.expr(f"struct({', '.join(f'{column} IS NULL, {column}' for column in values)})")
-    first = F.min(F.struct(*ahead, nulls_last.alias("row")))["row"]
-    grouped = rows.groupBy(*key).agg(first.alias("row"), F.count("*").alias("copies"))
-    return grouped.selectExpr(*[column if column in key else f"row.{column}" for column in rows.columns], "copies")
+    others = [column for column in rows.columns if column not in (*key, *PRECEDENCE)]
+    order = ", ".join([*ahead, *[f"{column} NULLS LAST" for column in (*PRECEDENCE, *others)]])
+    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})")
+    return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
 def latest_per_key(staged: DataFrame) -> DataFrame:
-    """The row of each key that loading day by day would leave: the first of its latest ``batch_date``."""
-    return first_per_key(staged, ahead=[-F.unix_date("batch_date")]).drop("copies")
+    """The event that loading day by day would leave for each key: the first of its latest ``batch_date``."""
+    return first_per_key(staged.where(has_key()).selectExpr(*RECORD_COLUMNS, "batch_date"), ahead=["batch_date DESC"])

@@ -44,7 +44,8 @@ def funnel_depth(events: DataFrame, steps: Sequence[str], limit: timedelta) -> D
         raise ValueError("a funnel's time limit must be at least an hour")
     months_in_reach = F.sequence(month_of(F.col("hour") - F.lit(limit)), month_of("hour"), F.expr("INTERVAL 1 MONTH"))
     hours = _hour_summaries(events, steps).withColumn("event_month", F.explode(months_in_reach))
-    earlier = Window.partitionBy("distinct_id", "event_month").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    by_hour = Window.partitionBy("distinct_id", "event_month").orderBy("hour")
+    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
 
     hours = hours.withColumns({"may_start": month_of("hour") == F.col("event_month"), "depth": F.lit(0)})
     for last in range(len(steps)):

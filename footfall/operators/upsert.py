@@ -1,7 +1,9 @@
 """Keyed writes to Parquet tables. Each can be repeated without effect, which is what makes retries safe."""
 
-from collections.abc import Collection
+from bisect import bisect_right
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.actions import concurrently
 from footfall.functions.times import is_among
-from footfall.scratch import materialize
+from footfall.scratch import materialized
 from footfall.sources.tables import Table
 
 # The most keys that a merge broadcasts. They are counted first; dates beyond this are joined by shuffle.
@@ -39,10 +41,12 @@ def restore_stranded(table: Table) -> None:
         table.append(rows.join(table.read(), list(table.layout.key), "left_anti"))
 
 
-def upsert(table: Table, rows: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> UpsertCounts:
+def upsert(
+    table: Table, rows: DataFrame, days: Collection[str] | None = None, broadcast_keys: int = BROADCAST_KEYS
+) -> UpsertCounts:
     """Merge rows, one per key, into a table with a folder per day. A stored row of the same key is replaced whole.
 
-    A first pass over just the keys decides how each touched day is written:
+    A first pass over just the keys of the ``days`` that the rows fall on decides how each is written:
 
     * if no stored key is hit, the new rows are appended and the stored ones aren't read;
     * if few are, those keys are broadcast and the other stored rows are copied without a shuffle;
@@ -50,39 +54,41 @@ def upsert(table: Table, rows: DataFrame, broadcast_keys: int = BROADCAST_KEYS)
     """
     restore_stranded(table)
     key, day = list(table.layout.key), table.layout.partition_columns[-1]
-    stored = table.read_days(table.days_of(rows))
-    stored_keys = stored.select(*key, F.lit(True).alias("hit"))
-    incoming = materialize(table.conform(rows).join(stored_keys, key, "left"), "merge")
-    counts = incoming.groupBy(F.col(day).cast("string").alias("day")).agg(
-        F.count("*").alias("rows"), F.count("hit").alias("hits")
-    )
-    tallies = sorted(counts.collect(), key=lambda tally: tally.hits)
-
-    appended, copied, shuffled = [], [], []
-    for tally, hits_so_far in zip(tallies, accumulate(tally.hits for tally in tallies), strict=True):
-        way = appended if not tally.hits else copied if hits_so_far <= broadcast_keys else shuffled
-        way.append(tally.day)
-
-    def append() -> None:
-        if appended:
-            table.append(incoming.where(is_among(day, appended)))
-
-    def rewrite() -> None:
-        if copied or shuffled:
-            hits = incoming.where("hit")
-            few_hits = F.broadcast(hits.where(is_among(day, copied)).select(*key))
-            kept_in_place = stored.where(is_among(day, copied)).join(few_hits, key, "left_anti")
-            kept = stored.where(is_among(day, shuffled)).join(hits, key, "left_anti")
-            moved = table.rebalanced(kept.unionByName(incoming.where(is_among(day, copied + shuffled)).drop("hit")))
-            table.replace_partitions(moved.unionByName(kept_in_place), rebalance=False)
-
-    concurrently(table.spark, append, rewrite)
-    updated = sum(tally.hits for tally in tallies)
-    return UpsertCounts(inserted=sum(tally.rows for tally in tallies) - updated, updated=updated)
+    stored = table.read_days(table.days_of(rows) if days is None else days)
+    # Spark judges a table's size by its compressed files, and would broadcast millions of keys.
+    stored_keys = stored.select(*key, F.lit(True).alias("hit")).hint("merge")
+    with materialized(table.conform(rows).join(stored_keys, key, "left"), "merge") as incoming:
+        by_day = incoming.groupBy(F.col(day).cast("string").alias("day"))
+        tallies = by_day.agg(F.count("*").alias("rows"), F.count("hit").alias("hits")).collect()
+        hits = {tally.day: tally.hits for tally in tallies if tally.hits}
+        writes = []
+        if hits:
+            writes.append(partial(_rewrite_days, table, stored, incoming, hits, broadcast_keys))
+        if len(hits) < len(tallies):
+            writes.append(partial(table.append, incoming.where(~is_among(day, hits))))
+        concurrently(table.spark, *writes)
+    return UpsertCounts(inserted=sum(tally.rows - tally.hits for tally in tallies), updated=sum(hits.values()))
+
+
+def _rewrite_days(
+    table: Table, stored: DataFrame, incoming: DataFrame, hits: Mapping[str, int], broadcast_keys: int
+) -> None:
+    """Replace the days that have ``hits`` by their incoming rows and the stored rows that aren't hit."""
+    key, day = list(table.layout.key), table.layout.partition_columns[-1]
+    by_hits = sorted(hits, key=hits.get)
+    affordable = bisect_right(list(accumulate(map(hits.get, by_hits))), broadcast_keys)
+    has_few, has_many = is_among(day, by_hits[:affordable]), is_among(day, by_hits[affordable:])
+
+    replacing = incoming.where("hit")
+    copied = stored.where(has_few).join(F.broadcast(replacing.where(has_few).select(*key)), key, "left_anti")
+    shuffled = stored.where(has_many).join(replacing, key, "left_anti")
+    moved = table.rebalanced(shuffled.unionByName(incoming.where(has_few | has_many).drop("hit")))
+    table.replace_partitions(moved.unionByName(copied), rebalance=False)
 
 
 def upsert_periods(table: Table, rows: DataFrame) -> None:
     """Merge rows into a small table that has one row per period, rewriting only the partitions they touch."""
+    restore_stranded(table)
     folders, key = table.layout.partition_columns, table.layout.key
     stored = table.read().withColumn("is_new", F.lit(False))
     both = stored.unionByName(table.conform(rows).withColumn("is_new", F.lit(True)))

@@ -27,10 +27,10 @@ def file_inventory(events: DataFrame) -> DataFrame:
 
 
 def _deal(rows: DataFrame, group: str, tasks: Mapping[str, int]) -> DataFrame:
-    """Give each value of ``group``, written as text, so many tasks of its own, and share its rows by event key."""
+    """Give each date or stamp in ``group`` so many tasks of its own, and share its rows out by event key."""
     first_tasks = accumulate(tasks.values(), initial=0)
     plan = local_frame(rows.sparkSession, zip(tasks, tasks.values(), first_tasks), "value string, tasks int, first int")
-    placed = rows.join(plan, F.col(group) == F.col("value").cast(rows.schema[group].dataType))
+    placed = rows.join(F.broadcast(plan), F.col(group) == F.col("value").cast(rows.schema[group].dataType))
     task = F.col("first") + F.pmod(F.hash(*EVENT_KEY), F.col("tasks"))
     return placed.repartitionById(max(sum(tasks.values()), 1), task)
 

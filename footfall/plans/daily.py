@@ -8,18 +8,17 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.actions import calendar_values, concurrently
+from footfall.actions import concurrently
 from footfall.functions.times import DAY, in_utc, midnight
 from footfall.operators.upsert import UpsertCounts
 from footfall.plans.ingest import ingest_pending, unpack_to_scratch
 from footfall.plans.load import load_runs
 from footfall.plans.metrics import refresh_metrics
 from footfall.sources.extracts import extract_path, read_staged
+from footfall.sources.feeds import CsvFeed, Feed, TableFeed
 from footfall.sources.raw_records import read_raw_files
 from footfall.sources.run_log import Run, Step
-from footfall.sources.staged_csv import read_batch_days
 from footfall.sources.warehouse import Warehouse
 
 
@@ -32,12 +31,12 @@ class Outcome:
     months: list[str]
 
 
-def merge_step(warehouse: Warehouse, staged: DataFrame, runs: Collection[Run]) -> UpsertCounts:
+def merge_step(warehouse: Warehouse, feed: Feed, runs: Collection[Run]) -> UpsertCounts:
     """The first half of ``runs``: their staged rows into the event table."""
     if not runs:
         return UpsertCounts(inserted=0, updated=0)
     warehouse.run_log.record(runs, Step.STARTED)
-    counts = load_runs(warehouse, staged, runs)
+    counts = load_runs(warehouse, feed, runs)
     warehouse.run_log.record(runs, Step.MERGED)
     return counts
 
@@ -49,14 +48,14 @@ def metrics_step(warehouse: Warehouse, runs: Collection[Run]) -> list[list[str]]
     return periods
 
 
-def process_day(warehouse: Warehouse, staged: DataFrame, batch_day: date, run_time: datetime) -> Outcome:
+def process_day(warehouse: Warehouse, feed: Feed, batch_day: date, run_time: datetime) -> Outcome:
     """One run, whether or not it was made before. Events are merged even if the metrics refuse its time."""
     runs = [Run(batch_day, in_utc(run_time))]
-    return Outcome(merge_step(warehouse, staged, runs), *metrics_step(warehouse, runs))
+    return Outcome(merge_step(warehouse, feed, runs), *metrics_step(warehouse, runs))
 
 
 def open_runs(
-    warehouse: Warehouse, staged: DataFrame, first_day: date = date.min, last_day: date = date.max
+    warehouse: Warehouse, feed: Feed, first_day: date = date.min, last_day: date = date.max
 ) -> dict[Run, Step | None]:
     """The runs still to do, with the step each has reached.
 
@@ -65,17 +64,15 @@ def open_runs(
     """
     progress = warehouse.run_log.read()
     covered = {run.batch_day for run in progress if run.sees_whole_day}
-    in_range = staged.where(F.col("batch_date").between(str(first_day), str(last_day)))
-    staged_days = set(map(date.fromisoformat, calendar_values(in_range, "batch_date")))
-    waiting = dict.fromkeys(map(Run.scheduled, sorted(staged_days - covered)))
+    waiting = {Run.scheduled(day): None for day in feed.days() if first_day <= day <= last_day and day not in covered}
     return {run: step for run, step in progress.items() if step != Step.FINISHED} | waiting
 
 
-def catch_up(warehouse: Warehouse, staged: DataFrame, first_day: date = date.min, last_day: date = date.max) -> Outcome:
+def catch_up(warehouse: Warehouse, feed: Feed, first_day: date = date.min, last_day: date = date.max) -> Outcome:
     """Complete all open runs. The tables end as after one run per day, but are merged and recounted only once."""
-    runs = open_runs(warehouse, staged, first_day, last_day)
+    runs = open_runs(warehouse, feed, first_day, last_day)
     unmerged = [run for run, step in runs.items() if step != Step.MERGED]
-    return Outcome(merge_step(warehouse, staged, unmerged), *metrics_step(warehouse, runs))
+    return Outcome(merge_step(warehouse, feed, unmerged), *metrics_step(warehouse, runs))
 
 
 def raw_to_metrics(warehouse: Warehouse, raw: str, first_day: date, last_day: date) -> Outcome:
@@ -85,21 +82,21 @@ def raw_to_metrics(warehouse: Warehouse, raw: str, first_day: date, last_day: da
         warehouse.create,
         lambda: ingest_pending(warehouse, raw, midnight(first_day), midnight(last_day + DAY)),
     )
-    return catch_up(warehouse, warehouse.staging.read(), first_day, last_day)
+    return catch_up(warehouse, TableFeed(warehouse.staging.read()), first_day, last_day)
 
 
 def run_daily_job(spark: SparkSession, data_dir: str, batch_day: date = date(2022, 11, 24)) -> DataFrame:
     """Run one day of an extract's CSV batches on copies of its tables, and return both metric tables."""
     warehouse = Warehouse.from_extract(spark, data_dir)
-    staged = read_batch_days(spark, extract_path(data_dir, "staged_files"), [batch_day])
-    process_day(warehouse, staged, batch_day, Run.scheduled(batch_day).run_time)
+    feed = CsvFeed(spark, extract_path(data_dir, "staged_files"))
+    process_day(warehouse, feed, batch_day, Run.scheduled(batch_day).run_time)
     return warehouse.metrics()
 
 
 def run_daily_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all waiting batch days of an extract on copies of its tables, and return both metric tables."""
     warehouse = Warehouse.from_extract(spark, data_dir)
-    catch_up(warehouse, read_staged(spark, data_dir))
+    catch_up(warehouse, TableFeed(read_staged(spark, data_dir)))
     return warehouse.metrics()
 
 

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.actions import local_frame
-from footfall.functions.times import DAY, HOUR, in_interval, is_among, midnight
+from footfall.functions.times import DAY, HOUR, instant, is_among, midnight
 from footfall.operators.counting import count_events
 from footfall.plans.daily import catch_up, merge_step, open_runs, process_day
-from footfall.plans.load import load_runs
+from footfall.plans.load import load_day
 from footfall.plans.metrics import refresh_metric
 from footfall.scratch import materialize
 from footfall.sources.extracts import read_extract, read_staged
+from footfall.sources.feeds import TableFeed
 from footfall.sources.run_log import Run
 from footfall.sources.warehouse import Warehouse
 
@@ -43,21 +44,21 @@ def daily_state(warehouse: Warehouse) -> DataFrame:
 
 def run_restart(spark: SparkSession, data_dir: str, stop_on: date = date(2022, 11, 26)) -> DataFrame:
     """Stop the run for ``stop_on`` between its merge and its metrics, restart, and return the final state."""
-    warehouse, staged = Warehouse.from_extract(spark, data_dir), read_staged(spark, data_dir)
-    catch_up(warehouse, staged, last_day=stop_on - DAY)
-    merge_step(warehouse, staged, open_runs(warehouse, staged, last_day=stop_on))
+    warehouse, feed = Warehouse.from_extract(spark, data_dir), TableFeed(read_staged(spark, data_dir))
+    catch_up(warehouse, feed, last_day=stop_on - DAY)
+    merge_step(warehouse, feed, open_runs(warehouse, feed, last_day=stop_on))
 
     restarted = Warehouse(spark, warehouse.root)
-    catch_up(restarted, staged)
+    catch_up(restarted, feed)
     return daily_state(restarted)
 
 
 def run_backfill(spark: SparkSession, data_dir: str, runs: Sequence[Run] = BACKFILL_RUNS) -> DataFrame:
     """Make ``runs`` in the given order and report what each rejected, merged and was allowed to recount."""
-    warehouse, staged = Warehouse.from_extract(spark, data_dir), read_staged(spark, data_dir)
+    warehouse, feed = Warehouse.from_extract(spark, data_dir), TableFeed(read_staged(spark, data_dir))
     report = []
     for number, run in enumerate(runs, start=1):
-        outcome = process_day(warehouse, staged, run.batch_day, run.run_time)
+        outcome = process_day(warehouse, feed, run.batch_day, run.run_time)
         rejected = warehouse.rejected_rows.read_days([run.batch_day]).count()
         keys = outcome.keys
         report.append((number, rejected, keys.inserted, keys.updated, len(outcome.days), len(outcome.months)))
@@ -75,7 +76,7 @@ def run_early_load_topup(spark: SparkSession, data_dir: str, batch_day: date = d
     staged, before = read_staged(spark, data_dir), read_extract(spark, data_dir, "dau_stored")
     changes = []
     for number, run_time in enumerate([midnight(batch_day) + HOUR, midnight(batch_day + DAY)], start=1):
-        load_runs(warehouse, staged.where(in_interval("batch_start", None, run_time)), [Run(batch_day, run_time)])
+        load_day(warehouse, TableFeed(staged.where(F.col("batch_start") < instant(run_time))), batch_day, run_time)
         days = refresh_metric(warehouse.dau, warehouse.events.read(), [run_time])
         after = materialize(warehouse.dau.rows(), "dau")
         written = after.where(is_among("event_date", days)).withColumn("run_number", F.lit(number))

@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.actions import cached, calendar_values, concurrently
-from footfall.functions.times import DAY, HOUR, days_between, in_interval, in_utc
+from footfall.functions.times import DAY, HOUR, days_between, in_utc
 from footfall.operators.counting import count_users
 from footfall.operators.upsert import insert_missing
 from footfall.schemas import RECORD_COLUMNS
 from footfall.sources.extracts import extract_path
-from footfall.sources.pull_files import new_raw_location, pull_folder, pull_time, read_pull_files, write_pull_files
+from footfall.sources.pull_files import (
+    list_pull_files,
+    named_between,
+    new_raw_location,
+    pull_folder,
+    pull_time,
+    read_pull_files,
+    write_pull_files,
+)
 from footfall.sources.raw_records import OK, outcomes_of, parse_files, read_raw_files, records_of, skipped_of
 from footfall.sources.staged_csv import batch_name, read_staged_files, well_formed_rows, write_batch
 from footfall.sources.warehouse import Warehouse
@@ -41,9 +49,9 @@ def _files_around(spark: SparkSession, raw: str, start: datetime, end: datetime)
 
 def ingest_interval(warehouse: Warehouse, raw: str, start: datetime, end: datetime) -> StagedBatch:
     """Stage the files pulled from ``start`` up to ``end`` as one CSV batch, replacing that of an earlier try."""
-    files = _files_around(warehouse.spark, raw, start, end).where(in_interval(pull_time(), start, end))
-    with cached(parse_files(files)) as parsed:
-        counts = parsed.agg(F.count("position"), F.count_if(F.col("status") != OK)).first()
+    files = _files_around(warehouse.spark, raw, start, end).where(named_between(start, end))
+    with cached(parse_files(files, warehouse.user_id)) as parsed:
+        counts = parsed.agg(F.count("position"), F.count("skipped_content")).first()
         batch, quarantine = StagedBatch(batch_name(start, end), *counts), warehouse.quarantined_files
         if batch.skipped_files:
             insert_missing(quarantine, skipped_of(parsed))
@@ -58,7 +66,7 @@ def stage_files(warehouse: Warehouse, files: DataFrame) -> None:
 
     Every write skips what an earlier try left, so a stop at any point loses and doubles nothing.
     """
-    with cached(parse_files(files)) as parsed:
+    with cached(parse_files(files, warehouse.user_id)) as parsed:
         days = warehouse.staging.days_of(parsed)
         if days:
             concurrently(
@@ -76,11 +84,12 @@ def ingest_pending(warehouse: Warehouse, raw: str, start: datetime | None = None
     """
     done = warehouse.ingested_files.read()
 
-    def pending(folders: list[str] | None) -> DataFrame:
-        files = read_pull_files(warehouse.spark, raw, folders).where(in_interval(pull_time(), start, end))
-        return files.join(done, "path", "left_anti")
+    def pending(files: DataFrame) -> DataFrame:
+        return files.where(named_between(start, end)).join(done, "path", "left_anti")
 
-    stage_files(warehouse, pending(calendar_values(pending(None), pull_folder())))
+    names = pending(list_pull_files(warehouse.spark, raw))
+    folders = calendar_values(names, F.when(pull_time().isNotNull(), pull_folder()))
+    stage_files(warehouse, pending(read_pull_files(warehouse.spark, raw, folders)))
 
 
 def hourly_report(warehouse: Warehouse) -> DataFrame:

@@ -10,14 +10,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.actions import cached, concurrently
-from footfall.functions.times import in_utc, instant_for, is_among
-from footfall.operators.dedup import has_key, latest_per_key, missing_key_reason
+from footfall.actions import concurrently
+from footfall.functions.keys import has_key, missing_key_reason
+from footfall.functions.times import in_utc, instant_for
+from footfall.operators.dedup import latest_per_key
 from footfall.operators.upsert import UpsertCounts, upsert
-from footfall.schemas import RECORD_COLUMNS
 from footfall.sources.extracts import extract_path
+from footfall.sources.feeds import CsvFeed, Feed
 from footfall.sources.run_log import Run
-from footfall.sources.staged_csv import read_batch_days
 from footfall.sources.warehouse import REJECTED_ROWS, Warehouse
 
 
@@ -27,31 +27,30 @@ def rejected_of(staged: DataFrame) -> DataFrame:
     return staged.where(~has_key()).withColumns(absent).withColumn("reason", F.coalesce("reason", missing_key_reason()))
 
 
-def load_runs(warehouse: Warehouse, staged: DataFrame, runs: Collection[Run]) -> UpsertCounts:
+def load_runs(warehouse: Warehouse, feed: Feed, runs: Collection[Run]) -> UpsertCounts:
     """Merge the batch days of ``runs`` into the event table in one pass, as if one after the other.
 
-    ``staged`` has the event columns, ``batch_start`` and ``batch_date``. A day's rejected rows replace
-    those that an earlier load of that day left in the quarantine.
+    A day's rejected rows replace those that an earlier load of that day left in the quarantine.
     """
     stamps = {run.batch_day: run.run_time for run in sorted(runs)}
-    with cached(staged.where(is_among("batch_date", stamps))) as rows:
-        winners = latest_per_key(rows.where(has_key()).select("batch_date", *RECORD_COLUMNS))
-        counts, _ = concurrently(
-            warehouse.spark,
-            lambda: upsert(warehouse.events, winners.withColumn("dl_updated_at", instant_for("batch_date", stamps))),
-            lambda: warehouse.rejected_rows.replace_partitions(rejected_of(rows)),
-        )
+    staged = feed.rows(stamps)
+    winners = latest_per_key(staged).withColumn("dl_updated_at", instant_for("batch_date", stamps))
+    counts, _ = concurrently(
+        warehouse.spark,
+        lambda: upsert(warehouse.events, winners, warehouse.events.days_of(staged)),
+        lambda: warehouse.rejected_rows.replace_partitions(rejected_of(staged)),
+    )
     return counts
 
 
-def load_day(warehouse: Warehouse, csv_location: str, batch_day: date, run_time: datetime) -> UpsertCounts:
-    """Merge one day's CSV batches into the event table, stamped with ``run_time``."""
-    staged = read_batch_days(warehouse.spark, csv_location, [batch_day])
-    return load_runs(warehouse, staged, [Run(batch_day, in_utc(run_time))])
+def load_day(warehouse: Warehouse, feed: Feed, batch_day: date, run_time: datetime) -> UpsertCounts:
+    """Merge one batch day into the event table, stamped with ``run_time``."""
+    return load_runs(warehouse, feed, [Run(batch_day, in_utc(run_time))])
 
 
 def run_load_day(spark: SparkSession, data_dir: str, batch_day: date = date(2022, 11, 24)) -> DataFrame:
     """Load one day of an extract's CSV batches into a copy of its event table, and return that table."""
     warehouse = Warehouse.from_extract(spark, data_dir, "event_data")
-    load_day(warehouse, extract_path(data_dir, "staged_files"), batch_day, Run.scheduled(batch_day).run_time)
+    feed = CsvFeed(spark, extract_path(data_dir, "staged_files"))
+    load_day(warehouse, feed, batch_day, Run.scheduled(batch_day).run_time)
     return warehouse.events.rows()

@@ -12,6 +12,7 @@ from footfall.actions import concurrently, local_frame
 from footfall.functions.times import in_utc, instant, is_among
 from footfall.operators.counting import active_users
 from footfall.operators.upsert import restore_stranded, upsert_periods
+from footfall.plans.user_days import add_loaded_events
 from footfall.scratch import materialize
 from footfall.sources.extracts import read_events
 from footfall.sources.tables import Table
@@ -33,11 +34,14 @@ def admitted_runs(table: Table, run_times: Collection[datetime]) -> list[datetim
     return admitted
 
 
-def refresh_metric(table: Table, events: DataFrame, run_times: Collection[datetime]) -> list[str]:
+def refresh_metric(
+    table: Table, events: DataFrame, run_times: Collection[datetime], user_days: DataFrame | None = None
+) -> list[str]:
     """Recount and upsert the periods that hold an event stamped on the date of a run, and return them.
 
-    A period is counted over all its events, whatever their stamps, and gets the time of the last run
-    that touched it. With several run times the table thus ends as if each had refreshed it in turn.
+    A period is counted over all its events, whatever their stamps, or over their ``user_days`` if given.
+    It gets the time of the last run that touched it, so with several run times the table ends as if
+    each had refreshed it in turn.
     """
     restore_stranded(table)
     (period,) = table.layout.key
@@ -47,16 +51,25 @@ def refresh_metric(table: Table, events: DataFrame, run_times: Collection[dateti
     if touched:
         stamps = [(day, run_on[last_load]) for day, last_load in touched.items()]
         stamped = local_frame(table.spark, stamps, "touched string, dl_updated_at timestamp_ntz")
-        counts = active_users(events.where(is_among(period, touched)), period)
+        activity = events if user_days is None else user_days
+        counts = active_users(activity.where(is_among(period, touched)), period)
         upsert_periods(table, counts.join(stamped, F.col(period) == F.col("touched").cast("date")))
     return sorted(touched)
 
 
 def refresh_metrics(warehouse: Warehouse, run_times: Collection[datetime]) -> list[list[str]]:
-    """Refresh both metric tables from the stored events, and return the days and the months upserted."""
-    events = warehouse.events.read()
-    refreshes = [partial(refresh_metric, table, events, run_times) for table in (warehouse.dau, warehouse.mau)]
-    return concurrently(warehouse.spark, *refreshes)
+    """Refresh both metric tables, and return the days and the months upserted.
+
+    If the user-day rollup has been built, the runs' events are added to it and the recount reads it, so
+    that one late event costs a month of user-days rather than a month of events.
+    """
+    events, user_days = warehouse.events.read(), None
+    if warehouse.user_days.is_created():
+        run_dates = {in_utc(time).date() for time in run_times}
+        add_loaded_events(warehouse.user_days, events.where(is_among("load_date", run_dates)))
+        user_days = warehouse.user_days.read()
+    refresh = partial(refresh_metric, events=events, run_times=run_times, user_days=user_days)
+    return concurrently(warehouse.spark, partial(refresh, warehouse.dau), partial(refresh, warehouse.mau))
 
 
 def rebuild_metrics(warehouse: Warehouse, events: DataFrame, run_time: datetime) -> None:
@@ -70,6 +83,22 @@ def rebuild_metrics(warehouse: Warehouse, events: DataFrame, run_time: datetime)
     concurrently(warehouse.spark, partial(rebuild, warehouse.dau), partial(rebuild, warehouse.mau))
 
 
+def repair_metrics(warehouse: Warehouse, events: DataFrame, run_time: datetime) -> None:
+    """Upsert the counts that are missing or wrong, such as those of runs that the guard refused.
+
+    Unlike a rebuild, this obeys the guard and keeps right counts with their stamps, the sentinels, and
+    periods whose events are no longer stored.
+    """
+
+    def repair(table: Table) -> None:
+        if admitted_runs(table, [run_time]):
+            key = table.layout.key
+            faults = active_users(events, *key).join(table.read(), [*key, "cnt"], "left_anti")
+            upsert_periods(table, faults.withColumn("dl_updated_at", instant(run_time)))
+
+    concurrently(warehouse.spark, partial(repair, warehouse.dau), partial(repair, warehouse.mau))
+
+
 def run_dau_refresh(
     spark: SparkSession, data_dir: str, run_time: datetime = datetime(2022, 11, 24, 6, 30)
 ) -> DataFrame:
@@ -95,3 +124,10 @@ def run_metrics_full_rebuild(
     warehouse = Warehouse.from_extract(spark, data_dir, "dau_stored", "mau_stored")
     rebuild_metrics(warehouse, read_events(spark, data_dir), run_time)
     return warehouse.metrics()
+
+
+def run_metrics_repair(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2022, 11, 25)) -> DataFrame:
+    """Repair copies of an extract's metric tables from all its events, and return both."""
+    warehouse = Warehouse.from_extract(spark, data_dir, "dau_stored", "mau_stored")
+    repair_metrics(warehouse, read_events(spark, data_dir), run_time)
+    return warehouse.metrics()

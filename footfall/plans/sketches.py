@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.operators.dedup import has_key
+from footfall.functions.keys import has_key
 from footfall.operators.upsert import restore_stranded, upsert_periods
 from footfall.reports.active_users import TRAILING_DAYS
 from footfall.reports.estimates import estimated_users, user_sketch

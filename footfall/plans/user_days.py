@@ -1,45 +1,39 @@
 """The user-day rollup: who was active on which day.
 
 It answers every question about active users at a fraction of the event table's size. Events are
-never deleted, so the rollup only grows and is kept current by appending.
+never deleted, so the rollup only grows and is kept current by appending. Once it is built, the
+metric refresh does that, and recounts from the rollup.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from footfall.functions.keys import has_key
 from footfall.functions.times import day_of, following_midnight
-from footfall.operators.dedup import has_key
 from footfall.operators.upsert import insert_missing
-from footfall.schemas import EVENT_DATE, USER, instants
 from footfall.sources.extracts import read_events, read_staged
-from footfall.sources.tables import Layout, Table
-from footfall.sources.warehouse import MONTH_OF_DATE, Warehouse
+from footfall.sources.tables import Table
+from footfall.sources.warehouse import Warehouse
 
-USER_DAYS = Layout(
-    "user_days",
-    T.StructType([EVENT_DATE, USER, *instants("first_loaded_at")]),
-    key=("event_date", "distinct_id"),
-    partitions=(MONTH_OF_DATE,),
-    cluster_by=("event_date",),
-)
 
+def _first_loads(events: DataFrame) -> DataFrame:
+    return events.groupBy("event_date", "distinct_id").agg(F.min("dl_updated_at").alias("first_loaded_at"))
 
-def _first_loads(rows: DataFrame, stamp: Column | str) -> DataFrame:
-    return rows.groupBy(*USER_DAYS.key).agg(F.min(stamp).alias("first_loaded_at"))
 
-
-def build_user_days(warehouse: Warehouse, events: DataFrame) -> Table:
+def build_user_days(table: Table, events: DataFrame) -> None:
     """Write the rollup anew from the whole event history."""
-    table = warehouse.table(USER_DAYS)
-    table.replace(_first_loads(events, "dl_updated_at"))
-    return table
+    table.replace(_first_loads(events))
+
+
+def add_loaded_events(table: Table, events: DataFrame) -> None:
+    """Add the user-days that newly loaded events bring. Those already there never change."""
+    insert_missing(table, _first_loads(events))
 
 
-def add_user_days(table: Table, staged: DataFrame) -> None:
-    """Add the user-days that staged rows bring, stamped with the midnight after their first batch day."""
-    rows = staged.where(has_key()).withColumn("event_date", day_of("event_time"))
-    insert_missing(table, _first_loads(rows, following_midnight("batch_start")))
+def add_staged_rows(table: Table, staged: DataFrame) -> None:
+    """Add the user-days that staged rows will bring, stamped with the midnight after their first batch day."""
+    as_loaded = {"event_date": day_of("event_time"), "dl_updated_at": following_midnight("batch_start")}
+    add_loaded_events(table, staged.where(has_key()).withColumns(as_loaded))
 
 
 def month_to_date_users(user_days: DataFrame) -> DataFrame:
@@ -59,11 +53,14 @@ def month_to_date_users(user_days: DataFrame) -> DataFrame:
 
 def run_user_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the rollup from an extract's events, add its staged rows, and return the table."""
-    table = build_user_days(Warehouse.in_scratch(spark), read_events(spark, data_dir))
-    add_user_days(table, read_staged(spark, data_dir))
+    table = Warehouse.in_scratch(spark).user_days
+    build_user_days(table, read_events(spark, data_dir))
+    add_staged_rows(table, read_staged(spark, data_dir))
     return table.rows()
 
 
 def run_month_to_date_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the rollup from an extract's events and derive from it how each month's users add up."""
-    return month_to_date_users(build_user_days(Warehouse.in_scratch(spark), read_events(spark, data_dir)).read())
+    table = Warehouse.in_scratch(spark).user_days
+    build_user_days(table, read_events(spark, data_dir))
+    return month_to_date_users(table.read())

@@ -94,7 +94,7 @@ def dau_anomalies(events: DataFrame) -> DataFrame:
     """Flag each country's days against the median of the same weekday in the four weeks before.
 
     Days without events count as 0, so a full outage shows. Days from the newest load's date on are
-    still incomplete and aren't judged.
+    still incomplete and aren't reported.
     """
     weeks_back = range(5)
     shifted = country_dau(events).withColumn("weeks_back", F.explode(F.lit(list(weeks_back))))

@@ -6,7 +6,8 @@ WITH moves AS (
     WINDOW history AS (PARTITION BY distinct_id ORDER BY event_time)
 )
 SELECT distinct_id, from_time, to_time,
-       6371 * acos(greatest(-1, least(1, sin(lat1) * sin(lat2) + cos(lat1) * cos(lat2) * cos(lon2 - lon1)))) AS distance_km,
+       6371 * acos(greatest(-1, least(1, sin(lat1) * sin(lat2) + cos(lat1) * cos(lat2) * cos(lon2 - lon1))))
+           AS distance_km,
        distance_km / ((epoch_us(to_time) - epoch_us(from_time)) / 3.6e9) AS speed_kmh
 FROM moves
 WHERE distance_km > 500 AND speed_kmh > 1000

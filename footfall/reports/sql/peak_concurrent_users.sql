@@ -2,8 +2,8 @@
 WITH changes AS (
     SELECT event_time AS moment, 1 AS change FROM event_data
     UNION ALL
-    SELECT least(event_time + INTERVAL 30 MINUTE, lead(event_time) OVER (PARTITION BY distinct_id ORDER BY event_time)), -1
-    FROM event_data
+    SELECT least(event_time + INTERVAL 30 MINUTE, lead(event_time) OVER history), -1
+    FROM event_data WINDOW history AS (PARTITION BY distinct_id ORDER BY event_time)
     UNION ALL
     SELECT DISTINCT date_trunc('day', event_time), 0 FROM event_data
 ), online AS (

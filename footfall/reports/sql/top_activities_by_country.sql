@@ -1,5 +1,6 @@
 SELECT event_month, country_code,
-       (row_number() OVER (PARTITION BY event_month, country_code ORDER BY users DESC, events DESC, event))::INT AS rank,
+       (row_number() OVER (PARTITION BY event_month, country_code ORDER BY users DESC, events DESC, event))::INT
+           AS rank,
        event, users, events, users / audience AS reach
 FROM (
     SELECT event_month, geoip_country_code AS country_code, event, audience,

@@ -2,15 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.filesystem import Location
+from footfall.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may go without one."""
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
@@ -20,11 +23,9 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
-    folder = Location(spark, _shared_root(spark)) / f"footfall-{label}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.uri
+def new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """Make an empty folder in the working space. It is removed when the application ends."""
+    return TemporaryFolder(spark, f"{shared_root(spark)}/footfall-{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -34,6 +35,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     size of the rows, so a later join broadcasts them only if they are small, and can split skewed
     partitions if they are not.
     """
-    path = f"{new_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for just the block, so that a job which runs for months doesn't pile up folders."""
+    folder = new_folder(rows.sparkSession, label)
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.parquet(folder.uri, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

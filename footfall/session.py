@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch needs more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -1,5 +1,7 @@
 """Archives: Parquet data sets, named ``*.parquet``, that hold one small text file per row."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -9,12 +11,18 @@ def is_archive(location: str) -> bool:
     return location.endswith(".parquet")
 
 
-def read_archive(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """The rows of an archive, whose first column names the file.
+def read_archive(
+    spark: SparkSession, location: str, schema: T.StructType, prefixes: Iterable[str] | None = None
+) -> DataFrame:
+    """The rows of an archive, or those whose first column, the file's name, has one of the ``prefixes``.
 
     Text packs tenfold and is costly to parse, so an archive too small to give every core a split
     is dealt out to them. A larger one is parsed where it is read.
     """
-    files = spark.read.schema(schema).parquet(location)
+    files, name = spark.read.schema(schema).parquet(location), schema.names[0]
     cores = spark.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, schema.names[0])
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, name)
+    if prefixes is None:
+        return files
+    return files.where(" OR ".join(f"startswith({name}, '{prefix}')" for prefix in prefixes) or "false")

@@ -43,13 +43,6 @@ class Location:
         paths = sorted(match.getPath().toString() for match in self._matches(pattern))
         return [Location(self._spark, path) for path in paths]
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self._storage.mkdirs(self._path)
-        self._storage.deleteOnExit(self._path)
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._storage.open(self._path)
@@ -70,6 +63,22 @@ class Location:
         return self._storage.globStatus((self / pattern)._path) or []
 
 
+class TemporaryFolder(Location):
+    """A folder that this object creates, and that goes when the application ends or on ``remove``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self._storage.mkdirs(self._path)
+        self._storage.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written to it."""
+        self._storage.delete(self._path, True)
+        self._storage.cancelDeleteOnExit(self._path)
+
+
 def listed_files(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()`` in one call to the JVM instead of one per file."""
     strings = getattr(scan.sparkSession.sparkContext._jvm, "org.apache.hadoop.util.StringUtils")

@@ -6,16 +6,17 @@ the folder above the dated folders, or an archive that holds one file per row.
 """
 
 from collections.abc import Iterable, Iterator
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.actions import local_frame
-from footfall.functions.times import pull_time_of
+from footfall.functions.times import in_utc, pull_time_of
 from footfall.scratch import new_folder
 from footfall.session import with_settings
 from footfall.sources.archives import is_archive, read_archive
@@ -25,13 +26,14 @@ from footfall.sources.filesystem import Location, listed_files
 NEVER_TOO_OLD = "36500d"
 
 _IN_DATED_FOLDER = r"^\d{4}-\d\d-\d\d/\w[\w.-]{0,200}\z"
+_FILE_NAME = "substring_index(path, '/', -1)"
 _ANY_DAY = "????-??-??"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def pull_time() -> Column:
     """The time at which a file was pulled; null for a ``path`` that isn't that of a pull file."""
-    return F.when(F.col("path").rlike(_IN_DATED_FOLDER), pull_time_of("substring_index(path, '/', -1)"))
+    return F.when(F.col("path").rlike(_IN_DATED_FOLDER), pull_time_of(_FILE_NAME))
 
 
 def pull_folder() -> Column:
@@ -39,22 +41,35 @@ def pull_folder() -> Column:
     return F.substring_index("path", "/", 1)
 
 
+def named_between(start: datetime | None, end: datetime | None) -> Column:
+    """Whether a file's name lies from that of pull time ``start`` up to that of ``end``. ``None`` is no bound."""
+    name, inside = F.expr(_FILE_NAME), F.lit(True)
+    if start:
+        inside &= name >= f"{in_utc(start):%Y%m%d-%H%M%S}"
+    if end:
+        inside &= name < f"{in_utc(end):%Y%m%d-%H%M%S}"
+    return inside
+
+
+def list_pull_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path`` of every file at a location, without touching any of them."""
+    if is_archive(location):
+        return spark.read.schema(schemas.PULL_FILE).parquet(location).select("path")
+    return local_frame(spark, zip(_listed_paths(_scan(spark, location, [_ANY_DAY]))), "path string")
+
+
 def read_pull_files(spark: SparkSession, location: str, folders: Iterable[date | str] | None = None) -> DataFrame:
     """The files at a location, or only those in the given dated ``folders``."""
-    names = None if folders is None else sorted(map(str, folders))
     if is_archive(location):
-        files = read_archive(spark, location, schemas.PULL_FILE)
-        prefixes = [""] if names is None else [f"{name}/" for name in names]
-        return files.where(" OR ".join(f"startswith(path, '{prefix}')" for prefix in prefixes) or "false")
-    filled, empty = _read_folders(spark, location, _ANY_DAY if names is None else f"{{{','.join(names)}}}")
-    return filled.unionByName(empty)
+        prefixes = None if folders is None else [f"{folder}/" for folder in folders]
+        return read_archive(spark, location, schemas.PULL_FILE, prefixes)
+    files = _scan(spark, location, [_ANY_DAY] if folders is None else folders)
+    return files.unionByName(_unscanned(files))
 
 
 def read_empty_files(spark: SparkSession, location: str) -> DataFrame:
-    """The files of zero bytes at a location, which a stream never delivers."""
-    if is_archive(location):
-        return local_frame(spark, [], schemas.PULL_FILE)
-    return _read_folders(spark, location, _ANY_DAY)[1]
+    """The files of zero bytes at a location, which a stream never delivers. An archive has none."""
+    return _unscanned(_scan(spark, location, [_ANY_DAY]))
 
 
 def stream_pull_files(spark: SparkSession, location: str) -> DataFrame:
@@ -67,12 +82,15 @@ def stream_pull_files(spark: SparkSession, location: str) -> DataFrame:
 
 def new_raw_location(spark: SparkSession) -> str:
     """An empty location in scratch space: dated folders where tasks can name files, else an archive."""
-    folder = Location(spark, new_folder(spark, "raw"))
+    folder = new_folder(spark, "raw")
     return folder.uri if folder.mounted_path else f"{folder.uri}/pull_files.parquet"
 
 
 def write_pull_files(files: DataFrame, location: str) -> None:
-    """Add files, unchanged, to a location from ``new_raw_location``. Paths outside dated folders are left out."""
+    """Add files, unchanged, to a location from ``new_raw_location``. Paths outside dated folders are left out.
+
+    A file gets its name only once it is complete, so a lost or repeated task leaves no half-written pull.
+    """
     dated = files.where(F.col("path").rlike(_IN_DATED_FOLDER))
     if is_archive(location):
         dated.write.mode("append").parquet(location)
@@ -84,7 +102,9 @@ def write_pull_files(files: DataFrame, location: str) -> None:
             for path, content in zip(batch["path"], batch["content"], strict=True):
                 target = Path(root, path.as_py())
                 target.parent.mkdir(exist_ok=True)
-                target.write_bytes(content.as_buffer())
+                partial = target.with_name(f".attempt-{TaskContext.get().taskAttemptId()}")
+                partial.write_bytes(content.as_buffer())
+                partial.replace(target)
             yield batch.select(["path"])
 
     dated.mapInArrow(unpack, "path string").write.format("noop").mode("append").save()
@@ -107,16 +127,21 @@ def _path_and_content(files: DataFrame) -> DataFrame:
     return files.select(path.alias("path"), F.col("content").cast("string"))
 
 
-def _read_folders(spark: SparkSession, root: str, pattern: str) -> tuple[DataFrame, DataFrame]:
-    """The files with content and those of zero bytes, in the folders that match ``pattern``.
-
-    Spark lists files of zero bytes but never scans them. They are failed pulls that must be
-    reported, so they are taken from that listing, which has at most one pull per second.
-    """
+def _scan(spark: SparkSession, root: str, folders: Iterable[date | str]) -> DataFrame:
+    """The files that have content, in the folders of those names or glob patterns."""
+    pattern = f"{{{','.join(map(str, folders))}}}"
     if pattern == "{}" or not Location(spark, root).holds(pattern):
-        nothing = local_frame(spark, [], schemas.PULL_FILE)
-        return nothing, nothing
-    scan = _small_file_session(spark).read.format("binaryFile").schema(_BINARY_FILE).load(f"{root}/{pattern}")
-    filled = _path_and_content(scan)
-    listed = local_frame(spark, [("/".join(uri.split("/")[-2:]), "") for uri in listed_files(scan)], schemas.PULL_FILE)
-    return filled, listed.join(filled, "path", "left_anti")
+        return local_frame(spark, [], schemas.PULL_FILE)
+    reader = _small_file_session(spark).read.format("binaryFile").schema(_BINARY_FILE)
+    return _path_and_content(reader.load(f"{root}/{pattern}"))
+
+
+def _listed_paths(scan: DataFrame) -> list[str]:
+    """The paths that Spark has listed for a scan. Pull files are named by the second, which bounds their number."""
+    return ["/".join(uri.split("/")[-2:]) for uri in listed_files(scan)]
+
+
+def _unscanned(scan: DataFrame) -> DataFrame:
+    """The files of zero bytes, which Spark lists but never scans. They are failed pulls that must be reported."""
+    empty = set(_listed_paths(scan)).difference(scan.select("path").toArrow()["path"].to_pylist())
+    return local_frame(scan.sparkSession, [(path, "") for path in empty], schemas.PULL_FILE).coalesce(1)

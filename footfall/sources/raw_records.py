@@ -5,18 +5,23 @@ file is skipped whole. A key means the same with or without ``$``, and of two sp
 record the later counts. Keys outside the declared schema are dropped.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import json_text
 from footfall.functions.geo import parse_coordinate
-from footfall.functions.ids import short_user_id
+from footfall.functions.ids import IdRule, short_user_id
+from footfall.functions.keys import has_key, missing_key_reason
 from footfall.functions.times import hour_of, parse_iso_instant
 from footfall.schemas import RECORD_COLUMNS
 from footfall.sources.extracts import extract_path
 from footfall.sources.pull_files import pull_time, read_pull_files
 
 OK = "ok"
+IGNORED = "ignored"
 
 # The keys that a raw record is declared to have, without `$`, and the columns that take their text.
 RAW_KEYS = {
@@ -28,9 +33,10 @@ RAW_KEYS = {
 
 _FILE_COLUMNS = ("path", "batch_start", "status", "skipped_content")
 
-# Values that reading as text would blur: `elements` given as a string, and a number other than a
-# coordinate that the parser would respell. Only the rare files that have one are parsed twice.
-_BLURRED_VALUE = r':(?<=["\s]:)(?:(?<=elements":|\s:)\s*+"|(?<!itude":)\s*+(?:-0|-?\d++[.eE]))'
+# Values that reading as text would blur: `elements` given as a string, and an id or a time given as
+# a number that the parser would respell. Only the rare files that have one are parsed twice. Each
+# pattern begins with a literal, which the regex engine finds several times faster than a choice.
+_BLURRED_VALUES = (r'elements"\s*:\s*"', r'_id"\s*:\s*(?:-0|-?\d+[.eE])', r'timestamp"\s*:\s*[-\d]')
 
 
 def classify_files(files: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def classify_files(files: DataFrame) -> DataFrame:
     """
     content, is_pull = F.col("content"), F.col("batch_start").isNotNull()
     status = (
-        F.when(~is_pull, "ignored")
+        F.when(~is_pull, IGNORED)
         .when(F.col("objects").isNotNull(), OK)
         .when(json_text.is_strict_json(content), "wrong_shape")
         .otherwise("invalid_json")
@@ -55,50 +61,58 @@ def classify_files(files: DataFrame) -> DataFrame:
 
 
 def _one_row_per_record(files: DataFrame) -> DataFrame:
-    """The file columns with each record's ``position``, its ``keys`` without ``$``, ``values`` and ``tags``.
+    """The file columns with each record's ``position``, ``keys`` without ``$``, ``values`` and ``marked`` values.
 
     The arrays run from the record's last member to its first, so a search finds the spelling that counts.
     """
     content = F.col("content")
-    tagged = F.when(content.rlike(_BLURRED_VALUE), json_text.parse_objects(json_text.tag_literals(content)))
-    parsed = classify_files(files.where(pull_time().isNotNull())).withColumn("tagged", F.coalesce(tagged, F.array()))
-    records = parsed.selectExpr(*_FILE_COLUMNS, "posexplode_outer(arrays_zip(objects, tagged)) AS (index, record)")
+    is_blurred = reduce(or_, map(content.rlike, _BLURRED_VALUES))
+    parsed = (
+        classify_files(files)
+        .withColumn("marked_text", F.when(is_blurred, json_text.quote_numbers(json_text.mark_strings(content))))
+        .withColumn("marked", F.coalesce(json_text.parse_objects(F.col("marked_text")), F.array()))
+    )
+    records = parsed.selectExpr(*_FILE_COLUMNS, "posexplode_outer(arrays_zip(objects, marked)) AS (index, record)")
     return records.selectExpr(
         *_FILE_COLUMNS,
         "index + 1 AS position",
         "transform(reverse(map_keys(record.objects)), key -> replace(key, '$')) AS keys",
         "reverse(map_values(record.objects)) AS values",
-        "reverse(map_values(record.tagged)) AS tags",
+        "reverse(map_values(record.marked)) AS marked",
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def _as_written(value: Column, marked: Column) -> Column:
+    return F.when(json_text.kind_of(marked) == "number", marked).otherwise(value)
+
+
+def parse_files(files: DataFrame, user_id: IdRule = short_user_id) -> DataFrame:
     """One row per record of the pull files, and one with a null ``position`` per file without records.
 
     This lets a job stage, quarantine and log files from a single parse. Next to the cleaned columns,
     a row has ``path``, ``position``, ``batch_start``, the file's ``status`` and ``skipped_content``,
     and the original ``raw_id``, ``raw_timestamp`` and ``previous_id``.
     """
-    as_written = F.zip_with("values", "tags", lambda value, tag: F.coalesce(json_text.written_number(tag), value))
-    records = _one_row_per_record(files).withColumn("values", F.coalesce(as_written, "values"))
+    values = F.coalesce(F.zip_with("values", "marked", _as_written), "values")
+    records = _one_row_per_record(files).withColumn("values", values)
     texts = records.selectExpr(
         *_FILE_COLUMNS,
         "position",
-        "get(tags, array_position(keys, 'elements') - 1) AS elements_tag",
+        "get(marked, array_position(keys, 'elements') - 1) AS marked_elements",
         *[f"get(values, array_position(keys, '{key}') - 1) AS {column}" for key, column in RAW_KEYS.items()],
     )
     elements = F.col("elements")
-    was_string = json_text.kind_of(F.col("elements_tag")) == "string"
+    was_string = json_text.kind_of(F.col("marked_elements")) == "string"
     return texts.withColumns(
         {
-            "distinct_id": short_user_id("raw_id"),
+            "distinct_id": user_id(F.col("raw_id")),
             "event_time": parse_iso_instant(F.col("raw_timestamp")),
             "file": F.substring_index("path", "/", -1),
             "elements": F.when(was_string, json_text.to_json_string(elements)).otherwise(elements),
             "geoip_latitude": parse_coordinate(F.col("geoip_latitude")),
             "geoip_longitude": parse_coordinate(F.col("geoip_longitude")),
         }
-    ).drop("elements_tag")
+    ).drop("marked_elements")
 
 
 def records_of(parsed: DataFrame) -> DataFrame:
@@ -106,9 +120,15 @@ def records_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("position").isNotNull()).drop("status", "skipped_content")
 
 
+def unusable_of(records: DataFrame) -> DataFrame:
+    """The records that lack a user or a time, with that as their ``reason``."""
+    return records.where(~has_key()).withColumn("reason", missing_key_reason())
+
+
 def outcomes_of(parsed: DataFrame) -> DataFrame:
-    """One row per file among the rows of ``parse_files``: path, batch_start, status."""
-    return parsed.where("position IS NULL OR position = 1").select("path", "batch_start", "status")
+    """One row per pull file among the rows of ``parse_files``: path, batch_start, status."""
+    first_rows = parsed.where("position IS NULL OR position = 1")
+    return first_rows.where(F.col("status") != IGNORED).select("path", "batch_start", "status")
 
 
 def skipped_of(files: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.actions import local_frame
-from footfall.functions.csv_text import split_fields, split_records, unquote
+from footfall.functions.csv_text import split_fields, split_records
 from footfall.functions.geo import parse_coordinate
 from footfall.functions.ids import whole_user_id
 from footfall.functions.times import in_utc, parse_compact_instant, parse_iso_instant
 from footfall.schemas import RECORD_COLUMNS
 from footfall.sources.archives import is_archive, read_archive
-from footfall.sources.extracts import extract_path, with_batch_date
+from footfall.sources.extracts import extract_path
 from footfall.sources.filesystem import Location
 
 # A file is parsed as one value, so the writer keeps each to a few tens of megabytes.
@@ -58,8 +58,7 @@ def read_staged_files(spark: SparkSession, location: str, prefixes: Sequence[str
     """
     pattern = f"{{{','.join(prefixes)}}}*"
     if is_archive(location):
-        wanted = " OR ".join(f"startswith(file_name, '{prefix}')" for prefix in prefixes)
-        files = read_archive(spark, location, schemas.STAGED_FILE).where(wanted or "false")
+        files = read_archive(spark, location, schemas.STAGED_FILE, prefixes)
     elif prefixes and Location(spark, location).holds(pattern):
         name = F.regexp_extract("_metadata.file_path", r"/(output_[^/]*)(?:/part-[^/]*)?\z", 1)
         texts = spark.read.text(f"{location}/{pattern}", wholetext=True)
@@ -69,15 +68,14 @@ def read_staged_files(spark: SparkSession, location: str, prefixes: Sequence[str
     return files.withColumn("batch_start", parse_compact_instant(F.regexp_extract("file_name", _BATCH_NAME, 1)))
 
 
-def read_batch_days(spark: SparkSession, location: str, days: Iterable[date] | None = None) -> DataFrame:
-    """The parsed rows of all batches, or those of ``days``, with their ``batch_date``, ready for the load.
+def read_batch_files(spark: SparkSession, location: str, days: Iterable[date] | None = None) -> DataFrame:
+    """The files of all batches, or of those that start on ``days``.
 
     A file whose name gives only the day counts as that day's first batch.
     """
     prefixes = ["output_"] if days is None else [f"output_{day:%Y%m%d}" for day in days]
-    files = read_staged_files(spark, location, prefixes)
     day_start = parse_compact_instant(F.concat(F.regexp_extract("file_name", _BATCH_DAY, 1), F.lit("000000")))
-    return with_batch_date(parse_staged_files(files.withColumn("batch_start", F.coalesce("batch_start", day_start))))
+    return read_staged_files(spark, location, prefixes).withColumn("batch_start", F.coalesce("batch_start", day_start))
 
 
 def parse_staged_files(files: DataFrame) -> DataFrame:
@@ -87,7 +85,7 @@ def parse_staged_files(files: DataFrame) -> DataFrame:
     A record with more or fewer fields than its header has no values and the reason 'field_count'.
     """
     split = files.where(F.col("batch_start").isNotNull()).withColumn("records", split_records(F.col("content")))
-    headed = split.withColumn("header", F.transform(split_fields(F.get("records", 0)), unquote))
+    headed = split.withColumn("header", split_fields(F.get("records", 0)))
     places = ", ".join(f"array_position(header, '{name}') - 1" for name in RECORD_COLUMNS)
     records = headed.withColumn("places", F.expr(f"array({places})")).selectExpr(
         "file_name",
@@ -106,7 +104,7 @@ def parse_staged_files(files: DataFrame) -> DataFrame:
         "csv_record",
         "IF(size(fields) = width, NULL, 'field_count') AS reason",
     )
-    return fields.withColumns({name: unquote(F.col(name)) for name in RECORD_COLUMNS}).withColumns(
+    return fields.withColumns(
         {
             "distinct_id": whole_user_id(F.col("distinct_id")),
             "event_time": parse_iso_instant(F.col("event_time")),

@@ -20,6 +20,9 @@ from footfall.sources.filesystem import Location
 _SCHEMA_FILE = "_schema.json"
 _RESTORED_FILE = "_RESTORED"
 
+# Parquet would build a dictionary for these columns in every file, only to give it up again.
+_RARELY_REPEATED = ("event_time", "raw_timestamp", "uuid")
+
 
 @dataclass(frozen=True)
 class Period:
@@ -85,16 +88,19 @@ class Table:
         """The table's folder."""
         return Location(self.spark, self.path)
 
+    def is_created(self) -> bool:
+        """Whether ``create`` or ``replace`` has run to its end."""
+        return (self.folder / _SCHEMA_FILE).exists()
+
     def create(self, seed: DataFrame | None = None) -> None:
         """Create the table, holding ``seed`` if given. An existing table is checked but left as it is."""
-        declaration = self.folder / _SCHEMA_FILE
-        if declaration.exists():
+        if self.is_created():
             if self.declared_schema() != self.layout.schema:
                 raise ValueError(f"{self.path} was created with another schema")
             return
         if seed is not None and not self.folder.holds("[^_.]*"):
             self.append(seed)
-        declaration.write_text(self.layout.schema.json())
+        (self.folder / _SCHEMA_FILE).write_text(self.layout.schema.json())
 
     def declared_schema(self) -> T.StructType:
         """The schema that the table was created with, as read from storage."""
@@ -171,7 +177,8 @@ class Table:
         arranged = self.rebalanced(rows) if rebalance else self.conform(rows)
         checked = arranged.selectExpr(*map(self._checked, self.layout.stored_schema))
         order = [*folders, *self.layout.cluster_by]
-        return (checked.sortWithinPartitions(*order) if order else checked).write.partitionBy(folders)
+        writer = (checked.sortWithinPartitions(*order) if order else checked).write.partitionBy(folders)
+        return writer.options(**{f"parquet.enable.dictionary#{column}": False for column in _RARELY_REPEATED})
 
     def _checked(self, field: T.StructField) -> str:
         if field.nullable:

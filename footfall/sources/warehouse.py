@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from footfall import schemas
 from footfall.actions import concurrently, local_frame
+from footfall.functions.ids import IdRule, short_user_id
 from footfall.functions.times import midnight
 from footfall.schemas import optional, required
 from footfall.scratch import new_folder
@@ -43,6 +44,13 @@ EVENTS = Layout(
 )
 DAU = Layout("dau", schemas.DAU, key=("event_date",), partitions=(MONTH_OF_DATE,))
 MAU = Layout("mau", schemas.MAU, key=("event_month",), partitions=(YEAR_OF_MONTH,))
+USER_DAYS = Layout(
+    "user_days",
+    T.StructType([schemas.EVENT_DATE, schemas.USER, *schemas.instants("first_loaded_at")]),
+    key=("event_date", "distinct_id"),
+    partitions=(MONTH_OF_DATE,),
+    cluster_by=("event_date",),
+)
 
 STAGING = Layout(
     "staged_events",
@@ -74,14 +82,19 @@ REJECTED_ROWS = Layout(
 
 
 class Warehouse:
-    """The tables under ``root``. Making this object touches no storage."""
+    """The tables under ``root``. Making this object touches no storage.
+
+    ``user_id`` turns the id of a raw record into a user. It must be the same for every job on one root.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, user_id: IdRule = short_user_id):
         self.spark = spark
         self.root = root
+        self.user_id = user_id
         self.events = self.table(EVENTS)
         self.dau = self.table(DAU)
         self.mau = self.table(MAU)
+        self.user_days = self.table(USER_DAYS)
         self.staging = self.table(STAGING)
         self.ingested_files = self.table(INGESTED_FILES)
         self.quarantined_files = self.table(QUARANTINED_FILES)

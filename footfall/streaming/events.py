@@ -1,19 +1,21 @@
 """Merging staged rows into the event table continuously."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from footfall import schemas
 from footfall.actions import concurrently
 from footfall.functions.times import following_midnight
-from footfall.operators.dedup import has_key, latest_per_key
+from footfall.operators.dedup import latest_per_key
 from footfall.operators.upsert import upsert
 from footfall.plans.load import rejected_of
 from footfall.schemas import EVENT_KEY
-from footfall.sources.extracts import with_batch_date
 from footfall.sources.warehouse import MONTH_OF_TIME, REASON, Warehouse
 from footfall.streaming.job import Ledger, StreamJob
 from footfall.streaming.replay import replay_staged_rows
 
+_BATCH_DATE = schemas.required("batch_date", T.DateType())
+
 
 class EventStream(StreamJob):
     """Keeps one row per user and instant: the first of the latest batch day, whatever the order of arrival.
@@ -26,19 +28,19 @@ class EventStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.delivered = Ledger(warehouse, "delivered_rows", schemas.STAGED_EVENT.fields, MONTH_OF_TIME)
+        self.delivered = Ledger(warehouse, "delivered_rows", [_BATCH_DATE, *schemas.CLEAN_RECORD], MONTH_OF_TIME)
         self.rejected = Ledger(warehouse, "rejected_deliveries", [REASON, *schemas.STAGED_EVENT])
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
-        rows = batch.where(has_key()).select(schemas.STAGED_EVENT.names)
-        others = self.delivered.read_days(self.delivered.days_of(rows)).where(f"delivery <> {delivery}")
-        rivals = others.join(rows.select(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_semi").select(rows.columns)
-        winners = latest_per_key(with_batch_date(rows.unionByName(rivals)))
+        rows, days = latest_per_key(batch), self.delivered.days_of(batch)
+        others = self.delivered.read_days(days).where(f"delivery <> {delivery}")
+        rivals = others.join(batch.select(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_semi")
+        winners = latest_per_key(batch.selectExpr(*rows.columns).unionByName(rivals.selectExpr(*rows.columns)))
         stamped = winners.withColumn("dl_updated_at", following_midnight("batch_date"))
         concurrently(
             self.spark,
-            lambda: upsert(self.warehouse.events, stamped),
-            lambda: self.delivered.record(latest_per_key(with_batch_date(rows)), delivery),
+            lambda: upsert(self.warehouse.events, stamped, days),
+            lambda: self.delivered.record(rows, delivery),
             lambda: self.rejected.record(rejected_of(batch), delivery),
         )
 

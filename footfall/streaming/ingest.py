@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from footfall.actions import cached, calendar_values, concurrently
-from footfall.audits.raw_files import unusable_records
+from footfall.functions.keys import has_key
 from footfall.functions.times import is_among
 from footfall.operators.counting import active_users
-from footfall.operators.dedup import has_key
 from footfall.operators.upsert import insert_missing, upsert_periods
 from footfall.plans.ingest import stage_files
 from footfall.schemas import EVENT_DATE, EVENT_MONTH, USER, USER_COUNT
 from footfall.sources.extracts import with_periods
 from footfall.sources.pull_files import read_empty_files
-from footfall.sources.raw_records import classify_files, parse_files, records_of, skipped_of
+from footfall.sources.raw_records import classify_files, parse_files, records_of, skipped_of, unusable_of
 from footfall.sources.tables import Layout, Table
 from footfall.sources.warehouse import MONTH_OF_DATE, YEAR_OF_MONTH, Warehouse, stack_metrics
 from footfall.streaming.job import Ledger, StreamJob
@@ -46,13 +45,13 @@ class ActiveUserStream(StreamJob):
         self.mau = warehouse.table(LIVE_MAU)
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
-        with cached(parse_files(batch)) as parsed:
+        with cached(parse_files(batch, self.warehouse.user_id)) as parsed:
             pull_days = self.warehouse.quarantined_files.days_of(parsed)
             records = records_of(parsed)
             concurrently(
                 self.spark,
                 lambda: insert_missing(self.warehouse.quarantined_files, skipped_of(parsed), pull_days),
-                lambda: insert_missing(self.warehouse.rejected_records, unusable_records(records), pull_days),
+                lambda: insert_missing(self.warehouse.rejected_records, unusable_of(records), pull_days),
                 lambda: self._count(with_periods(records.where(has_key())), delivery),
             )
 

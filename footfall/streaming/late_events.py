@@ -6,9 +6,9 @@ from pyspark.sql import types as T
 
 from footfall import schemas
 from footfall.actions import concurrently
+from footfall.functions.keys import has_key
 from footfall.functions.times import is_among, start_of
 from footfall.operators.counting import count_users
-from footfall.operators.dedup import has_key
 from footfall.operators.upsert import upsert_periods
 from footfall.schemas import BATCH_START, EVENT_DATE, EVENT_KEY, EVENT_TIME, USER, counts, instants, required
 from footfall.sources.extracts import read_events

@@ -22,7 +22,7 @@ def _split(days: list[str], parts: int) -> list[list[str]]:
 
 def replay_staged_rows(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> None:
     """Deliver an extract's staged rows to ``job``, a few batch days at a time."""
-    staged, inbox = read_staged(job.spark, data_dir), new_folder(job.spark, "inbox")
+    staged, inbox = read_staged(job.spark, data_dir), new_folder(job.spark, "inbox").uri
     source = stream_staged_rows(job.spark, inbox)
     for days in _split(calendar_values(staged, "batch_date"), deliveries):
         staged.where(is_among("batch_date", days)).select(schemas.STAGED_EVENT.names).write.parquet(inbox, "append")

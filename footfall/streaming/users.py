@@ -4,13 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.actions import concurrently
+from footfall.functions.keys import has_key
 from footfall.functions.times import day_of
-from footfall.operators.dedup import has_key
 from footfall.operators.sessions import join_pieces, session_pieces
 from footfall.operators.upsert import restore_stranded
 from footfall.schemas import EVENT_DATE, EVENT_KEY, EVENT_TIME, USER, counts, instants, optional, required
-from footfall.scratch import materialize
 from footfall.sources.tables import Layout
 from footfall.sources.warehouse import MONTH_OF_DATE, Warehouse
 from footfall.streaming.job import Ledger, StreamJob
@@ -63,16 +61,14 @@ class SessionStream(StreamJob):
     def apply(self, batch: DataFrame, delivery: int) -> None:
         restore_stranded(self.daily_sessions)
         rows, user_day = batch.where(has_key()), list(DAILY_SESSIONS.key)
-        days, touched = concurrently(
-            self.spark,
-            lambda: self.events.record_days(rows.select("event_date", *EVENT_KEY).distinct(), delivery),
-            lambda: materialize(rows.select(*user_day).distinct(), "touched"),
-        )
-        events = self.events.read_days(days).join(touched, user_day, "left_semi").select(*EVENT_KEY).distinct()
+        days = self.events.record_days(rows.select("event_date", *EVENT_KEY).distinct(), delivery)
+        recorded = self.events.read_days(days)
+        touched = recorded.where(f"delivery = {delivery}").select(*user_day).distinct()
+        events = recorded.select(*EVENT_KEY).distinct()
         pieces = session_pieces(events).withColumn("event_date", day_of("session_start"))
-        redone = self.daily_sessions.conform(join_pieces(pieces, within=("event_date",)))
+        redone = join_pieces(pieces.join(touched, user_day, "left_semi"), within=("event_date",))
         kept = self.daily_sessions.read_partitions_of(days).join(touched, user_day, "left_anti")
-        self.daily_sessions.replace_partitions(redone.unionByName(kept))
+        self.daily_sessions.replace_partitions(self.daily_sessions.conform(redone).unionByName(kept))
 
     def sessions(self) -> DataFrame:
         """The visits so far, joined across midnight: distinct_id, session_start, session_end, events."""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.actions import calendar_values, concurrently
+from footfall.functions.keys import has_key
 from footfall.functions.times import HOUR, day_of, time_window
 from footfall.operators.counting import count_events, count_users
-from footfall.operators.dedup import has_key
 from footfall.operators.upsert import upsert_periods
 from footfall.schemas import EVENT_DATE, EVENT_KEY, EVENT_TIME, USER, counts, instants
 from footfall.sources.tables import Layout, Period

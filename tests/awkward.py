@@ -29,7 +29,8 @@ NAMES = [
     *["ｓhare", "\U0001f41f", "NA", "null"],
 ]
 ELEMENTS = [
-    *[None, "[]", "[]", "", "{}", '{"tag_name": "a"}', "[{'tag_name': 'a'}]", '[{"tag_name": "a"', '[{"text": "x"}] []'],
+    *[None, "[]", "[]", "", "{}", '{"tag_name": "a"}', "[{'tag_name': 'a'}]", '[{"tag_name": "a"'],
+    '[{"text": "x"}] []',
     '[{"tag_name": "a", "text": "S\\u00e4ve"}, {"tag_name": "a", "text": "Säve"}, {"tag_name": "div"}]',
     ' [1, {"tag_name": "b", "text": null}, "{\\"tag_name\\": \\"quoted\\"}", null, [{"tag_name": "nested"}], {}] ',
 ]
@@ -60,7 +61,8 @@ def _visits(rng: random.Random, count: int) -> list[dict]:
         for _ in range(rng.randint(1, 12)):
             place = rng.choice([place, place, rng.choice(PLACES)])
             pulled = time + rng.choice([-HOUR, timedelta(), timedelta(seconds=1), HOUR, DAY, 7 * DAY])
-            row = {"distinct_id": user, "event_time": time, "event": rng.choice(NAMES), "elements": rng.choice(ELEMENTS)}
+            row = {"distinct_id": user, "event_time": time, "event": rng.choice(NAMES)}
+            row["elements"] = rng.choice(ELEMENTS)
             row["file"] = rng.choice([None, "cache.db", "20221301-000000.json", *[pull_path(pulled)[11:]] * 7])
             row["uuid"] = rng.choice([None, "", "U-1", *[f"u-{rng.randrange(count)}"] * 7])
             rows.append(row | dict(zip(PLACE_COLUMNS, place, strict=True)))
@@ -85,7 +87,8 @@ def _staged(rng: random.Random, events: list[dict]) -> list[dict]:
         if rng.random() < 0.2:
             row |= {name: resent[name] for name in rng.choice([RECORD_COLUMNS, ("distinct_id", "event_time")])}
         row |= {name: None for name in ("distinct_id", "event_time") if rng.random() < 0.05}
-        rows += [row | {"batch_start": datetime(2022, 11, rng.choice([23, 24, 25, 26, 28, 30]), rng.choice([0, 1, 23]))}] * rng.choice([1, 1, 2])
+        row["batch_start"] = datetime(2022, 11, rng.choice([23, 24, 25, 26, 28, 30]), rng.choice([0, 1, 23]))
+        rows += [row] * rng.choice([1, 1, 2])
     return [*rows, {"batch_start": datetime(2022, 12, 2, 5)}]
 
 
@@ -119,7 +122,8 @@ def _raw_record(rng: random.Random, row: dict) -> dict:
         "$geoip_latitude": rng.choice([-2.25, 7, None, "n/a"]),
     }
     extras = [("$previous_id", rng.choice(["", None, "dev-a", "dev-b", f"dev-{rng.randrange(40)}"])), ("file", "x")]
-    extras += [("geoip_city_name", None), ("$event", "later"), ("flags", {"$beta": True}), ("Flags", False), ("flags", 3.5)]
+    extras += [("geoip_city_name", None), ("$event", "later")]
+    extras += [("flags", {"$beta": True}), ("Flags", False), ("flags", 3.5)]
     record |= dict(rng.sample(extras, rng.choice([0, 0, 0, 1])))
     return {key: value for key, value in record.items() if rng.random() > 0.03}
 
@@ -139,8 +143,8 @@ def _pull_files(rng: random.Random) -> list[dict]:
 
 
 def _metrics(rng: random.Random, period: str, periods: list[date], newest: str) -> list[dict]:
-    stamps = [at("2022-10-05"), at(newest)]
-    rows = [{period: day, "cnt": rng.choice([None, 0, -1, 2, 9]), "dl_updated_at": rng.choice(stamps)} for day in periods]
+    counts, stamps = [None, 0, -1, 2, 9], [at("2022-10-05"), at(newest)]
+    rows = [{period: day, "cnt": rng.choice(counts), "dl_updated_at": rng.choice(stamps)} for day in periods]
     return [*rows, {period: date(2022, 1, 1), "cnt": 0, "dl_updated_at": at("2022-01-01")}]
 
 
@@ -149,11 +153,12 @@ def awkward_tables(seed: int, newest_daily_stamp: str = "2022-11-24 06:30") -> d
     rng = random.Random(seed)
     events = _events(rng)
     staged = _staged(rng, events)
+    every_other_day = [date(2022, 9, 1) + 2 * number * DAY for number in range(45)]
     return {
         "event_data": events,
         "staged_events": staged,
         "staged_files": _staged_files(rng, staged),
         "pull_files": _pull_files(rng),
-        "dau_stored": _metrics(rng, "event_date", [date(2022, 9, 1) + 2 * n * DAY for n in range(45)], newest_daily_stamp),
+        "dau_stored": _metrics(rng, "event_date", every_other_day, newest_daily_stamp),
         "mau_stored": _metrics(rng, "event_month", [date(2022, month, 1) for month in range(4, 11)], "2022-11-24"),
     }

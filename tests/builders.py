@@ -17,19 +17,21 @@ from footfall import schemas
 from footfall.functions.times import DAY, midnight
 from footfall.sources.extracts import EXTRACT_SCHEMAS, as_events, extract_path, with_batch_date, with_periods
 
+Moment = str | datetime
 
-def at(moment: str | datetime | None) -> datetime | None:
+
+def at(moment: Moment | None) -> datetime | None:
     """An instant, given as such or as ISO text."""
     return datetime.fromisoformat(moment) if isinstance(moment, str) else moment
 
 
-def event(user: int, time: str | datetime, name: str | None = "tap", loaded: str | datetime | None = None, **more) -> dict:
+def event(user: int, time: Moment, name: str | None = "tap", loaded: Moment | None = None, **more) -> dict:
     """A stored event, by default loaded at the midnight after it."""
     stamp = at(loaded) or midnight(at(time).date() + DAY)
     return {"distinct_id": user, "event_time": at(time), "event": name, "dl_updated_at": stamp, **more}
 
 
-def staged_row(user: int | None, time: str | datetime | None, batch: str | datetime, name: str | None = "tap", **more) -> dict:
+def staged_row(user: int | None, time: Moment | None, batch: Moment, name: str | None = "tap", **more) -> dict:
     """A typed row of the hourly batch that starts at ``batch``."""
     return {"batch_start": at(batch), "distinct_id": user, "event_time": at(time), "event": name, **more}
 
@@ -39,12 +41,12 @@ def record(user: object, time: object, **more) -> dict:
     return {"distinct_id": user, "timestamp": time, "event": "tap", **more}
 
 
-def pull_path(pulled: str | datetime) -> str:
+def pull_path(pulled: Moment) -> str:
     """The path of the file pulled at that time."""
     return f"{at(pulled):%Y-%m-%d/%Y%m%d-%H%M%S}.json"
 
 
-def write_pull(root: Path, pulled: str | datetime, content: str | list | dict) -> None:
+def write_pull(root: Path, pulled: Moment, content: str | list | dict) -> None:
     """Save a pull file in its dated folder. Content that isn't text is written as JSON."""
     target = root / pull_path(pulled)
     target.parent.mkdir(parents=True, exist_ok=True)

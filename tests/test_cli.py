@@ -27,16 +27,19 @@ def test_hourly_batches_flow_into_metrics_and_the_dashboard(spark, warehouse, fo
     footfall("create")
     footfall(f"ingest-hour --raw {raw} --start 2022-10-01T23:00")
     footfall(f"run-day --day 2022-10-01 --csv {warehouse.csv_folder}")
-    footfall("roll-up")
+    footfall("build-user-days")
+    footfall("sketch-users")
     footfall(f"ingest-hour --raw {raw} --start 2022-10-02T08:00")
     footfall(f"catch-up --last-day 2022-10-02 --csv {warehouse.csv_folder}")
-    footfall(f"roll-up --day 2022-10-02 --csv {warehouse.csv_folder}")
+    footfall(f"sketch-users --day 2022-10-02 --csv {warehouse.csv_folder}")
     footfall("compact")
     footfall("publish-dashboard")
     assert_rows(spark.read.parquet(f"{warehouse.root}/dashboard"), [(date(2022, 10, 1), 3, 3, 3, "tap", None)])
 
     footfall(f"report month_to_date_users --output {warehouse.root}/out")
     assert_rows(spark.read.parquet(f"{warehouse.root}/out"), [(date(2022, 10, 1), 3, 3, 3, 3)])
+    footfall(f"report sketch_rolling_users --output {warehouse.root}/estimates")
+    assert_rows(spark.read.parquet(f"{warehouse.root}/estimates"), [(date(2022, 10, 1), 3, 3, 3)])
     footfall("check --run-time 2022-10-03T12:00")
     assert "error" not in capsys.readouterr().out
 
@@ -54,6 +57,15 @@ def test_streamed_files_can_be_loaded_sampled_and_recounted(spark, warehouse, fo
     assert spark.read.parquet(f"{warehouse.root}/sampled_events").count() == 4
 
 
+@pytest.mark.parametrize("option, users", [("", 1), ("--full-ids", 3)])
+def test_full_ids_keep_apart_what_four_digits_merge(warehouse, footfall, tmp_path, option, users):
+    write_pull(tmp_path, "2022-10-01", [record(user, "2022-10-01T00:00:00Z") for user in ("11112", "11113", "abc", "")])
+    footfall("create")
+    footfall(f"{option} ingest-hour --raw {tmp_path} --start 2022-10-01")
+    footfall(f"run-day --day 2022-10-01 --csv {warehouse.csv_folder}")
+    assert warehouse.dau.read_days(["2022-10-01"]).first().cnt == users
+
+
 def test_a_report_says_which_option_it_lacks(footfall):
     with pytest.raises(SystemExit, match="pull_gaps needs --raw"):
         footfall("report pull_gaps")

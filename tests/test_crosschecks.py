@@ -6,9 +6,9 @@ from footfall.audits import events, lateness, quality, raw_files, raw_ids, stagi
 from footfall.plans import daily, dashboard, drills, ingest, load, metrics, setup, user_days
 from footfall.reports import active_users, activities, identities, places, retention, visits
 from footfall.sources import raw_records, staged_csv
+from footfall.streaming import late_events, users, windows
 from footfall.streaming import events as event_stream
 from footfall.streaming import ingest as raw_streams
-from footfall.streaming import late_events, users, windows
 from tests.awkward import awkward_tables
 from tests.builders import write_extract
 from tests.support import assert_matches_sql
@@ -23,6 +23,7 @@ QUERIES = {
     "dau_refresh": metrics.run_dau_refresh,
     "mau_refresh": metrics.run_mau_refresh,
     "metrics_full_rebuild": metrics.run_metrics_full_rebuild,
+    "metrics_repair": metrics.run_metrics_repair,
     "daily_run": daily.run_daily_job,
     "daily_catchup": daily.run_daily_catchup,
     "raw_to_metrics": daily.run_raw_to_metrics,
@@ -51,6 +52,7 @@ QUERIES = {
     "lateness_profile": lateness.run_lateness_profile,
     "active_user_restatements": lateness.run_active_user_restatements,
     "dau_completeness": lateness.run_dau_completeness,
+    "clock_corrected_dau": lateness.run_clock_corrected_dau,
     "daily_active_users": active_users.run_daily_active_users,
     "monthly_active_users": active_users.run_monthly_active_users,
     "active_user_growth": active_users.run_active_user_growth,

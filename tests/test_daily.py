@@ -9,11 +9,23 @@ from footfall import schemas
 from footfall.plans.daily import catch_up, open_runs, process_day, raw_to_metrics
 from footfall.plans.load import load_day
 from footfall.plans.metrics import rebuild_metrics
-from footfall.plans.user_days import add_user_days, build_user_days
+from footfall.plans.user_days import add_staged_rows, build_user_days
+from footfall.sources.feeds import CsvFeed, TableFeed
 from footfall.sources.run_log import Run, Step
 from footfall.sources.warehouse import SENTINEL_ROW, Warehouse
 from tests.awkward import awkward_tables
-from tests.builders import at, csv_text, data_files, event, event_frame, frame, record, staged_frame, staged_row, write_pull
+from tests.builders import (
+    at,
+    csv_text,
+    data_files,
+    event,
+    event_frame,
+    frame,
+    record,
+    staged_frame,
+    staged_row,
+    write_pull,
+)
 from tests.support import assert_rows, failing_once, rows_of
 
 FIRST, SECOND = Run.scheduled(date(2022, 9, 30)), Run.scheduled(date(2022, 10, 13))
@@ -46,7 +58,7 @@ def staged(spark):
 
 
 def run(warehouse, staged, which):
-    return process_day(warehouse, staged, which.batch_day, which.run_time)
+    return process_day(warehouse, TableFeed(staged), which.batch_day, which.run_time)
 
 
 def test_a_late_event_restates_its_own_day_and_month_only(warehouse, staged):
@@ -58,6 +70,15 @@ def test_a_late_event_restates_its_own_day_and_month_only(warehouse, staged):
     assert_rows(warehouse.metrics(), SENTINELS + AFTER_BOTH)
 
 
+def test_a_built_rollup_is_kept_current_and_gives_the_same_counts(warehouse, staged):
+    warehouse.create()
+    run(warehouse, staged, FIRST)
+    build_user_days(warehouse.user_days, warehouse.events.read())
+    run(warehouse, staged, SECOND)
+    assert_rows(warehouse.metrics(), SENTINELS + AFTER_BOTH)
+    assert warehouse.user_days.read().count() == 5
+
+
 def test_a_retry_changes_nothing(warehouse, staged):
     warehouse.create()
     tables = [warehouse.events, warehouse.dau, warehouse.mau, warehouse.rejected_rows]
@@ -90,21 +111,21 @@ def test_a_failed_merge_writes_no_metrics_and_is_redone_with_its_own_run_time(wa
     with failing_once(warehouse.events, "append"):
         run(warehouse, staged, late_run)
     assert_rows(warehouse.metrics(), SENTINELS)
-    catch_up(Warehouse(warehouse.spark, warehouse.root), staged, last_day=FIRST.batch_day)
+    catch_up(Warehouse(warehouse.spark, warehouse.root), TableFeed(staged), last_day=FIRST.batch_day)
     assert_rows(warehouse.metrics(), SENTINELS + [(*row[:3], late_run.run_time) for row in AFTER_FIRST])
 
 
 def test_a_restart_after_the_merge_only_refreshes_the_metrics(warehouse, staged):
     warehouse.create()
     with failing_once(warehouse.mau, "replace_partitions"):
-        catch_up(warehouse, staged)
+        catch_up(warehouse, TableFeed(staged))
     merged = data_files(warehouse.events.path)
     restarted = Warehouse(warehouse.spark, warehouse.root)
-    assert open_runs(restarted, staged) == {FIRST: Step.MERGED, SECOND: Step.MERGED}
-    catch_up(restarted, staged)
+    assert open_runs(restarted, TableFeed(staged)) == {FIRST: Step.MERGED, SECOND: Step.MERGED}
+    catch_up(restarted, TableFeed(staged))
     assert_rows(warehouse.metrics(), SENTINELS + AFTER_BOTH)
     assert data_files(warehouse.events.path) == merged
-    assert not open_runs(restarted, staged)
+    assert not open_runs(restarted, TableFeed(staged))
 
 
 def test_a_log_line_that_was_cut_short_does_not_count(warehouse):
@@ -117,7 +138,7 @@ def test_a_log_line_that_was_cut_short_does_not_count(warehouse):
 def test_a_day_that_was_loaded_early_is_still_waiting(warehouse, staged):
     warehouse.create()
     run(warehouse, staged.where("hour(batch_start) = 0"), Run(FIRST.batch_day, at("2022-09-30 01:00")))
-    catch_up(warehouse, staged)
+    catch_up(warehouse, TableFeed(staged))
     assert_rows(warehouse.metrics(), SENTINELS + AFTER_BOTH)
     assert warehouse.events.read().count() == 5
 
@@ -130,8 +151,8 @@ def test_catching_up_at_once_equals_running_day_by_day(spark, tmp_path):
         warehouse.events.create(frame(spark, tables["event_data"], schemas.EVENT))
         warehouse.dau.create(frame(spark, tables["dau_stored"], schemas.DAU))
         warehouse.create()
-    catch_up(at_once, staged)
-    for waiting in open_runs(day_by_day, staged):
+    catch_up(at_once, TableFeed(staged))
+    for waiting in open_runs(day_by_day, TableFeed(staged)):
         run(day_by_day, staged, waiting)
     for table in ("events", "dau", "mau", "rejected_rows"):
         assert_rows(getattr(at_once, table).rows(), rows_of(getattr(day_by_day, table).rows()))
@@ -141,10 +162,11 @@ def test_the_load_keeps_the_first_copy_and_quarantines_rows_with_their_text(ware
     time = "2022-09-30T10:00:00Z"
     lines = [("1", time, "", "a"), ("1", time, "2.json", "a"), ("1", time, "1.json", "z"), ("1", time, "1.json", "")]
     # Made-up broken records.
-    broken = {"no_id": ("x", time, "", ""), "no_time": ("1", "", "", ""), "no_id_no_time": ("",) * 4, "field_count": ("1",)}
+    broken = {"no_id": ("x", time, "", ""), "no_time": ("1", "", "", ""), "no_id_no_time": ("",) * 4}
+    broken["field_count"] = ("1",)
     text = csv_text([("distinct_id", "event_time", "file", "uuid"), *lines, *broken.values()])
     (tmp_path / "output_20220930100000_20220930110000.csv").write_bytes(text.encode())
-    load_day(warehouse, str(tmp_path), FIRST.batch_day, FIRST.run_time)
+    load_day(warehouse, CsvFeed(warehouse.spark, str(tmp_path)), FIRST.batch_day, FIRST.run_time)
     assert_rows(warehouse.events.read().select("file", "uuid", "dl_updated_at"), [("1.json", "z", FIRST.run_time)])
     assert_rows(
         warehouse.rejected_rows.read().select("reason", "csv_record"),
@@ -169,9 +191,10 @@ def test_raw_files_become_metrics_and_a_rerun_leaves_them_alone(warehouse, tmp_p
 
 
 def test_adding_a_batch_day_to_the_rollup_twice_changes_nothing(spark, warehouse, staged):
-    table = build_user_days(warehouse, event_frame(spark, [event(1, "2022-09-22 07:00")]))
+    table = warehouse.user_days
+    build_user_days(table, event_frame(spark, [event(1, "2022-09-22 07:00")]))
     for _ in range(2):
-        add_user_days(table, staged.where("batch_date = '2022-09-30'"))
+        add_staged_rows(table, staged.where("batch_date = '2022-09-30'"))
         assert_rows(
             table.rows(),
             [

@@ -7,8 +7,8 @@ import pytest
 
 from footfall.audits.raw_files import quarantine_files
 from footfall.plans.ingest import StagedBatch, hourly_report, ingest_interval, ingest_pending
+from footfall.sources.feeds import CsvFeed
 from footfall.sources.pull_files import read_pull_files
-from footfall.sources.staged_csv import read_batch_days
 from tests.builders import at, data_files, pull_path, record, write_pull
 from tests.support import assert_rows, failing_once
 
@@ -47,7 +47,7 @@ def quarantined(warehouse):
 
 
 def staged_users(warehouse):
-    return read_batch_days(warehouse.spark, warehouse.csv_folder, [date(2022, 10, 31)]).select("distinct_id")
+    return CsvFeed(warehouse.spark, warehouse.csv_folder).rows([date(2022, 10, 31)]).select("distinct_id")
 
 
 def test_the_last_hour_of_a_day_is_ingested_and_its_bad_files_reported(warehouse, raw):

@@ -1,4 +1,4 @@
-"""Models are judged on held-out outcomes, must not see the future, and must cope with too little data."""
+"""Models are scored on held-out outcomes, must not see the future, and must cope with too little data."""
 
 import math
 import random
@@ -29,7 +29,8 @@ SUCCESSORS = """
 
 
 def test_conversion_odds_solve_their_equations(spark, any_extract):
-    flows = Counter(rows_of(query_extract(any_extract, f"SELECT event, if(same_visit, next_event, NULL) FROM ({SUCCESSORS})")))
+    steps = query_extract(any_extract, f"SELECT event, if(same_visit, next_event, NULL) FROM ({SUCCESSORS})")
+    flows = Counter(rows_of(steps))
     odds = rows_of(run_activity_conversion_odds(spark, any_extract))
     chance = {name: probability for name, _, _, probability in odds}
     assert set(chance) == {name for name, _ in flows}
@@ -105,7 +106,8 @@ def test_the_forecast_covers_two_weeks_of_every_recent_country(spark, any_extrac
 def test_the_forecast_beats_copying_last_week_without_seeing_the_future(spark, large_extract):
     events, cutoff = read_events(spark, large_extract), date(2022, 11, 10)
     forecast = dau_forecast(events, cutoff).toPandas().sort_values(["country_code", "event_date"])
-    assert (forecast.forecast_dau - forecast.actual_dau).abs().sum() < (forecast.naive_dau - forecast.actual_dau).abs().sum()
+    errors = forecast[["forecast_dau", "naive_dau"]].sub(forecast.actual_dau, axis=0).abs().sum()
+    assert errors.forecast_dau < errors.naive_dau
     blind = dau_forecast(events.where(F.col("event_date") < cutoff), cutoff).toPandas()
     assert np.allclose(blind.sort_values(["country_code", "event_date"]).forecast_dau, forecast.forecast_dau)
 
@@ -114,7 +116,8 @@ def test_the_nowcast_covers_two_weeks_and_never_lowers_a_count(spark, any_extrac
     nowcast = run_dau_nowcast(spark, any_extract).toArrow()
     expected = query_extract(
         any_extract,
-        """SELECT day::DATE, count(DISTINCT distinct_id) FILTER (dl_updated_at <= '2022-10-15'), count(DISTINCT distinct_id)
+        """SELECT day::DATE, count(DISTINCT distinct_id) FILTER (dl_updated_at <= '2022-10-15'),
+                  count(DISTINCT distinct_id)
            FROM range(DATE '2022-10-01', DATE '2022-10-15', INTERVAL 1 DAY) AS days (day)
            LEFT JOIN event_data ON event_time::DATE = day GROUP BY 1""",
     )
@@ -133,13 +136,14 @@ def test_the_nowcast_beats_the_known_counts_without_seeing_later_loads(spark, la
 def test_the_nowcast_repeats_a_steady_pattern_of_lateness(spark):
     days = [at("2022-10-15") - back * DAY for back in range(1, 21)]
     lags = [1] * 6 + [2] * 3 + [5]
-    events = event_frame(spark, [event(user, day, loaded=day + lag * DAY) for day in days for user, lag in enumerate(lags)])
-    assert_rows(dau_nowcast(events, at("2022-10-15")).select("estimated_dau"), [(10.0,)] * 14)
+    rows = [event(user, day, loaded=day + lag * DAY) for day in days for user, lag in enumerate(lags)]
+    assert_rows(dau_nowcast(event_frame(spark, rows), at("2022-10-15")).select("estimated_dau"), [(10.0,)] * 14)
 
 
 def test_next_activity_predicts_a_trained_name_for_every_followed_event(spark, any_extract):
     predictions = run_next_activity(spark, any_extract).toArrow()
-    held_out = f"SELECT * EXCLUDE (same_visit) FROM ({SUCCESSORS}) WHERE event_time >= '2022-11-01' AND next_event NOTNULL"
+    held_out = f"""SELECT * EXCLUDE (same_visit) FROM ({SUCCESSORS})
+                   WHERE event_time >= '2022-11-01' AND next_event IS NOT NULL"""
     trained = query_extract(any_extract, f"SELECT event FROM ({SUCCESSORS}) WHERE event_time < '2022-11-01'")
     assert_rows(predictions.drop_columns("predicted_next"), rows_of(query_extract(any_extract, held_out)))
     assert set(predictions["predicted_next"].to_pylist()) <= set(trained["event"].to_pylist())

@@ -29,15 +29,16 @@ def parsed(spark, content, *columns):
 
 
 def test_a_record_is_cleaned_typed_and_tagged_with_its_file(spark):
-    extras = {"event": "$identify", "elements": [{"$a": 1}], "$geoip_latitude": -2.5, "$geoip_city_name": "", "file": "x"}
-    columns = "path", "file", "distinct_id", "event_time", "event", "elements", "geoip_latitude", "geoip_city_name", "uuid"
+    extras = {"event": "$identify", "elements": [{"$a": 1}], "$geoip_latitude": -2.5, "file": "x", "uuid": ""}
+    columns = "path", "file", "distinct_id", "event_time", "event", "elements", "geoip_latitude", "uuid", "previous_id"
     assert parsed(spark, [record("73519", "2022-10-01T14:44:35.546Z", **extras)], *columns) == [
         (PULL, PULL[11:], 7351, at("2022-10-01 14:44:35.546"), "$identify", '[{"$a":1}]', -2.5, "", None)
     ]
 
 
 def test_an_id_is_its_first_four_ascii_digits(spark):
-    ids = {"user-007351": 73, "0-1-8-3-9": 183, "7": 7, 123: 123, " 12 ": 12, "abc": None, "٤٢7": 7, "": None, None: None}
+    ids = {"user-007351": 73, "0-1-8-3-9": 183, "7": 7, 123: 123, " 12 ": 12, "٤٢7": 7}
+    ids |= dict.fromkeys(["abc", "", None])
     assert parsed(spark, [record(raw, None) for raw in ids], "distinct_id") == [(user,) for user in ids.values()]
 
 
@@ -63,7 +64,8 @@ def test_a_time_needs_a_zone_and_a_real_date(spark):
 
 
 def test_the_later_spelling_of_a_key_wins_even_if_null(spark):
-    content = '[{"$event": "a", "event": "b"}, {"event": "a", "ev$ent": null}, {"event": "a", "event": "c"}, {"Event": "d"}]'
+    content = '[{"$event": "a", "event": "b"}, {"event": "a", "ev$ent": null},'
+    content += '{"event": "a", "event": "c"}, {"Event": "d"}]'
     assert parsed(spark, content, "event") == [("b",), (None,), ("c",), (None,)]
 
 
@@ -88,16 +90,16 @@ def status_by_python(text):
 
 
 def test_only_strict_json_of_the_right_shape_is_ok(spark):
-    texts = ["", " ", "[]", "{}", " [{}]\n", "null", "3", '"x"', "[[]]", "[null]", "[{},1]", '[{},""]', '""', "[{}][{}]"]
-    texts += ["[{}],", "[{},]", '{"a":NaN}', '{"a":01}', "{a:1}", '{"a":"\t"}', '{"a":"\\q"}', "[{}]//", "﻿[]"]
-    texts += ['[{}],"value":[{}]', '[{}]}', '1,"x":2', "[{}]\x00", "[{}]\x0c", '{"a":+1}', '{"a":1.}']
+    texts = ["", " ", "[]", "{}", " [{}]\n", "null", "3", '"x"', "[[]]", "[null]", "[{},1]", '[{},""]', '""']
+    texts += ["[{}],", "[{},]", '{"a":NaN}', '{"a":01}', "{a:1}", '{"a":"\t"}', '{"a":"\\q"}', "[{}]//", "\ufeff[]"]
+    texts += ["[{}][{}]", '[{}],"value":[{}]', '[{}]}', '1,"x":2', "[{}]\x00", "[{}]\x0c", '{"a":+1}', '{"a":1.}']
     rng, sound = random.Random(5), '[{"a": [1, -2.5e3, {"b": null}], "c": "x\\"y\\\\"}, {"d": true}]'
     for _ in range(400):
         place = rng.randrange(len(sound))
         texts.append(sound[:place] + rng.choice(["", *'{}[]",:\\ 0e-']) + sound[place + rng.randrange(3) :])
     files = files_of(spark, *texts)
     assert_rows(classify_files(files).select("content", "status"), [(text, status_by_python(text)) for text in texts])
-    still_json = json_text.is_strict_json(json_text.tag_literals(F.col("content")))
+    still_json = json_text.is_strict_json(json_text.mark_strings(F.col("content")))
     assert_rows(files.select("content", still_json), [(t, status_by_python(t) != "invalid_json") for t in texts])
 
 

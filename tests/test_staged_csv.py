@@ -8,7 +8,8 @@ import pytest
 
 from footfall import schemas
 from footfall.schemas import RECORD_COLUMNS
-from footfall.sources.staged_csv import read_batch_days, read_staged_files, well_formed_rows, write_batch
+from footfall.sources.feeds import CsvFeed
+from footfall.sources.staged_csv import read_staged_files, well_formed_rows, write_batch
 from tests.builders import at, csv_text, frame
 from tests.support import assert_rows, rows_of
 
@@ -47,14 +48,14 @@ def test_a_written_batch_has_a_sorted_header_and_quotes_every_value(spark, tmp_p
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "output_20221124000000_a.csv": csv_text([("distinct_id", "event"), ("007", "NA"), ("1", "a", "b"), ("2",)]),
-        "output_20221124010000_b.csv": "﻿" + csv_text([("event", "Event", "distinct_id"), ("x", "y", "-1")]),
+        "output_20221124010000_b.csv": "\ufeff" + csv_text([("event", "Event", "distinct_id"), ("x", "y", "-1")]),
         "output_20221124_manual.csv": "distinct_id\n\n9223372036854775807\n9223372036854775808",
         "output_20221125000000_c.csv": csv_text([("distinct_id",), ("5",)]),
         "output_20221124000000_a.csv.tmp": csv_text([("distinct_id",), ("6",)]),
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content.encode())
-    rows = read_batch_days(spark, str(tmp_path), [date(2022, 11, 24)])
+    rows = CsvFeed(spark, str(tmp_path)).rows([date(2022, 11, 24)])
     assert_rows(
         rows.select("distinct_id", "event", "reason"),
         [

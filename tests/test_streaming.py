@@ -68,7 +68,8 @@ def test_order_and_repeats_do_not_matter_to_active_users(spark, warehouse, awkwa
 
 def test_a_late_event_joins_two_visits_across_midnight(spark, warehouse):
     job = SessionStream(warehouse)
-    job.apply(staged_frame(spark, [staged_row(1, time, "2022-11-01") for time in ("2022-10-31 23:20", "2022-11-01 00:20")]), 0)
+    an_hour_apart = [staged_row(1, time, "2022-11-01") for time in ("2022-10-31 23:20", "2022-11-01 00:20")]
+    job.apply(staged_frame(spark, an_hour_apart), 0)
     assert job.sessions().count() == 2
     job.apply(staged_frame(spark, [staged_row(1, "2022-10-31 23:50", "2022-12-20")]), 1)
     assert_rows(job.sessions(), [(1, at("2022-10-31 23:20"), at("2022-11-01 00:20"), 3)])

@@ -49,16 +49,17 @@ def test_upsert_replaces_whole_rows_and_rewrites_only_days_with_a_hit(spark, war
     table = warehouse.events
     table.append(event_frame(spark, STORED))
     untouched, only_added_to = files_of(table, "2022-10-03"), files_of(table, "2022-10-04")
-    keys = [(1, "2022-10-01"), (9, "2022-10-01"), (1, "2022-10-02"), (2, "2022-10-02"), (9, "2022-10-04"), (1, "1970-01-01")]
+    keys = [(1, "2022-10-01"), (9, "2022-10-01"), (1, "2022-10-02"), (2, "2022-10-02")]
+    keys += [(9, "2022-10-04"), (1, "1970-01-01")]
     incoming = [event(user, f"{day} 12:00", None, loaded="2022-10-09") for user, day in keys]
 
-    assert upsert(table, event_frame(spark, incoming), broadcast_keys) == UpsertCounts(inserted=3, updated=3)
+    assert upsert(table, event_frame(spark, incoming), None, broadcast_keys) == UpsertCounts(inserted=3, updated=3)
     expected = {(row["distinct_id"], row["event_time"]): row for row in STORED + incoming}.values()
     assert_rows(table.rows(), rows_of(frame(spark, expected, schemas.EVENT)))
     assert files_of(table, "2022-10-03") == untouched
     assert files_of(table, "2022-10-04") > only_added_to
 
-    assert upsert(table, event_frame(spark, incoming), broadcast_keys) == UpsertCounts(inserted=0, updated=6)
+    assert upsert(table, event_frame(spark, incoming), None, broadcast_keys) == UpsertCounts(inserted=0, updated=6)
     assert_rows(table.rows(), rows_of(frame(spark, expected, schemas.EVENT)))
 
 
