@@ -44,10 +44,10 @@ def instant(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{in_utc(value)}'")
 
 
-def instant_for(column: str, instants: Mapping[date, datetime]) -> Column:
-    """The instant that ``instants`` gives for the value of a date column; null for other dates."""
-    cases = " ".join(f"WHEN DATE '{day}' THEN TIMESTAMP_NTZ '{in_utc(value)}'" for day, value in instants.items())
-    return F.expr(f"CASE {column} {cases} END" if cases else "CAST(NULL AS TIMESTAMP_NTZ)")
+def instant_for(column: str, instants: Mapping[date | str, datetime]) -> Column:
+    """The instant that ``instants``, which must not be empty, gives for the value of a date column."""
+    pairs = ", ".join(f"DATE '{day}', TIMESTAMP_NTZ '{in_utc(value)}'" for day, value in instants.items())
+    return F.expr(f"map({pairs})[{column}]")
 
 
 def day_of(moment: Column | str) -> Column:

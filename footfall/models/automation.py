@@ -20,8 +20,9 @@ SIGNALS = {"events_per_day": 0.5, "hours_per_day": 0.4, "place_changes": 0.1, "r
 USUAL_QUANTILE = 0.95
 AUTOMATED_FROM = 0.5
 
-# Shares are taken as if an account had this many more unremarkable events, so short histories score low.
+# Signals are taken as if an account had this many more unremarkable events and days, so short histories score low.
 _PRIOR_EVENTS = 20
+_PRIOR_DAYS = 2
 # Two successive pauses keep the beat if they differ by at most this share.
 _BEAT_TOLERANCE = 0.02
 
@@ -49,12 +50,13 @@ def account_signals(events: DataFrame) -> DataFrame:
             F.count_if("on_beat").alias("beats"),
         )
     )
+    days_seen, events_seen = F.count("*") + _PRIOR_DAYS, F.sum("events") + _PRIOR_EVENTS
     return days.groupBy("distinct_id").agg(
         F.sum("events").alias("events"),
-        F.avg("events").alias("events_per_day"),
-        F.avg("hours").alias("hours_per_day"),
-        (F.sum("moves") / (F.sum("events") + _PRIOR_EVENTS)).alias("place_changes"),
-        (F.sum("beats") / (F.sum("events") + _PRIOR_EVENTS)).alias("regularity"),
+        (F.sum("events") / days_seen).alias("events_per_day"),
+        (F.sum("hours") / days_seen).alias("hours_per_day"),
+        (F.sum("moves") / events_seen).alias("place_changes"),
+        (F.sum("beats") / events_seen).alias("regularity"),
     )
 
 

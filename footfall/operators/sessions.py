@@ -5,6 +5,7 @@ aggregated into one *piece* per user and slot, and only the pieces, at most 48 p
 ordered and joined. ``session_window`` would instead send all events of a user to one task.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +17,11 @@ from footfall.operators.counting import count_events
 SESSION_GAP = timedelta(minutes=30)
 
 
-def session_pieces(events: DataFrame, *aggregates: Column, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row per user and slot: distinct_id, session_start, session_end, events and the ``aggregates``."""
-    pieces = events.groupBy("distinct_id", time_window("event_time", gap)).agg(
+def session_pieces(
+    events: DataFrame, *aggregates: Column, owner: Sequence[str] = ("distinct_id",), gap: timedelta = SESSION_GAP
+) -> DataFrame:
+    """One row per ``owner`` and slot, with session_start, session_end, events and the ``aggregates``."""
+    pieces = events.groupBy(*owner, time_window("event_time", gap)).agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         count_events(),
@@ -28,10 +31,9 @@ def session_pieces(events: DataFrame, *aggregates: Column, gap: timedelta = SESS
 
 
 def join_pieces(
-    pieces: DataFrame, *aggregates: Column, within: tuple[str, ...] = (), gap: timedelta = SESSION_GAP
+    pieces: DataFrame, *aggregates: Column, owner: Sequence[str] = ("distinct_id",), gap: timedelta = SESSION_GAP
 ) -> DataFrame:
-    """Join a user's pieces that are at most ``gap`` apart and agree on ``within``, and number the sessions."""
-    owner = ("distinct_id", *within)
+    """Join an ``owner``'s pieces that are at most ``gap`` apart, and number the sessions."""
     in_order = Window.partitionBy(*owner).orderBy("session_start")
     silence = F.col("session_start") - F.lag("session_end").over(in_order)
     numbered = pieces.withColumn("opens", F.coalesce(silence > F.lit(gap), F.lit(True))).withColumn(

@@ -38,7 +38,9 @@ def insert_missing(table: Table, rows: DataFrame, days: Collection[str] | None =
 def restore_stranded(table: Table) -> None:
     """Put back the rows of partitions that a job was just replacing when it was killed."""
     for rows in table.stranded_rows():
-        table.append(rows.join(table.read(), list(table.layout.key), "left_anti"))
+        stored = table.read()
+        same_key = [rows[column].eqNullSafe(stored[column]) for column in table.layout.key]
+        table.append(rows.join(stored, same_key, "left_anti"))
 
 
 def upsert(

@@ -16,7 +16,7 @@ from footfall.functions.times import DAY, HOUR, instant, is_among, midnight
 from footfall.operators.counting import count_events
 from footfall.plans.daily import catch_up, merge_step, open_runs, process_day
 from footfall.plans.load import load_day
-from footfall.plans.metrics import refresh_metric
+from footfall.plans.metrics import refresh_tables
 from footfall.scratch import materialize
 from footfall.sources.extracts import read_extract, read_staged
 from footfall.sources.feeds import TableFeed
@@ -77,7 +77,7 @@ def run_early_load_topup(spark: SparkSession, data_dir: str, batch_day: date = d
     changes = []
     for number, run_time in enumerate([midnight(batch_day) + HOUR, midnight(batch_day + DAY)], start=1):
         load_day(warehouse, TableFeed(staged.where(F.col("batch_start") < instant(run_time))), batch_day, run_time)
-        days = refresh_metric(warehouse.dau, warehouse.events.read(), [run_time])
+        (days,) = refresh_tables([warehouse.dau], warehouse.events.read(), [run_time])
         after = materialize(warehouse.dau.rows(), "dau")
         written = after.where(is_among("event_date", days)).withColumn("run_number", F.lit(number))
         changes.append(written.join(before.selectExpr("event_date", "cnt AS previous_cnt"), "event_date", "left"))

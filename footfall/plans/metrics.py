@@ -1,15 +1,15 @@
 """Keeping the stored daily and monthly active users right when events arrive late."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.actions import concurrently, local_frame
-from footfall.functions.times import in_utc, instant, is_among
+from footfall.actions import concurrently
+from footfall.functions.times import in_utc, instant, instant_for, is_among
 from footfall.operators.counting import active_users
 from footfall.operators.upsert import restore_stranded, upsert_periods
 from footfall.plans.user_days import add_loaded_events
@@ -27,6 +27,7 @@ def admitted_runs(table: Table, run_times: Collection[datetime]) -> list[datetim
     This guard keeps a stale run from overwriting newer counts. An empty table has no stamp to compare
     with and admits nothing; it has to be created with its sentinel or rebuilt.
     """
+    restore_stranded(table)
     newest = table.read().agg(F.max("dl_updated_at")).first()[0]
     admitted = sorted(time for time in map(in_utc, run_times) if newest is not None and time >= newest)
     if refused := len(run_times) - len(admitted):
@@ -34,27 +35,37 @@ def admitted_runs(table: Table, run_times: Collection[datetime]) -> list[datetim
     return admitted
 
 
-def refresh_metric(
-    table: Table, events: DataFrame, run_times: Collection[datetime], user_days: DataFrame | None = None
-) -> list[str]:
-    """Recount and upsert the periods that hold an event stamped on the date of a run, and return them.
+def _loaded_by(events: DataFrame, run_times: Collection[datetime]) -> DataFrame:
+    """The events stamped on the date of a run, at any hour."""
+    return events.where(is_among("load_date", {in_utc(time).date() for time in run_times}))
+
+
+def refresh_tables(
+    tables: Sequence[Table], events: DataFrame, run_times: Collection[datetime], activity: DataFrame | None = None
+) -> list[list[str]]:
+    """Recount and upsert the periods that hold an event stamped on the date of a run, and return them per table.
 
-    A period is counted over all its events, whatever their stamps, or over their ``user_days`` if given.
-    It gets the time of the last run that touched it, so with several run times the table ends as if
+    A period is counted over all its events, whatever their stamps, or over their rollup ``activity``.
+    It gets the time of the last run that touched it, so with several run times a table ends as if
     each had refreshed it in turn.
     """
-    restore_stranded(table)
-    (period,) = table.layout.key
-    run_on = {time.date(): time for time in admitted_runs(table, run_times)}
-    loaded = events.where(is_among("load_date", run_on)).groupBy(period).agg(F.max("load_date").alias("last_load"))
-    touched = dict(loaded.select(F.col(period).cast("string"), "last_load").collect())
-    if touched:
-        stamps = [(day, run_on[last_load]) for day, last_load in touched.items()]
-        stamped = local_frame(table.spark, stamps, "touched string, dl_updated_at timestamp_ntz")
-        activity = events if user_days is None else user_days
-        counts = active_users(activity.where(is_among(period, touched)), period)
-        upsert_periods(table, counts.join(stamped, F.col(period) == F.col("touched").cast("date")))
-    return sorted(touched)
+    spark, counted = events.sparkSession, events if activity is None else activity
+    by_day = _loaded_by(events, run_times).groupBy("event_month", "event_date").agg(F.max("load_date").alias("last"))
+    loads = by_day.selectExpr("string(event_month) AS event_month", "string(event_date) AS event_date", "last")
+    guards = [partial(admitted_runs, table, run_times) for table in tables]
+    days, *admitted = concurrently(spark, loads.collect, *guards)
+    days.sort(key=lambda day: day.last)
+
+    def refresh(table: Table, times: list[datetime]) -> list[str]:
+        (period,) = table.layout.key
+        run_on = {time.date(): time for time in times}
+        stamps = {day[period]: run_on[day.last] for day in days if day.last in run_on}
+        if stamps:
+            counts = active_users(counted.where(is_among(period, stamps)), period)
+            upsert_periods(table, counts.withColumn("dl_updated_at", instant_for(period, stamps)))
+        return sorted(stamps)
+
+    return concurrently(spark, *[partial(refresh, *pair) for pair in zip(tables, admitted, strict=True)])
 
 
 def refresh_metrics(warehouse: Warehouse, run_times: Collection[datetime]) -> list[list[str]]:
@@ -63,13 +74,11 @@ def refresh_metrics(warehouse: Warehouse, run_times: Collection[datetime]) -> li
     If the user-day rollup has been built, the runs' events are added to it and the recount reads it, so
     that one late event costs a month of user-days rather than a month of events.
     """
-    events, user_days = warehouse.events.read(), None
+    events, rollup = warehouse.events.read(), None
     if warehouse.user_days.is_created():
-        run_dates = {in_utc(time).date() for time in run_times}
-        add_loaded_events(warehouse.user_days, events.where(is_among("load_date", run_dates)))
-        user_days = warehouse.user_days.read()
-    refresh = partial(refresh_metric, events=events, run_times=run_times, user_days=user_days)
-    return concurrently(warehouse.spark, partial(refresh, warehouse.dau), partial(refresh, warehouse.mau))
+        add_loaded_events(warehouse.user_days, _loaded_by(events, run_times))
+        rollup = warehouse.user_days.read()
+    return refresh_tables([warehouse.dau, warehouse.mau], events, run_times, rollup)
 
 
 def rebuild_metrics(warehouse: Warehouse, events: DataFrame, run_time: datetime) -> None:
@@ -104,7 +113,7 @@ def run_dau_refresh(
 ) -> DataFrame:
     """Refresh a copy of an extract's daily table for one run, and return that table."""
     table = Warehouse.from_extract(spark, data_dir, "dau_stored").dau
-    refresh_metric(table, read_events(spark, data_dir), [run_time])
+    refresh_tables([table], read_events(spark, data_dir), [run_time])
     return table.rows()
 
 
@@ -113,7 +122,7 @@ def run_mau_refresh(
 ) -> DataFrame:
     """Refresh a copy of an extract's monthly table for one run, and return that table."""
     table = Warehouse.from_extract(spark, data_dir, "mau_stored").mau
-    refresh_metric(table, read_events(spark, data_dir), [run_time])
+    refresh_tables([table], read_events(spark, data_dir), [run_time])
     return table.rows()
 
 

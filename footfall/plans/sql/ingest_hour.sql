@@ -1,4 +1,4 @@
-SELECT distinct_id, nullif(elements, '') AS elements, nullif(event, '') AS event, event_time, file,
+SELECT distinct_id, nullif(elements, '""') AS elements, nullif(event, '') AS event, event_time, file,
        nullif(geoip_city_name, '') AS geoip_city_name,
        nullif(geoip_continent_code, '') AS geoip_continent_code,
        nullif(geoip_continent_name, '') AS geoip_continent_name,

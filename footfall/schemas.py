@@ -27,6 +27,7 @@ def instants(*names: str) -> list[T.StructField]:
 
 
 EVENT_KEY = ("distinct_id", "event_time")
+USER_DAY = ("event_date", "distinct_id")
 
 CLEAN_RECORD = T.StructType(
     [

@@ -43,6 +43,11 @@ class Location:
         paths = sorted(match.getPath().toString() for match in self._matches(pattern))
         return [Location(self._spark, path) for path in paths]
 
+    def move_into(self, folder: Location) -> None:
+        """Move this into an existing folder, under the same name."""
+        if not self._storage.rename(self._path, (folder / self._path.getName())._path):
+            raise OSError(f"could not move {self.uri} into {folder.uri}")
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._storage.open(self._path)

@@ -38,8 +38,10 @@ def write_batch(records: DataFrame, folder: str, name: str) -> None:
     """Write cleaned records as the batch ``name``, in place of an earlier one of that name.
 
     The batch is a folder of parts, each with a header of sorted column names and every value quoted.
+    Null and the empty string both become an empty field.
     """
-    writer = records.select(*sorted(RECORD_COLUMNS)).write.options(
+    emptied = records.withColumn("elements", F.nullif("elements", F.lit('""')))
+    writer = emptied.select(*sorted(RECORD_COLUMNS)).write.options(
         header=True,
         quoteAll=True,
         escape='"',

@@ -47,7 +47,7 @@ MAU = Layout("mau", schemas.MAU, key=("event_month",), partitions=(YEAR_OF_MONTH
 USER_DAYS = Layout(
     "user_days",
     T.StructType([schemas.EVENT_DATE, schemas.USER, *schemas.instants("first_loaded_at")]),
-    key=("event_date", "distinct_id"),
+    key=schemas.USER_DAY,
     partitions=(MONTH_OF_DATE,),
     cluster_by=("event_date",),
 )

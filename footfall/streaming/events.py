@@ -11,8 +11,9 @@ from footfall.operators.upsert import upsert
 from footfall.plans.load import rejected_of
 from footfall.schemas import EVENT_KEY
 from footfall.sources.warehouse import MONTH_OF_TIME, REASON, Warehouse
-from footfall.streaming.job import Ledger, StreamJob
+from footfall.streaming.job import StreamJob
 from footfall.streaming.replay import replay_staged_rows
+from footfall.streaming.state import Ledger, SideTable
 
 _BATCH_DATE = schemas.required("batch_date", T.DateType())
 
@@ -27,20 +28,20 @@ class EventStream(StreamJob):
     name = "events"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.delivered = Ledger(warehouse, "delivered_rows", [_BATCH_DATE, *schemas.CLEAN_RECORD], MONTH_OF_TIME)
-        self.rejected = Ledger(warehouse, "rejected_deliveries", [REASON, *schemas.STAGED_EVENT])
+        columns = [_BATCH_DATE, *schemas.CLEAN_RECORD]
+        self.delivered = Ledger(warehouse, "delivered_rows", columns, EVENT_KEY, MONTH_OF_TIME)
+        self.rejected = SideTable(warehouse, "rejected_deliveries", [REASON, *schemas.STAGED_EVENT])
+        super().__init__(warehouse, self.delivered)
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
-        rows, days = latest_per_key(batch), self.delivered.days_of(batch)
-        others = self.delivered.read_days(days).where(f"delivery <> {delivery}")
-        rivals = others.join(batch.select(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_semi")
-        winners = latest_per_key(batch.selectExpr(*rows.columns).unionByName(rivals.selectExpr(*rows.columns)))
+        days, key = self.delivered.days_of(batch), list(EVENT_KEY)
+        rivals = self.delivered.read_days(days).join(batch.select(key).distinct(), key, "left_semi")
+        winners = latest_per_key(batch.unionByName(rivals, allowMissingColumns=True))
         stamped = winners.withColumn("dl_updated_at", following_midnight("batch_date"))
         concurrently(
             self.spark,
             lambda: upsert(self.warehouse.events, stamped, days),
-            lambda: self.delivered.record(rows, delivery),
+            lambda: self.delivered.record(latest_per_key(batch), delivery),
             lambda: self.rejected.record(rejected_of(batch), delivery),
         )
 

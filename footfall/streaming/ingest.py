@@ -1,24 +1,22 @@
 """Streams over raw pull files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from footfall.actions import cached, calendar_values, concurrently
+from footfall.actions import cached, concurrently
 from footfall.functions.keys import has_key
-from footfall.functions.times import is_among
 from footfall.operators.counting import active_users
 from footfall.operators.upsert import insert_missing, upsert_periods
 from footfall.plans.ingest import stage_files
-from footfall.schemas import EVENT_DATE, EVENT_MONTH, USER, USER_COUNT
+from footfall.schemas import EVENT_DATE, EVENT_MONTH, USER, USER_COUNT, USER_DAY
 from footfall.sources.extracts import with_periods
 from footfall.sources.pull_files import read_empty_files
 from footfall.sources.raw_records import classify_files, parse_files, records_of, skipped_of, unusable_of
-from footfall.sources.tables import Layout, Table
+from footfall.sources.tables import Layout
 from footfall.sources.warehouse import MONTH_OF_DATE, YEAR_OF_MONTH, Warehouse, stack_metrics
-from footfall.streaming.job import Ledger, StreamJob
+from footfall.streaming.job import StreamJob
 from footfall.streaming.replay import replay_raw_files
+from footfall.streaming.state import Ledger
 
 LIVE_DAU = Layout("live_dau", T.StructType([EVENT_DATE, USER_COUNT]), ("event_date",), (MONTH_OF_DATE,))
 LIVE_MAU = Layout("live_mau", T.StructType([EVENT_MONTH, USER_COUNT]), ("event_month",), (YEAR_OF_MONTH,))
@@ -39,10 +37,10 @@ class ActiveUserStream(StreamJob):
     name = "active_users"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.user_days = Ledger(warehouse, "live_user_days", [EVENT_DATE, USER], MONTH_OF_DATE)
+        self.user_days = Ledger(warehouse, "live_user_days", [EVENT_DATE, USER], USER_DAY, MONTH_OF_DATE)
         self.dau = warehouse.table(LIVE_DAU)
         self.mau = warehouse.table(LIVE_MAU)
+        super().__init__(warehouse, self.user_days)
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
         with cached(parse_files(batch, self.warehouse.user_id)) as parsed:
@@ -60,13 +58,12 @@ class ActiveUserStream(StreamJob):
         return stack_metrics(self.dau.rows(), self.mau.rows())
 
     def _count(self, activity: DataFrame, delivery: int) -> None:
-        self.user_days.record(activity.select("event_date", "distinct_id").distinct(), delivery)
-        concurrently(self.spark, partial(self._recount, self.dau, activity), partial(self._recount, self.mau, activity))
-
-    def _recount(self, table: Table, activity: DataFrame) -> None:
-        (period,) = table.layout.key
-        touched = self.user_days.read().where(is_among(period, calendar_values(activity, period)))
-        upsert_periods(table, active_users(touched, period))
+        days = self.user_days.record(activity, delivery)
+        concurrently(
+            self.spark,
+            lambda: upsert_periods(self.dau, active_users(self.user_days.read_days(days), "event_date")),
+            lambda: upsert_periods(self.mau, active_users(self.user_days.read_partitions_of(days), "event_month")),
+        )
 
 
 def quarantine_empty_files(warehouse: Warehouse, raw: str) -> None:

@@ -12,34 +12,15 @@ from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall import schemas
-from footfall.actions import concurrently
 from footfall.sources.extracts import with_batch_date, with_periods
 from footfall.sources.pull_files import NEVER_TOO_OLD
-from footfall.sources.tables import Layout, Period, Table
 from footfall.sources.warehouse import Warehouse
+from footfall.streaming.state import Ledger
 
-
-class Ledger(Table):
-    """A table to which each delivery adds its own partitions, so a repeated one replaces itself."""
-
-    def __init__(self, warehouse: Warehouse, name: str, columns: list[T.StructField], *periods: Period):
-        schema = T.StructType([*columns, schemas.required("delivery", T.LongType())])
-        dated_by = tuple(period.source for period in periods[:1])
-        layout = Layout(name, schema, partitions=(*periods, "delivery"), cluster_by=dated_by)
-        super().__init__(warehouse.spark, warehouse.root, layout)
-
-    def record(self, rows: DataFrame, delivery: int) -> None:
-        """Store what a delivery brought."""
-        self.replace_partitions(rows.withColumn("delivery", F.lit(delivery)))
-
-    def record_days(self, rows: DataFrame, delivery: int) -> list[str]:
-        """Store what a delivery brought, and return the days that it touches."""
-        return concurrently(self.spark, lambda: self.days_of(rows), lambda: self.record(rows, delivery))[0]
+DELIVERIES_PER_COMPACTION = 100
 
 
 class StreamJob(ABC):
@@ -47,19 +28,27 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, *ledgers: Ledger):
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self._ledgers = ledgers
 
     @abstractmethod
     def apply(self, batch: DataFrame, delivery: int) -> None:
         """Bring the tables up to date with one delivery."""
 
+    def deliver(self, batch: DataFrame, delivery: int) -> None:
+        """Apply a delivery. Now and then the ledgers are compacted first, so that their files stay few."""
+        if delivery and delivery % DELIVERIES_PER_COMPACTION == 0:
+            for ledger in self._ledgers:
+                ledger.compact(since=delivery - DELIVERIES_PER_COMPACTION)
+        self.apply(batch, delivery)
+
     def start(self, source: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Follow ``source`` from the saved progress: every ``interval``, or else until it has nothing new."""
         trigger = {"processingTime": f"{interval.total_seconds():f} seconds"} if interval else {"availableNow": True}
         writer = source.writeStream.option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
-        return writer.foreachBatch(self.apply).trigger(**trigger).start()
+        return writer.foreachBatch(self.deliver).trigger(**trigger).start()
 
     def drain(self, source: DataFrame) -> None:
         """Apply all that ``source`` has gained since the last run, then stop."""

@@ -10,12 +10,24 @@ from footfall.functions.keys import has_key
 from footfall.functions.times import is_among, start_of
 from footfall.operators.counting import count_users
 from footfall.operators.upsert import upsert_periods
-from footfall.schemas import BATCH_START, EVENT_DATE, EVENT_KEY, EVENT_TIME, USER, counts, instants, required
+from footfall.schemas import (
+    BATCH_START,
+    EVENT_DATE,
+    EVENT_KEY,
+    EVENT_TIME,
+    USER,
+    USER_DAY,
+    counts,
+    instants,
+    optional,
+    required,
+)
 from footfall.sources.extracts import read_events
 from footfall.sources.tables import Layout
-from footfall.sources.warehouse import MONTH_OF_DATE, Warehouse
-from footfall.streaming.job import Ledger, StreamJob
+from footfall.sources.warehouse import BATCH_MONTH, MONTH_OF_DATE, Warehouse
+from footfall.streaming.job import StreamJob
 from footfall.streaming.replay import replay_staged_rows
+from footfall.streaming.state import Ledger, SideTable
 
 GRACE_DAYS = 1
 
@@ -44,15 +56,16 @@ class LateCorrectionStream(StreamJob):
     name = "late_corrections"
 
     def __init__(self, warehouse: Warehouse, history: DataFrame | None = None):
-        super().__init__(warehouse)
         self.history = warehouse.events.read() if history is None else history
-        self.late = Ledger(warehouse, "late_events", [EVENT_DATE, USER, EVENT_TIME, BATCH_START], MONTH_OF_DATE)
+        columns = [EVENT_DATE, USER, EVENT_TIME, BATCH_START]
+        self.late = Ledger(warehouse, "late_events", columns, EVENT_KEY, MONTH_OF_DATE)
         self.report = warehouse.table(LATE_CORRECTIONS)
+        super().__init__(warehouse, self.late)
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
         rows = batch.where(has_key()).where("event_date < batch_date")
         events = rows.groupBy("event_date", *EVENT_KEY).agg(F.max("batch_start").alias("batch_start"))
-        days = self.late.record_days(events, delivery)
+        days = self.late.record(events, delivery)
         known = self.history.where(is_among("event_date", days)).select("event_date", "distinct_id")
         users = (
             self.late.read_days(days)
@@ -87,33 +100,28 @@ class DayCloseStream(StreamJob):
     name = "day_close"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.in_time = Ledger(warehouse, "in_time_user_days", [EVENT_DATE, USER], MONTH_OF_DATE)
-        self.too_late = Ledger(warehouse, "too_late_rows", [EVENT_DATE, *schemas.STAGED_EVENT], MONTH_OF_DATE)
-        self.newest_batches = Ledger(warehouse, "newest_batches", [BATCH_START])
+        # A row per user who was in time for a day, and one without a user for the day's other rows.
+        columns = [EVENT_DATE, optional("distinct_id", T.LongType()), *counts("too_late_rows")]
+        self.tallies = Ledger(warehouse, "day_tallies", columns, USER_DAY, MONTH_OF_DATE)
+        self.batches = Ledger(warehouse, "seen_batches", [BATCH_START], ["batch_start"], BATCH_MONTH)
+        self.too_late = SideTable(warehouse, "too_late_rows", schemas.STAGED_EVENT.fields)
         self.days = warehouse.table(CLOSING_DAYS)
+        super().__init__(warehouse, self.tallies, self.batches)
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
         rows, is_in_time = batch.where(has_key()), F.col("batch_start") < _closing_time()
-        user_days = rows.where(is_in_time).select("event_date", "distinct_id").distinct()
+        tallies = rows.groupBy("event_date", F.when(is_in_time, F.col("distinct_id")).alias("distinct_id"))
         touched, *_ = concurrently(
             self.spark,
-            lambda: self.days.days_of(rows),
-            lambda: self.in_time.record(user_days, delivery),
+            lambda: self.tallies.record(tallies.agg(F.count_if(~is_in_time).alias("too_late_rows")), delivery),
             lambda: self.too_late.record(rows.where(~is_in_time), delivery),
-            lambda: self.newest_batches.record(batch.agg(F.max("batch_start").alias("batch_start")).dropna(), delivery),
+            lambda: self.batches.record(batch, delivery),
         )
+        by_day = self.tallies.read_days(touched).distinct().groupBy("event_date")
+        recounted = by_day.agg(count_users("dau"), F.sum("too_late_rows").alias("too_late_rows"))
         still_open = self.days.rows().where(~F.col("closed") & ~is_among("event_date", touched)).drop("closed")
-        newest_batch = self.newest_batches.read().agg(F.max("batch_start")).scalar()
-        days = self._recount(touched).unionByName(still_open)
-        upsert_periods(self.days, days.withColumn("closed", newest_batch >= _closing_time()))
-
-    def _recount(self, days: list[str]) -> DataFrame:
-        too_late = self.too_late.read_days(days).select("event_date")
-        both = self.in_time.read_days(days).unionByName(too_late, allowMissingColumns=True)
-        return both.groupBy("event_date").agg(
-            count_users("dau"), F.count_if(F.isnull("distinct_id")).alias("too_late_rows")
-        )
+        is_closed = self.batches.read().agg(F.max("batch_start")).scalar() >= _closing_time()
+        upsert_periods(self.days, recounted.unionByName(still_open).withColumn("closed", is_closed))
 
 
 def run_stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

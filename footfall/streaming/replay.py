@@ -3,9 +3,7 @@
 The job is stopped after every delivery and restarted from its saved progress for the next.
 """
 
-from footfall import schemas
 from footfall.actions import calendar_values
-from footfall.functions.times import is_among
 from footfall.scratch import new_folder
 from footfall.sources.extracts import read_extract, read_staged
 from footfall.sources.pull_files import new_raw_location, pull_folder, pull_time, stream_pull_files, write_pull_files
@@ -14,7 +12,7 @@ from footfall.streaming.job import StreamJob, stream_staged_rows
 DELIVERIES = 3
 
 
-def _split(days: list[str], parts: int) -> list[list[str]]:
+def _split(days: list, parts: int) -> list[list]:
     """Consecutive days in up to ``parts`` groups of about equal length."""
     groups = [days[len(days) * part // parts : len(days) * (part + 1) // parts] for part in range(parts)]
     return [group for group in groups if group]
@@ -22,10 +20,12 @@ def _split(days: list[str], parts: int) -> list[list[str]]:
 
 def replay_staged_rows(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> None:
     """Deliver an extract's staged rows to ``job``, a few batch days at a time."""
-    staged, inbox = read_staged(job.spark, data_dir), new_folder(job.spark, "inbox").uri
-    source = stream_staged_rows(job.spark, inbox)
-    for days in _split(calendar_values(staged, "batch_date"), deliveries):
-        staged.where(is_among("batch_date", days)).select(schemas.STAGED_EVENT.names).write.parquet(inbox, "append")
+    outbox, inbox = new_folder(job.spark, "outbox"), new_folder(job.spark, "inbox")
+    read_staged(job.spark, data_dir).write.partitionBy("batch_date").parquet(outbox.uri, mode="append")
+    source = stream_staged_rows(job.spark, inbox.uri)
+    for days in _split(outbox.find("batch_date=*"), deliveries):
+        for day in days:
+            day.move_into(inbox)
         job.drain(source)
 
 

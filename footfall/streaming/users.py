@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.keys import has_key
-from footfall.functions.times import day_of
 from footfall.operators.sessions import join_pieces, session_pieces
 from footfall.operators.upsert import restore_stranded
-from footfall.schemas import EVENT_DATE, EVENT_KEY, EVENT_TIME, USER, counts, instants, optional, required
+from footfall.schemas import EVENT_DATE, EVENT_KEY, EVENT_TIME, USER, USER_DAY, counts, instants, optional, required
 from footfall.sources.tables import Layout
 from footfall.sources.warehouse import MONTH_OF_DATE, Warehouse
-from footfall.streaming.job import Ledger, StreamJob
+from footfall.streaming.job import StreamJob
 from footfall.streaming.replay import replay_staged_rows
+from footfall.streaming.state import Ledger
 
 # Only the buckets of a delivery's users are rewritten. This must not change for an existing table.
 USER_BUCKETS = 16
@@ -20,7 +20,7 @@ USER_BUCKETS = 16
 DAILY_SESSIONS = Layout(
     "daily_sessions",
     T.StructType([EVENT_DATE, USER, *instants("session_start", "session_end"), *counts("events")]),
-    key=("event_date", "distinct_id"),
+    key=USER_DAY,
     partitions=(MONTH_OF_DATE,),
     cluster_by=("event_date",),
 )
@@ -54,21 +54,19 @@ class SessionStream(StreamJob):
     name = "sessions"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.events = Ledger(warehouse, "session_events", [EVENT_DATE, USER, EVENT_TIME], MONTH_OF_DATE)
+        self.events = Ledger(warehouse, "session_events", [EVENT_DATE, USER, EVENT_TIME], EVENT_KEY, MONTH_OF_DATE)
         self.daily_sessions = warehouse.table(DAILY_SESSIONS)
+        super().__init__(warehouse, self.events)
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
         restore_stranded(self.daily_sessions)
-        rows, user_day = batch.where(has_key()), list(DAILY_SESSIONS.key)
-        days = self.events.record_days(rows.select("event_date", *EVENT_KEY).distinct(), delivery)
-        recorded = self.events.read_days(days)
-        touched = recorded.where(f"delivery = {delivery}").select(*user_day).distinct()
-        events = recorded.select(*EVENT_KEY).distinct()
-        pieces = session_pieces(events).withColumn("event_date", day_of("session_start"))
-        redone = join_pieces(pieces.join(touched, user_day, "left_semi"), within=("event_date",))
+        rows, user_day = batch.where(has_key()), list(USER_DAY)
+        days, touched = self.events.record(rows, delivery), rows.select(user_day).distinct()
+        events = self.events.read_days(days).select("event_date", *EVENT_KEY).distinct()
+        pieces = session_pieces(events, owner=USER_DAY).join(touched, user_day, "left_semi")
+        redone = self.daily_sessions.conform(join_pieces(pieces, owner=USER_DAY))
         kept = self.daily_sessions.read_partitions_of(days).join(touched, user_day, "left_anti")
-        self.daily_sessions.replace_partitions(self.daily_sessions.conform(redone).unionByName(kept))
+        self.daily_sessions.replace_partitions(redone.unionByName(kept))
 
     def sessions(self) -> DataFrame:
         """The visits so far, joined across midnight: distinct_id, session_start, session_end, events."""

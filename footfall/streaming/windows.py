@@ -14,8 +14,9 @@ from footfall.operators.upsert import upsert_periods
 from footfall.schemas import EVENT_DATE, EVENT_KEY, EVENT_TIME, USER, counts, instants
 from footfall.sources.tables import Layout, Period
 from footfall.sources.warehouse import MONTH_OF_DATE, Warehouse
-from footfall.streaming.job import Ledger, StreamJob
+from footfall.streaming.job import StreamJob
 from footfall.streaming.replay import replay_staged_rows
+from footfall.streaming.state import Ledger
 
 WINDOW_LENGTH = HOUR
 WINDOW_STEP = timedelta(minutes=15)
@@ -34,16 +35,16 @@ class SlidingUserStream(StreamJob):
     name = "sliding_users"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.events = Ledger(warehouse, "window_events", [EVENT_DATE, USER, EVENT_TIME], MONTH_OF_DATE)
+        self.events = Ledger(warehouse, "window_events", [EVENT_DATE, USER, EVENT_TIME], EVENT_KEY, MONTH_OF_DATE)
         self.windows = warehouse.table(SLIDING_USERS)
+        super().__init__(warehouse, self.events)
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
         rows, time, length = batch.where(has_key()), F.col("event_time"), F.lit(WINDOW_LENGTH)
         days_in_reach, _ = concurrently(
             self.spark,
             lambda: calendar_values(rows, F.explode(F.sequence(day_of(time - length), day_of(time + length)))),
-            lambda: self.events.record(rows.select("event_date", *EVENT_KEY).distinct(), delivery),
+            lambda: self.events.record(rows, delivery),
         )
         nearby = self.events.read_days(days_in_reach).groupBy(*EVENT_KEY)
         windows = (

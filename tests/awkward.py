@@ -117,7 +117,7 @@ def _raw_record(rng: random.Random, row: dict) -> dict:
         "timestamp": rng.choice(BAD_TIMES + [f"{time}Z", f"{time}Z", f"{time}+05:45", f"{time}-00:30"] * 6),
         "event": row["event"],
         "uuid": row["uuid"],
-        "elements": rng.choice([[], [{"$text": 'a "b"', "nth_child": 2}, 5], None, {"tag_name": "a"}, "[]"]),
+        "elements": rng.choice([[], [{"$text": 'a "b"', "nth_child": 2}, 5], None, {"tag_name": "a"}, "[]", ""]),
         **{rng.choice(["$", "$", "$", ""]) + name: row[name] for name in PLACE_COLUMNS if name != "geoip_latitude"},
         "$geoip_latitude": rng.choice([-2.25, 7, None, "n/a"]),
     }
