@@ -106,7 +106,7 @@ class Warehouse:
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse that lasts as long as the application."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        return cls(spark, new_folder(spark, "warehouse").uri)
 
     @classmethod
     def from_extract(cls, spark: SparkSession, data_dir: str, *names: str) -> Warehouse:

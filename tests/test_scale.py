@@ -16,6 +16,7 @@ from footfall.reports import active_users, activities, places, retention, visits
 from footfall.scratch import CHECKPOINT_SETTING, materialized, shared_root
 from footfall.session import with_settings
 from footfall.sources.extracts import as_events, read_events
+from footfall.sources.warehouse import Warehouse
 from tests.builders import event, event_frame
 
 
@@ -126,6 +127,7 @@ def test_scratch_space_lies_where_the_session_says_and_is_given_back(spark, tmp_
     with materialized(session.range(3), "rows") as rows:
         assert rows.count() == 3 and all(str(tmp_path) in file for file in rows.inputFiles())
     assert not list(tmp_path.iterdir())
+    assert Warehouse.in_scratch(session).events.path.startswith(f"file:{tmp_path}/")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
