@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions import json_text
 from footfall.functions.keys import has_key
 from footfall.functions.times import day_of
-from footfall.operators.sequences import with_neighbours
+from footfall.operators.sequences import with_next
 from footfall.operators.upsert import insert_missing
 from footfall.schemas import EVENT_KEY, RECORD_COLUMNS
 from footfall.scratch import materialize
@@ -67,13 +67,11 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
 def pull_gaps(files: DataFrame, interval: timedelta = PULL_INTERVAL) -> DataFrame:
     """The stretches longer than ``interval`` without a pull, with the bytes of the pull that ended each."""
-    sizes = files.select(pull_time().alias("gap_end"), F.octet_length("content").alias("bytes"))
-    pulls = sizes.dropna().groupBy("gap_end").agg(F.sum("bytes").alias("backlog_bytes"))
-    gaps = with_neighbours(pulls, owner=(), time="gap_end").withColumn("gap_start", F.col("previous.gap_end"))
-    length = F.col("gap_end") - F.col("gap_start")
-    return gaps.where(length > F.lit(interval)).select(
-        "gap_start", "gap_end", length.cast("bigint").alias("gap_seconds"), "backlog_bytes"
-    )
+    sizes = files.select(pull_time().alias("pull"), F.octet_length("content").alias("bytes"))
+    pulls = with_next(sizes.dropna().groupBy("pull").agg(F.sum("bytes").alias("bytes")), "bytes", owner=(), time="pull")
+    length = F.col("next_pull") - F.col("pull")
+    gaps = pulls.where(length > F.lit(interval)).select("pull", "next_pull", length.cast("bigint"), "next_bytes")
+    return gaps.toDF("gap_start", "gap_end", "gap_seconds", "backlog_bytes")
 
 
 def missed_hour_losses(records: DataFrame, missed_hour: int = 23) -> DataFrame:

@@ -14,7 +14,7 @@ from footfall.functions.times import HOUR, midnight
 from footfall.models import automation, churn, conversion, forecast, next_activity, nowcast, segments
 from footfall.plans import compaction, daily, dashboard, ingest, metrics, sampling, setup, sketches, user_days
 from footfall.reports import active_users, activities, estimates, identities, places, retention, visits
-from footfall.session import build_session
+from footfall.session import build_session, tuned_for_small_files
 from footfall.sources.feeds import CsvFeed, Feed, TableFeed
 from footfall.sources.pull_files import read_pull_files, stream_pull_files
 from footfall.sources.raw_records import parse_records
@@ -266,7 +266,8 @@ def stream(warehouse: Warehouse, options: Options) -> None:
         job, source = RAW_STREAMS[options.name], stream_pull_files(warehouse.spark, options.source)
     else:
         job, source = STAGED_STREAMS[options.name], stream_staged_rows(warehouse.spark, options.source)
-    job(warehouse).start(source, timedelta(seconds=options.every) if options.every else None).awaitTermination()
+    with tuned_for_small_files(warehouse.spark):
+        job(warehouse).start(source, timedelta(seconds=options.every) if options.every else None).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:

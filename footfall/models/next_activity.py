@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.counting import most_frequent
 from footfall.operators.lookup import look_up
-from footfall.operators.sequences import with_neighbours
+from footfall.operators.sequences import with_next
 from footfall.reports.activities import named
 from footfall.scratch import materialize
 from footfall.sources.extracts import read_events
@@ -15,8 +15,8 @@ from footfall.sources.extracts import read_events
 
 def _followed(events: DataFrame) -> DataFrame:
     """The named events that have a later one of the same user, with its name as ``actual_next``."""
-    rows = with_neighbours(named(events).select("distinct_id", "event_time", "event"), "event")
-    return rows.selectExpr("distinct_id", "event_time", "event", "next.event AS actual_next").dropna()
+    rows = with_next(named(events), "event")
+    return rows.selectExpr("distinct_id", "event_time", "event", "next_event AS actual_next").dropna()
 
 
 def predict_next_activity(training: DataFrame, events: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def cooccurrence(members: DataFrame, group: Sequence[str], item: str) -> DataFrame:
-    """``first``, ``second`` and the number of ``groups`` with both, for texts in code-point order.
+def cooccurrence(rows: DataFrame, group: Sequence[str], item: str) -> DataFrame:
+    """The number of ``groups`` that hold both ``first`` and ``second``, two texts in code-point order.
 
-    ``members`` has one row per group and item, so a group is no larger than the items' vocabulary.
-    The counts are the product of the group-item matrix with itself. Each task computes that product
-    for its own batch of groups, one item's row at a time, and emits every cell that isn't zero once.
+    An item paired with itself counts its own groups, and null paired with null counts all groups.
+
+    The counts are the product of the group-item matrix with itself. A group is reduced to its set of
+    items, which the vocabulary bounds. Each task then multiplies its own batch of groups, one item's
+    row at a time, and emits every cell that isn't zero once.
     """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -23,17 +25,18 @@ def cooccurrence(members: DataFrame, group: Sequence[str], item: str) -> DataFra
             vocabulary = texts.unique().sort()
             codes = pc.index_in(texts, vocabulary).to_numpy()
             sizes = batch["items"].value_lengths().to_numpy()
-            later_in_group = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes)) - 1
+            until_group_ends = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes))
             places_by_item = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-            cells = []
+            cells = [[[len(vocabulary)], [len(vocabulary)], [len(batch)]]]
             for first, places in enumerate(places_by_item):
-                lengths = later_in_group[places]
-                partners = np.repeat(places + 1 - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+                lengths = until_group_ends[places]
+                partners = np.repeat(places - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
                 seconds, counts = np.unique(codes[partners], return_counts=True)
-                cells.append(np.stack([np.full_like(counts, first), seconds, counts]))
+                cells.append([np.full_like(counts, first), seconds, counts])
             firsts, seconds, counts = np.hstack(cells)
-            yield pa.record_batch({"first": vocabulary.take(firsts), "second": vocabulary.take(seconds), "n": counts})
+            names = pa.concat_arrays([vocabulary, pa.nulls(1, vocabulary.type)])
+            yield pa.record_batch({"first": names.take(firsts), "second": names.take(seconds), "count": counts})
 
-    baskets = members.groupBy(*group).agg(F.sort_array(F.collect_list(item)).alias("items")).select("items")
-    cells = baskets.mapInArrow(multiply, "first string, second string, n bigint")
-    return cells.groupBy("first", "second").agg(F.sum("n").alias("groups"))
+    baskets = rows.dropna(subset=item).groupBy(*group).agg(F.sort_array(F.collect_set(item)).alias("items"))
+    cells = baskets.select("items").mapInArrow(multiply, "first string, second string, count bigint")
+    return cells.groupBy("first", "second").agg(F.sum("count").alias("groups"))

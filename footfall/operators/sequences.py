@@ -1,15 +1,19 @@
 """Each row's neighbours in time, without sorting any user's whole history in one task."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR, time_window
 
+# ``with_next_within`` orders stretches of this many gaps at a time, and copies one row in as many.
+_GAPS_PER_STRETCH = 8
+
 
 def with_hour(rows: DataFrame, time: str = "event_time") -> DataFrame:
-    """Add ``hour``, the start of the clock hour. A user's hour is the largest unit that one task orders."""
+    """Add ``hour``, the start of the clock hour."""
     return rows.withColumn("hour", time_window(time, HOUR)["start"])
 
 
@@ -18,26 +22,42 @@ def within_hour() -> WindowSpec:
     return Window.partitionBy("distinct_id", "hour").orderBy("event_time")
 
 
-def with_neighbours(
+def with_next(
     rows: DataFrame, *carried: str, owner: Sequence[str] = ("distinct_id",), time: str = "event_time"
 ) -> DataFrame:
-    """Add ``previous`` and ``next``: the time and the ``carried`` columns of the owner's adjacent rows.
+    """Add ``next_<column>`` for the time and the ``carried`` columns: their values in the owner's next row.
 
-    This equals ``lag`` and ``lead`` over all rows of the owner, whose times must be distinct. Rows are
-    first ordered within their hour. Only the first and last row of each hour then meet those of the
-    owner's other hours, so that step sees at most 48 rows per day even for a shared login or a bot.
+    This equals ``lead`` over all rows of the owner, whose times must be distinct. Rows are first
+    ordered within their hour. Only the first and last row of each hour then meet those of the owner's
+    other hours, so that step sees at most 48 rows per day even for a shared login or a bot.
     """
-    row, previous, following = F.struct(time, *carried), F.col("previous"), F.col("next")
+
+    def leads(window: WindowSpec) -> dict[str, Column]:
+        return {f"next_{column}": F.lead(column).over(window) for column in (time, *carried)}
+
     in_hour = Window.partitionBy(*owner, "hour").orderBy(time)
-    across_hours = Window.partitionBy(*owner).orderBy(time)
-    linked = with_hour(rows, time).withColumns(
-        {"previous": F.lag(row).over(in_hour), "next": F.lead(row).over(in_hour)}
-    )
-    is_inner = previous.isNotNull() & following.isNotNull()
-    edges = linked.where(~is_inner).withColumns(
-        {
-            "previous": F.coalesce(previous, F.lag(row).over(across_hours)),
-            "next": F.coalesce(following, F.lead(row).over(across_hours)),
-        }
+    linked = with_hour(rows, time).withColumns({**leads(in_hour), "is_first": F.row_number().over(in_hour) == 1})
+    is_last = F.isnull(f"next_{time}")
+    edges = linked.where(F.col("is_first") | is_last).withColumn("is_last", is_last)
+    bridged = edges.withColumns(leads(Window.partitionBy(*owner).orderBy(time))).where("is_last").drop("is_last")
+    return linked.where(~is_last).unionByName(bridged).drop("hour", "is_first")
+
+
+def with_next_within(events: DataFrame, gap: timedelta, carried: str) -> DataFrame:
+    """Add ``next_<carried>`` from the user's next event if that is at most ``gap`` later, else null.
+
+    With a bounded reach one pass is enough: time is cut into stretches, and the events that open one
+    are also shown to the stretch before.
+    """
+    time, length = F.col("event_time"), gap * _GAPS_PER_STRETCH
+    own = F.col("own_stretch")
+    stretches = F.when(time - own < F.lit(gap), F.array(own, own - F.lit(length))).otherwise(F.array(own))
+    in_stretch = Window.partitionBy("distinct_id", "stretch").orderBy(time)
+    is_near = F.lead(time).over(in_stretch) - time <= F.lit(gap)
+    return (
+        events.withColumn("own_stretch", time_window(time, length)["start"])
+        .withColumn("stretch", F.explode(stretches))
+        .withColumn(f"next_{carried}", F.when(is_near, F.lead(carried).over(in_stretch)))
+        .where(F.col("stretch") == own)
+        .drop("own_stretch", "stretch")
     )
-    return linked.where(is_inner).unionByName(edges).drop("hour")

@@ -12,6 +12,7 @@ from footfall.operators.counting import count_events, count_users
 from footfall.operators.upsert import restore_stranded
 from footfall.schemas import EVENT_KEY
 from footfall.scratch import materialize
+from footfall.session import tuned_for_small_files
 from footfall.sources.extracts import read_events
 from footfall.sources.tables import Table
 from footfall.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ ROWS_PER_IMPORT_TASK = 2_000_000
 
 def file_inventory(events: DataFrame) -> DataFrame:
     """The data ``files`` of each date of a stored event table, and their ``bytes``. No column is read."""
-    files = events.select("event_date", "_metadata.file_name", "_metadata.file_size").distinct()
+    files = events.where("_metadata.row_index = 0").select("event_date", "_metadata.file_size")
     return files.groupBy("event_date").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
@@ -43,13 +44,14 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     job is killed even then, the next compaction or load restores the date that was being swapped.
     """
     restore_stranded(table)
-    events = table.read()
-    inventory = materialize(file_inventory(events), "inventory")
-    sized = inventory.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes)).where("files > wanted")
-    wanted = dict(sized.select(F.col("event_date").cast("string"), "wanted").collect())
-    if wanted:
-        rows = events.where(is_among("event_date", wanted))
-        table.replace_partitions(_deal(rows, "event_date", wanted), rebalance=False)
+    with tuned_for_small_files(table.spark):
+        events = table.read()
+        inventory = materialize(file_inventory(events), "inventory")
+        sized = inventory.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes)).where("files > wanted")
+        wanted = dict(sized.select(F.col("event_date").cast("string"), "wanted").collect())
+        if wanted:
+            rows = events.where(is_among("event_date", wanted))
+            table.replace_partitions(_deal(rows, "event_date", wanted), rebalance=False)
     return inventory
 
 

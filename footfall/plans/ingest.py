@@ -16,6 +16,7 @@ from footfall.functions.times import DAY, HOUR, days_between, in_utc
 from footfall.operators.counting import count_users
 from footfall.operators.upsert import insert_missing
 from footfall.schemas import RECORD_COLUMNS
+from footfall.session import tuned_for_small_files
 from footfall.sources.extracts import extract_path
 from footfall.sources.pull_files import (
     list_pull_files,
@@ -50,7 +51,7 @@ def _files_around(spark: SparkSession, raw: str, start: datetime, end: datetime)
 def ingest_interval(warehouse: Warehouse, raw: str, start: datetime, end: datetime) -> StagedBatch:
     """Stage the files pulled from ``start`` up to ``end`` as one CSV batch, replacing that of an earlier try."""
     files = _files_around(warehouse.spark, raw, start, end).where(named_between(start, end))
-    with cached(parse_files(files, warehouse.user_id)) as parsed:
+    with tuned_for_small_files(warehouse.spark), cached(parse_files(files, warehouse.user_id)) as parsed:
         counts = parsed.agg(F.count("position"), F.count("skipped_content")).first()
         batch, quarantine = StagedBatch(batch_name(start, end), *counts), warehouse.quarantined_files
         if batch.skipped_files:
@@ -87,9 +88,10 @@ def ingest_pending(warehouse: Warehouse, raw: str, start: datetime | None = None
     def pending(files: DataFrame) -> DataFrame:
         return files.where(named_between(start, end)).join(done, "path", "left_anti")
 
-    names = pending(list_pull_files(warehouse.spark, raw))
-    folders = calendar_values(names, F.when(pull_time().isNotNull(), pull_folder()))
-    stage_files(warehouse, pending(read_pull_files(warehouse.spark, raw, folders)))
+    with tuned_for_small_files(warehouse.spark):
+        names = pending(list_pull_files(warehouse.spark, raw))
+        folders = calendar_values(names, F.when(pull_time().isNotNull(), pull_folder()))
+        stage_files(warehouse, pending(read_pull_files(warehouse.spark, raw, folders)))
 
 
 def hourly_report(warehouse: Warehouse) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions import json_text
 from footfall.operators.cooccurrence import cooccurrence
 from footfall.operators.counting import count_events, count_users
+from footfall.schemas import USER_DAY
 from footfall.scratch import materialize
 from footfall.sources.extracts import read_events
 
@@ -68,10 +69,10 @@ def active_users_cube(events: DataFrame) -> DataFrame:
 
 def activity_affinity(events: DataFrame) -> DataFrame:
     """For every two activities that a user did on the same day: how often, and the lift over chance."""
-    done = materialize(named(events).select("distinct_id", "event_date", "event").distinct(), "activities")
-    pairs = cooccurrence(done, ["distinct_id", "event_date"], "event").toDF("event_a", "event_b", "days_both")
-    days = done.groupBy("event").count()
-    user_days = done.agg(F.count_distinct("distinct_id", "event_date")).scalar()
+    counts = materialize(cooccurrence(events, USER_DAY, "event"), "cooccurrence")
+    pairs = counts.where("first < second").toDF("event_a", "event_b", "days_both")
+    days = counts.where("first = second").select("first", "groups")
+    user_days = counts.where("first IS NULL").select("groups").scalar()
     lift = (F.col("days_both") / F.col("days_a")) * (user_days / F.col("days_b"))
     return (
         pairs.join(days.toDF("event_a", "days_a"), "event_a")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.geo import great_circle_km, is_real_position, wall_clock_time
 from footfall.functions.times import seconds_between
 from footfall.operators.counting import count_events, count_users, most_frequent
-from footfall.operators.sequences import with_hour, with_neighbours, within_hour
+from footfall.operators.sequences import with_hour, with_next, within_hour
 from footfall.sources.extracts import read_events
 
 CELLS_PER_DEGREE = 2
@@ -134,12 +134,11 @@ def user_place_history(events: DataFrame) -> DataFrame:
 def impossible_travel(events: DataFrame) -> DataFrame:
     """Successive events of a user that lie too far apart for the time between them."""
     position = ("geoip_latitude", "geoip_longitude")
-    rows = with_neighbours(_positioned(events).select("distinct_id", "event_time", *position), *position)
-    origin, destination = [F.col(f"previous.{name}") for name in position], [F.col(name) for name in position]
-    moves = rows.select(
+    origin, destination = [F.col(name) for name in position], [F.col(f"next_{name}") for name in position]
+    moves = with_next(_positioned(events), *position).select(
         "distinct_id",
-        F.col("previous.event_time").alias("from_time"),
-        F.col("event_time").alias("to_time"),
+        F.col("event_time").alias("from_time"),
+        F.col("next_event_time").alias("to_time"),
         great_circle_km(*origin, *destination).alias("distance_km"),
     )
     speed = F.try_divide("distance_km", seconds_between("from_time", "to_time") / 3600)

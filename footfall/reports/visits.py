@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import DAY, day_of, start_of, time_window
 from footfall.operators.counting import count_users
 from footfall.operators.funnel import funnel_depth
-from footfall.operators.sequences import with_neighbours
+from footfall.operators.sequences import with_next_within
 from footfall.operators.sessions import SESSION_GAP, join_pieces, session_pieces
 from footfall.reports.activities import named
 from footfall.sources.extracts import read_events
@@ -86,9 +86,8 @@ def peak_concurrent_users(events: DataFrame, linger: timedelta = SESSION_GAP) ->
 
 def with_successor(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Named events as distinct_id, event and ``successor``: the next activity, null where the visit ends."""
-    rows = with_neighbours(named(events).select("distinct_id", "event_time", "event"), "event")
-    same_visit = F.col("next.event_time") - F.col("event_time") <= F.lit(gap)
-    return rows.select("distinct_id", "event", F.when(same_visit, F.col("next.event")).alias("successor"))
+    rows = with_next_within(named(events), gap, "event")
+    return rows.select("distinct_id", "event", F.col("next_event").alias("successor"))
 
 
 def activity_transitions(events: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Spark sessions for the command line, for local runs and for reads that need settings of their own."""
+"""The Spark session for the command line and for local runs, and the settings that help some jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +27,21 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
-    """A sibling of ``spark`` with the same SQL settings except those given. ``spark`` isn't changed."""
-    sibling = spark.newSession()
-    changed_since_start = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
-    for key, value in {**changed_since_start, **settings}.items():
-        sibling.conf.set(key, value)
-    return sibling
+@contextmanager
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """For the block, pack many small files into a task, unless the session has its own settings for that.
+
+    By default Spark reads only 32 small files per task, and looks each named one up in a task of its own.
+    """
+    wanted = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

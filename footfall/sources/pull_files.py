@@ -18,12 +18,11 @@ from footfall import schemas
 from footfall.actions import local_frame
 from footfall.functions.times import in_utc, pull_time_of
 from footfall.scratch import new_folder
-from footfall.session import with_settings
 from footfall.sources.archives import is_archive, read_archive
 from footfall.sources.filesystem import Location, listed_files
 
-# A file stream ignores files that are this much older than its newest one; the default is a week.
-NEVER_TOO_OLD = "36500d"
+# By default a file stream ignores files a week older than its newest, and takes any backlog in one batch.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": 256 * 1024**3}
 
 _IN_DATED_FOLDER = r"^\d{4}-\d\d-\d\d/\w[\w.-]{0,200}\z"
 _FILE_NAME = "substring_index(path, '/', -1)"
@@ -55,7 +54,7 @@ def list_pull_files(spark: SparkSession, location: str) -> DataFrame:
     """The ``path`` of every file at a location, without touching any of them."""
     if is_archive(location):
         return spark.read.schema(schemas.PULL_FILE).parquet(location).select("path")
-    return local_frame(spark, zip(_listed_paths(_scan(spark, location, [_ANY_DAY]))), "path string")
+    return _listed(_scan(spark, location, [_ANY_DAY]))
 
 
 def read_pull_files(spark: SparkSession, location: str, folders: Iterable[date | str] | None = None) -> DataFrame:
@@ -74,7 +73,7 @@ def read_empty_files(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_pull_files(spark: SparkSession, location: str) -> DataFrame:
     """The files at a location as they appear, however old they are."""
-    reader = _small_file_session(spark).readStream.option("maxFileAge", NEVER_TOO_OLD)
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
     if is_archive(location):
         return reader.schema(schemas.PULL_FILE).parquet(f"{location}/*.parquet")
     return _path_and_content(reader.format("binaryFile").schema(_BINARY_FILE).load(f"{location}/{_ANY_DAY}"))
@@ -110,17 +109,6 @@ def write_pull_files(files: DataFrame, location: str) -> None:
     dated.mapInArrow(unpack, "path string").write.format("noop").mode("append").save()
 
 
-def _small_file_session(spark: SparkSession) -> SparkSession:
-    """By default Spark would read only 32 small files per task, and look each new one up in a task of its own."""
-    return with_settings(
-        spark,
-        {
-            "spark.sql.files.openCostInBytes": "64k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        },
-    )
-
-
 def _path_and_content(files: DataFrame) -> DataFrame:
     # Filters on a path that comes from the file metadata are applied to the listing, before any file is opened.
     path = F.substring_index("_metadata.file_path", "/", -2)
@@ -132,16 +120,15 @@ def _scan(spark: SparkSession, root: str, folders: Iterable[date | str]) -> Data
     pattern = f"{{{','.join(map(str, folders))}}}"
     if pattern == "{}" or not Location(spark, root).holds(pattern):
         return local_frame(spark, [], schemas.PULL_FILE)
-    reader = _small_file_session(spark).read.format("binaryFile").schema(_BINARY_FILE)
-    return _path_and_content(reader.load(f"{root}/{pattern}"))
+    return _path_and_content(spark.read.format("binaryFile").schema(_BINARY_FILE).load(f"{root}/{pattern}"))
 
 
-def _listed_paths(scan: DataFrame) -> list[str]:
-    """The paths that Spark has listed for a scan. Pull files are named by the second, which bounds their number."""
-    return ["/".join(uri.split("/")[-2:]) for uri in listed_files(scan)]
+def _listed(scan: DataFrame) -> DataFrame:
+    """Each ``path`` that Spark has listed for a scan. Pull files are named by the second, which bounds their number."""
+    paths = ["/".join(uri.split("/")[-2:]) for uri in listed_files(scan)]
+    return local_frame(scan.sparkSession, zip(paths), "path string")
 
 
 def _unscanned(scan: DataFrame) -> DataFrame:
     """The files of zero bytes, which Spark lists but never scans. They are failed pulls that must be reported."""
-    empty = set(_listed_paths(scan)).difference(scan.select("path").toArrow()["path"].to_pylist())
-    return local_frame(scan.sparkSession, [(path, "") for path in empty], schemas.PULL_FILE).coalesce(1)
+    return _listed(scan).join(scan, "path", "left_anti").withColumn("content", F.lit(""))

@@ -3,6 +3,10 @@
 A file counts only if it is strict JSON and holds one object or an array of only objects; any other
 file is skipped whole. A key means the same with or without ``$``, and of two spellings in one
 record the later counts. Keys outside the declared schema are dropped.
+
+Nothing is inferred: ``RAW_KEYS`` declares what is read and ``schemas.CLEAN_RECORD`` its types. Files
+come as whole texts because Spark's JSON source takes a file that was written twice in a row, and
+can't tell which spelling of a key came later.
 """
 
 from functools import reduce

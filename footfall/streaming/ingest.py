@@ -9,6 +9,7 @@ from footfall.operators.counting import active_users
 from footfall.operators.upsert import insert_missing, upsert_periods
 from footfall.plans.ingest import stage_files
 from footfall.schemas import EVENT_DATE, EVENT_MONTH, USER, USER_COUNT, USER_DAY
+from footfall.session import tuned_for_small_files
 from footfall.sources.extracts import with_periods
 from footfall.sources.pull_files import read_empty_files
 from footfall.sources.raw_records import classify_files, parse_files, records_of, skipped_of, unusable_of
@@ -68,7 +69,8 @@ class ActiveUserStream(StreamJob):
 
 def quarantine_empty_files(warehouse: Warehouse, raw: str) -> None:
     """Set aside the pull files of zero bytes, which a stream passes over without a row."""
-    insert_missing(warehouse.quarantined_files, skipped_of(classify_files(read_empty_files(warehouse.spark, raw))))
+    with tuned_for_small_files(warehouse.spark), cached(read_empty_files(warehouse.spark, raw)) as empty:
+        insert_missing(warehouse.quarantined_files, skipped_of(classify_files(empty)))
 
 
 def run_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

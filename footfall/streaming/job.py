@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall import schemas
+from footfall.session import tuned_for_small_files
 from footfall.sources.extracts import with_batch_date, with_periods
-from footfall.sources.pull_files import NEVER_TOO_OLD
+from footfall.sources.pull_files import FILE_STREAM_OPTIONS
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.state import Ledger
 
@@ -52,10 +53,11 @@ class StreamJob(ABC):
 
     def drain(self, source: DataFrame) -> None:
         """Apply all that ``source`` has gained since the last run, then stop."""
-        self.start(source).awaitTermination()
+        with tuned_for_small_files(self.spark):
+            self.start(source).awaitTermination()
 
 
 def stream_staged_rows(spark: SparkSession, inbox: str) -> DataFrame:
     """Typed staged rows, with their batch day and periods, as Parquet files of them appear in ``inbox``."""
-    reader = spark.readStream.schema(schemas.STAGED_EVENT).options(maxFileAge=NEVER_TOO_OLD, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schemas.STAGED_EVENT).options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
     return with_periods(with_batch_date(reader.parquet(inbox)))

@@ -1,7 +1,10 @@
 """Every exact query against its DuckDB statement, on ordinary, awkward and empty data."""
 
+from functools import partial
+
 import pytest
 
+from footfall.actions import concurrently
 from footfall.audits import events, lateness, quality, raw_files, raw_ids, staging
 from footfall.plans import daily, dashboard, drills, ingest, load, metrics, setup, user_days
 from footfall.reports import active_users, activities, identities, places, retention, visits
@@ -92,8 +95,11 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, any_extract, name):
-    assert_matches_sql(QUERIES[name](spark, any_extract), any_extract, name)
+def test_query_matches_its_sql(spark, sample_extract, awkward_extract, empty_extract, name):
+    def compare(extract):
+        assert_matches_sql(QUERIES[name](spark, extract), extract, name)
+
+    concurrently(spark, *[partial(compare, extract) for extract in (sample_extract, awkward_extract, empty_extract)])
 
 
 @pytest.mark.parametrize("name", ["dau_refresh", "daily_run", "daily_catchup", "daily_run_restart", "early_load_topup"])

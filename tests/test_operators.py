@@ -2,8 +2,8 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
-from itertools import combinations, pairwise
+from datetime import datetime, timedelta
+from itertools import combinations, combinations_with_replacement, pairwise
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from footfall.operators.absorption import goal_probability
 from footfall.operators.components import connected_components
 from footfall.operators.cooccurrence import cooccurrence
 from footfall.operators.funnel import funnel_depth
-from footfall.operators.sequences import with_neighbours
+from footfall.operators.sequences import with_next, with_next_within
 from tests.builders import at, event, event_frame
 from tests.support import assert_rows
 
@@ -33,15 +33,25 @@ def as_events(spark, by_user):
     return event_frame(spark, [event(user, *row) for user, rows in by_user.items() for row in rows])
 
 
-def test_neighbours_are_found_across_hours(spark):
+def test_the_next_row_is_found_across_hours(spark):
     by_user = histories(1, users=20, length=30, names=["a", "b", None])
-    expected = [
-        (user, row[0], *before, *after)
-        for user, rows in by_user.items()
-        for before, row, after in zip([(None, None), *rows], rows, [*rows[1:], (None, None)], strict=False)
-    ]
-    linked = with_neighbours(as_events(spark, by_user), "event")
-    assert_rows(linked.select("distinct_id", "event_time", "previous.*", "next.*"), expected)
+    pairs = [(user, *pair) for user, rows in by_user.items() for pair in pairwise([*rows, (None, None)])]
+    linked = with_next(as_events(spark, by_user), "event")
+    assert_rows(
+        linked.select("distinct_id", "event_time", "next_event_time", "next_event"),
+        [(user, time, *following) for user, (time, _), following in pairs],
+    )
+
+
+@pytest.mark.parametrize("gap", [timedelta(minutes=20), HOUR, DAY])
+def test_the_next_event_within_a_gap_is_found_across_stretches(spark, gap):
+    by_user = histories(1, users=60, length=30, names="ab")
+    pairs = [(user, *pair) for user, rows in by_user.items() for pair in pairwise([*rows, (datetime.max, None)])]
+    linked = with_next_within(as_events(spark, by_user), gap, "event")
+    assert_rows(
+        linked.select("distinct_id", "event_time", "next_event"),
+        [(user, time, name if later - time <= gap else None) for user, (time, _), (later, name) in pairs],
+    )
 
 
 @pytest.mark.parametrize("steps, limit", [("abcd", DAY), ("aba", HOUR), ("ab", 40 * DAY), ("c", DAY)])
@@ -61,7 +71,8 @@ def test_cooccurrence_counts_each_pair_in_code_point_order(spark):
     rng, items = random.Random(3), ["", "a", "B", "ｓ", "\U0001f41f", *map(str, range(40))]
     groups = [sorted(rng.sample(items, rng.choice([1, 1, 2, 5, len(items)]))) for _ in range(200)]
     members = local_frame(spark, [(n, item) for n, group in enumerate(groups) for item in group], "g int, item string")
-    expected = Counter(pair for group in groups for pair in combinations(group, 2))
+    expected = Counter(pair for group in groups for pair in combinations_with_replacement(group, 2))
+    expected[None, None] = len(groups)
     assert_rows(cooccurrence(members.repartition(5, "g"), ["g"], "item"), [(*pair, n) for pair, n in expected.items()])
 
 

@@ -14,7 +14,7 @@ from footfall.models.next_activity import next_activity
 from footfall.plans.compaction import append_by_load
 from footfall.reports import active_users, activities, places, retention, visits
 from footfall.scratch import CHECKPOINT_SETTING, materialized, shared_root
-from footfall.session import with_settings
+from footfall.session import tuned_for_small_files
 from footfall.sources.extracts import as_events, read_events
 from footfall.sources.warehouse import Warehouse
 from tests.builders import event, event_frame
@@ -44,7 +44,9 @@ def scan_of(result):
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Made-up events of which a third each have one user, one day, one country, one activity and one uuid."""
-    settings = {"spark.sql.shuffle.partitions": 32, "spark.sql.autoBroadcastJoinThreshold": -1}
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     columns = {
         "distinct_id": "IF(pmod(hash(id, 1), 3) = 0, 7, id % 20000)",
         "event_time": """TIMESTAMP_NTZ '2022-10-01' + make_dt_interval(
@@ -59,7 +61,7 @@ def skewed(spark):
     }
     absent = {field.name: "CAST(NULL AS STRING)" for field in schemas.EVENT if field.name not in columns}
     values = [f"{value} AS {name}" for name, value in (columns | absent).items()]
-    return as_events(with_settings(spark, settings).range(300_000, numPartitions=4).selectExpr(*values))
+    return as_events(session.range(300_000, numPartitions=4).selectExpr(*values))
 
 
 def assert_even_shuffles(result):
@@ -108,7 +110,7 @@ def test_counting_users_reads_two_columns(spark, sample_extract):
 
 
 def test_neighbours_come_from_one_scan(spark, sample_extract):
-    assert scan_of(visits.activity_transitions(read_events(spark, sample_extract)))
+    assert scan_of(places.impossible_travel(read_events(spark, sample_extract)))
 
 
 def test_a_refresh_skips_other_loads_and_other_days(spark, warehouse):
@@ -122,7 +124,8 @@ def test_a_refresh_skips_other_loads_and_other_days(spark, warehouse):
 
 
 def test_scratch_space_lies_where_the_session_says_and_is_given_back(spark, tmp_path):
-    session = with_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
     with materialized(session.range(3), "rows") as rows:
         assert rows.count() == 3 and all(str(tmp_path) in file for file in rows.inputFiles())
@@ -130,6 +133,15 @@ def test_scratch_space_lies_where_the_session_says_and_is_given_back(spark, tmp_
     assert Warehouse.in_scratch(session).events.path.startswith(f"file:{tmp_path}/")
 
 
+def test_tuning_for_small_files_respects_and_restores_the_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1m")
+    before = session.conf.getAll
+    with tuned_for_small_files(session):
+        assert session.conf.getAll.items() > before.items()
+    assert session.conf.getAll == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the order, grouping or repetition of their deliveries."""
 
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,15 +20,11 @@ from tests.support import assert_matches_sql, assert_rows, failing_once
 
 
 def deliver_scrambled(job, rows):
-    """Apply the rows in three deliveries that ignore time, with the second repeated as after a stop."""
+    """Apply the rows in three deliveries that ignore time. One is repeated before a compaction and one after."""
     part = F.pmod(F.xxhash64(*rows.columns), F.lit(3))
-    for delivery in (0, 1, 1, 2):
-        job.deliver(rows.where(part == delivery), delivery)
-
-
-@pytest.fixture(params=[100, 2], ids=["uncompacted", "compacted"])
-def any_compaction(request, monkeypatch):
-    monkeypatch.setattr("footfall.streaming.job.DELIVERIES_PER_COMPACTION", request.param)
+    with patch("footfall.streaming.job.DELIVERIES_PER_COMPACTION", 2):
+        for delivery in (0, 1, 1, 2, 2):
+            job.deliver(rows.where(part == delivery), delivery)
 
 
 @pytest.fixture
@@ -44,21 +41,18 @@ def staged(spark, awkward_extract):
         ("stream_user_state", UserStateStream, UserStateStream.users),
     ],
 )
-@pytest.mark.usefixtures("any_compaction")
 def test_order_and_repeats_do_not_matter(warehouse, awkward_extract, staged, name, stream, result):
     job = stream(warehouse)
     deliver_scrambled(job, staged)
     assert_matches_sql(result(job), awkward_extract, name)
 
 
-@pytest.mark.usefixtures("any_compaction")
 def test_order_and_repeats_do_not_matter_to_late_corrections(spark, warehouse, awkward_extract, staged):
     job = LateCorrectionStream(warehouse, read_events(spark, awkward_extract))
     deliver_scrambled(job, staged)
     assert_matches_sql(job.report.rows(), awkward_extract, "stream_late_corrections")
 
 
-@pytest.mark.usefixtures("any_compaction")
 def test_order_and_repeats_do_not_matter_to_the_event_table(spark, awkward_extract, staged):
     job = EventStream(Warehouse.from_extract(spark, awkward_extract, "event_data"))
     deliver_scrambled(job, staged)
@@ -66,7 +60,6 @@ def test_order_and_repeats_do_not_matter_to_the_event_table(spark, awkward_extra
     assert job.rejected.read().count() == staged.where("distinct_id IS NULL OR event_time IS NULL").count()
 
 
-@pytest.mark.usefixtures("any_compaction")
 def test_order_and_repeats_do_not_matter_to_active_users(spark, warehouse, awkward_extract):
     job = ActiveUserStream(warehouse)
     deliver_scrambled(job, read_extract(spark, awkward_extract, "pull_files"))
