@@ -1,9 +1,13 @@
 """Connected components of a graph of ids.
 
-The links are rewired until each component is a star around its smallest id, by the alternating
-large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014). A hub's neighbours are reduced with ``min`` and never gathered in one task. Before each pass,
-every task contracts the links that it happens to hold, which shortens chains without a shuffle.
+Links always point from the larger id, the *node*, to the smaller, its *parent*. Each pass moves them
+towards the smallest id of their component by the small-star and large-star steps of Kiveris et al.,
+"Connected Components in MapReduce and Beyond" (2014), with two additions:
+
+* Every task first contracts the links that it happens to hold. This shortens chains without a
+  shuffle, and leaves even a hub with no more than one parent per chunk of links.
+* Ids that are nobody's parent leave the graph, so the passes get ever cheaper. In the end they
+  inherit the component of their parent.
 """
 
 from collections.abc import Iterator
@@ -20,12 +24,6 @@ from footfall.scratch import materialize
 LINKS_PER_CONTRACTION = 1_000_000
 
 
-def _ordered(links: DataFrame, one: str, other: str) -> DataFrame:
-    """The distinct links between different ids, each from the larger ``node`` to the smaller ``parent``."""
-    proper = links.where(F.col(one) != F.col(other))
-    return proper.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")).distinct()
-
-
 def _contracted(links: DataFrame, chunk_size: int) -> DataFrame:
     """Links that connect the same ids, with every chunk of a task's links turned into stars."""
 
@@ -55,29 +53,26 @@ def _contracted(links: DataFrame, chunk_size: int) -> DataFrame:
     return links.mapInArrow(shorten, links.schema)
 
 
-def _smallest_parents(links: DataFrame) -> DataFrame:
-    # Stored, so that the join with it has a known size and Spark can split the partition of a hub.
-    return materialize(links.groupBy("node").agg(F.min("parent").alias("smallest")), "parents")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node to its parent's smallest parent."""
-    lifted = links.join(_smallest_parents(links).withColumnRenamed("node", "parent"), "parent", "left")
-    return lifted.select("node", F.coalesce("smallest", "parent").alias("parent"))
+def _families(links: DataFrame) -> DataFrame:
+    """Every ``node`` with its ``parents``, the ``smallest`` of them, and whether it ``is_parent`` itself."""
+    ends = links.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
+    ids = ends.groupBy("node").agg(
+        F.collect_set("parent").alias("parents"), F.bool_or(F.isnull("parent")).alias("is_parent")
+    )
+    return ids.where("size(parents) > 0").withColumn("smallest", F.array_min("parents"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its other parents to its smallest parent."""
-    is_smallest = F.col("parent") == F.col("smallest")
-    moved = F.when(is_smallest, F.col("node")).otherwise(F.col("parent"))
-    return _ordered(links.join(_smallest_parents(links), "node").withColumn("moved", moved), "moved", "smallest")
+def _small_star(families: DataFrame) -> DataFrame:
+    """Link each node's other parents to its smallest, and the node too unless it leaves the graph."""
+    staying = F.when(F.col("is_parent"), F.col("node"))
+    links = families.select(F.explode(F.array_append("parents", staying)), "smallest").toDF("node", "parent")
+    return links.where("node <> parent")
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether no id that has a parent has any other link."""
-    ends = links.select(F.posexplode(F.array("parent", "node")).alias("as_child", "id"))
-    ids = ends.groupBy("id").agg(F.max("as_child").alias("as_child"), F.count("*").alias("links"))
-    return ids.where("as_child = 1 AND links > 1").isEmpty()
+def _large_star(links: DataFrame, smallest_parents: DataFrame) -> DataFrame:
+    """Link each node to its parent's smallest parent. Spark can split a hub's partition, as both sides are scans."""
+    lifted = links.join(smallest_parents.toDF("parent", "grandparent"), "parent", "left")
+    return lifted.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
 def connected_components(edges: DataFrame, chunk_size: int = LINKS_PER_CONTRACTION) -> DataFrame:
@@ -86,9 +81,18 @@ def connected_components(edges: DataFrame, chunk_size: int = LINKS_PER_CONTRACTI
     ``edges`` has two columns of ids; direction, repeats and rows with a null don't matter. Every pass
     is written to scratch space, so a lost executor costs at most one pass.
     """
-    links = _ordered(edges, *edges.columns)
+    one, other = map(F.col, edges.columns)
+    links = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    departed = []
     while True:
-        links = materialize(_contracted(links, chunk_size), "links")
-        if _is_star_forest(links):
-            return links
-        links = _small_star(materialize(_large_star(links), "links"))
+        families = materialize(_families(_contracted(links.distinct(), chunk_size)), "families")
+        departed.append(families.where(~F.col("is_parent")).selectExpr("node", "smallest AS parent"))
+        remaining = _small_star(families)
+        if remaining.isEmpty():
+            break
+        links = _large_star(remaining, families.select("node", "smallest"))
+
+    settled = departed.pop()
+    while departed:
+        settled = materialize(settled.unionByName(_large_star(departed.pop(), settled)), "settled")
+    return settled

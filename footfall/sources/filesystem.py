@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,10 +38,13 @@ class Location:
         """Whether anything in this folder matches a glob pattern."""
         return self.count(pattern) > 0
 
+    def glob(self, pattern: str) -> list[str]:
+        """The URIs of what matches a glob pattern in this folder, in order."""
+        return sorted(match.getPath().toString() for match in self._matches(pattern))
+
     def find(self, pattern: str) -> list[Location]:
         """What matches a glob pattern in this folder, ordered by name."""
-        paths = sorted(match.getPath().toString() for match in self._matches(pattern))
-        return [Location(self._spark, path) for path in paths]
+        return [Location(self._spark, uri) for uri in self.glob(pattern)]
 
     def move_into(self, folder: Location) -> None:
         """Move this into an existing folder, under the same name."""
@@ -84,6 +87,12 @@ class TemporaryFolder(Location):
         self._storage.cancelDeleteOnExit(self._path)
 
 
+def any_of(names: Iterable[object]) -> str:
+    """A glob pattern that matches any of the names or patterns. Without names it matches only '{}'."""
+    choices = ",".join(map(str, names))
+    return f"{{{choices}}}" if choices else r"\{\}"
+
+
 def listed_files(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()`` in one call to the JVM instead of one per file."""
     strings = getattr(scan.sparkSession.sparkContext._jvm, "org.apache.hadoop.util.StringUtils")

@@ -19,7 +19,7 @@ from footfall.actions import local_frame
 from footfall.functions.times import in_utc, pull_time_of
 from footfall.scratch import new_folder
 from footfall.sources.archives import is_archive, read_archive
-from footfall.sources.filesystem import Location, listed_files
+from footfall.sources.filesystem import Location, any_of, listed_files
 
 # By default a file stream ignores files a week older than its newest, and takes any backlog in one batch.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": 256 * 1024**3}
@@ -68,6 +68,8 @@ def read_pull_files(spark: SparkSession, location: str, folders: Iterable[date |
 
 def read_empty_files(spark: SparkSession, location: str) -> DataFrame:
     """The files of zero bytes at a location, which a stream never delivers. An archive has none."""
+    if is_archive(location):
+        return local_frame(spark, [], schemas.PULL_FILE)
     return _unscanned(_scan(spark, location, [_ANY_DAY]))
 
 
@@ -117,10 +119,11 @@ def _path_and_content(files: DataFrame) -> DataFrame:
 
 def _scan(spark: SparkSession, root: str, folders: Iterable[date | str]) -> DataFrame:
     """The files that have content, in the folders of those names or glob patterns."""
-    pattern = f"{{{','.join(map(str, folders))}}}"
-    if pattern == "{}" or not Location(spark, root).holds(pattern):
-        return local_frame(spark, [], schemas.PULL_FILE)
-    return _path_and_content(spark.read.format("binaryFile").schema(_BINARY_FILE).load(f"{root}/{pattern}"))
+    if not Location(spark, root).exists():
+        raise FileNotFoundError(root)
+    if found := Location(spark, root).glob(any_of(folders)):
+        return _path_and_content(spark.read.format("binaryFile").schema(_BINARY_FILE).load(found))
+    return local_frame(spark, [], schemas.PULL_FILE)
 
 
 def _listed(scan: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from footfall.functions.times import in_utc, parse_compact_instant, parse_iso_in
 from footfall.schemas import RECORD_COLUMNS
 from footfall.sources.archives import is_archive, read_archive
 from footfall.sources.extracts import extract_path
-from footfall.sources.filesystem import Location
+from footfall.sources.filesystem import Location, any_of
 
 # A file is parsed as one value, so the writer keeps each to a few tens of megabytes.
 RECORDS_PER_FILE = 100_000
@@ -58,12 +58,11 @@ def read_staged_files(spark: SparkSession, location: str, prefixes: Sequence[str
 
     ``batch_start`` is null if the name gives none.
     """
-    pattern = f"{{{','.join(prefixes)}}}*"
     if is_archive(location):
         files = read_archive(spark, location, schemas.STAGED_FILE, prefixes)
-    elif prefixes and Location(spark, location).holds(pattern):
+    elif found := Location(spark, location).glob(f"{any_of(prefixes)}*"):
         name = F.regexp_extract("_metadata.file_path", r"/(output_[^/]*)(?:/part-[^/]*)?\z", 1)
-        texts = spark.read.text(f"{location}/{pattern}", wholetext=True)
+        texts = spark.read.text(found, wholetext=True)
         files = texts.select(name.alias("file_name"), F.col("value").alias("content"))
     else:
         files = local_frame(spark, [], schemas.STAGED_FILE)

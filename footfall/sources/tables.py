@@ -168,7 +168,7 @@ class Table:
         for staging in self.folder.find(".spark-staging-*"):
             if staging.holds("*=*") and not staging.holds(_RESTORED_FILE):
                 reader = self.spark.read.schema(self.layout.stored_schema).option("basePath", staging.uri)
-                yield reader.parquet(f"{staging.uri}/*=*")
+                yield reader.parquet(*staging.glob("*=*"))
                 (staging / _RESTORED_FILE).write_text("")
 
     def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:

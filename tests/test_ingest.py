@@ -72,6 +72,11 @@ def test_an_hour_without_records_writes_no_batch(warehouse, raw, start, end):
     assert not Path(warehouse.csv_folder).exists()
 
 
+def test_a_raw_folder_that_does_not_exist_is_an_error(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ingest_pending(warehouse, str(tmp_path / "mistyped"))
+
+
 @pytest.mark.parametrize("table", ["staging", "quarantined_files", "ingested_files"])
 def test_a_stop_before_any_write_is_made_up_for_by_the_next_run(warehouse, raw, table):
     with failing_once(getattr(warehouse, table), "append"):

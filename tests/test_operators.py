@@ -88,6 +88,17 @@ def test_components_of_a_chain_a_hub_and_loose_pairs(spark, chunk_size):
     assert_rows(components, [(node, min(group)) for group in groups for node in group if node != min(group)])
 
 
+def test_components_of_a_random_graph_equal_merging_sets(spark):
+    rng = random.Random(7)
+    edges = [(rng.randrange(900), rng.randrange(900)) for _ in range(600)] + list(pairwise(range(1000, 1200)))
+    group_of = {}
+    for ends in edges:
+        merged = set(ends).union(*[group_of.get(end, ()) for end in ends])
+        group_of |= dict.fromkeys(merged, merged)
+    components = connected_components(local_frame(spark, edges, "a bigint, b bigint"), chunk_size=1)
+    assert_rows(components, [(node, min(group)) for node, group in group_of.items() if node != min(group)])
+
+
 @pytest.mark.parametrize("block_size", [3, 2000])
 def test_goal_probabilities_equal_a_direct_solution(spark, block_size):
     flows = [("a", "a", 50), ("a", "b", 30), ("a", None, 90), ("b", "a", 1), ("b", "c", 2), ("b", None, 9)]
