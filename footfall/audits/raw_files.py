@@ -52,7 +52,8 @@ def schema_drift(files: DataFrame) -> DataFrame:
     members = records.withColumn("entries", entries).selectExpr("path", "pull_time", "inline_outer(entries)")
     typed = members.groupBy("key", "path", "pull_time", F.substring("value", 1, 1).alias("initial")).count()
     kinds_seen = [F.when(F.bool_or(json_text.kind_of(F.col("initial")) == kind), kind) for kind in JSON_TYPES]
-    keys = typed.dropna(subset="key").groupBy(F.col("key").alias("raw_key")).agg(
+    by_key = typed.dropna(subset="key").groupBy(F.col("key").alias("raw_key"))
+    keys = by_key.agg(
         F.sum("count").alias("records"),
         F.count_distinct("path").alias("files"),
         F.concat_ws(",", *kinds_seen).alias("json_types"),

@@ -28,6 +28,7 @@ def _contracted(links: DataFrame, chunk_size: int) -> DataFrame:
     """Links that connect the same ids, with every chunk of a task's links turned into stars."""
 
     def stars_of(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        """Union-find on whole arrays: hook each link's larger root under its smaller one, then flatten the trees."""
         ends = pa.concat_arrays(chunk.columns)
         ids = ends.unique().sort()
         nodes, parents = pc.index_in(ends, ids).to_numpy().reshape(2, -1)

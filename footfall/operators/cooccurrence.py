@@ -27,8 +27,10 @@ def cooccurrence(rows: DataFrame, group: Sequence[str], item: str) -> DataFrame:
             sizes = batch["items"].value_lengths().to_numpy()
             until_group_ends = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes))
             places_by_item = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+            # Codes are places in the sorted vocabulary, and the code after its end stands for null.
             cells = [[[len(vocabulary)], [len(vocabulary)], [len(batch)]]]
             for first, places in enumerate(places_by_item):
+                # An item's partners are the stretch from each of its places to the end of that group.
                 lengths = until_group_ends[places]
                 partners = np.repeat(places - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
                 seconds, counts = np.unique(codes[partners], return_counts=True)

@@ -9,8 +9,6 @@ from footfall.sources.extracts import read_extract, read_staged
 from footfall.sources.pull_files import new_raw_location, pull_folder, pull_time, stream_pull_files, write_pull_files
 from footfall.streaming.job import StreamJob, stream_staged_rows
 
-DELIVERIES = 3
-
 
 def _split(days: list, parts: int) -> list[list]:
     """Consecutive days in up to ``parts`` groups of about equal length."""
@@ -18,7 +16,7 @@ def _split(days: list, parts: int) -> list[list]:
     return [group for group in groups if group]
 
 
-def replay_staged_rows(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> None:
+def replay_staged_rows(job: StreamJob, data_dir: str, deliveries: int = 3) -> None:
     """Deliver an extract's staged rows to ``job``, a few batch days at a time."""
     outbox, inbox = new_folder(job.spark, "outbox"), new_folder(job.spark, "inbox")
     read_staged(job.spark, data_dir).write.partitionBy("batch_date").parquet(outbox.uri, mode="append")
@@ -29,7 +27,7 @@ def replay_staged_rows(job: StreamJob, data_dir: str, deliveries: int = DELIVERI
         job.drain(source)
 
 
-def replay_raw_files(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> str:
+def replay_raw_files(job: StreamJob, data_dir: str, deliveries: int = 2) -> str:
     """Deliver an extract's raw files to ``job``, some dated folders at a time, and return their location."""
     files, raw = read_extract(job.spark, data_dir, "pull_files"), new_raw_location(job.spark)
     source = stream_pull_files(job.spark, raw)

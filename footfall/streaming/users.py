@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.keys import has_key
-from footfall.operators.sessions import join_pieces, session_pieces
+from footfall.functions.times import day_of
+from footfall.operators.sessions import SESSION_GAP, join_pieces, session_pieces
 from footfall.operators.upsert import restore_stranded
 from footfall.schemas import EVENT_DATE, EVENT_KEY, EVENT_TIME, USER, USER_DAY, counts, instants, optional, required
 from footfall.sources.tables import Layout
@@ -69,8 +70,10 @@ class SessionStream(StreamJob):
         self.daily_sessions.replace_partitions(redone.unionByName(kept))
 
     def sessions(self) -> DataFrame:
-        """The visits so far, joined across midnight: distinct_id, session_start, session_end, events."""
-        return join_pieces(self.daily_sessions.read()).drop("session_number")
+        """The visits so far: distinct_id, session_start, session_end, events. Those cut at midnight are rejoined."""
+        stored, gap = self.daily_sessions.rows().drop("event_date"), F.lit(SESSION_GAP)
+        near_midnight = day_of(F.col("session_start") - gap) != day_of(F.col("session_end") + gap)
+        return stored.where(~near_midnight).unionByName(join_pieces(stored.where(near_midnight)).drop("session_number"))
 
 
 def _latest(value: str) -> list[Column]:
