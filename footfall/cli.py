@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -111,16 +112,26 @@ _OPTIONS = {
 
 Options = argparse.Namespace
 Handler = Callable[[Warehouse, Options], object]
-_commands: list[tuple[Handler, Sequence[str], Sequence[str], Sequence[str]]] = []
 
 
-def _command(
-    required: Sequence[str] = (), optional: Sequence[str] = (), names: Sequence[str] = ()
-) -> Callable[[Handler], Handler]:
-    """Offer a function as the command of its name, with those options and a choice among ``names``."""
+@dataclass(frozen=True)
+class _Command:
+    """A handler with its options. With ``choices`` it also takes the name of one of them."""
+
+    handler: Handler
+    required: Sequence[str] = ()
+    optional: Sequence[str] = ()
+    choices: Mapping[str, Callable] | None = None
+
+
+_commands: list[_Command] = []
+
+
+def _command(**declaration: object) -> Callable[[Handler], Handler]:
+    """Offer a function as the command of its name."""
 
     def register(handler: Handler) -> Handler:
-        _commands.append((handler, required, optional, names))
+        _commands.append(_Command(handler, **declaration))
         return handler
 
     return register
@@ -237,7 +248,7 @@ def check(warehouse: Warehouse, options: Options) -> DataFrame:
     return quality.quality_checks(_staged(warehouse, options), stored, warehouse.dau.rows(), warehouse.mau.rows())
 
 
-@_command(optional=["raw", "csv", "day", "output"], names=sorted(REPORTS))
+@_command(optional=["raw", "csv", "day", "output"], choices=REPORTS)
 def report(warehouse: Warehouse, options: Options) -> DataFrame | None:
     """Compute a report, an audit or a model's predictions."""
     inputs = {
@@ -258,7 +269,7 @@ def report(warehouse: Warehouse, options: Options) -> DataFrame | None:
     return result.write.parquet(options.output) if options.output else result
 
 
-@_command(required=["source"], optional=["every"], names=[*RAW_STREAMS, *STAGED_STREAMS])
+@_command(required=["source"], optional=["every"], choices=RAW_STREAMS | STAGED_STREAMS)
 def stream(warehouse: Warehouse, options: Options) -> None:
     """Run a streaming job from its saved progress, by default until the source has nothing new."""
     if options.name in RAW_STREAMS:
@@ -270,20 +281,26 @@ def stream(warehouse: Warehouse, options: Options) -> None:
         job(warehouse).start(source, timedelta(seconds=options.every) if options.every else None).awaitTermination()
 
 
+def _declare(command: _Command, parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(handler=command.handler)
+    if command.choices:
+        summaries = [f"  {name}\n      {choice.__doc__.splitlines()[0]}" for name, choice in command.choices.items()]
+        parser.add_argument("name", choices=command.choices, metavar="NAME", help="one of the names below")
+        parser.formatter_class = argparse.RawDescriptionHelpFormatter
+        parser.epilog = "\n".join(["names:", *summaries]).replace("``", "")
+    for option in (*command.required, *command.optional):
+        parser.add_argument(f"--{option.replace('_', '-')}", required=option in command.required, **_OPTIONS[option])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description="User-activity analytics on Spark.")
     parser.add_argument("--warehouse", required=True, help="the folder that holds all tables")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     parser.add_argument("--full-ids", action="store_true", help="tell users apart by their full id, not by four digits")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for handler, required, optional, names in _commands:
-        name = handler.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler)
-        if names:
-            command.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
-        for option in (*required, *optional):
-            command.add_argument(f"--{option.replace('_', '-')}", required=option in required, **_OPTIONS[option])
+    for command in _commands:
+        name, purpose = command.handler.__name__.replace("_", "-"), command.handler.__doc__
+        _declare(command, commands.add_parser(name, help=purpose, description=purpose))
     return parser
 
 

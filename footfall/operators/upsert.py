@@ -38,7 +38,7 @@ def insert_missing(table: Table, rows: DataFrame, days: Collection[str] | None =
 def restore_stranded(table: Table) -> None:
     """Put back the rows of partitions that a job was just replacing when it was killed."""
     for rows in table.stranded_rows():
-        stored = table.read()
+        stored = table.read_days(table.days_of(rows)) if table.layout.calendar else table.read()
         same_key = [rows[column].eqNullSafe(stored[column]) for column in table.layout.key]
         table.append(rows.join(stored, same_key, "left_anti"))
 
@@ -57,7 +57,7 @@ def upsert(
     restore_stranded(table)
     key, day = list(table.layout.key), table.layout.partition_columns[-1]
     stored = table.read_days(table.days_of(rows) if days is None else days)
-    # Spark judges a table's size by its compressed files, and would broadcast millions of keys.
+    # Spark estimates a table's size from its compressed files, and would broadcast millions of keys.
     stored_keys = stored.select(*key, F.lit(True).alias("hit")).hint("merge")
     with materialized(table.conform(rows).join(stored_keys, key, "left"), "merge") as incoming:
         by_day = incoming.groupBy(F.col(day).cast("string").alias("day"))

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +35,9 @@ def admitted_runs(table: Table, run_times: Collection[datetime]) -> list[datetim
     return admitted
 
 
-def _loaded_by(events: DataFrame, run_times: Collection[datetime]) -> DataFrame:
-    """The events stamped on the date of a run, at any hour."""
-    return events.where(is_among("load_date", {in_utc(time).date() for time in run_times}))
+def _load_dates(run_times: Collection[datetime]) -> set[date]:
+    """A run covers the events stamped on its date, at any hour."""
+    return {in_utc(time).date() for time in run_times}
 
 
 def refresh_tables(
@@ -50,7 +50,8 @@ def refresh_tables(
     each had refreshed it in turn.
     """
     spark, counted = events.sparkSession, events if activity is None else activity
-    by_day = _loaded_by(events, run_times).groupBy("event_month", "event_date").agg(F.max("load_date").alias("last"))
+    loaded = events.where(is_among("load_date", _load_dates(run_times)))
+    by_day = loaded.groupBy("event_month", "event_date").agg(F.max("load_date").alias("last"))
     loads = by_day.selectExpr("string(event_month) AS event_month", "string(event_date) AS event_date", "last")
     guards = [partial(admitted_runs, table, run_times) for table in tables]
     days, *admitted = concurrently(spark, loads.collect, *guards)
@@ -76,7 +77,7 @@ def refresh_metrics(warehouse: Warehouse, run_times: Collection[datetime]) -> li
     """
     events, rollup = warehouse.events.read(), None
     if warehouse.user_days.is_created():
-        add_loaded_events(warehouse.user_days, _loaded_by(events, run_times))
+        add_loaded_events(warehouse.user_days, events, _load_dates(run_times))
         rollup = warehouse.user_days.read()
     return refresh_tables([warehouse.dau, warehouse.mau], events, run_times, rollup)
 

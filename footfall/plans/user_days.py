@@ -5,11 +5,14 @@ never deleted, so the rollup only grows and is kept current by appending. Once i
 metric refresh does that, and recounts from the rollup.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import has_key
-from footfall.functions.times import day_of, following_midnight
+from footfall.functions.times import day_of, following_midnight, is_among
 from footfall.operators.upsert import insert_missing
 from footfall.sources.extracts import read_events, read_staged
 from footfall.sources.tables import Table
@@ -25,15 +28,17 @@ def build_user_days(table: Table, events: DataFrame) -> None:
     table.replace(_first_loads(events))
 
 
-def add_loaded_events(table: Table, events: DataFrame) -> None:
-    """Add the user-days that newly loaded events bring. Those already there never change."""
-    insert_missing(table, _first_loads(events))
+def add_loaded_events(table: Table, events: DataFrame, load_dates: Collection[date]) -> None:
+    """Add the user-days of the given loads, and of any that came after the rollup was last added to."""
+    last_added = table.read().agg(day_of(F.max("first_loaded_at"))).first()[0] or date.min
+    is_news = is_among("load_date", load_dates) | (F.col("load_date") >= str(last_added))
+    insert_missing(table, _first_loads(events.where(is_news)))
 
 
 def add_staged_rows(table: Table, staged: DataFrame) -> None:
     """Add the user-days that staged rows will bring, stamped with the midnight after their first batch day."""
     as_loaded = {"event_date": day_of("event_time"), "dl_updated_at": following_midnight("batch_start")}
-    add_loaded_events(table, staged.where(has_key()).withColumns(as_loaded))
+    insert_missing(table, _first_loads(staged.where(has_key()).withColumns(as_loaded)))
 
 
 def month_to_date_users(user_days: DataFrame) -> DataFrame:

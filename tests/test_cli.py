@@ -2,6 +2,7 @@
 
 import inspect
 from datetime import date
+from functools import wraps
 
 import pytest
 
@@ -73,11 +74,9 @@ def test_a_report_says_which_option_it_lacks(footfall):
 
 @pytest.mark.parametrize("name", cli.REPORTS)
 def test_every_report_gets_the_inputs_it_asks_for(footfall, raw, monkeypatch, name):
-    signature = inspect.signature(cli.REPORTS[name])
-
+    @wraps(cli.REPORTS[name])
     def stand_in(*inputs):
-        signature.bind(*inputs)
+        inspect.signature(stand_in).bind(*inputs)
 
-    stand_in.__signature__ = signature
     monkeypatch.setitem(cli.REPORTS, name, stand_in)
     footfall(f"report {name} --raw {raw} --day 2022-10-02")

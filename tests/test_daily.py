@@ -79,6 +79,14 @@ def test_a_built_rollup_is_kept_current_and_gives_the_same_counts(warehouse, sta
     assert warehouse.user_days.read().count() == 5
 
 
+def test_the_rollup_takes_in_a_load_that_no_refresh_followed(warehouse, staged):
+    warehouse.create()
+    build_user_days(warehouse.user_days, warehouse.events.read())
+    load_day(warehouse, TableFeed(staged), FIRST.batch_day, FIRST.run_time)
+    run(warehouse, staged, SECOND)
+    assert_rows(warehouse.metrics(), SENTINELS + [row for row in AFTER_BOTH if row[-1] == SECOND.run_time])
+
+
 def test_a_retry_changes_nothing(warehouse, staged):
     warehouse.create()
     tables = [warehouse.events, warehouse.dau, warehouse.mau, warehouse.rejected_rows]
