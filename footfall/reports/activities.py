@@ -73,7 +73,7 @@ def activity_affinity(events: DataFrame) -> DataFrame:
     pairs = counts.where("first < second").toDF("event_a", "event_b", "days_both")
     days = counts.where("first = second").select("first", "groups")
     user_days = counts.where("first IS NULL").select("groups").scalar()
-    lift = (F.col("days_both") / F.col("days_a")) * (user_days / F.col("days_b"))
+    lift = F.col("days_both").cast("double") * user_days / (F.col("days_a").cast("double") * F.col("days_b"))
     return (
         pairs.join(days.toDF("event_a", "days_a"), "event_a")
         .join(days.toDF("event_b", "days_b"), "event_b")
