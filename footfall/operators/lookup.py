@@ -1,4 +1,6 @@
-"""Joining events with a table of unknown size on a key that may be very hot."""
+"""Joining rows with a table of unknown size on a key that may be very hot."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,19 +9,28 @@ from footfall.schemas import EVENT_KEY
 
 # So many of the heaviest keys are broadcast. Any other key then has at most a thousandth of the weight.
 HEAVY_KEYS = 1000
+# Rows of a few numbers each are broadcast up to this count, which is some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
 
 
-def look_up(events: DataFrame, table: DataFrame, key: str, value: str, weight: str) -> DataFrame:
-    """Add the ``value`` that ``table``, which has one row per ``key``, gives for each event; null if none.
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, value: str, weight: str, spread_by: Sequence[str] = EVENT_KEY
+) -> DataFrame:
+    """Add the ``value`` that ``table``, which has one row per ``key``, gives for each row; null if none.
 
-    Events of the keys with most ``weight`` are answered from a broadcast. They then pass the shuffle
-    join under a salt of their own, so they stay spread over all tasks.
+    Rows of the keys with most ``weight`` are answered from a broadcast. They then pass the shuffle
+    join under a salt made of their ``spread_by`` columns, so they stay spread over all tasks.
     """
     heaviest = table.orderBy(F.desc(weight), key).limit(HEAVY_KEYS).select(key, F.struct(value).alias("heavy"))
-    salt = F.when(F.isnull("heavy"), F.hash(key)).otherwise(F.hash(*EVENT_KEY))
+    salt = F.when(F.isnull("heavy"), F.hash(key)).otherwise(F.hash(*spread_by))
     return (
-        events.join(F.broadcast(heaviest), key, "left")
+        rows.join(F.broadcast(heaviest), key, "left")
         .withColumn("salt", salt)
         .join(table.select(key, F.hash(key).alias("salt"), value), [key, "salt"], "left")
-        .select(*events.columns, F.coalesce(f"heavy.{value}", value).alias(value))
+        .select(*rows.columns, F.coalesce(f"heavy.{value}", value).alias(value))
     )
+
+
+def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Stored, narrow ``keys``, marked for a broadcast if a count shows at most ``limit``; else left to a shuffle."""
+    return F.broadcast(keys) if keys.count() <= limit else keys

@@ -48,6 +48,22 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Relay:
+    """``materialize`` for a loop in which each result replaces the one before, whose folder is then freed."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` and read them back. What the previous call returned can't be read any more."""
+        replaced, self._folder = self._folder, new_folder(rows.sparkSession, self._label)
+        stored = _written(rows, self._folder)
+        if replaced:
+            replaced.remove()
+        return stored
+
+
 def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     rows.write.parquet(folder.uri, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
