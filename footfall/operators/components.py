@@ -11,6 +11,7 @@ towards the smallest id of their component by the small-star and large-star step
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.scratch import materialize
+from footfall.scratch import Relay, materialized
 
 # The links that a task holds in memory at a time while contracting.
 LINKS_PER_CONTRACTION = 1_000_000
@@ -80,20 +81,24 @@ def connected_components(edges: DataFrame, chunk_size: int = LINKS_PER_CONTRACTI
     """``node`` and ``parent``, the smallest id of its component, for every id that isn't that smallest.
 
     ``edges`` has two columns of ids; direction, repeats and rows with a null don't matter. Every pass
-    is written to scratch space, so a lost executor costs at most one pass.
+    is written to scratch space, so a lost executor costs at most one pass. Only the result stays there.
     """
     one, other = map(F.col, edges.columns)
     links = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-    departed = []
-    while True:
-        families = materialize(_families(_contracted(links.distinct(), chunk_size)), "families")
-        departed.append(families.where(~F.col("is_parent")).selectExpr("node", "smallest AS parent"))
-        remaining = _small_star(families)
-        if remaining.isEmpty():
-            break
-        links = _large_star(remaining, families.select("node", "smallest"))
-
-    settled = departed.pop()
-    while departed:
-        settled = materialize(settled.unionByName(_large_star(departed.pop(), settled)), "settled")
-    return settled
+    departed, stored = [], Relay("settled")
+    with ExitStack() as passes:
+        while True:
+            stars = _contracted(links.distinct(), chunk_size)
+            families = passes.enter_context(materialized(_families(stars), "families"))
+            departed.append(families.where(~F.col("is_parent")).selectExpr("node", "smallest AS parent"))
+            remaining = _small_star(families)
+            if remaining.isEmpty():
+                break
+            links = _large_star(remaining, families.select("node", "smallest"))
+
+        settled = departed.pop()
+        if not departed:
+            return stored.advance(settled)
+        while departed:
+            settled = stored.advance(settled.unionByName(_large_star(departed.pop(), settled)))
+        return settled

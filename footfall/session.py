@@ -1,7 +1,7 @@
 """The Spark session for the command line and for local runs, and the settings that help some jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,15 +28,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 
 @contextmanager
-def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
-    """For the block, pack many small files into a task, unless the session has its own settings for that.
-
-    By default Spark reads only 32 small files per task, and looks each named one up in a task of its own.
-    """
-    wanted = {
-        "spark.sql.files.openCostInBytes": "64k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-    }
+def _unless_set(spark: SparkSession, wanted: Mapping[str, object]) -> Iterator[None]:
+    """For the block, use those of the wanted settings for which the session has no value of its own."""
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, wanted[key])
@@ -45,3 +38,20 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the block, pack many small files into a task, unless the session has its own settings for that.
+
+    By default Spark reads only 32 small files per task, and looks each named one up in a task of its own.
+    """
+    wanted = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    return _unless_set(spark, wanted)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block that stores each result, let Spark free a query's shuffle when it ends, not at some later time."""
+    return _unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
