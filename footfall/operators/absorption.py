@@ -1,75 +1,64 @@
 """The chance that a random walk along observed flows reaches a goal before it ends.
 
-The chances solve one linear equation per state. States are split into blocks, with all frequent ones
-in the same block, and each task solves one block exactly given the values of the others. Sweeps are
-repeated until a lower and an upper bound meet; with a single block, the first sweep is exact.
+Every state has an equation: its chance is the weighted sum of its successors' chances. A round picks the
+states that are cheapest to remove and puts their equations in their place, by a join. Rare states go first
+and add few terms, and along chains and within cycles the steps covered double with each round. In the end
+every equation has only the goal and the end left. The method is the same at every size.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.scratch import materialize
+from footfall.scratch import Relay
+
+MAX_ROUNDS = 200
+# A round takes the states that cost at most this many times the median, so at least half of them.
+_COST_SPREAD = 8
+# A term this much smaller than its equation's chance so far can't change that in double precision.
+_NEGLIGIBLE = 1e-18
+_SMALLEST_WEIGHT = 1e-300
 
-# A task holds a square matrix of about this many states.
-BLOCK_SIZE = 2000
-TOLERANCE = 1e-12
 
+def _normalized(terms: DataFrame, goal: str) -> DataFrame:
+    """Equations without their own state, scaled to weights that add up to 1, and without negligible terms."""
+    onward = terms.where(~F.col("state").eqNullSafe(F.col("successor"))).groupBy("state", "successor")
+    equation, weight, successor = Window.partitionBy("state"), F.col("weight"), F.col("successor")
+    scaled = onward.agg((F.sum(weight) / F.sum(F.sum(weight)).over(equation)).alias("weight"))
+    floor = F.greatest(_NEGLIGIBLE * F.max(F.when(successor == goal, weight)).over(equation), F.lit(_SMALLEST_WEIGHT))
+    return scaled.withColumn("kept", weight >= floor).where("kept").drop("kept")
 
-def _sweep(steps: DataFrame, bounds: DataFrame, goal: str) -> DataFrame:
-    """New ``low`` and ``high`` bounds of every state, from the present ones of the states outside its block."""
 
-    def solve(terms: pa.Table) -> pa.Table:
-        states = terms["state"].unique()
-        rows = pc.index_in(terms["state"], states).to_numpy()
-        columns = pc.index_in(terms["peer"], states).fill_null(-1).to_numpy()
-        inside = columns >= 0
-        shares, given = np.zeros((len(states), len(states))), np.zeros((len(states), 2))
-        shares[rows[inside], columns[inside]] = terms["share"].to_numpy()[inside]
-        given[rows[~inside]] = np.column_stack([terms["low"].to_numpy(), terms["high"].to_numpy()])[~inside]
-        solved = np.linalg.solve(np.eye(len(states)) - shares, given).clip(0, 1)
+def _costs(terms: DataFrame, goal: str) -> DataFrame:
+    """For every state that is still a ``successor``: the terms that putting its equation in its place would make."""
+    ends = terms.selectExpr("stack(2, successor, 1, 0, state, 0, 1) AS (successor, inward, outward)")
+    costs = ends.where(F.col("successor") != goal).groupBy("successor")
+    return costs.agg((F.sum("inward") * F.sum("outward")).alias("cost")).where("cost > 0")
 
-        # Rounding must not give a chance to a state from which no flow leads to the goal.
-        hopeful = frontier = given[:, 0] > 0
-        while frontier.any():
-            frontier = shares[:, frontier].any(axis=1) & ~hopeful
-            hopeful = hopeful | frontier
-        block = pa.repeat(terms["block"][0], len(states))
-        return pa.table({"state": states, "block": block, "low": solved[:, 0] * hopeful, "high": solved[:, 1]})
 
-    known = bounds.withColumnsRenamed({"state": "successor", "block": "successor_block"})
-    at_goal, share = F.col("state") == goal, F.col("share")
-    peer = F.when(~at_goal & (F.col("block") == F.col("successor_block")), F.col("successor")).alias("peer")
-    weighted = [
-        F.sum(share * F.when(at_goal, 1.0).otherwise(F.coalesce(bound, F.lit(0.0)))).alias(bound)
-        for bound in ("low", "high")
-    ]
-    terms = steps.join(known, "successor", "left").groupBy("block", "state", peer)
-    blocks = terms.agg(F.sum(share).alias("share"), *weighted).groupBy("block")
-    return blocks.applyInArrow(solve, "state string, block bigint, low double, high double")
+def _substituted(terms: DataFrame, chosen: DataFrame) -> DataFrame:
+    equations = terms.toDF("successor", "after", "share").join(chosen, "successor", "left_semi")
+    return terms.join(equations, "successor", "left").selectExpr(
+        "state", "IF(share IS NULL, successor, after) AS successor", "weight * coalesce(share, 1) AS weight"
+    )
 
 
-def goal_probability(flows: DataFrame, goal: str, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The ``probability`` of reaching ``goal`` from every ``state``.
+def goal_probability(flows: DataFrame, goal: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """The ``probability`` of reaching ``goal`` from every ``state``; exactly 0 where no flow leads there.
 
     ``flows`` has the ``count`` of each ``state`` and ``successor``, which is null where a walk ended.
-    It is read several times, so it should be stored. Every walk in it must have an end.
+    It is read twice, so it should be stored. Every walk in it must have an end. Raises ``RuntimeError``
+    rather than give a partial answer if ``max_rounds`` aren't enough.
     """
-    totals = flows.groupBy("state").agg(F.sum("count").alias("total"))
-    state_count, flow_count = totals.agg(F.count("*"), F.sum("total")).first()
-    is_frequent = F.lit(state_count <= block_size) | (F.col("total") * block_size >= F.lit(flow_count))
-    rare_block = 1 + F.pmod(F.xxhash64("state"), F.lit(math.ceil(state_count / block_size)))
-    states = totals.withColumn("block", F.when(is_frequent, 0).otherwise(rare_block))
-    steps = flows.join(states, "state").withColumn("share", F.col("count") / F.col("total"))
-
-    bounds = _sweep(steps, states.selectExpr("state", "block", "0D AS low", "1D AS high"), goal)
-    while state_count > block_size:
-        bounds = materialize(bounds, "bounds")
-        if bounds.where(F.col("high") - F.col("low") > TOLERANCE).isEmpty():
-            break
-        bounds = _sweep(steps, bounds, goal)
-    return bounds.select("state", F.when(F.col("state") == goal, 1.0).otherwise(F.col("low")).alias("probability"))
+    stored = Relay("equations")
+    given = flows.where(F.col("state") != goal).selectExpr("state", "successor", "count AS weight")
+    terms = stored.advance(_normalized(given, goal))
+    for _ in range(max_rounds):
+        costs = _costs(terms, goal)
+        median = costs.agg(F.percentile_approx("cost", 0.5)).first()[0]
+        if median is None:
+            reached = flows.select("state").distinct().join(terms.where(F.col("successor") == goal), "state", "left")
+            chance = F.when(F.col("state") == goal, 1.0).otherwise(F.coalesce("weight", F.lit(0.0)))
+            return reached.select("state", chance.alias("probability"))
+        chosen = costs.where(F.col("cost") <= _COST_SPREAD * median)
+        terms = stored.advance(_normalized(_substituted(terms, chosen), goal))
+    raise RuntimeError(f"the chances have not settled after {max_rounds} rounds")

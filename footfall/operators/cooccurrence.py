@@ -1,44 +1,30 @@
-"""How many groups hold each two items, without forming the pairs of any one group."""
+"""How many groups hold each two items."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# One row pairs at most so many of a group's items with those after them.
+FIRST_ITEMS_PER_ROW = 32
+
 
 def cooccurrence(rows: DataFrame, group: Sequence[str], item: str) -> DataFrame:
     """The number of ``groups`` that hold both ``first`` and ``second``, two texts in code-point order.
 
     An item paired with itself counts its own groups, and null paired with null counts all groups.
 
-    The counts are the product of the group-item matrix with itself. A group is reduced to its set of
-    items, which the vocabulary bounds. Each task then multiplies its own batch of groups, one item's
-    row at a time, and emits every cell that isn't zero once.
+    A group is reduced to its sorted set of items, which the vocabulary bounds. A wide set becomes several
+    rows, each for a few first items, and these are dealt to all tasks. Pairs are counted within each
+    task as they are formed, so only counts are shuffled.
     """
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["items"].flatten()
-            vocabulary = texts.unique().sort()
-            codes = pc.index_in(texts, vocabulary).to_numpy()
-            sizes = batch["items"].value_lengths().to_numpy()
-            until_group_ends = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes))
-            places_by_item = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-            # Codes are places in the sorted vocabulary, and the code after its end stands for null.
-            cells = [[[len(vocabulary)], [len(vocabulary)], [len(batch)]]]
-            for first, places in enumerate(places_by_item):
-                # An item's partners are the stretch from each of its places to the end of that group.
-                lengths = until_group_ends[places]
-                partners = np.repeat(places - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-                seconds, counts = np.unique(codes[partners], return_counts=True)
-                cells.append([np.full_like(counts, first), seconds, counts])
-            firsts, seconds, counts = np.hstack(cells)
-            names = pa.concat_arrays([vocabulary, pa.nulls(1, vocabulary.type)])
-            yield pa.record_batch({"first": names.take(firsts), "second": names.take(seconds), "count": counts})
-
-    baskets = rows.dropna(subset=item).groupBy(*group).agg(F.sort_array(F.collect_set(item)).alias("items"))
-    cells = baskets.select("items").mapInArrow(multiply, "first string, second string, count bigint")
-    return cells.groupBy("first", "second").agg(F.sum("count").alias("groups"))
+    sets = rows.dropna(subset=item).groupBy(*group).agg(F.sort_array(F.collect_set(item)).alias("items"))
+    starts = sets.selectExpr("items", f"explode(sequence(1, size(items), {FIRST_ITEMS_PER_ROW})) AS start")
+    tails = starts.selectExpr("slice(items, start, size(items)) AS tail", "start = 1 AS is_whole")
+    # With a given number of tasks, Spark doesn't merge them for holding few bytes.
+    dealt = tails.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    own_items = f"concat(slice(tail, 1, {FIRST_ITEMS_PER_ROW}), IF(is_whole, array(NULL), array()))"
+    firsts = dealt.selectExpr("tail", f"posexplode({own_items}) AS (place, first)")
+    partners = "IF(first IS NULL, array(NULL), slice(tail, place + 1, size(tail)))"
+    pairs = firsts.selectExpr("first", f"explode({partners}) AS second")
+    return pairs.groupBy("first", "second").agg(F.count("*").alias("groups"))

@@ -99,8 +99,7 @@ def test_components_of_a_random_graph_equal_merging_sets(spark):
     assert_rows(components, [(node, min(group)) for node, group in group_of.items() if node != min(group)])
 
 
-@pytest.mark.parametrize("block_size", [3, 2000])
-def test_goal_probabilities_equal_a_direct_solution(spark, block_size):
+def test_goal_probabilities_equal_a_direct_solution(spark):
     flows = [("a", "a", 50), ("a", "b", 30), ("a", None, 90), ("b", "a", 1), ("b", "c", 2), ("b", None, 9)]
     flows += [("c", "goal", 1), ("c", "dead", 1), ("goal", "a", 3), ("dead", "dead", 5), ("dead", None, 1)]
     states = sorted({state for state, _, _ in flows})
@@ -111,6 +110,15 @@ def test_goal_probabilities_equal_a_direct_solution(spark, block_size):
     expected = np.linalg.solve(np.eye(len(states)) - shares, [state == "goal" for state in states])
 
     stored = local_frame(spark, flows, "state string, successor string, count bigint")
-    chances = dict(goal_probability(stored, "goal", block_size).collect())
+    chances = dict(goal_probability(stored, "goal").collect())
     assert chances == pytest.approx(dict(zip(states, expected, strict=True)), abs=1e-11)
     assert (chances["dead"], chances["goal"]) == (0, 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        goal_probability(stored, "goal", max_rounds=1)
+
+
+def test_a_chain_of_twenty_thousand_states_takes_few_rounds(spark):
+    names = [*map(str, range(20_000, 0, -1)), "goal"]
+    flows = [(*step, 9999) for step in pairwise(names)] + [(name, None, 1) for name in names]
+    chances = goal_probability(local_frame(spark, flows, "state string, successor string, count bigint"), "goal", 20)
+    assert_rows(chances, [("goal", 1.0), *[(name, 0.9999 ** int(name)) for name in names[:-1]]])
