@@ -7,10 +7,10 @@ only by how far it lies beyond what one account in twenty reaches, measured in t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import seconds_between
+from footfall.functions.times import hour_of, seconds_between
 from footfall.operators.counting import count_events
 from footfall.operators.periods import by_grain
-from footfall.operators.sequences import with_hour, within_hour
+from footfall.operators.sequences import with_next
 from footfall.scratch import materialize
 from footfall.sources.extracts import read_events
 
@@ -30,24 +30,29 @@ _BEAT_TOLERANCE = 0.02
 def account_signals(events: DataFrame) -> DataFrame:
     """Per account: ``events`` and the ``SIGNALS``.
 
-    These are the events and clock hours per active day, the share of events in another city than the
-    event before, and the share that repeat the pause before them. Only events of one hour are compared.
+    These are the events and clock hours per active day, the share of events after which the next is in
+    another place, and the share that are followed by the same pause twice, however long that is.
     """
-    in_hour, pause = within_hour(), F.col("pause")
-    rows = with_hour(events).withColumns(
-        {
-            "pause": seconds_between(F.lag("event_time").over(in_hour), "event_time"),
-            "has_moved": F.col("geoip_city_name") != F.lag("geoip_city_name").over(in_hour),
-        }
+    place = F.struct("geoip_country_code", "geoip_subdivision_1_code", "geoip_city_name")
+    steps = with_next(events.select("distinct_id", "event_date", "event_time", place.alias("place")), "place")
+    differences = [F.col(f"place.{part}") != F.col(f"next_place.{part}") for part in steps.select("place.*").columns]
+    pauses = steps.select(
+        "distinct_id",
+        "event_date",
+        "event_time",
+        seconds_between("event_time", "next_event_time").alias("pause"),
+        F.greatest(*differences).alias("has_moved"),
+        hour_of("event_time").eqNullSafe(hour_of("next_event_time")).alias("hour_goes_on"),
     )
+    on_beat = F.abs(F.col("pause") - F.col("next_pause")) <= _BEAT_TOLERANCE * F.col("next_pause")
     days = (
-        rows.withColumn("on_beat", F.abs(pause - F.lag(pause).over(in_hour)) <= _BEAT_TOLERANCE * pause)
+        with_next(pauses, "pause")
         .groupBy("distinct_id", "event_date")
         .agg(
             count_events(),
-            F.count_if(pause.isNull()).alias("hours"),
+            F.count_if(~F.col("hour_goes_on")).alias("hours"),
             F.count_if("has_moved").alias("moves"),
-            F.count_if("on_beat").alias("beats"),
+            F.count_if(on_beat).alias("beats"),
         )
     )
     days_seen, events_seen = F.count("*") + _PRIOR_DAYS, F.sum("events") + _PRIOR_EVENTS

@@ -1,64 +1,77 @@
 """Which active users will stay away for the next four weeks.
 
-A logistic regression learns from the users as they stood four weeks before the cutoff, whose outcome
-is known by then, and is applied to the users as they stand at the cutoff.
+A logistic regression learns the chance that a user stays away for one more week. Every week before the
+cutoff gives examples, with less weight the older it is, so a history shorter than four weeks is enough.
+To churn is to stay away four weeks in a row, with a longer silence before each.
 """
 
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import DAY
 from footfall.scratch import materialize
 from footfall.sources.extracts import read_events
 
 HORIZON_DAYS = 28
-# With fewer past users of either outcome, everyone gets the smoothed past rate instead.
-MIN_EXAMPLES = 10
-
-
-def _standings(events: DataFrame, cutoffs: list[date]) -> DataFrame:
-    """Per ``cutoff`` and user active in the horizon before it: two horizons of history, and the outcome."""
-    in_reach = F.col("event_date").between(min(cutoffs) - 2 * HORIZON_DAYS * DAY, max(cutoffs) + HORIZON_DAYS * DAY)
-    user_days = events.where(in_reach).select("distinct_id", "event_date").distinct()
-    ago = F.datediff("cutoff", "event_date")
-    remembered = F.when(ago.between(1, 2 * HORIZON_DAYS), ago)
-    users = user_days.withColumn("cutoff", F.explode(F.lit(cutoffs))).groupBy("cutoff", "distinct_id")
-    return users.agg(
-        F.count_if(ago.between(1, HORIZON_DAYS)).cast("int").alias("active_days"),
-        F.min(remembered).alias("days_since_last"),
-        F.max(remembered).alias("days_since_first"),
-        F.count(remembered).alias("remembered_days"),
-        (F.count_if(ago.between(1 - HORIZON_DAYS, 0)) == 0).alias("churned"),
-    ).where("active_days > 0")
-
-
-def _features() -> Column:
-    """Frequency and recency, and how many active days the user's own habit would have brought since."""
-    habit = F.col("remembered_days") / (F.col("days_since_first") - F.col("days_since_last") + 7)
-    signals = ["active_days", "remembered_days", "days_since_last", habit * F.col("days_since_last")]
-    return array_to_vector(F.array(*map(F.log1p, signals)))
-
-
-def churn_scores(events: DataFrame, cutoff: date) -> DataFrame:
+# After so many days, an active day counts half towards a user's habit, and a past week half in training.
+HALF_LIFE_DAYS = 42
+
+
+def _standings(events: DataFrame, cutoff: date, half_life: float) -> DataFrame:
+    """Each user's active days before the cutoff, as ``day`` from it, with the habit so far and the ``next_day``."""
+    days = events.select("distinct_id", F.datediff("event_date", F.lit(cutoff)).alias("day")).distinct()
+    so_far, day = Window.partitionBy("distinct_id").orderBy("day"), F.col("day")
+    fading = 0.5 ** (1 / half_life)
+    weight = F.pow(fading, F.abs(day))
+    activity = F.coalesce(F.try_divide(F.sum(weight).over(so_far), weight), F.lit(1.0))
+    exposure = (1 - F.pow(fading, day - F.min(day).over(so_far) + 1)) / (1 - fading)
+    return days.withColumns(
+        {
+            "activity": activity,
+            "habit": activity / (exposure + 7),
+            "active_days": F.count_if(day >= -HORIZON_DAYS).over(so_far).cast("int"),
+            "next_day": F.lead(day).over(so_far),
+        }
+    ).where(day < 0)
+
+
+def _with_weeks(standings: DataFrame, first_days: Column) -> DataFrame:
+    """A row for each week that begins on one of ``first_days``, with the ``features`` that the user has by then."""
+    silence, habit = F.col("week") - F.col("day") - 1, F.col("habit")
+    signals = F.array(F.log("activity"), F.log(habit), F.log1p(silence), F.log1p(habit * silence))
+    return standings.withColumn("week", F.explode(first_days)).withColumn("features", array_to_vector(signals))
+
+
+def _past_weeks(standings: DataFrame, half_life: float) -> DataFrame:
+    """The weeks before the cutoff that a user began after a silence that scoring can meet, with their outcome."""
+    day, week, next_day = F.col("day"), F.col("week"), F.coalesce("next_day", F.lit(0))
+    weeks = _with_weeks(standings, F.sequence(day + 7 - F.pmod(day, 7), day + 2 * HORIZON_DAYS - 7, F.lit(7)))
+    outcomes = {"label": (next_day >= week + 7).cast("double"), "weight": F.pow(0.5, -week / half_life)}
+    return weeks.where((week < 0) & (week <= next_day)).withColumns(outcomes).where("weight > 0")
+
+
+def churn_scores(events: DataFrame, cutoff: date, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
     """The ``churn_probability`` of every user active in the four weeks before ``cutoff``.
 
     Events from the cutoff on are used for nothing but ``churned``, the outcome to compare the scores with.
+    If the past weeks don't show both outcomes there is nothing to fit, and everyone gets their smoothed rate.
     """
-    past_cutoff = cutoff - HORIZON_DAYS * DAY
-    standings = materialize(_standings(events, [past_cutoff, cutoff]), "standings").withColumn("features", _features())
-    past = standings.where(F.col("cutoff") == past_cutoff).withColumn("label", F.col("churned").cast("double"))
-    current = standings.where(F.col("cutoff") == cutoff)
-    lost, kept = past.agg(F.count_if("churned"), F.count_if(~F.col("churned"))).first()
-    if min(lost, kept) < MIN_EXAMPLES:
-        scored = current.withColumn("churn_probability", F.lit((lost + 1) / (lost + kept + 2)))
+    standings = materialize(_standings(events, cutoff, half_life), "standings")
+    past = _past_weeks(standings, half_life)
+    current = standings.where(f"day >= -{HORIZON_DAYS} AND coalesce(next_day, 0) >= 0")
+    ahead = _with_weeks(current, F.lit(list(range(0, HORIZON_DAYS, 7))))
+    away, back = past.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if away and back:
+        regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, weightCol="weight")
+        weekly = regression.fit(past).transform(ahead)
     else:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, predictionCol="churn_probability")
-        scored = regression.fit(past).transform(current)
-    return scored.select("distinct_id", "active_days", "days_since_last", "churned", "churn_probability")
+        weekly = ahead.withColumn("prediction", F.lit((away + 1) / (away + back + 2)))
+    churned = (F.coalesce("next_day", F.lit(HORIZON_DAYS)) >= HORIZON_DAYS).alias("churned")
+    users = weekly.groupBy("distinct_id", "active_days", (-F.col("day")).alias("days_since_last"), churned)
+    return users.agg(F.product("prediction").alias("churn_probability"))
 
 
 def run_churn_scores(spark: SparkSession, data_dir: str, cutoff: date = date(2022, 10, 27)) -> DataFrame:

@@ -1,15 +1,23 @@
-"""Daily active users per country, some days ahead: a level with a damped trend, times a weekday factor."""
+"""Daily active users per country, some days ahead: a level with a damped trend, times a weekday factor.
 
+All three are fitted to the whole history, in which a day counts less the older it is.
+"""
+
+import math
+import sys
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.reports.active_users import country_dau
+from footfall.scratch import materialize
 from footfall.sources.extracts import read_events
 
-HISTORY_DAYS = 28
+# Countries with an event in so many days before the cutoff get a forecast.
+ACTIVE_DAYS = 28
 HORIZON_DAYS = 14
+HALF_LIFE_DAYS = 14
 
 # The share of the fitted trend that is carried forward.
 TREND_DAMPING = 0.5
@@ -17,50 +25,59 @@ TREND_DAMPING = 0.5
 POOLED_USERS = 100
 
 
-def _country_days(events: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """The ``dau``, 0 without events, of recently active countries on every ``day``, counted from the cutoff."""
+def _country_days(events: DataFrame, cutoff: date, horizon: int, half_life: float) -> DataFrame:
+    """The ``dau``, 0 without events, of recently active countries on every ``day`` since their first.
+
+    Days are counted from the cutoff. The model is fitted through their ``weight``, which is 0 from the cutoff
+    on. A wrong clock can put a first day centuries back, so days whose weight is too small for a double are left out.
+    """
     day = F.datediff("event_date", F.lit(cutoff))
-    observed = country_dau(events.where(day.between(-HISTORY_DAYS, horizon - 1))).withColumn("day", day)
+    weightless = math.floor(half_life * sys.float_info.min_exp)
+    observed = country_dau(events.where(day.between(weightless, horizon - 1))).withColumn("day", day)
     series = observed.groupBy("country_code").agg(
-        F.map_from_entries(F.collect_list(F.struct("day", "dau"))).alias("by_day"), F.min("day").alias("first_day")
+        F.min("day").alias("first_day"), F.bool_or(F.col("day").between(-ACTIVE_DAYS, -1)).alias("is_active")
     )
-    days = series.where("first_day < 0").withColumn("day", F.explode(F.lit(list(range(-HISTORY_DAYS, horizon)))))
-    return days.selectExpr("country_code", "day", "pmod(day, 7) AS weekday", "coalesce(by_day[day], 0) AS dau")
+    calendar = f"explode(sequence(least(first_day, -{ACTIVE_DAYS}), {horizon - 1})) AS day"
+    every_day = series.where("is_active").selectExpr("country_code", calendar)
+    days = every_day.join(observed, ["country_code", "day"], "left")
+    weight = f"IF(day < 0, pow(2, day / {half_life}D), 0) AS weight"
+    return days.selectExpr("country_code", "day", "pmod(day, 7) AS weekday", "coalesce(dau, 0) AS dau", weight)
 
 
-def _if_past(value: Column | str) -> Column:
-    """The value on days before the cutoff. The model is fitted through this, so it sees nothing later."""
-    return F.when(F.col("day") < 0, F.col(value) if isinstance(value, str) else value)
+def _mean(value: Column, over: WindowSpec) -> Column:
+    return F.sum(F.col("weight") * value).over(over) / F.sum("weight").over(over)
 
 
-def dau_forecast(events: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
+def dau_forecast(
+    events: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS, half_life: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """``forecast_dau`` for the days from ``cutoff`` on, next to ``actual_dau`` and last week's ``naive_dau``."""
-    days = _country_days(events, cutoff, horizon)
+    days = materialize(_country_days(events, cutoff, horizon, half_life), "country-days")
     country, same_weekday = Window.partitionBy("country_code"), Window.partitionBy("country_code", "weekday")
-    past_users = F.sum(_if_past("dau"))
+    day, dau, weight, even, median = map(F.col, ("day", "dau", "weight", "even", "median"))
 
-    weekdays = days.groupBy("weekday").agg((past_users + 1).alias("users"))
+    weekdays = days.groupBy("weekday").agg(((F.sum(weight * dau) + 1) / F.sum(weight)).alias("users"))
     pooled = weekdays.select("weekday", (F.col("users") / F.avg("users").over(Window.partitionBy())).alias("pooled"))
-    factor = (past_users.over(same_weekday) + POOLED_USERS * F.col("pooled")) / (
-        past_users.over(country) / 7 + POOLED_USERS
-    )
+    expected = _mean(dau, country) * F.sum(weight).over(same_weekday)
+    factor = (F.sum(weight * dau).over(same_weekday) + POOLED_USERS * F.col("pooled")) / (expected + POOLED_USERS)
 
-    # An outage or a campaign shouldn't bend the line, so days are clipped to a band around the median.
-    median = F.col("median")
+    # An outage or a campaign shouldn't bend the line, so days are clipped to a band around the weighted median.
+    in_upper_half = 2 * F.sum(weight).over(country.orderBy(even)) >= F.sum(weight).over(country)
     band = 0.2 * median + 2 * F.sqrt(median + 1)
-    clipped = _if_past(F.greatest(median - band, F.least(F.col("even"), median + band)))
-    days_from_centre = F.col("day") + (HISTORY_DAYS + 1) / 2
-    level = F.avg(clipped).over(country) + TREND_DAMPING * F.regr_slope(clipped, "day").over(country) * days_from_centre
+    clipped, offset = F.greatest(median - band, F.least(even, median + band)), F.col("offset")
+    slope = _mean(offset * clipped, country) / _mean(offset * offset, country)
+    level = _mean(clipped, country) + TREND_DAMPING * slope * offset
     return (
         days.join(F.broadcast(pooled), "weekday")
-        .withColumn("factor", factor)
-        .withColumn("even", F.col("dau") / F.col("factor"))
-        .withColumn("median", F.median(_if_past("even")).over(country))
+        .withColumns({"factor": factor, "offset": day - _mean(day, country)})
+        .withColumn("even", dau / F.col("factor"))
+        .withColumn("in_upper_half", in_upper_half)
+        .withColumn("median", F.min(F.when(F.col("in_upper_half"), even)).over(country))
         .select(
             "country_code",
-            F.date_add(F.lit(cutoff), "day").alias("event_date"),
-            F.col("dau").alias("actual_dau"),
-            F.max_by("dau", _if_past("day")).over(same_weekday).alias("naive_dau"),
+            F.date_add(F.lit(cutoff), day).alias("event_date"),
+            dau.alias("actual_dau"),
+            F.max_by(dau, F.when(day < 0, day)).over(same_weekday).alias("naive_dau"),
             (F.greatest(level, F.lit(0.0)) * F.col("factor")).alias("forecast_dau"),
         )
         .where(F.col("event_date") >= cutoff)

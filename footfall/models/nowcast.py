@@ -2,7 +2,8 @@
 
 This is the chain-ladder method: earlier days show by what factor a count grows with its second, third
 and every later load, and a recent day is multiplied by the factors still ahead of it. Age is counted
-in loads rather than days, so that a night on which the load didn't run distorts nothing.
+in loads rather than days, so that a night on which the load didn't run distorts nothing. All earlier
+days count, the older ones less.
 """
 
 from datetime import datetime
@@ -16,13 +17,13 @@ from footfall.scratch import materialize
 from footfall.sources.extracts import read_events
 
 RECENT_DAYS = 14
-HISTORY_DAYS = 90
+HALF_LIFE_DAYS = 45
 
 
 def _arrivals(events: DataFrame, as_of: datetime) -> DataFrame:
     """Per ``event_date``, the ``users`` who became known on each date; ``known_on`` is null if not yet."""
     known_on = F.min(F.when(F.col("dl_updated_at") <= instant(as_of), F.col("load_date")))
-    history = events.where(F.col("event_date").between(as_of.date() - HISTORY_DAYS * DAY, as_of.date() - DAY))
+    history = events.where(F.col("event_date") < as_of.date())
     user_days = history.groupBy("event_date", "distinct_id").agg(known_on.alias("known_on"))
     return user_days.groupBy("event_date", "known_on").agg(F.count("*").alias("users"))
 
@@ -31,12 +32,14 @@ def _growth_ahead(known: DataFrame) -> DataFrame:
     """The ``growth`` still to come at each ``age``, from users with the ``step`` at which they became known."""
     steps = known.withColumn("at", F.explode(F.sequence("step", "age"))).groupBy("at")
     before = F.sum(F.when(F.col("step") < F.col("at"), F.col("users")))
-    ratios = steps.agg((F.sum("users") / before).alias("ratio")).dropna()
+    ratios = steps.agg(F.try_divide(F.sum("users"), before).alias("ratio")).dropna()
     ahead = ratios.withColumn("age", F.explode(F.sequence(F.lit(1), F.col("at") - 1)))
     return ahead.groupBy("age").agg(F.product("ratio").alias("growth"))
 
 
-def dau_nowcast(events: DataFrame, as_of: datetime, recent_days: int = RECENT_DAYS) -> DataFrame:
+def dau_nowcast(
+    events: DataFrame, as_of: datetime, recent_days: int = RECENT_DAYS, half_life: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """For the days before ``as_of``: ``known_dau`` by then, its ``estimated_dau``, and ``final_dau`` as it is now."""
     as_of = in_utc(as_of)
     arrivals = materialize(_arrivals(events, as_of), "arrivals")
@@ -47,7 +50,10 @@ def dau_nowcast(events: DataFrame, as_of: datetime, recent_days: int = RECENT_DA
         return F.greatest(F.size(since_event), F.lit(1))
 
     age = loads_until(F.lit(as_of.date()))
-    growth = _growth_ahead(arrivals.dropna().withColumns({"step": loads_until(F.col("known_on")), "age": age}))
+    weighted = F.col("users") * F.pow(0.5, F.datediff(F.lit(as_of.date()), "event_date") / half_life)
+    known = arrivals.dropna().withColumns({"step": loads_until(F.col("known_on")), "age": age, "users": weighted})
+    # Of a day from before the first load only late users were ever seen, which would look like endless growth.
+    growth = _growth_ahead(known.where(F.col("event_date") >= F.date_sub(F.array_min(load_dates), 1)))
 
     recent = [(day,) for day in days_between(as_of.date() - recent_days * DAY, as_of.date() - DAY)]
     counted = arrivals.groupBy("event_date").agg(

@@ -53,8 +53,10 @@ def test_churn_scores_cover_the_recently_active_users(spark, any_extract):
     assert all(0 <= probability <= 1 for probability in scores["churn_probability"].to_pylist())
 
 
-def test_churn_scores_rank_and_match_what_happened_without_seeing_it(spark, large_extract):
-    events, cutoff = read_events(spark, large_extract), date(2022, 10, 27)
+@pytest.mark.parametrize("history_days", [28, 32, 100_000])
+def test_churn_scores_rank_and_match_what_happened_without_seeing_it(spark, large_extract, history_days):
+    cutoff = date(2022, 10, 27)
+    events = read_events(spark, large_extract).where(F.col("event_date") >= cutoff - history_days * DAY)
     scores = churn_scores(events, cutoff).toPandas().sort_values("distinct_id")
     lost, kept = scores.churned.sum(), (~scores.churned).sum()
     area_under_roc = (scores.churn_probability.rank()[scores.churned].sum() - lost * (lost + 1) / 2) / (lost * kept)
@@ -181,6 +183,19 @@ def test_bots_and_shared_logins_are_told_from_people(people_and_bots):
     assert_rows(flagged.select("distinct_id", "main_signal"), [(-1, "regularity"), (-2, "place_changes")])
 
 
+def test_slow_bots_and_hourly_city_hoppers_are_seen_across_clock_hours(spark, people_and_bots):
+    start = at("2022-10-01")
+    slow_bot = [event(-3, start + number * timedelta(minutes=30)) for number in range(42)]
+    hopper = [
+        event(-4, start + timedelta(hours=hour, minutes=hour**2 % 59), geoip_city_name="Port", geoip_country_code=code)
+        for hour, code in enumerate(["XA", "XB"] * 11)
+    ]
+    scores = automated_account_scores(people_and_bots.union(event_frame(spark, slow_bot + hopper)))
+    bot, traveller = scores.where("distinct_id < -2").orderBy(F.desc("distinct_id")).collect()
+    assert (bot.regularity, bot.place_changes, traveller.place_changes) == (40 / 62, 0, 21 / 42)
+    assert bot.is_automated and traveller.is_automated
+
+
 def test_human_active_users_leave_the_flagged_accounts_out(people_and_bots):
     events = people_and_bots.count()
     expected = [(grain, date(2022, 10, 1), 82, 80, events, events - 140) for grain in ("day", "month")]
