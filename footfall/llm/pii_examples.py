@@ -35,6 +35,8 @@ _FORMS = {
 }
 # Forms that are personal data only where a word announces them.
 _BARE_FORMS = {"phone": ["%##%######", "%## ### ###", "%##-####"], "ssn": ["%########", "%## ## ####"]}
+# Kinds whose values can be told apart with only a space between them.
+_LISTED = ("email", "ip", "card", "ssn")
 _ANNOUNCEMENTS = {
     "email": ["Email:", "write to", "contact", "Kontakt:", "courriel :", "correo"],
     "ip": ["IP", "login from", "client address", "host", "Adresse"],
@@ -47,7 +49,8 @@ _DATES = ["20##-0%-1#", "1#.0%.19##", "1#/0%/20##", "19##-20##", "1#:3#:4#", "16
 _AMOUNTS = ["%#.##", "%##.###.###", "%# ### ###", "%#-%#", "1##-%##", "%#.######", "+%.##", "+% ###", "%####"]
 _CODES = ["978-#-###-#####-#", "#.#.%###.%##", "%###############", "%### #### #### ####", "%######", "%#####"]
 _OTHERS = ["## ## ## ## ## ## ##", "AB## #### #### ####", "~~:~~:~~:~~:~~:~~", "~~~~a##############b~~~~"]
-_LOOK_ALIKES = [*_DATES, *_AMOUNTS, *_CODES, *_OTHERS, *_BARE_FORMS["phone"], *_BARE_FORMS["ssn"]]
+_LONG_NUMBERS = ["#" * 22, "4" + "#" * 40, "#### #### #### #### #### ####"]
+_LOOK_ALIKES = [*_DATES, *_AMOUNTS, *_CODES, *_OTHERS, *_LONG_NUMBERS, *_BARE_FORMS["phone"], *_BARE_FORMS["ssn"]]
 _OTHER_ANNOUNCEMENTS = ["order", "Invoice no.", "ISBN", "version", "serial", "tracking", "ticket", "total", "date", "$"]
 _UNITS = ["kg", "USD", "%", "bytes", "people", "points"]
 
@@ -61,7 +64,7 @@ def _filled(form: str, chance: random.Random) -> str:
     return re.sub("[#%~*]", lambda slot: _word(chance) if slot[0] == "*" else chance.choice(alphabets[slot[0]]), form)
 
 
-def _with_check_digits(kind: str, value: str) -> str:
+def _with_check_digits(kind: str | None, value: str) -> str:
     if kind == "card":
         backwards = [int(digit) for digit in reversed(value[:-1]) if digit.isdigit()]
         total = sum(sum(divmod(2 * digit, 10)) for digit in backwards[::2]) + sum(backwards[1::2])
@@ -72,21 +75,24 @@ def _with_check_digits(kind: str, value: str) -> str:
     return value
 
 
+def _value(kind: str | None, announced: bool, chance: random.Random) -> str:
+    forms = _FORMS[kind] + (_BARE_FORMS.get(kind, []) if announced else []) if kind else _LOOK_ALIKES
+    return _with_check_digits(kind, _filled(chance.choice(forms), chance))
+
+
 def _example(chance: random.Random) -> tuple[str, list[dict]]:
+    """A sentence with one value, or now and then with a list of two."""
     kind, announced = chance.choice([*_FORMS, "phone", "phone", *[None] * 9]), chance.random() < 0.5
-    before = [_word(chance) for _ in range(chance.randrange(5))]
-    after = [_word(chance) for _ in range(chance.randrange(4))]
-    if kind:
-        forms = _FORMS[kind] + (_BARE_FORMS.get(kind, []) if announced else [])
-        value = _with_check_digits(kind, _filled(chance.choice(forms), chance))
-    else:
-        value = _filled(chance.choice(_LOOK_ALIKES), chance)
-        after = [chance.choice(_UNITS), *after] if chance.random() < 0.15 else after
+    words, spans = [_word(chance) for _ in range(chance.randrange(5))], []
     if announced:
-        before.append(chance.choice(_ANNOUNCEMENTS.get(kind, _OTHER_ANNOUNCEMENTS)))
-    start = sum(len(word) + 1 for word in before)
-    spans = [{"kind": kind, "start": start, "end": start + len(value)}] if kind else []
-    return " ".join([*before, value + chance.choice(["", "", ",", "."]), *after]), spans
+        words.append(chance.choice(_ANNOUNCEMENTS.get(kind, _OTHER_ANNOUNCEMENTS)))
+    for _ in range(2 if kind in _LISTED and chance.random() < 0.2 else 1):
+        start, value = sum(len(word) + 1 for word in words), _value(kind, announced, chance)
+        words.append(value + chance.choice(["", "", ",", "."]))
+        spans += [{"kind": kind, "start": start, "end": start + len(value)}] if kind else []
+    if not kind and chance.random() < 0.15:
+        words.append(chance.choice(_UNITS))
+    return " ".join([*words, *(_word(chance) for _ in range(chance.randrange(4)))]), spans
 
 
 def generated_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
