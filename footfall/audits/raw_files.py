@@ -28,12 +28,13 @@ def quarantine_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         "status",
         F.coalesce(F.array_size("objects"), F.lit(0)).cast("bigint").alias("records"),
         F.octet_length("content").cast("bigint").alias("content_bytes"),
+        "version",
         "batch_start",
         "skipped_content",
     )
     stored = materialize(verdicts, "verdicts")
     insert_missing(warehouse.quarantined_files, skipped_of(stored))
-    return stored.drop("batch_start", "skipped_content")
+    return stored.drop("version", "batch_start", "skipped_content")
 
 
 def quarantine_records(warehouse: Warehouse, records: DataFrame) -> None:

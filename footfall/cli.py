@@ -9,20 +9,34 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from footfall.actions import cached
 from footfall.audits import events, lateness, quality, raw_files, raw_ids, staging
 from footfall.functions.ids import hashed_user_id, short_user_id
 from footfall.functions.times import HOUR, midnight
 from footfall.models import automation, churn, conversion, forecast, next_activity, nowcast, segments
-from footfall.plans import compaction, daily, dashboard, ingest, metrics, sampling, setup, sketches, user_days
+from footfall.plans import (
+    compaction,
+    daily,
+    dashboard,
+    erasure,
+    ingest,
+    metrics,
+    migration,
+    sampling,
+    setup,
+    sketches,
+    user_days,
+)
+from footfall.plans.gate import CHECKS, CheckFailed, Gate
 from footfall.reports import active_users, activities, estimates, identities, places, retention, visits
 from footfall.session import build_session, tuned_for_small_files
-from footfall.sources.feeds import CsvFeed, Feed, TableFeed
+from footfall.sources.feeds import CsvFeed, Feed, StagingFeed
 from footfall.sources.pull_files import read_pull_files, stream_pull_files
 from footfall.sources.raw_records import parse_records
 from footfall.sources.run_log import Run
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.events import EventStream
-from footfall.streaming.ingest import ActiveUserStream, IngestStream, quarantine_empty_files
+from footfall.streaming.ingest import ActiveUserStream, IngestStream, RawToMetricsStream, quarantine_empty_files
 from footfall.streaming.job import stream_staged_rows
 from footfall.streaming.late_events import DayCloseStream, LateCorrectionStream
 from footfall.streaming.users import SessionStream, UserStateStream
@@ -89,7 +103,7 @@ REPORTS = {
         segments.user_segments,
     )
 }
-RAW_STREAMS = {job.name: job for job in (IngestStream, ActiveUserStream)}
+RAW_STREAMS = {job.name: job for job in (IngestStream, ActiveUserStream, RawToMetricsStream)}
 STAGED_STREAMS = {
     job.name: job
     for job in (EventStream, LateCorrectionStream, DayCloseStream, SlidingUserStream, SessionStream, UserStateStream)
@@ -98,7 +112,7 @@ STAGED_STREAMS = {
 _OPTIONS = {
     "raw": {"help": "the folder above the dated folders of pull files, or an archive of them"},
     "csv": {"help": "take staged rows from these CSV batches instead of the staging table"},
-    "source": {"help": "raw files for the ingest and active_users streams, else a folder of staged Parquet files"},
+    "source": {"help": "raw files for the streams that parse them, else a folder of staged Parquet files"},
     "output": {"help": "a new folder to write the result to as Parquet, instead of showing its first rows"},
     "start": {"type": datetime.fromisoformat, "help": "the first pull time, in UTC"},
     "end": {"type": datetime.fromisoformat, "help": "the first pull time that is left out, in UTC"},
@@ -108,6 +122,9 @@ _OPTIONS = {
     "last_day": {"type": date.fromisoformat, "default": date.max, "help": "the last batch day"},
     "every": {"type": float, "help": "keep running and look for new files every so many seconds"},
     "rate": {"type": float, "default": sampling.SAMPLE_RATE, "help": "the share of users to keep"},
+    "accounts": {"help": "a Parquet table with the column distinct_id"},
+    "gate": {"action": "store_true", "help": "fail if a check fails, before anything behind it is published"},
+    "warn": {"nargs": "+", "default": [], "choices": CHECKS, "help": "with --gate, only warn of these checks"},
 }
 
 Options = argparse.Namespace
@@ -144,13 +161,22 @@ def _needed(options: Options, name: str) -> object:
 
 
 def _feed(warehouse: Warehouse, options: Options) -> Feed:
-    return CsvFeed(warehouse.spark, options.csv) if options.csv else TableFeed(warehouse.staging.read())
+    return CsvFeed(warehouse.spark, options.csv) if options.csv else StagingFeed(warehouse)
+
+
+def _gate(warehouse: Warehouse, options: Options) -> Gate | None:
+    return Gate(warehouse, dict.fromkeys(options.warn, "warn")) if options.gate else None
+
+
+def _restored_events(warehouse: Warehouse) -> DataFrame:
+    warehouse.events.restore()
+    return warehouse.events.read()
 
 
 def _staged(warehouse: Warehouse, options: Options) -> DataFrame:
     """The staged rows of the day in the options, or of all days."""
     feed = _feed(warehouse, options)
-    return feed.rows([options.day] if options.day else feed.days())
+    return feed.rows([options.day] if options.day else feed.marks())
 
 
 @_command()
@@ -172,23 +198,25 @@ def ingest_pending(warehouse: Warehouse, options: Options) -> None:
     ingest.ingest_pending(warehouse, options.raw, options.start, options.end)
 
 
-@_command(required=["day"], optional=["run_time", "csv"])
+@_command(required=["day"], optional=["run_time", "csv", "gate", "warn"])
 def run_day(warehouse: Warehouse, options: Options) -> daily.Outcome:
     """Load one batch day and refresh the metrics. The run time defaults to the following midnight."""
     run_time = options.run_time or Run.scheduled(options.day).run_time
-    return daily.process_day(warehouse, _feed(warehouse, options), options.day, run_time)
+    return daily.process_day(warehouse, _feed(warehouse, options), options.day, run_time, _gate(warehouse, options))
 
 
-@_command(required=["last_day"], optional=["first_day", "csv"])
+@_command(required=["last_day"], optional=["first_day", "run_time", "csv", "gate", "warn"])
 def catch_up(warehouse: Warehouse, options: Options) -> daily.Outcome:
-    """Finish interrupted runs and load all waiting batch days up to the last complete one."""
-    return daily.catch_up(warehouse, _feed(warehouse, options), options.first_day, options.last_day)
+    """Finish interrupted runs, and load all batch days that wait or have gained rows, up to the last complete one."""
+    days = options.first_day, options.last_day
+    return daily.catch_up(warehouse, _feed(warehouse, options), *days, options.run_time, _gate(warehouse, options))
 
 
-@_command(required=["raw", "first_day", "last_day"])
+@_command(required=["raw", "last_day"], optional=["first_day", "run_time", "gate", "warn"])
 def raw_to_metrics(warehouse: Warehouse, options: Options) -> daily.Outcome:
-    """Create, ingest, load and count a range of pull days."""
-    return daily.raw_to_metrics(warehouse, options.raw, options.first_day, options.last_day)
+    """Create, ingest, load and count a range of pull days, with the files that came late or were repaired."""
+    days = options.first_day, options.last_day
+    return daily.raw_to_metrics(warehouse, options.raw, *days, options.run_time, _gate(warehouse, options))
 
 
 @_command(required=["run_time"])
@@ -200,21 +228,33 @@ def refresh_metrics(warehouse: Warehouse, options: Options) -> list[list[str]]:
 @_command(required=["run_time"])
 def repair_metrics(warehouse: Warehouse, options: Options) -> None:
     """Recount everything and upsert just the counts that are missing or wrong."""
-    metrics.repair_metrics(warehouse, warehouse.events.read(), options.run_time)
+    metrics.repair_metrics(warehouse, _restored_events(warehouse), options.run_time)
 
 
 @_command(required=["run_time"])
 def rebuild_metrics(warehouse: Warehouse, options: Options) -> None:
     """Replace both metric tables by a full recount."""
-    metrics.rebuild_metrics(warehouse, warehouse.events.read(), options.run_time)
+    metrics.rebuild_metrics(warehouse, _restored_events(warehouse), options.run_time)
 
 
 @_command()
 def compact(warehouse: Warehouse, options: Options) -> None:
-    """Rewrite the dates of the event table that have too many files."""
+    """Rewrite the dates of the event table that have too many files, or files that loads have replaced."""
     compaction.compact(warehouse.events)
 
 
+@_command(required=["accounts", "run_time"])
+def erase_accounts(warehouse: Warehouse, options: Options) -> list[str]:
+    """Remove accounts from the stored and staged events, and restate the counts they were part of."""
+    return erasure.erase_accounts(warehouse, warehouse.spark.read.parquet(options.accounts), options.run_time)
+
+
+@_command()
+def migrate_elements(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Convert the element lists that are stored as single-quoted text to JSON."""
+    return migration.migrate_elements(warehouse).groupBy("status").count()
+
+
 @_command()
 def build_user_days(warehouse: Warehouse, options: Options) -> None:
     """Build the user-day rollup. From then on every refresh keeps it current and counts from it."""
@@ -240,12 +280,19 @@ def sample_users(warehouse: Warehouse, options: Options) -> None:
     sampling.write_user_sample(warehouse, warehouse.events.read(), options.rate)
 
 
-@_command(optional=["run_time", "day", "csv"])
-def check(warehouse: Warehouse, options: Options) -> DataFrame:
+@_command(optional=["run_time", "day", "csv", "gate"])
+def check(warehouse: Warehouse, options: Options) -> None:
     """Show how fresh the event table is at the run time, by default now, and the standing quality checks."""
-    stored = warehouse.events.read()
-    quality.source_freshness(stored, options.run_time or datetime.now(UTC)).show()
-    return quality.quality_checks(_staged(warehouse, options), stored, warehouse.dau.rows(), warehouse.mau.rows())
+    stored, errors = warehouse.events.read(), 0
+    for results in (
+        quality.source_freshness(stored, options.run_time or datetime.now(UTC)),
+        quality.quality_checks(_staged(warehouse, options), stored, warehouse.dau.rows(), warehouse.mau.rows()),
+    ):
+        with cached(results):
+            results.show(50, truncate=60)
+            errors += results.where("status = 'error'").count()
+    if errors and options.gate:
+        raise SystemExit(f"{errors} of the checks failed")
 
 
 @_command(optional=["raw", "csv", "day", "output"], choices=REPORTS)
@@ -269,16 +316,20 @@ def report(warehouse: Warehouse, options: Options) -> DataFrame | None:
     return result.write.parquet(options.output) if options.output else result
 
 
-@_command(required=["source"], optional=["every"], choices=RAW_STREAMS | STAGED_STREAMS)
+@_command(required=["source"], optional=["every", "gate", "warn"], choices=RAW_STREAMS | STAGED_STREAMS)
 def stream(warehouse: Warehouse, options: Options) -> None:
     """Run a streaming job from its saved progress, by default until the source has nothing new."""
+    if options.gate and options.name != RawToMetricsStream.name:
+        raise SystemExit(f"{options.name} has no checks")
     if options.name in RAW_STREAMS:
         quarantine_empty_files(warehouse, options.source)
-        job, source = RAW_STREAMS[options.name], stream_pull_files(warehouse.spark, options.source)
+        checks = {"severities": dict.fromkeys(options.warn, "warn")} if options.gate else {}
+        job = RAW_STREAMS[options.name](warehouse, options.source, **checks)
+        source = stream_pull_files(warehouse.spark, options.source)
     else:
-        job, source = STAGED_STREAMS[options.name], stream_staged_rows(warehouse.spark, options.source)
+        job, source = STAGED_STREAMS[options.name](warehouse), stream_staged_rows(warehouse.spark, options.source)
     with tuned_for_small_files(warehouse.spark):
-        job(warehouse).start(source, timedelta(seconds=options.every) if options.every else None).awaitTermination()
+        job.start(source, timedelta(seconds=options.every) if options.every else None).awaitTermination()
 
 
 def _declare(command: _Command, parser: argparse.ArgumentParser) -> None:
@@ -309,7 +360,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     user_id = hashed_user_id if options.full_ids else short_user_id
-    result = options.handler(Warehouse(build_session(options.local), options.warehouse, user_id), options)
+    try:
+        result = options.handler(Warehouse(build_session(options.local), options.warehouse, user_id), options)
+    except CheckFailed as failure:
+        raise SystemExit(str(failure)) from failure
     if isinstance(result, DataFrame):
         result.show(50, truncate=60)
     elif result is not None:

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 OBJECT = "map<string,string>"
 
-_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+# By default the parser takes text with a very long string or number, or deep nesting, for invalid.
+_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NO_LIMITS}
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
 
 
-def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:
+def only_if(value: Column, test: Callable[[Column], Column]) -> Column:
     """``value`` if it passes ``test``, else null. Unlike ``when``, this evaluates ``value`` only once."""
     return F.get(F.filter(F.array(value), test), 0)
 
@@ -30,7 +32,7 @@ def _parse_sealed(text: Column, schema: str) -> Column:
     seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"'), seal, F.lit('":null}'))
     parsed = F.from_json(wrapped, f"map<string,{schema}>", _STRICT_OPTIONS)
-    return _only_if(parsed, lambda entries: F.map_keys(entries) == F.array(F.lit("value"), seal))
+    return only_if(parsed, lambda entries: F.map_keys(entries) == F.array(F.lit("value"), seal))
 
 
 def parse_strict(text: Column, schema: str) -> Column:
@@ -46,7 +48,7 @@ def is_strict_json(text: Column) -> Column:
 def parse_objects(text: Column) -> Column:
     """The objects of a text that is one object or an array of only objects; null for all other text."""
     members = F.coalesce(parse_strict(text, f"array<{OBJECT}>"), F.array(parse_strict(text, OBJECT)))
-    return _only_if(members, lambda objects: F.forall(objects, lambda member: member.isNotNull()))
+    return only_if(members, lambda objects: F.forall(objects, lambda member: member.isNotNull()))
 
 
 def parse_array_members(text: Column) -> Column:
@@ -82,13 +84,20 @@ def mark_strings(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def quote_numbers(text: Column) -> Column:
-    """Turn the numbers of valid JSON into strings, which keeps the parser from respelling 1.50 as 1.5."""
-    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+def mark_scalars(text: Column) -> Column:
+    """Begin every string of valid JSON with a space and quote its numbers, so the parser can't respell 1.50 as 1.5."""
+    spaced = F.regexp_replace(text, f'"({_IN_STRING})"', '" $1"')
+    return F.regexp_replace(spaced, rf'"({_IN_STRING})"|(-?\d[\d.eE+-]*+)', '"$1$2"')
+
+
+def as_written(marked: Column) -> Column:
+    """What a value read from ``mark_scalars`` text stands for: a string's content, or JSON text with every digit."""
+    nested = F.regexp_replace(marked, f'(") ({_IN_STRING}")|"([^"]*+)"', "$1$2$3")
+    return F.when(marked.startswith(" "), F.substr(marked, F.lit(2))).otherwise(nested)
 
 
 def kind_of(marked: Column) -> Column:
-    """The JSON type of a value that was read from ``mark_strings`` text. Its first character decides."""
+    """The JSON type of a value that was read from marked text. Its first character decides."""
     first = F.substring(marked, 1, 1)
     return (
         F.when(marked.isNull(), "null")

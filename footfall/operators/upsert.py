@@ -1,20 +1,17 @@
 """Keyed writes to Parquet tables. Each can be repeated without effect, which is what makes retries safe."""
 
-from bisect import bisect_right
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.actions import concurrently
-from footfall.functions.times import is_among
 from footfall.scratch import materialized
 from footfall.sources.tables import Table
+from footfall.sources.versioned import VersionedTable
 
-# The most keys that a merge broadcasts. They are counted first; dates beyond this are joined by shuffle.
+# The most keys that a merge broadcasts. They are counted first; the days beyond this are joined by shuffle.
 BROADCAST_KEYS = 2_000_000
 
 
@@ -31,66 +28,52 @@ def insert_missing(table: Table, rows: DataFrame, days: Collection[str] | None =
 
     Only the keys of the ``days`` that the rows fall on are read; a caller that knows them saves a pass.
     """
+    table.restore()
     stored = table.read_days(table.days_of(rows) if days is None else days)
     table.append(rows.join(stored, list(table.layout.key), "left_anti"))
 
 
-def restore_stranded(table: Table) -> None:
-    """Put back the rows of partitions that a job was just replacing when it was killed."""
-    for rows in table.stranded_rows():
-        stored = table.read_days(table.days_of(rows)) if table.layout.calendar else table.read()
-        same_key = [rows[column].eqNullSafe(stored[column]) for column in table.layout.key]
-        table.append(rows.join(stored, same_key, "left_anti"))
+def upsert(table: VersionedTable, rows: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> UpsertCounts:
+    """Merge rows, one per key, into a table, all or nothing. A stored row of the same key is replaced whole.
 
-
-def upsert(
-    table: Table, rows: DataFrame, days: Collection[str] | None = None, broadcast_keys: int = BROADCAST_KEYS
-) -> UpsertCounts:
-    """Merge rows, one per key, into a table with a folder per day. A stored row of the same key is replaced whole.
-
-    A first pass over just the keys of the ``days`` that the rows fall on decides how each is written:
-
-    * if no stored key is hit, the new rows are appended and the stored ones aren't read;
-    * if few are, those keys are broadcast and the other stored rows are copied without a shuffle;
-    * only the days with most hits are joined by shuffle.
+    Only the keys of the days that the rows fall on are read, and only the files that hold one of the
+    rows' keys are written again. The days with fewest rows, as late events leave them, have their keys
+    broadcast, so nothing stored there is shuffled.
     """
-    restore_stranded(table)
-    key, day = list(table.layout.key), table.layout.partition_columns[-1]
-    stored = table.read_days(table.days_of(rows) if days is None else days)
-    # Spark estimates a table's size from its compressed files, and would broadcast millions of keys.
-    stored_keys = stored.select(*key, F.lit(True).alias("hit")).hint("merge")
-    with materialized(table.conform(rows).join(stored_keys, key, "left"), "merge") as incoming:
-        by_day = incoming.groupBy(F.col(day).cast("string").alias("day"))
-        tallies = by_day.agg(F.count("*").alias("rows"), F.count("hit").alias("hits")).collect()
-        hits = {tally.day: tally.hits for tally in tallies if tally.hits}
-        writes = []
-        if hits:
-            writes.append(partial(_rewrite_days, table, stored, incoming, hits, broadcast_keys))
-        if len(hits) < len(tallies):
-            writes.append(partial(table.append, incoming.where(~is_among(day, hits))))
-        concurrently(table.spark, *writes)
-    return UpsertCounts(inserted=sum(tally.rows - tally.hits for tally in tallies), updated=sum(hits.values()))
-
-
-def _rewrite_days(
-    table: Table, stored: DataFrame, incoming: DataFrame, hits: Mapping[str, int], broadcast_keys: int
-) -> None:
-    """Replace the days that have ``hits`` by their incoming rows and the stored rows that aren't hit."""
-    key, day = list(table.layout.key), table.layout.partition_columns[-1]
-    by_hits = sorted(hits, key=hits.get)
-    affordable = bisect_right(list(accumulate(map(hits.get, by_hits))), broadcast_keys)
-    has_few, has_many = is_among(day, by_hits[:affordable]), is_among(day, by_hits[affordable:])
-
-    replacing = incoming.where("hit")
-    copied = stored.where(has_few).join(F.broadcast(replacing.where(has_few).select(*key)), key, "left_anti")
-    shuffled = stored.where(has_many).join(replacing, key, "left_anti")
-    moved = table.rebalanced(shuffled.unionByName(incoming.where(has_few | has_many).drop("hit")))
-    table.replace_partitions(moved.unionByName(copied), rebalance=False)
+    table.restore()
+    key, day_column = list(table.layout.key), F.col(table.layout.partition_columns[-1]).cast("string")
+    with materialized(table.conform(rows), "merge") as incoming:
+        extent = table.extent_of(incoming)
+        quiet, budget = set(), broadcast_keys
+        for count, day in sorted((count, day) for day, (count, _) in extent.items()):
+            if (budget := budget - count) >= 0:
+                quiet.add(day)
+
+        def joined(files: dict[str, list[str]], how: str) -> DataFrame:
+            """The rows of these files, with their ``file_name``, that have or lack an incoming key."""
+
+            def among(days: set[str], hint: str) -> DataFrame:
+                stored = table.read_files({day: files[day] for day in days})
+                file_name = F.col("_metadata.file_name") if any(files[day] for day in days) else F.lit("")
+                keys = incoming.where(day_column.isin(days)).select(key).hint(hint)
+                return stored.withColumn("file_name", file_name).join(keys, key, how)
+
+            return among(files.keys() & quiet, "broadcast").unionByName(among(files.keys() - quiet, "merge"))
+
+        hits = joined(table.files(extent), "left_semi").groupBy(day_column, "file_name").count().collect()
+        replaced = defaultdict(list)
+        for day, name, _ in hits:
+            replaced[day].append(name)
+        if not incoming.isEmpty():
+            survivors = joined(replaced, "left_anti").drop("file_name")
+            table.exchange(replaced, table.rebalanced(incoming).unionByName(survivors), extent)
+    updated = sum(count for _, _, count in hits)
+    return UpsertCounts(inserted=sum(count for count, _ in extent.values()) - updated, updated=updated)
 
 
 def upsert_periods(table: Table, rows: DataFrame) -> None:
     """Merge rows into a small table that has one row per period, rewriting only the partitions they touch."""
-    restore_stranded(table)
+    table.restore()
     folders, key = table.layout.partition_columns, table.layout.key
     stored = table.read().withColumn("is_new", F.lit(False))
     both = stored.unionByName(table.conform(rows).withColumn("is_new", F.lit(True)))

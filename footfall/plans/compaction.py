@@ -1,20 +1,16 @@
 """Compaction of the event table. Every load adds a file to each date that its late rows touch."""
 
-from collections.abc import Mapping
-from itertools import accumulate
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.actions import local_frame
-from footfall.functions.times import is_among
+from footfall.actions import calendar_values
 from footfall.operators.counting import count_events, count_users
-from footfall.operators.upsert import restore_stranded
+from footfall.operators.lookup import broadcast_if_few
 from footfall.schemas import EVENT_KEY
-from footfall.scratch import materialize
+from footfall.scratch import materialize, materialized
 from footfall.session import tuned_for_small_files
 from footfall.sources.extracts import read_events
-from footfall.sources.tables import Table
+from footfall.sources.versioned import VersionedTable
 from footfall.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -22,44 +18,64 @@ ROWS_PER_IMPORT_TASK = 2_000_000
 
 
 def file_inventory(events: DataFrame) -> DataFrame:
-    """The data ``files`` of each date of a stored event table, and their ``bytes``. No column is read."""
-    files = events.where("_metadata.row_index = 0").select("event_date", "_metadata.file_size")
-    return files.groupBy("event_date").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    """The data ``files`` of each date in a scan of the event table, and their ``bytes``. No column is read."""
+    # A file may be read in several blocks.
+    blocks = events.select("event_date", F.input_file_name(), F.input_file_block_start(), F.input_file_block_length())
+    distinct = blocks.toDF("event_date", "file", "start", "bytes").distinct().groupBy("event_date")
+    return distinct.agg(F.count_distinct("file").alias("files"), F.sum("bytes").alias("bytes"))
+
+
+def _dealt(rows: DataFrame, shares: DataFrame, *group: str) -> DataFrame:
+    """Spread each group's rows by a hash of their key over the stretch of tasks from ``start`` to ``end``.
+
+    The stored ``shares`` give those as fractions of task numbers, so small groups can have a task in common.
+    """
+    tasks = shares.agg(F.round(F.max("end")).cast("int")).first()[0] or 1
+    fraction = (F.pmod(F.hash(*EVENT_KEY), 2**16) + 0.5) / 2**16
+    task = F.floor(F.col("start") + fraction * (F.col("end") - F.col("start"))).cast("int")
+    return rows.join(broadcast_if_few(shares), list(group)).repartitionById(tasks, task)
 
 
-def _deal(rows: DataFrame, group: str, tasks: Mapping[str, int]) -> DataFrame:
-    """Give each date or stamp in ``group`` so many tasks of its own, and share its rows out by event key."""
-    first_tasks = accumulate(tasks.values(), initial=0)
-    plan = local_frame(rows.sparkSession, zip(tasks, tasks.values(), first_tasks), "value string, tasks int, first int")
-    placed = rows.join(F.broadcast(plan), F.col(group) == F.col("value").cast(rows.schema[group].dataType))
-    task = F.col("first") + F.pmod(F.hash(*EVENT_KEY), F.col("tasks"))
-    return placed.repartitionById(max(sum(tasks.values()), 1), task)
+def _shares_by_stamp(events: DataFrame, dates: DataFrame) -> DataFrame:
+    """Give each date its ``wanted`` number of tasks, and its stamps in order a share of these by their rows."""
+    tasks = dates.select("event_date", "wanted", F.sum("wanted").over(Window.orderBy("event_date")).alias("last"))
+    in_date, rows = Window.partitionBy("event_date"), F.sum("count")
+    per_row = F.col("wanted") / rows.over(in_date)
+    end = F.col("last") - (rows.over(in_date) - rows.over(in_date.orderBy("dl_updated_at"))) * per_row
+    stamps = events.groupBy("event_date", "dl_updated_at").count().join(tasks, "event_date")
+    start = end - F.col("count") * per_row
+    return stamps.select("event_date", "dl_updated_at", start.alias("start"), end.alias("end"))
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the dates that have more files than their size calls for, and return the inventory from before.
+def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the dates that store more files than their size calls for, and return the inventory from before.
 
-    Rows are dealt to a date's new files by a hash of their key, so no busy date or user ends up in one
-    task, and each file is sorted by load stamp. Old files go only once all new ones are written. If the
-    job is killed even then, the next compaction or load restores the date that was being swapped.
+    A date's new files follow each other by load stamp and overlap at most in one, so a scan for one load
+    skips the rest. Within a stamp rows are dealt by key, so no busy load or user ends up in one task.
+    The files that loads had replaced leave storage too. Old files go only once all new ones are written;
+    if the job is killed even then, readers of that date fail until the next writing job restores it.
     """
-    restore_stranded(table)
+    table.restore()
     with tuned_for_small_files(table.spark):
-        events = table.read()
-        inventory = materialize(file_inventory(events), "inventory")
-        sized = inventory.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes)).where("files > wanted")
-        wanted = dict(sized.select(F.col("event_date").cast("string"), "wanted").collect())
-        if wanted:
-            rows = events.where(is_among("event_date", wanted))
-            table.replace_partitions(_deal(rows, "event_date", wanted), rebalance=False)
+        inventory = materialize(file_inventory(table.read()), "inventory")
+        sized = inventory.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
+        stored = file_inventory(table.read_folder()).selectExpr("event_date", "files AS stored")
+        untidy = sized.join(stored, "event_date").where("stored > least(files, wanted)")
+        dates = materialize(untidy.withColumn("wanted", F.least("files", "wanted")), "untidy-dates")
+        if days := calendar_values(dates, "event_date"):
+            events = table.read_days(days)
+            with materialized(_shares_by_stamp(events, dates), "shares") as shares:
+                rows = _dealt(events, shares, "event_date", "dl_updated_at")
+                table.rewrite_partitions_of(days, rows, rebalance=False)
     return inventory
 
 
-def append_by_load(table: Table, events: DataFrame) -> None:
+def append_by_load(table: VersionedTable, events: DataFrame) -> None:
     """Import events in the layout that their loads would have left: separate files per stamp within a date."""
     loads = events.groupBy("dl_updated_at").agg(F.ceil(F.count("*") / ROWS_PER_IMPORT_TASK).alias("tasks"))
-    tasks = dict(loads.select(F.col("dl_updated_at").cast("string"), "tasks").collect())
-    table.append(_deal(events, "dl_updated_at", tasks), rebalance=False)
+    ends = loads.withColumn("end", F.sum("tasks").over(Window.orderBy("dl_updated_at")))
+    with materialized(ends.selectExpr("dl_updated_at", "`end` - tasks AS start", "`end`"), "shares") as shares:
+        table.exchange({}, _dealt(events, shares, "dl_updated_at"), table.extent_of(events))
 
 
 def run_event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

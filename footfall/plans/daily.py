@@ -1,9 +1,10 @@
 """The daily job: merge staged rows into the event table, then refresh the metrics they touch.
 
 Both halves can be repeated, and the run log says which is done, so the job resumes from storage alone.
+The log also says how much of each batch day was merged, so rows that are staged later reopen their day.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -12,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.actions import concurrently
 from footfall.functions.times import DAY, in_utc, midnight
 from footfall.operators.upsert import UpsertCounts
+from footfall.plans.gate import Gate
 from footfall.plans.ingest import ingest_pending, unpack_to_scratch
 from footfall.plans.load import load_runs
-from footfall.plans.metrics import refresh_metrics
+from footfall.plans.metrics import admissible_time, rebuild_metrics, refresh_metrics
 from footfall.sources.extracts import extract_path, read_staged
-from footfall.sources.feeds import CsvFeed, Feed, TableFeed
+from footfall.sources.feeds import CsvFeed, Feed, StagingFeed, TableFeed
 from footfall.sources.raw_records import read_raw_files
 from footfall.sources.run_log import Run, Step
 from footfall.sources.warehouse import Warehouse
@@ -31,58 +33,105 @@ class Outcome:
     months: list[str]
 
 
-def merge_step(warehouse: Warehouse, feed: Feed, runs: Collection[Run]) -> UpsertCounts:
-    """The first half of ``runs``: their staged rows into the event table."""
+def merge_step(
+    warehouse: Warehouse,
+    feed: Feed,
+    runs: Collection[Run],
+    gate: Gate | None = None,
+    consumed: Mapping[date, int] | None = None,
+) -> UpsertCounts:
+    """The first half of ``runs``: their staged rows, or those beyond the ``consumed`` marks, into the event table."""
     if not runs:
         return UpsertCounts(inserted=0, updated=0)
     warehouse.run_log.record(runs, Step.STARTED)
-    counts = load_runs(warehouse, feed, runs)
-    warehouse.run_log.record(runs, Step.MERGED)
+    marks = feed.marks(min(runs).batch_day, max(runs).batch_day)
+    counts = load_runs(warehouse, feed, runs, gate, consumed)
+    warehouse.run_log.record(runs, Step.MERGED, marks)
     return counts
 
 
-def metrics_step(warehouse: Warehouse, runs: Collection[Run]) -> list[list[str]]:
-    """The second half of ``runs``: refresh both metric tables. Returns the days and the months upserted."""
-    periods = refresh_metrics(warehouse, [run.run_time for run in runs])
+def process_days(
+    warehouse: Warehouse,
+    feed: Feed,
+    batch_days: Collection[date],
+    run_time: datetime,
+    gate: Gate | None = None,
+    rebuild: bool = False,
+) -> Outcome:
+    """One run for whole days, loaded before or not. Events are merged even if the metrics refuse its time.
+
+    With ``rebuild``, the metric tables are replaced by a full recount, and the outcome names no periods.
+    """
+    runs, periods = [Run(day, in_utc(run_time)) for day in batch_days], [[], []]
+    keys = merge_step(warehouse, feed, runs, gate)
+    if rebuild:
+        rebuild_metrics(warehouse, warehouse.events.read(), run_time, gate)
+    else:
+        periods = refresh_metrics(warehouse, [run_time], gate)
     warehouse.run_log.record(runs, Step.FINISHED)
-    return periods
+    return Outcome(keys, *periods)
 
 
-def process_day(warehouse: Warehouse, feed: Feed, batch_day: date, run_time: datetime) -> Outcome:
-    """One run, whether or not it was made before. Events are merged even if the metrics refuse its time."""
-    runs = [Run(batch_day, in_utc(run_time))]
-    return Outcome(merge_step(warehouse, feed, runs), *metrics_step(warehouse, runs))
+def process_day(
+    warehouse: Warehouse, feed: Feed, batch_day: date, run_time: datetime, gate: Gate | None = None
+) -> Outcome:
+    """``process_days`` for one day."""
+    return process_days(warehouse, feed, [batch_day], run_time, gate)
 
 
 def open_runs(
-    warehouse: Warehouse, feed: Feed, first_day: date = date.min, last_day: date = date.max
+    warehouse: Warehouse,
+    feed: Feed,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    run_time: datetime | None = None,
 ) -> dict[Run, Step | None]:
     """The runs still to do, with the step each has reached.
 
-    These are all unfinished runs, with their original run times, and the regular run of every batch
-    day in the range that has staged rows but was never loaded after it ended.
+    These are all unfinished runs, with their original run times, and a run for every batch day in the range
+    that was never loaded after it ended, or has changed since. The new runs are at ``run_time``. Without one,
+    a day's first run is at its regular time, and a reopened day's at the newest time that is in use.
     """
-    progress = warehouse.run_log.read()
+    progress, consumed, marks = warehouse.run_log.read(), warehouse.run_log.consumed(), feed.marks(first_day, last_day)
     covered = {run.batch_day for run in progress if run.sees_whole_day}
-    waiting = {Run.scheduled(day): None for day in feed.days() if first_day <= day <= last_day and day not in covered}
-    return {run: step for run, step in progress.items() if step != Step.FINISHED} | waiting
-
-
-def catch_up(warehouse: Warehouse, feed: Feed, first_day: date = date.min, last_day: date = date.max) -> Outcome:
+    unmerged = {run.batch_day for run, step in progress.items() if step == Step.STARTED}
+    runs = [Run(day, in_utc(run_time)) if run_time else Run.scheduled(day) for day in marks if day not in covered]
+    if reopened := [day for day in marks if day in covered - unmerged and marks[day] != consumed.get(day)]:
+        time = run_time or admissible_time(warehouse, max(run.run_time for run in [*progress, *runs]))
+        runs += [Run(day, in_utc(time)) for day in reopened]
+    return {run: step for run, step in progress.items() if step != Step.FINISHED} | dict.fromkeys(runs)
+
+
+def catch_up(
+    warehouse: Warehouse,
+    feed: Feed,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    run_time: datetime | None = None,
+    gate: Gate | None = None,
+) -> Outcome:
     """Complete all open runs. The tables end as after one run per day, but are merged and recounted only once."""
-    runs = open_runs(warehouse, feed, first_day, last_day)
+    runs = open_runs(warehouse, feed, first_day, last_day, run_time)
     unmerged = [run for run, step in runs.items() if step != Step.MERGED]
-    return Outcome(merge_step(warehouse, feed, unmerged), *metrics_step(warehouse, runs))
-
-
-def raw_to_metrics(warehouse: Warehouse, raw: str, first_day: date, last_day: date) -> Outcome:
-    """Everything for a range of pull days: create the tables, ingest the raw files, load and count."""
-    concurrently(
-        warehouse.spark,
-        warehouse.create,
-        lambda: ingest_pending(warehouse, raw, midnight(first_day), midnight(last_day + DAY)),
-    )
-    return catch_up(warehouse, TableFeed(warehouse.staging.read()), first_day, last_day)
+    keys = merge_step(warehouse, feed, unmerged, gate, warehouse.run_log.consumed())
+    periods = refresh_metrics(warehouse, [run.run_time for run in runs], gate)
+    warehouse.run_log.record(runs, Step.FINISHED)
+    return Outcome(keys, *periods)
+
+
+def raw_to_metrics(
+    warehouse: Warehouse,
+    raw: str,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    run_time: datetime | None = None,
+    gate: Gate | None = None,
+) -> Outcome:
+    """Everything for a range of pull days: create the tables, ingest the new and overwritten files, load and count."""
+    start = None if first_day == date.min else midnight(first_day)
+    end = None if last_day == date.max else midnight(last_day + DAY)
+    concurrently(warehouse.spark, warehouse.create, lambda: ingest_pending(warehouse, raw, start, end))
+    return catch_up(warehouse, StagingFeed(warehouse), first_day, last_day, run_time, gate)
 
 
 def run_daily_job(spark: SparkSession, data_dir: str, batch_day: date = date(2022, 11, 24)) -> DataFrame:

@@ -1,10 +1,12 @@
 """Drills for the daily job's awkward days, run on copies of an extract's tables.
 
 Each shows an operator what to expect before doing the same to a live warehouse: recovering from a
-stop, backfilling out of order, and topping up a day that was loaded too early.
+stop, reading during a merge, backfilling out of order, topping up a day that was loaded too early,
+taking in files that arrive late, and loading behind checks.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date, datetime
 from functools import reduce
 
@@ -13,15 +15,21 @@ from pyspark.sql import functions as F
 
 from footfall.actions import local_frame
 from footfall.functions.times import DAY, HOUR, instant, is_among, midnight
-from footfall.operators.counting import count_events
-from footfall.plans.daily import catch_up, merge_step, open_runs, process_day
+from footfall.operators.counting import count_events, count_users
+from footfall.operators.periods import by_grain
+from footfall.plans.daily import catch_up, merge_step, open_runs, process_day, process_days, raw_to_metrics
+from footfall.plans.gate import CheckFailed, Gate
+from footfall.plans.ingest import unpack_to_scratch
 from footfall.plans.load import load_day
 from footfall.plans.metrics import refresh_tables
 from footfall.scratch import materialize
 from footfall.sources.extracts import read_extract, read_staged
 from footfall.sources.feeds import TableFeed
+from footfall.sources.pull_files import write_pull_files
+from footfall.sources.raw_records import read_raw_files
 from footfall.sources.run_log import Run
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.versioned import VersionedTable
+from footfall.sources.warehouse import EVENTS, Warehouse
 
 # The newest day first, then an old day with its own run time, then that day again with a current one.
 BACKFILL_RUNS = (
@@ -29,6 +37,7 @@ BACKFILL_RUNS = (
     Run(date(2022, 11, 25), datetime(2022, 11, 26)),
     Run(date(2022, 11, 25), datetime(2022, 12, 1)),
 )
+LATE_FILE_RUNS = (datetime(2022, 12, 1), datetime(2022, 12, 2), datetime(2022, 12, 3))
 
 
 def daily_state(warehouse: Warehouse) -> DataFrame:
@@ -83,3 +92,84 @@ def run_early_load_topup(spark: SparkSession, data_dir: str, batch_day: date = d
         changes.append(written.join(before.selectExpr("event_date", "cnt AS previous_cnt"), "event_date", "left"))
         before = after
     return reduce(DataFrame.unionByName, changes).select("run_number", "event_date", "cnt", "previous_cnt")
+
+
+def run_late_file_reload(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = LATE_FILE_RUNS
+) -> DataFrame:
+    """Run the ordinary job on an extract's raw files and again as its late files arrive, and list what each restated.
+
+    A run after the first finds the files that arrived before its time; the last one finds all the rest.
+    """
+    warehouse, raw = Warehouse.in_scratch(spark), unpack_to_scratch(read_raw_files(spark, data_dir))
+    waiting, before = read_extract(spark, data_dir, "late_files"), warehouse.metrics()
+    key, changes = ["grain", "period"], []
+    for number, run_time in enumerate(run_times, start=1):
+        if number > 1:
+            has_arrived = F.lit(number == len(run_times)) | (F.col("arrived_at") < instant(run_time))
+            newest = waiting.where(has_arrived).groupBy("path").agg(F.max_by("content", "arrived_at").alias("content"))
+            write_pull_files(newest, raw)
+            waiting = waiting.where(~has_arrived)
+        raw_to_metrics(warehouse, raw, run_time=run_time)
+        after = materialize(warehouse.metrics(), "metrics")
+        events = by_grain(warehouse.events.read()).groupBy(key).agg(count_events())
+        restated = after.where(F.col("dl_updated_at") == instant(run_time)).withColumn("run_number", F.lit(number))
+        changes.append(restated.join(events, key).join(before.selectExpr(*key, "cnt AS previous_cnt"), key, "left"))
+        before = after
+    return reduce(DataFrame.unionByName, changes).select("run_number", *key, "events", "cnt", "previous_cnt").fillna(0)
+
+
+class _Stopped(Exception):
+    """Stands for whatever ends a job early."""
+
+
+class _StopsBeforePublishing(VersionedTable):
+    def publish(self, *_: object) -> None:
+        raise _Stopped
+
+
+def run_stopped_merge(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2022, 12, 1)) -> DataFrame:
+    """Stop a merge of all staged rows just before it takes effect, retry it, and list what three readers see.
+
+    'stopped' reads before the retry, 'overlapping' opens the table before it and fetches after it, 'after' comes last.
+    """
+    warehouse, feed = Warehouse.from_extract(spark, data_dir, "event_data"), TableFeed(read_staged(spark, data_dir))
+
+    def seen_by(reader: str) -> DataFrame:
+        return (
+            warehouse.events.read()
+            .groupBy(F.lit(reader).alias("reader"), "event_date")
+            .agg(
+                count_events(),
+                count_users(),
+                F.count_if(F.col("dl_updated_at") == instant(run_time)).alias("loaded_rows"),
+                F.max("dl_updated_at").alias("newest_stamp"),
+            )
+        )
+
+    doomed = Warehouse(spark, warehouse.root)
+    doomed.events = _StopsBeforePublishing(spark, warehouse.root, EVENTS)
+    with suppress(_Stopped):
+        merge_step(doomed, feed, open_runs(doomed, feed, run_time=run_time))
+    stopped, overlapping = materialize(seen_by("stopped"), "reader"), seen_by("overlapping")
+    merge_step(warehouse, feed, open_runs(warehouse, feed, run_time=run_time))
+    return stopped.union(overlapping).union(seen_by("after"))
+
+
+def run_gated_load(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2022, 12, 1)) -> DataFrame:
+    """Try three times to load all staged rows behind checks, and report the failed check and the tables after each.
+
+    The second attempt only warns of rows without a key, and the third also rebuilds the metrics.
+    """
+    warehouse, feed = Warehouse.from_extract(spark, data_dir), TableFeed(read_staged(spark, data_dir))
+    days, report = feed.marks(), []
+    for severities, rebuild in (({}, False), ({"keys": "warn"}, False), ({"keys": "warn"}, True)):
+        gate, failed_check = Gate(warehouse, severities), None
+        try:
+            process_days(warehouse, feed, days, run_time, gate, rebuild)
+        except CheckFailed as failure:
+            failed_check = failure.check
+        sums = [table.read().agg(F.sum("cnt")).first()[0] or 0 for table in (warehouse.dau, warehouse.mau)]
+        report.append((gate.attempt, failed_check, warehouse.events.read().count(), *sums))
+    columns = "attempt int, failed_check string, event_rows bigint, dau_sum bigint, mau_sum bigint"
+    return local_frame(spark, report, columns)

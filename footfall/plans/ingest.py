@@ -11,19 +11,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.actions import cached, calendar_values, concurrently
-from footfall.functions.times import DAY, HOUR, days_between, in_utc
+from footfall.actions import cached, concurrently
+from footfall.functions.times import DAY, HOUR, days_between
 from footfall.operators.counting import count_users
 from footfall.operators.upsert import insert_missing
 from footfall.schemas import RECORD_COLUMNS
+from footfall.scratch import materialized, new_folder
 from footfall.session import tuned_for_small_files
 from footfall.sources.extracts import extract_path
 from footfall.sources.pull_files import (
+    folders_between,
     list_pull_files,
     named_between,
-    new_raw_location,
-    pull_folder,
     pull_time,
+    read_listed_files,
     read_pull_files,
     write_pull_files,
 )
@@ -43,14 +44,10 @@ class StagedBatch:
     skipped_files: int
 
 
-def _files_around(spark: SparkSession, raw: str, start: datetime, end: datetime) -> DataFrame:
-    """The files in an interval's dated folders and in the adjacent ones, as a pull can cross midnight."""
-    return read_pull_files(spark, raw, days_between((in_utc(start) - DAY).date(), (in_utc(end) + DAY).date()))
-
-
 def ingest_interval(warehouse: Warehouse, raw: str, start: datetime, end: datetime) -> StagedBatch:
     """Stage the files pulled from ``start`` up to ``end`` as one CSV batch, replacing that of an earlier try."""
-    files = _files_around(warehouse.spark, raw, start, end).where(named_between(start, end))
+    folders = folders_between(warehouse.spark, raw, start, end)
+    files = read_pull_files(warehouse.spark, raw, folders).where(named_between(start, end))
     with tuned_for_small_files(warehouse.spark), cached(parse_files(files, warehouse.user_id)) as parsed:
         counts = parsed.agg(F.count("position"), F.count("skipped_content")).first()
         batch, quarantine = StagedBatch(batch_name(start, end), *counts), warehouse.quarantined_files
@@ -62,42 +59,47 @@ def ingest_interval(warehouse: Warehouse, raw: str, start: datetime, end: dateti
     return batch
 
 
-def stage_files(warehouse: Warehouse, files: DataFrame) -> None:
-    """Parse files once, stage their records, quarantine the unreadable ones, and then log them all as done.
+def stage_files(warehouse: Warehouse, files: DataFrame) -> list[str]:
+    """Parse files once, stage their records, quarantine the unreadable ones, log them all, and return their days.
 
-    Every write skips what an earlier try left, so a stop at any point loses and doubles nothing.
+    Every write skips what an earlier try left, so a stop at any point loses and doubles nothing. The
+    rows get an ``intake`` above all logged for their days, by which the daily job knows them to be new.
     """
     with cached(parse_files(files, warehouse.user_id)) as parsed:
         days = warehouse.staging.days_of(parsed)
         if days:
+            log = warehouse.ingested_files
+            intake = F.lit(1 + (log.read_partitions_of(days).agg(F.max("intake")).first()[0] or 0))
             concurrently(
                 warehouse.spark,
-                lambda: insert_missing(warehouse.staging, records_of(parsed), days),
+                lambda: insert_missing(warehouse.staging, records_of(parsed).withColumn("intake", intake), days),
                 lambda: insert_missing(warehouse.quarantined_files, skipped_of(parsed), days),
             )
-            insert_missing(warehouse.ingested_files, outcomes_of(parsed), days)
+            insert_missing(log, outcomes_of(parsed).withColumn("intake", intake), days)
+    return days
 
 
 def ingest_pending(warehouse: Warehouse, raw: str, start: datetime | None = None, end: datetime | None = None) -> None:
-    """Stage all files pulled from ``start`` up to ``end`` that aren't logged as done.
+    """Stage the files pulled from ``start`` up to ``end`` that are new, or were overwritten since they were logged.
 
-    They are found by their names alone; folders without a pending file are never opened.
+    Only the interval's folders are listed and only its months of the log are read. Files are told by
+    name, size and modification time, so one that was caught half-written is tried again once it has changed.
     """
-    done = warehouse.ingested_files.read()
-
-    def pending(files: DataFrame) -> DataFrame:
-        return files.where(named_between(start, end)).join(done, "path", "left_anti")
-
-    with tuned_for_small_files(warehouse.spark):
-        names = pending(list_pull_files(warehouse.spark, raw))
-        folders = calendar_values(names, F.when(pull_time().isNotNull(), pull_folder()))
-        stage_files(warehouse, pending(read_pull_files(warehouse.spark, raw, folders)))
+    spark, folders = warehouse.spark, folders_between(warehouse.spark, raw, start, end)
+    log = warehouse.ingested_files
+    done = log.read_partitions_of(days_between(start.date() - DAY, end.date() + DAY)) if start and end else log.read()
+    with tuned_for_small_files(spark):
+        listed = list_pull_files(spark, raw, folders).where(named_between(start, end) & pull_time().isNotNull())
+        with materialized(listed.join(done, ["path", "version"], "left_anti"), "pending") as pending:
+            stage_files(warehouse, read_listed_files(pending, raw))
 
 
 def hourly_report(warehouse: Warehouse) -> DataFrame:
-    """For every ingested hour: its files, how many were skipped, and what the staging table holds of it."""
-    files = warehouse.ingested_files.read().groupBy("batch_start")
-    records = warehouse.staging.read().groupBy("batch_start")
+    """For every ingested hour: its files, how many were skipped, and what staging holds of their newest versions."""
+    newest = [F.max_by(column, "intake").alias(column) for column in ("version", "status")]
+    logged = warehouse.ingested_files.read().groupBy("path", "batch_start").agg(*newest)
+    files = logged.groupBy("batch_start")
+    records = warehouse.staging.read().join(logged, ["path", "version"], "left_semi").groupBy("batch_start")
     pulled = files.agg(F.count("*").alias("files"), F.count_if(F.col("status") != OK).alias("skipped_files"))
     staged = records.agg(
         F.count("*").alias("records"),
@@ -110,7 +112,7 @@ def hourly_report(warehouse: Warehouse) -> DataFrame:
 
 def unpack_to_scratch(files: DataFrame) -> str:
     """Lay archived files out as the dated folders they came from, and return their location."""
-    raw = new_raw_location(files.sparkSession)
+    raw = new_folder(files.sparkSession, "raw").uri
     write_pull_files(files, raw)
     return raw
 
@@ -118,7 +120,8 @@ def unpack_to_scratch(files: DataFrame) -> str:
 def run_ingest_hour(spark: SparkSession, data_dir: str, start: datetime = datetime(2022, 10, 31, 23)) -> DataFrame:
     """Ingest one hour of an extract's raw files and return the CSV batch as read back."""
     warehouse = Warehouse.in_scratch(spark)
-    raw = unpack_to_scratch(_files_around(spark, extract_path(data_dir, "pull_files"), start, start + HOUR))
+    around = days_between(start.date() - DAY, (start + HOUR).date() + DAY)
+    raw = unpack_to_scratch(read_pull_files(spark, extract_path(data_dir, "pull_files"), around))
     batch = ingest_interval(warehouse, raw, start, start + HOUR)
     return well_formed_rows(read_staged_files(spark, warehouse.csv_folder, [batch.name])).select(*RECORD_COLUMNS)
 

@@ -4,7 +4,7 @@ No event is too late. A loaded row gets its run's time as ``dl_updated_at``, and
 metric refresh later finds the days and months to recount.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from footfall.functions.keys import has_key, missing_key_reason
 from footfall.functions.times import in_utc, instant_for
 from footfall.operators.dedup import latest_per_key
 from footfall.operators.upsert import UpsertCounts, upsert
+from footfall.plans.gate import Gate
 from footfall.sources.extracts import extract_path
 from footfall.sources.feeds import CsvFeed, Feed
 from footfall.sources.run_log import Run
@@ -27,17 +28,30 @@ def rejected_of(staged: DataFrame) -> DataFrame:
     return staged.where(~has_key()).withColumns(absent).withColumn("reason", F.coalesce("reason", missing_key_reason()))
 
 
-def load_runs(warehouse: Warehouse, feed: Feed, runs: Collection[Run]) -> UpsertCounts:
-    """Merge the batch days of ``runs`` into the event table in one pass, as if one after the other.
+def load_runs(
+    warehouse: Warehouse,
+    feed: Feed,
+    runs: Collection[Run],
+    gate: Gate | None = None,
+    consumed: Mapping[date, int] | None = None,
+) -> UpsertCounts:
+    """Merge the batch days of ``runs`` into the event table in one step, as if one after the other.
 
-    A day's rejected rows replace those that an earlier load of that day left in the quarantine.
+    Where the feed can tell, the rows that a day had at its ``consumed`` mark aren't merged again. A day's
+    rejected rows replace those that an earlier load of that day left in the quarantine.
     """
     stamps = {run.batch_day: run.run_time for run in sorted(runs)}
-    staged = feed.rows(stamps)
-    winners = latest_per_key(staged).withColumn("dl_updated_at", instant_for("batch_date", stamps))
+    staged = unloaded = feed.rows(stamps)
+    if consumed and "intake" in staged.columns:
+        marks = ", ".join(f"DATE '{day}', {consumed.get(day, 0)}L" for day in stamps)
+        unloaded = staged.where(f"intake > map({marks})[batch_date]")
+    if gate:
+        gate.check_keys(unloaded, max(stamps.values()))
+    winners = latest_per_key(unloaded).withColumn("dl_updated_at", instant_for("batch_date", stamps))
+    warehouse.rejected_rows.restore()
     counts, _ = concurrently(
         warehouse.spark,
-        lambda: upsert(warehouse.events, winners, warehouse.events.days_of(staged)),
+        lambda: upsert(warehouse.events, winners),
         lambda: warehouse.rejected_rows.replace_partitions(rejected_of(staged)),
     )
     return counts

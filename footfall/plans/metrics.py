@@ -1,7 +1,8 @@
 """Keeping the stored daily and monthly active users right when events arrive late."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import ExitStack
 from datetime import date, datetime
 from functools import partial
 
@@ -11,15 +12,31 @@ from pyspark.sql import functions as F
 from footfall.actions import concurrently
 from footfall.functions.times import in_utc, instant, instant_for, is_among
 from footfall.operators.counting import active_users
-from footfall.operators.upsert import restore_stranded, upsert_periods
-from footfall.plans.user_days import add_loaded_events
-from footfall.scratch import materialize
+from footfall.operators.upsert import upsert_periods
+from footfall.plans.gate import Gate
+from footfall.plans.user_days import catch_up_user_days
+from footfall.scratch import materialized
 from footfall.sources.extracts import read_events
 from footfall.sources.tables import Table
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import MONTH_OF_DATE, Warehouse
 
 _log = logging.getLogger(__name__)
 
+# Gives the rows of some days or months, for a period column and the first days.
+Activity = Callable[[str, Collection[str]], DataFrame]
+
+
+def newest_stamp(table: Table) -> datetime | None:
+    """The newest run time in a metric table, or ``None`` if it is empty."""
+    table.restore()
+    return table.read().agg(F.max("dl_updated_at")).first()[0]
+
+
+def admissible_time(warehouse: Warehouse, run_time: datetime) -> datetime:
+    """The earliest time from ``run_time`` on that no metric table refuses as stale."""
+    stamps = concurrently(warehouse.spark, *[partial(newest_stamp, table) for table in (warehouse.dau, warehouse.mau)])
+    return max(filter(None, [in_utc(run_time), *stamps]))
+
 
 def admitted_runs(table: Table, run_times: Collection[datetime]) -> list[datetime]:
     """The run times that may write to a metric table: those not older than its newest stamp.
@@ -27,8 +44,7 @@ def admitted_runs(table: Table, run_times: Collection[datetime]) -> list[datetim
     This guard keeps a stale run from overwriting newer counts. An empty table has no stamp to compare
     with and admits nothing; it has to be created with its sentinel or rebuilt.
     """
-    restore_stranded(table)
-    newest = table.read().agg(F.max("dl_updated_at")).first()[0]
+    newest = newest_stamp(table)
     admitted = sorted(time for time in map(in_utc, run_times) if newest is not None and time >= newest)
     if refused := len(run_times) - len(admitted):
         _log.warning("%s refuses %d of the runs: its newest stamp is %s", table.path, refused, newest)
@@ -40,57 +56,107 @@ def _load_dates(run_times: Collection[datetime]) -> set[date]:
     return {in_utc(time).date() for time in run_times}
 
 
-def refresh_tables(
-    tables: Sequence[Table], events: DataFrame, run_times: Collection[datetime], activity: DataFrame | None = None
+def _touched_days(events: DataFrame, run_times: Collection[datetime]) -> dict[str, date]:
+    """The days that hold an event stamped on the date of a run, each with the last such date."""
+    loaded = events.where(is_among("load_date", _load_dates(run_times)))
+    return dict(loaded.groupBy(F.col("event_date").cast("string")).agg(F.max("load_date")).collect())
+
+
+def _restate(
+    tables: Sequence[Table],
+    activity: Activity,
+    touched: Callable[[], Mapping[str, date]],
+    run_times: Collection[datetime],
+    gate: Gate | None = None,
 ) -> list[list[str]]:
-    """Recount and upsert the periods that hold an event stamped on the date of a run, and return them per table.
+    """Recount and upsert the periods of the ``touched`` days, and return them per table.
 
-    A period is counted over all its events, whatever their stamps, or over their rollup ``activity``.
-    It gets the time of the last run that touched it, so with several run times a table ends as if
-    each had refreshed it in turn.
+    A period is counted over all its activity, whatever the stamps. It gets the time of the last run that
+    touched it, so with several run times a table ends as if each had refreshed it in turn.
     """
-    spark, counted = events.sparkSession, events if activity is None else activity
-    loaded = events.where(is_among("load_date", _load_dates(run_times)))
-    by_day = loaded.groupBy("event_month", "event_date").agg(F.max("load_date").alias("last"))
-    loads = by_day.selectExpr("string(event_month) AS event_month", "string(event_date) AS event_date", "last")
-    guards = [partial(admitted_runs, table, run_times) for table in tables]
-    days, *admitted = concurrently(spark, loads.collect, *guards)
-    days.sort(key=lambda day: day.last)
-
-    def refresh(table: Table, times: list[datetime]) -> list[str]:
-        (period,) = table.layout.key
-        run_on = {time.date(): time for time in times}
-        stamps = {day[period]: run_on[day.last] for day in days if day.last in run_on}
+    spark = tables[0].spark
+    days, *admitted = concurrently(spark, touched, *[partial(admitted_runs, table, run_times) for table in tables])
+    periods, counts = [], {}
+    for table, times in zip(tables, admitted, strict=True):
+        (period,), run_on = table.layout.key, {time.date(): time for time in times}
+        first_day = str if period == "event_date" else MONTH_OF_DATE.first_day
+        stamps = {first_day(day): run_on[days[day]] for day in sorted(days, key=days.get) if days[day] in run_on}
+        periods.append(sorted(stamps))
         if stamps:
-            counts = active_users(counted.where(is_among(period, stamps)), period)
-            upsert_periods(table, counts.withColumn("dl_updated_at", instant_for(period, stamps)))
-        return sorted(stamps)
+            recounted = active_users(activity(period, stamps), period)
+            counts[table] = recounted.withColumn("dl_updated_at", instant_for(period, stamps))
+
+    with ExitStack() as scratch:
+        if gate:
+            counts = {table: scratch.enter_context(materialized(rows, "recount")) for table, rows in counts.items()}
+            gate.check_counts(*(_upserted(table, counts.get(table)) for table in tables), max(run_times))
+        concurrently(spark, *[partial(upsert_periods, *change) for change in counts.items()])
+    return periods
 
-    return concurrently(spark, *[partial(refresh, *pair) for pair in zip(tables, admitted, strict=True)])
 
+def _upserted(table: Table, counts: DataFrame | None) -> DataFrame:
+    """What a metric table would hold after an upsert of ``counts``."""
+    stored = table.rows()
+    return stored if counts is None else stored.join(counts, list(table.layout.key), "left_anti").unionByName(counts)
 
-def refresh_metrics(warehouse: Warehouse, run_times: Collection[datetime]) -> list[list[str]]:
-    """Refresh both metric tables, and return the days and the months upserted.
 
-    If the user-day rollup has been built, the runs' events are added to it and the recount reads it, so
-    that one late event costs a month of user-days rather than a month of events.
+def _activity(warehouse: Warehouse) -> Activity:
+    """The events, or their rollup if it has been built: a month of user-days costs less than a month of events."""
+    if not warehouse.user_days.is_created():
+        return warehouse.events.read_periods
+    catch_up_user_days(warehouse)
+    return warehouse.user_days.read_periods
+
+
+def refresh_tables(tables: Sequence[Table], events: DataFrame, run_times: Collection[datetime]) -> list[list[str]]:
+    """Recount and upsert the periods in which ``events`` has a row stamped on the date of a run, and return them."""
+
+    def activity(period: str, first_days: Collection[str]) -> DataFrame:
+        return events.where(is_among(period, first_days))
+
+    return _restate(tables, activity, partial(_touched_days, events, run_times), run_times)
+
+
+def refresh_metrics(warehouse: Warehouse, run_times: Collection[datetime], gate: Gate | None = None) -> list[list[str]]:
+    """Refresh both metric tables from the event table, and return the days and the months upserted.
+
+    The event table knows which days the loads since then have written to, so no other is opened.
     """
-    events, rollup = warehouse.events.read(), None
-    if warehouse.user_days.is_created():
-        add_loaded_events(warehouse.user_days, events, _load_dates(run_times))
-        rollup = warehouse.user_days.read()
-    return refresh_tables([warehouse.dau, warehouse.mau], events, run_times, rollup)
+    if not run_times:
+        return [[], []]
+    events = warehouse.events
+    events.restore()
+    if gate:
+        gate.check_freshness(max(run_times))
+    loaded = events.read_days(events.days_loaded_since(min(_load_dates(run_times))))
+    touched = partial(_touched_days, loaded, run_times)
+    return _restate([warehouse.dau, warehouse.mau], _activity(warehouse), touched, run_times, gate)
 
 
-def rebuild_metrics(warehouse: Warehouse, events: DataFrame, run_time: datetime) -> None:
-    """Replace both metric tables by a recount of all ``events``. No guard applies and no old row survives."""
+def restate_days(warehouse: Warehouse, days: Collection[str], run_time: datetime, gate: Gate | None = None) -> None:
+    """Recount and upsert the given days and their months, whenever their events were loaded."""
+    touched = partial(dict.fromkeys, days, in_utc(run_time).date())
+    _restate([warehouse.dau, warehouse.mau], _activity(warehouse), touched, [run_time], gate)
 
-    def rebuild(table: Table) -> None:
-        # Counted in full before the old table is touched, so a failed recount leaves it as it was.
-        counts = materialize(active_users(events, *table.layout.key), "recount")
-        table.replace(counts.withColumn("dl_updated_at", instant(run_time)))
 
-    concurrently(warehouse.spark, partial(rebuild, warehouse.dau), partial(rebuild, warehouse.mau))
+def rebuild_metrics(warehouse: Warehouse, events: DataFrame, run_time: datetime, gate: Gate | None = None) -> None:
+    """Replace both metric tables by a recount of all ``events``. No guard applies and no old row survives.
+
+    Both are counted in full before either is touched, so a failed recount or check leaves them as they were.
+    """
+    spark, tables = warehouse.spark, (warehouse.dau, warehouse.mau)
+    if gate:
+        gate.check_freshness(run_time)
+    with ExitStack() as scratch:
+
+        def recount(table: Table) -> DataFrame:
+            counted = active_users(events, *table.layout.key).withColumn("dl_updated_at", instant(run_time))
+            return scratch.enter_context(materialized(counted, "recount"))
+
+        counts = concurrently(spark, *[partial(recount, table) for table in tables])
+        if gate:
+            gate.check_counts(*counts, run_time)
+        concurrently(spark, *[partial(table.replace, rows) for table, rows in zip(tables, counts, strict=True)])
 
 
 def repair_metrics(warehouse: Warehouse, events: DataFrame, run_time: datetime) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.keys import has_key
-from footfall.operators.upsert import restore_stranded, upsert_periods
+from footfall.operators.upsert import upsert_periods
 from footfall.reports.active_users import TRAILING_DAYS
 from footfall.reports.estimates import estimated_users, user_sketch
 from footfall.schemas import EVENT_DATE, required
@@ -25,7 +25,7 @@ USER_SKETCHES = Layout(
 
 def fold_into_sketches(table: Table, rows: DataFrame) -> None:
     """Add the users of event or staged rows to the sketches of their days. Doing so twice adds nobody."""
-    restore_stranded(table)
+    table.restore()
     new = with_periods(rows.where(has_key())).groupBy("event_date").agg(user_sketch())
     paired = new.join(table.read().selectExpr("event_date", "sketch AS stored"), "event_date", "left")
     upsert_periods(table, paired.withColumn("sketch", F.coalesce(F.hll_union("sketch", "stored"), "sketch")))

@@ -1,20 +1,18 @@
 """The user-day rollup: who was active on which day.
 
-It answers every question about active users at a fraction of the event table's size. Events are
-never deleted, so the rollup only grows and is kept current by appending. Once it is built, the
+It answers every question about active users at a fraction of the event table's size. Loads
+never delete events, so the rollup is kept current by appending. Once it is built, the
 metric refresh does that, and recounts from the rollup.
 """
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import has_key
-from footfall.functions.times import day_of, following_midnight, is_among
+from footfall.functions.times import day_of, following_midnight
 from footfall.operators.upsert import insert_missing
 from footfall.sources.extracts import read_events, read_staged
+from footfall.sources.filesystem import Note
 from footfall.sources.tables import Table
 from footfall.sources.warehouse import Warehouse
 
@@ -28,11 +26,13 @@ def build_user_days(table: Table, events: DataFrame) -> None:
     table.replace(_first_loads(events))
 
 
-def add_loaded_events(table: Table, events: DataFrame, load_dates: Collection[date]) -> None:
-    """Add the user-days of the given loads, and of any that came after the rollup was last added to."""
-    last_added = table.read().agg(day_of(F.max("first_loaded_at"))).first()[0] or date.min
-    is_news = is_among("load_date", load_dates) | (F.col("load_date") >= str(last_added))
-    insert_missing(table, _first_loads(events.where(is_news)))
+def catch_up_user_days(warehouse: Warehouse) -> None:
+    """Add the user-days of all days that any job has written to since the last time, whatever the stamps."""
+    events, caught_up_to = warehouse.events, Note(warehouse.user_days.folder / "_events_version")
+    version = events.version()
+    if days := events.days_changed_since(caught_up_to.read(0)):
+        insert_missing(warehouse.user_days, _first_loads(events.read_days(days)), days)
+        caught_up_to.write(version)
 
 
 def add_staged_rows(table: Table, staged: DataFrame) -> None:

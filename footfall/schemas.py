@@ -69,4 +69,5 @@ DAU = T.StructType([EVENT_DATE, USER_COUNT, LOAD_STAMP])
 MAU = T.StructType([EVENT_MONTH, USER_COUNT, LOAD_STAMP])
 
 PULL_FILE = T.StructType([required("path", T.StringType()), required("content", T.StringType())])
+LATE_FILE = T.StructType([PULL_FILE["path"], *instants("arrived_at"), PULL_FILE["content"]])
 STAGED_FILE = T.StructType([required("file_name", T.StringType()), required("content", T.StringType())])

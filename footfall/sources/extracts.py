@@ -7,6 +7,7 @@ from footfall.functions.times import day_of, month_of
 
 EXTRACT_SCHEMAS = {
     "pull_files": schemas.PULL_FILE,
+    "late_files": schemas.LATE_FILE,
     "staged_files": schemas.STAGED_FILE,
     "staged_events": schemas.STAGED_EVENT,
     "event_data": schemas.EVENT,

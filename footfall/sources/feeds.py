@@ -5,48 +5,73 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.actions import calendar_values
-from footfall.functions.times import day_of, is_among
+from footfall.functions.times import is_among
 from footfall.scratch import materialize
 from footfall.sources.extracts import with_batch_date
+from footfall.sources.raw_records import OK
 from footfall.sources.staged_csv import parse_staged_files, read_batch_files
+from footfall.sources.warehouse import Warehouse
 
 
 class Feed(Protocol):
     """Staged rows by batch day."""
 
-    def days(self) -> list[date]:
-        """The batch days that have anything staged, in order."""
+    def marks(self, first_day: date = date.min, last_day: date = date.max) -> dict[date, int]:
+        """For the batch days in a range that have anything staged, a number that changes when more is staged."""
 
     def rows(self, days: Collection[date]) -> DataFrame:
-        """The rows of those days, with event columns, ``batch_start`` and ``batch_date``, cheap to read twice."""
+        """The rows of those days, with event columns, ``batch_start`` and ``batch_date``, cheap to read twice.
+
+        If they have an ``intake``, those staged since a day had some mark are the ones whose intake is larger.
+        """
+
+
+def _marks(rows: DataFrame, mark: Column, first_day: date, last_day: date) -> dict[date, int]:
+    in_range = rows.where(f"batch_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+    return dict(sorted(in_range.groupBy("batch_date").agg(mark).collect()))
 
 
 @dataclass(frozen=True)
 class TableFeed:
-    """Rows that are already typed, such as those of the staging table."""
+    """Any rows that are already typed. A day's mark is its number of rows."""
 
     staged: DataFrame
 
-    def days(self) -> list[date]:
-        return [date.fromisoformat(day) for day in calendar_values(self.staged, "batch_date")]
+    def marks(self, first_day: date = date.min, last_day: date = date.max) -> dict[date, int]:
+        return _marks(self.staged, F.count("*"), first_day, last_day)
 
     def rows(self, days: Collection[date]) -> DataFrame:
         return self.staged.where(is_among("batch_date", days))
 
 
+@dataclass(frozen=True)
+class StagingFeed:
+    """A warehouse's own staging table. A day's mark is its newest intake, which the log of ingested files knows."""
+
+    warehouse: Warehouse
+
+    def marks(self, first_day: date = date.min, last_day: date = date.max) -> dict[date, int]:
+        months = f"batch_month BETWEEN DATE '{first_day.replace(day=1)}' AND DATE '{last_day}'"
+        readable = self.warehouse.ingested_files.read().where(months).where(F.col("status") == OK)
+        return _marks(with_batch_date(readable), F.max("intake"), first_day, last_day)
+
+    def rows(self, days: Collection[date]) -> DataFrame:
+        return self.warehouse.staging.read_days(days)
+
+
 @dataclass(frozen=True)
 class CsvFeed:
-    """The CSV batches at a location. Only the files of the days asked for are parsed, and only once."""
+    """The CSV batches at a location. Only the days asked for are parsed, and only once. A day's mark is its size."""
 
     spark: SparkSession
     location: str
 
-    def days(self) -> list[date]:
-        files = read_batch_files(self.spark, self.location)
-        return [date.fromisoformat(day) for day in calendar_values(files, day_of("batch_start"))]
+    def marks(self, first_day: date = date.min, last_day: date = date.max) -> dict[date, int]:
+        files = read_batch_files(self.spark, self.location, [first_day] if first_day == last_day else None)
+        return _marks(with_batch_date(files), F.sum("bytes"), first_day, last_day)
 
     def rows(self, days: Collection[date]) -> DataFrame:
         files = read_batch_files(self.spark, self.location, days)

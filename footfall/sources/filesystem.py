@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FILE_UTIL = "org.apache.hadoop.fs.FileUtil"
+
+
+def _as_sequence(spark: SparkSession, array: Sequence) -> Any:
+    """A JVM array as one Scala sequence, which can be passed on or joined without a call per element."""
+    return getattr(spark.sparkContext._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
 
 class Location:
     """A file or folder on whatever storage the session can reach."""
@@ -22,9 +31,9 @@ class Location:
         return Location(self._spark, f"{self.uri}/{name}")
 
     @property
-    def mounted_path(self) -> str | None:
-        """The plain path if this is on a mounted file system, else ``None``."""
-        return self.uri.removeprefix("file:") if self.uri.startswith("file:") else None
+    def escaped_uri(self) -> str:
+        """The URI with special characters escaped, as libraries other than Hadoop expect it."""
+        return self._path.toUri().toASCIIString()
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -40,16 +49,29 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The URIs of what matches a glob pattern in this folder, in order."""
-        return sorted(match.getPath().toString() for match in self._matches(pattern))
+        matches = self._matches(pattern)
+        if not matches:
+            return []
+        paths = getattr(self._spark.sparkContext._jvm, _FILE_UTIL).stat2Paths(matches)
+        return sorted(_as_sequence(self._spark, paths).mkString("\r\n").split("\r\n"))
 
     def find(self, pattern: str) -> list[Location]:
         """What matches a glob pattern in this folder, ordered by name."""
         return [Location(self._spark, uri) for uri in self.glob(pattern)]
 
+    def move_to(self, target: Location) -> None:
+        """Give this another path on the same storage."""
+        if not self._storage.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
     def move_into(self, folder: Location) -> None:
         """Move this into an existing folder, under the same name."""
-        if not self._storage.rename(self._path, (folder / self._path.getName())._path):
-            raise OSError(f"could not move {self.uri} into {folder.uri}")
+        self.move_to(folder / self._path.getName())
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this file, making the folders above the copy."""
+        utilities, settings = getattr(self._spark.sparkContext._jvm, _FILE_UTIL), self._storage.getConf()
+        utilities.copy(self._storage, self._path, target._storage, target._path, False, settings)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -87,13 +109,34 @@ class TemporaryFolder(Location):
         self._storage.cancelDeleteOnExit(self._path)
 
 
+class Note:
+    """A small JSON value that jobs keep between runs. Each value is a new file, so a stop can't spoil the last one."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+
+    def read(self, default: Any = None) -> Any:
+        """The value written last, or ``default``."""
+        written = self._folder.glob("*.json")
+        return json.loads((self._folder / written[-1].rpartition("/")[2]).read_text()) if written else default
+
+    def write(self, value: Any) -> None:
+        """Make this the value."""
+        if value != self.read():
+            draft = self._folder / "draft"
+            draft.write_text(json.dumps(value))
+            draft.move_to(self._folder / f"{self._folder.count('*.json'):010}.json")
+
+
 def any_of(names: Iterable[object]) -> str:
     """A glob pattern that matches any of the names or patterns. Without names it matches only '{}'."""
     choices = ",".join(map(str, names))
     return f"{{{choices}}}" if choices else r"\{\}"
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()`` in one call to the JVM instead of one per file."""
-    strings = getattr(scan.sparkSession.sparkContext._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join("\r\n", scan._jdf.inputFiles()).splitlines()
+def indexed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in the index that Spark already holds for a scan. None passes through Python."""
+    spark = scan.sparkSession
+    as_text = getattr(spark.sparkContext._jvm, "org.apache.spark.sql.Encoders").STRING()
+    dataset = spark._jsparkSession.createDataset(_as_sequence(spark, scan._jdf.inputFiles()), as_text)
+    return DataFrame(dataset.toDF(), spark).toDF("uri")

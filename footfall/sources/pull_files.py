@@ -1,25 +1,28 @@
-"""Raw pull files as rows of ``path`` and ``content``.
+"""Raw pull files as rows of ``path``, ``content`` and ``version``.
 
 Devices are polled about once a minute, and each pull is saved as
 ``YYYY-MM-DD/YYYYMMDD-HHMMSS.json``, named by its pull time. A *location* of such files is either
 the folder above the dated folders, or an archive that holds one file per row.
+
+The version tells deliveries of one path apart. It is a hash of the file's size and modification time,
+or in an archive of its content.
 """
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date, datetime
-from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.actions import local_frame
-from footfall.functions.times import in_utc, pull_time_of
-from footfall.scratch import new_folder
+from footfall.functions.times import DAY, in_utc, pull_time_of
 from footfall.sources.archives import is_archive, read_archive
-from footfall.sources.filesystem import Location, any_of, listed_files
+from footfall.sources.filesystem import Location, any_of, indexed_files
 
 # By default a file stream ignores files a week older than its newest, and takes any backlog in one batch.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": 256 * 1024**3}
@@ -28,6 +31,9 @@ _IN_DATED_FOLDER = r"^\d{4}-\d\d-\d\d/\w[\w.-]{0,200}\z"
 _FILE_NAME = "substring_index(path, '/', -1)"
 _ANY_DAY = "????-??-??"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_SCANNED_FILE = "path string, content string, version bigint, modified bigint"
+
+Folders = Iterable[date | str] | None
 
 
 def pull_time() -> Column:
@@ -50,88 +56,115 @@ def named_between(start: datetime | None, end: datetime | None) -> Column:
     return inside
 
 
-def list_pull_files(spark: SparkSession, location: str) -> DataFrame:
-    """The ``path`` of every file at a location, without touching any of them."""
+def folders_between(spark: SparkSession, location: str, start: datetime | None, end: datetime | None) -> Folders:
+    """The dated folders of an interval and the adjacent ones, as a pull can cross midnight. ``None`` is all."""
     if is_archive(location):
-        return spark.read.schema(schemas.PULL_FILE).parquet(location).select("path")
-    return _listed(_scan(spark, location, [_ANY_DAY]))
+        return None
+    first, last = (in_utc(start) - DAY).date() if start else date.min, (in_utc(end) + DAY).date() if end else date.max
+    names = (uri.rpartition("/")[2] for uri in Location(spark, location).glob(_ANY_DAY))
+    return [name for name in names if str(first) <= name <= str(last)]
+
+
+def with_version(files: DataFrame) -> DataFrame:
+    """Files with a ``version``, which is made from their content if they have none."""
+    return files if "version" in files.columns else files.withColumn("version", F.xxhash64("content"))
 
 
-def read_pull_files(spark: SparkSession, location: str, folders: Iterable[date | str] | None = None) -> DataFrame:
-    """The files at a location, or only those in the given dated ``folders``."""
+def read_pull_files(spark: SparkSession, location: str, folders: Folders = None) -> DataFrame:
+    """The files at a location, or only those in the given dated ``folders``. No other folder is listed."""
     if is_archive(location):
         prefixes = None if folders is None else [f"{folder}/" for folder in folders]
-        return read_archive(spark, location, schemas.PULL_FILE, prefixes)
-    files = _scan(spark, location, [_ANY_DAY] if folders is None else folders)
-    return files.unionByName(_unscanned(files))
+        return with_version(read_archive(spark, location, schemas.PULL_FILE, prefixes))
+    files = _scan(spark, location, folders)
+    return files.drop("modified").unionByName(_empty_among(_listing(files)))
 
 
-def read_empty_files(spark: SparkSession, location: str) -> DataFrame:
-    """The files of zero bytes at a location, which a stream never delivers. An archive has none."""
+def list_pull_files(spark: SparkSession, location: str, folders: Folders = None) -> DataFrame:
+    """The ``path``, ``version`` and ``modified`` time of files, without opening any in a folder."""
     if is_archive(location):
-        return local_frame(spark, [], schemas.PULL_FILE)
-    return _unscanned(_scan(spark, location, [_ANY_DAY]))
+        return read_pull_files(spark, location, folders).selectExpr("path", "version", "0L AS modified")
+    return _listing(_scan(spark, location, folders))
 
 
-def stream_pull_files(spark: SparkSession, location: str) -> DataFrame:
-    """The files at a location as they appear, however old they are."""
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
+def read_listed_files(listed: DataFrame, location: str) -> DataFrame:
+    """The files in some stored rows of ``list_pull_files``. Older files of their folders aren't opened."""
+    spark = listed.sparkSession
+    oldest = dict(listed.dropna().groupBy(pull_folder()).agg(F.min("modified")).collect())
     if is_archive(location):
-        return reader.schema(schemas.PULL_FILE).parquet(f"{location}/*.parquet")
-    return _path_and_content(reader.format("binaryFile").schema(_BINARY_FILE).load(f"{location}/{_ANY_DAY}"))
+        return read_pull_files(spark, location, oldest).join(listed, "path", "left_semi")
+    recent = _scan(spark, location, oldest).where(_modified_since(oldest)).drop("modified")
+    return recent.join(listed, "path", "left_semi").unionByName(_empty_among(listed))
 
 
-def new_raw_location(spark: SparkSession) -> str:
-    """An empty location in scratch space: dated folders where tasks can name files, else an archive."""
-    folder = new_folder(spark, "raw")
-    return folder.uri if folder.mounted_path else f"{folder.uri}/pull_files.parquet"
+def read_empty_files(spark: SparkSession, location: str, folders: Folders = None) -> DataFrame:
+    """The files of zero bytes, which a stream never delivers. An archive has none."""
+    return _empty_among(list_pull_files(spark, location, folders))
+
+
+def stream_pull_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files at a location as they appear, however old they are. A path is delivered only once."""
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
+    if is_archive(location):
+        return with_version(reader.schema(schemas.PULL_FILE).parquet(f"{location}/*.parquet"))
+    return _described(reader.format("binaryFile").schema(_BINARY_FILE).load(f"{location}/{_ANY_DAY}")).drop("modified")
 
 
 def write_pull_files(files: DataFrame, location: str) -> None:
-    """Add files, unchanged, to a location from ``new_raw_location``. Paths outside dated folders are left out.
+    """Add files, unchanged, to a location; in folders they replace those of their paths. Undated paths are left out.
 
-    A file gets its name only once it is complete, so a lost or repeated task leaves no half-written pull.
+    Spark's writers can't name a file, so the tasks use Arrow's file systems. A file gets its name only
+    once it is complete, so a lost or repeated task leaves no half-written pull.
     """
-    dated = files.where(F.col("path").rlike(_IN_DATED_FOLDER))
+    dated = files.where(F.col("path").rlike(_IN_DATED_FOLDER)).select("path", "content")
     if is_archive(location):
         dated.write.mode("append").parquet(location)
         return
-    root = Location(files.sparkSession, location).mounted_path
+    uri = re.sub("^s3[an]:", "s3:", Location(files.sparkSession, location).escaped_uri)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"], strict=True):
-                target = Path(root, path.as_py())
-                target.parent.mkdir(exist_ok=True)
-                partial = target.with_name(f".attempt-{TaskContext.get().taskAttemptId()}")
-                partial.write_bytes(content.as_buffer())
-                partial.replace(target)
+            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                folder = f"{root}/{path.partition('/')[0]}"
+                partial = f"{folder}/.attempt-{TaskContext.get().taskAttemptId()}"
+                storage.create_dir(folder)
+                with storage.open_output_stream(partial, compression=None) as stream:
+                    stream.write(content.as_buffer())
+                storage.move(partial, f"{root}/{path}")
             yield batch.select(["path"])
 
     dated.mapInArrow(unpack, "path string").write.format("noop").mode("append").save()
 
 
-def _path_and_content(files: DataFrame) -> DataFrame:
-    # Filters on a path that comes from the file metadata are applied to the listing, before any file is opened.
-    path = F.substring_index("_metadata.file_path", "/", -2)
-    return files.select(path.alias("path"), F.col("content").cast("string"))
+def _described(files: DataFrame) -> DataFrame:
+    # Filters on what comes from the file metadata are applied to the listing, before any file is opened.
+    return files.selectExpr(
+        "substring_index(_metadata.file_path, '/', -2) AS path",
+        "string(content) AS content",
+        "xxhash64(_metadata.file_size, _metadata.file_modification_time) AS version",
+        "unix_micros(_metadata.file_modification_time) AS modified",
+    )
+
+
+def _modified_since(times: Mapping[str, int]) -> Column:
+    by_folder = ", ".join(f"'{folder}', {time}L" for folder, time in times.items())
+    return F.col("modified") >= F.expr(f"map({by_folder})")[pull_folder()] if times else F.lit(False)
 
 
-def _scan(spark: SparkSession, root: str, folders: Iterable[date | str]) -> DataFrame:
-    """The files that have content, in the folders of those names or glob patterns."""
+def _scan(spark: SparkSession, root: str, folders: Folders) -> DataFrame:
+    """The files that have content, in the given folders or in all."""
     if not Location(spark, root).exists():
         raise FileNotFoundError(root)
-    if found := Location(spark, root).glob(any_of(folders)):
-        return _path_and_content(spark.read.format("binaryFile").schema(_BINARY_FILE).load(found))
-    return local_frame(spark, [], schemas.PULL_FILE)
+    if found := Location(spark, root).glob(_ANY_DAY if folders is None else any_of(folders)):
+        return _described(spark.read.format("binaryFile").schema(_BINARY_FILE).load(found))
+    return local_frame(spark, [], _SCANNED_FILE)
 
 
-def _listed(scan: DataFrame) -> DataFrame:
-    """Each ``path`` that Spark has listed for a scan. Pull files are named by the second, which bounds their number."""
-    paths = ["/".join(uri.split("/")[-2:]) for uri in listed_files(scan)]
-    return local_frame(scan.sparkSession, zip(paths), "path string")
+def _listing(scan: DataFrame) -> DataFrame:
+    """Every file in a scan's index. Spark never scans one of zero bytes, so that has no ``modified`` time."""
+    paths = indexed_files(scan).select(F.substring_index("uri", "/", -2).alias("path"))
+    return paths.join(scan.drop("content"), "path", "left").fillna({"version": 0})
 
 
-def _unscanned(scan: DataFrame) -> DataFrame:
-    """The files of zero bytes, which Spark lists but never scans. They are failed pulls that must be reported."""
-    return _listed(scan).join(scan, "path", "left_anti").withColumn("content", F.lit(""))
+def _empty_among(listed: DataFrame) -> DataFrame:
+    return listed.where("modified IS NULL").selectExpr("path", "'' AS content", "version")

@@ -12,7 +12,7 @@ can't tell which spelling of a key came later.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import json_text
@@ -22,7 +22,7 @@ from footfall.functions.keys import has_key, missing_key_reason
 from footfall.functions.times import hour_of, parse_iso_instant
 from footfall.schemas import RECORD_COLUMNS
 from footfall.sources.extracts import extract_path
-from footfall.sources.pull_files import pull_time, read_pull_files
+from footfall.sources.pull_files import pull_time, read_pull_files, with_version
 
 OK = "ok"
 IGNORED = "ignored"
@@ -35,12 +35,17 @@ RAW_KEYS = {
     **{name: name for name in RECORD_COLUMNS if name not in ("distinct_id", "event_time", "file")},
 }
 
-_FILE_COLUMNS = ("path", "batch_start", "status", "skipped_content")
+_FILE_COLUMNS = ("path", "version", "batch_start", "status", "skipped_content")
 
-# Values that reading as text would blur: `elements` given as a string, and an id or a time given as
-# a number that the parser would respell. Only the rare files that have one are parsed twice. Each
-# pattern begins with a literal, which the regex engine finds several times faster than a choice.
-_BLURRED_VALUES = (r'elements"\s*:\s*"', r'_id"\s*:\s*(?:-0|-?\d+[.eE])', r'timestamp"\s*:\s*[-\d]')
+# What reading values as text would blur: `elements` given as a string, under any spelling of its key,
+# and the numbers that the parser respells, which are all but plain integers. A coordinate short enough
+# to survive that doesn't count, so only rare files have one and are parsed twice.
+_RESPELLED = r"\s*+(?:-0|-?\d++[.eE])"
+_SHORT_COORDINATE = r'(?<=geoip_latitude":|geoip_longitude":)\s*+-?\d{1,3}+\.\d{1,12}+[\s,}]'
+_BLURRED_VALUES = (
+    r'elements"\s*:\s*"',
+    rf'[:,\[$](?:(?={_RESPELLED})(?<!\d:)(?!{_SHORT_COORDINATE})|(?<=\w\$))',
+)
 
 
 def classify_files(files: DataFrame) -> DataFrame:
@@ -57,7 +62,8 @@ def classify_files(files: DataFrame) -> DataFrame:
         .otherwise("invalid_json")
     )
     return (
-        files.withColumn("batch_start", hour_of(pull_time()))
+        with_version(files)
+        .withColumn("batch_start", hour_of(pull_time()))
         .withColumn("objects", F.when(is_pull, json_text.parse_objects(content)))
         .withColumn("status", status)
         .withColumn("skipped_content", F.when(is_pull & F.col("objects").isNull(), content))
@@ -73,7 +79,7 @@ def _one_row_per_record(files: DataFrame) -> DataFrame:
     is_blurred = reduce(or_, map(content.rlike, _BLURRED_VALUES))
     parsed = (
         classify_files(files)
-        .withColumn("marked_text", F.when(is_blurred, json_text.quote_numbers(json_text.mark_strings(content))))
+        .withColumn("marked_text", F.when((F.col("status") == OK) & is_blurred, json_text.mark_scalars(content)))
         .withColumn("marked", F.coalesce(json_text.parse_objects(F.col("marked_text")), F.array()))
     )
     records = parsed.selectExpr(*_FILE_COLUMNS, "posexplode_outer(arrays_zip(objects, marked)) AS (index, record)")
@@ -86,18 +92,14 @@ def _one_row_per_record(files: DataFrame) -> DataFrame:
     )
 
 
-def _as_written(value: Column, marked: Column) -> Column:
-    return F.when(json_text.kind_of(marked) == "number", marked).otherwise(value)
-
-
 def parse_files(files: DataFrame, user_id: IdRule = short_user_id) -> DataFrame:
     """One row per record of the pull files, and one with a null ``position`` per file without records.
 
     This lets a job stage, quarantine and log files from a single parse. Next to the cleaned columns,
-    a row has ``path``, ``position``, ``batch_start``, the file's ``status`` and ``skipped_content``,
+    a row has ``path``, ``position``, ``batch_start``, the file's ``version``, ``status`` and ``skipped_content``,
     and the original ``raw_id``, ``raw_timestamp`` and ``previous_id``.
     """
-    values = F.coalesce(F.zip_with("values", "marked", _as_written), "values")
+    values = F.coalesce(F.transform("marked", json_text.as_written), "values")
     records = _one_row_per_record(files).withColumn("values", values)
     texts = records.selectExpr(
         *_FILE_COLUMNS,
@@ -130,15 +132,15 @@ def unusable_of(records: DataFrame) -> DataFrame:
 
 
 def outcomes_of(parsed: DataFrame) -> DataFrame:
-    """One row per pull file among the rows of ``parse_files``: path, batch_start, status."""
+    """One row per pull file among the rows of ``parse_files``: path, version, batch_start, status."""
     first_rows = parsed.where("position IS NULL OR position = 1")
-    return first_rows.where(F.col("status") != IGNORED).select("path", "batch_start", "status")
+    return first_rows.where(F.col("status") != IGNORED).select("path", "version", "batch_start", "status")
 
 
 def skipped_of(files: DataFrame) -> DataFrame:
-    """The unreadable pull files among classified or parsed ones: path, batch_start, reason, content."""
+    """The unreadable pull files among classified or parsed ones: path, version, batch_start, reason, content."""
     unreadable = files.where(F.col("skipped_content").isNotNull())
-    return unreadable.selectExpr("path", "batch_start", "status AS reason", "skipped_content AS content")
+    return unreadable.selectExpr("path", "version", "batch_start", "status AS reason", "skipped_content AS content")
 
 
 def parse_records(files: DataFrame) -> DataFrame:
@@ -147,7 +149,7 @@ def parse_records(files: DataFrame) -> DataFrame:
 
 
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``path`` and ``content`` of an extract's raw files."""
+    """An extract's raw files."""
     return read_pull_files(spark, extract_path(data_dir, "pull_files"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from enum import StrEnum
@@ -46,18 +46,25 @@ class RunLog:
         self._spark = spark
         self._folder = folder
 
-    def record(self, runs: Iterable[Run], step: Step) -> None:
-        """Note that ``runs`` have completed ``step``."""
-        lines = "".join(f"{run.batch_day} {run.run_time.isoformat()} {step}\n" for run in runs)
+    def record(self, runs: Iterable[Run], step: Step, marks: Mapping[date, int] | None = None) -> None:
+        """Note that ``runs`` have completed ``step``; for a merge, with the ``marks`` that their days had before it."""
+        noted = {day: f" {mark}" for day, mark in (marks or {}).items()}
+        lines = [f"{run.batch_day} {run.run_time.isoformat()} {step}{noted.get(run.batch_day, '')}\n" for run in runs]
         if lines:
             folder = Location(self._spark, self._folder)
-            (folder / f"{folder.count('*.log'):08d}.log").write_text(lines)
+            (folder / f"{folder.count('*.log'):08d}.log").write_text("".join(lines))
 
     def read(self) -> dict[Run, Step]:
-        """The latest step of every run so far. A line that a stop cut short doesn't count."""
-        progress = {}
+        """The latest step of every run so far."""
+        return {run: step for run, step, _ in self._lines()}
+
+    def consumed(self) -> dict[date, int]:
+        """For every merged batch day, the mark that its feed gave it before its latest merge."""
+        return {run.batch_day: int(mark[0]) for run, _, mark in self._lines() if mark}
+
+    def _lines(self) -> Iterator[tuple[Run, Step, list[str]]]:
+        """A line that a stop cut short doesn't count."""
         for entry in Location(self._spark, self._folder).find("*.log"):
             *complete_lines, _ = entry.read_text().split("\n")
-            for batch_day, run_time, step in map(str.split, complete_lines):
-                progress[Run(date.fromisoformat(batch_day), datetime.fromisoformat(run_time))] = Step(step)
-        return progress
+            for batch_day, run_time, step, *mark in map(str.split, complete_lines):
+                yield Run(date.fromisoformat(batch_day), datetime.fromisoformat(run_time)), Step(step), mark

@@ -54,18 +54,19 @@ def write_batch(records: DataFrame, folder: str, name: str) -> None:
 
 
 def read_staged_files(spark: SparkSession, location: str, prefixes: Sequence[str] = ("output_",)) -> DataFrame:
-    """The files at a location whose name has one of the ``prefixes``: file_name, content, batch_start.
+    """The files at a location whose name has one of the ``prefixes``: file_name, content, bytes, batch_start.
 
     ``batch_start`` is null if the name gives none.
     """
+    size = F.octet_length("content").cast("bigint")
     if is_archive(location):
-        files = read_archive(spark, location, schemas.STAGED_FILE, prefixes)
+        files = read_archive(spark, location, schemas.STAGED_FILE, prefixes).withColumn("bytes", size)
     elif found := Location(spark, location).glob(f"{any_of(prefixes)}*"):
         name = F.regexp_extract("_metadata.file_path", r"/(output_[^/]*)(?:/part-[^/]*)?\z", 1)
-        texts = spark.read.text(found, wholetext=True)
-        files = texts.select(name.alias("file_name"), F.col("value").alias("content"))
+        stored = spark.read.format("binaryFile").load(found)
+        files = stored.select(name.alias("file_name"), F.col("content").cast("string"), F.col("length").alias("bytes"))
     else:
-        files = local_frame(spark, [], schemas.STAGED_FILE)
+        files = local_frame(spark, [], schemas.STAGED_FILE).withColumn("bytes", size)
     return files.withColumn("batch_start", parse_compact_instant(F.regexp_extract("file_name", _BATCH_NAME, 1)))
 
 

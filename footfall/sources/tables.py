@@ -5,7 +5,7 @@ executors leave no trace in it. A table takes one writing job at a time.
 """
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from footfall.actions import calendar_values, local_frame
 from footfall.functions.times import day_of, is_among
-from footfall.sources.filesystem import Location
+from footfall.session import tuned_for_small_files
+from footfall.sources.filesystem import Location, any_of
 
 _SCHEMA_FILE = "_schema.json"
 _RESTORED_FILE = "_RESTORED"
@@ -37,6 +38,11 @@ class Period:
         day = f"CAST({moment} AS DATE)"
         return day if self.unit == "day" else f"trunc({day}, '{self.unit}')"
 
+    def first_day(self, day: date | str) -> str:
+        """The first day of the period that holds ``day``, as text."""
+        text = str(day)
+        return {"day": text, "month": f"{text[:-2]}01", "year": f"{text[:-5]}01-01"}[self.unit]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -75,11 +81,16 @@ class Layout:
         return T.StructType([*self.schema, *[T.StructField(added.name, T.DateType()) for added in self.added_columns]])
 
 
+class IncompleteTable(RuntimeError):
+    """A table is in the middle of a swap of partitions, so a reader could miss some."""
+
+
 class Table:
     """The table that ``layout`` defines, in the folder of its name under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = spark
+        self.root = root
         self.layout = layout
         self.path = f"{root}/{layout.name}"
 
@@ -98,7 +109,7 @@ class Table:
             if self.declared_schema() != self.layout.schema:
                 raise ValueError(f"{self.path} was created with another schema")
             return
-        if seed is not None and not self.folder.holds("[^_.]*"):
+        if seed is not None and not self._has_data():
             self.append(seed)
         (self.folder / _SCHEMA_FILE).write_text(self.layout.schema.json())
 
@@ -108,9 +119,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows with the added columns, for filters that prune. An unwritten table is empty."""
-        if not self.folder.exists():
-            return local_frame(self.spark, [], self.layout.stored_schema)
-        return self.spark.read.schema(self.layout.stored_schema).parquet(self.path)
+        self._require_complete()
+        return self.read_folder()
+
+    def read_folder(self) -> DataFrame:
+        """The rows of every file in the table's folder as it is, even if those aren't exactly the table's rows."""
+        return self._scan([self.path] if self.folder.exists() else [])
 
     def rows(self) -> DataFrame:
         """The rows with just their declared columns."""
@@ -121,16 +135,21 @@ class Table:
         return calendar_values(rows, day_of(self.layout.calendar[0].source))
 
     def read_partitions_of(self, days: Collection[date | str]) -> DataFrame:
-        """All rows of the partitions that the given days fall into."""
-        dates = [f"DATE '{day}'" for day in days]
-        tests = [f"{level.name} IN ({', '.join(map(level.of, dates))})" for level in self.layout.calendar]
-        return self.read().where(" AND ".join(tests) if days else "false")
+        """All rows of the partitions that the given days fall into. No other partition's files are listed."""
+        self._require_complete()
+        return self._scan(self.folder.glob(self._folders_of(days)))
 
     def read_days(self, days: Collection[date | str]) -> DataFrame:
         """The rows of the given days, from only the partitions that can hold them."""
         rows, finest = self.read_partitions_of(days), self.layout.calendar[-1]
         return rows if finest.unit == "day" else rows.where(is_among(f"CAST({finest.source} AS DATE)", days))
 
+    def read_periods(self, period: str, first_days: Collection[str]) -> DataFrame:
+        """The rows of some days if ``period`` is 'event_date', else of the months that begin on those days."""
+        if period == "event_date":
+            return self.read_days(first_days)
+        return self.read_partitions_of([f"{month[:-2]}{day:02}" for month in first_days for day in range(1, 32)])
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` as they would be stored: columns matched by name and typed, layout columns added."""
         typed = [f"CAST({column.name} AS {column.dataType.simpleString()})" for column in self.layout.schema]
@@ -159,17 +178,50 @@ class Table:
         writer.mode("overwrite").parquet(self.path)
         self.create()
 
-    def stranded_rows(self) -> Iterator[DataFrame]:
-        """What each killed ``replace_partitions`` had written but not yet moved into place.
-
-        Spark commits such a write by removing each old partition and then moving the new one in from a
-        staging folder. A staging folder is given once: it is marked when the caller asks for the next.
-        """
-        for staging in self.folder.find(".spark-staging-*"):
-            if staging.holds("*=*") and not staging.holds(_RESTORED_FILE):
-                reader = self.spark.read.schema(self.layout.stored_schema).option("basePath", staging.uri)
-                yield reader.parquet(*staging.glob("*=*"))
-                (staging / _RESTORED_FILE).write_text("")
+    def rewrite_partitions_of(self, days: Collection[date | str], rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Make ``rows`` the content of the partitions that ``days`` fall into, even of those that get none."""
+        emptied = set(map(self._folder_of, days)) - set(map(self._folder_of, self.days_of(rows)))
+        self.replace_partitions(rows, rebalance=rebalance)
+        no_rows = self._scan([]).drop(*self.layout.partition_columns)
+        for folder in emptied:
+            no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def restore(self) -> None:
+        """Put back the rows of partitions that a job was just replacing when it was killed. Writers call this first."""
+        for staging in self._killed_swaps():
+            reader = self.spark.read.schema(self.layout.stored_schema).option("basePath", staging.uri)
+            rows, stored = reader.parquet(*staging.glob("*=*")), self.read_folder()
+            same_key = [rows[column].eqNullSafe(stored[column]) for column in self.layout.key]
+            self.append(rows.join(stored, same_key, "left_anti") if same_key else rows.exceptAll(stored))
+            self._mark_restored(staging)
+
+    def _killed_swaps(self) -> list[Location]:
+        """The folders in which new partitions wait. Spark removes each old one and then moves the new one in."""
+        stagings = self.folder.find(".spark-staging-*")
+        return [staging for staging in stagings if staging.holds("*=*") and not staging.holds(_RESTORED_FILE)]
+
+    def _mark_restored(self, staging: Location) -> None:
+        (staging / _RESTORED_FILE).write_text("")
+
+    def _require_complete(self) -> None:
+        if self._killed_swaps():
+            raise IncompleteTable(f"{self.path} is being rewritten; if that job was killed, the next one restores it")
+
+    def _has_data(self) -> bool:
+        return self.folder.holds("[^_.]*")
+
+    def _folder_of(self, day: date | str) -> str:
+        return "/".join(f"{level.name}={level.first_day(day)}" for level in self.layout.calendar)
+
+    def _folders_of(self, days: Collection[date | str]) -> str:
+        """A glob pattern for the partitions that ``days`` fall into."""
+        return "/".join(f"{level.name}={any_of(set(map(level.first_day, days)))}" for level in self.layout.calendar)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return local_frame(self.spark, [], self.layout.stored_schema)
+        with tuned_for_small_files(self.spark):
+            return self.spark.read.schema(self.layout.stored_schema).option("basePath", self.path).parquet(*paths)
 
     def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
         """A writer that refuses nulls in required columns and clusters each file."""

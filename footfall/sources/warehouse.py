@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,29 +16,35 @@ from footfall.functions.times import midnight
 from footfall.schemas import optional, required
 from footfall.scratch import new_folder
 from footfall.sources.extracts import read_extract
+from footfall.sources.filesystem import Location, Note
 from footfall.sources.run_log import RunLog
 from footfall.sources.tables import Layout, Period, Table
+from footfall.sources.versioned import VersionedTable
 
 # The row that a new metric table starts with: period, count and stamp.
 SENTINEL_DAY = date(2022, 1, 1)
 SENTINEL_ROW = (SENTINEL_DAY, 0, midnight(SENTINEL_DAY))
 
 MONTH_OF_TIME = Period("event_month", "month", "event_time")
+DAY_OF_TIME = Period("event_date", "day", "event_time")
 MONTH_OF_DATE = Period("event_month", "month", "event_date")
+DAY_OF_DATE = Period("event_day", "day", "event_date")
 YEAR_OF_MONTH = Period("event_year", "year", "event_month")
 BATCH_MONTH = Period("batch_month", "month", "batch_start")
 BATCH_DATE = Period("batch_date", "day", "batch_start")
 
 REASON = required("reason", T.StringType())
-_PATH = required("path", T.StringType())
+# One delivery of a raw file, and the number of the ingest that took it in, which grows within each batch day.
+_FILE = [required("path", T.StringType()), required("version", T.LongType())]
+_INTAKE = required("intake", T.LongType())
 _RAW_VALUES = [optional("raw_id", T.StringType()), optional("raw_timestamp", T.StringType())]
-_RAW_RECORD = [_PATH, required("position", T.IntegerType()), *schemas.STAGED_EVENT, *_RAW_VALUES]
+_RAW_RECORD = [*_FILE, required("position", T.IntegerType()), *schemas.STAGED_EVENT, *_RAW_VALUES]
 
 EVENTS = Layout(
     "event_data",
     schemas.EVENT,
     key=schemas.EVENT_KEY,
-    partitions=(MONTH_OF_TIME, Period("event_date", "day", "event_time")),
+    partitions=(MONTH_OF_TIME, DAY_OF_TIME),
     cluster_by=("dl_updated_at",),
     skip_by=(Period("load_date", "day", "dl_updated_at"),),
 )
@@ -54,25 +60,25 @@ USER_DAYS = Layout(
 
 STAGING = Layout(
     "staged_events",
-    T.StructType(_RAW_RECORD),
-    key=("path", "position"),
+    T.StructType([*_RAW_RECORD, _INTAKE]),
+    key=("path", "version", "position"),
     partitions=(BATCH_MONTH, BATCH_DATE),
     cluster_by=("batch_start",),
 )
 INGESTED_FILES = Layout(
     "ingested_files",
-    T.StructType([_PATH, schemas.BATCH_START, required("status", T.StringType())]),
-    key=("path",),
+    T.StructType([*_FILE, schemas.BATCH_START, required("status", T.StringType()), _INTAKE]),
+    key=("path", "version"),
     partitions=(BATCH_MONTH,),
 )
 QUARANTINED_FILES = Layout(
     "quarantined_files",
-    T.StructType([_PATH, schemas.BATCH_START, REASON, required("content", T.StringType())]),
-    key=("path",),
+    T.StructType([*_FILE, schemas.BATCH_START, REASON, required("content", T.StringType())]),
+    key=("path", "version"),
     partitions=(BATCH_MONTH,),
 )
 REJECTED_RECORDS = Layout(
-    "rejected_records", T.StructType([REASON, *_RAW_RECORD]), key=("path", "position"), partitions=(BATCH_MONTH,)
+    "rejected_records", T.StructType([REASON, *_RAW_RECORD]), key=STAGING.key, partitions=(BATCH_MONTH,)
 )
 REJECTED_ROWS = Layout(
     "rejected_rows",
@@ -84,14 +90,14 @@ REJECTED_ROWS = Layout(
 class Warehouse:
     """The tables under ``root``. Making this object touches no storage.
 
-    ``user_id`` turns the id of a raw record into a user. It must be the same for every job on one root.
+    ``user_id`` turns the id of a raw record into a user. A warehouse keeps the first rule that is used.
     """
 
     def __init__(self, spark: SparkSession, root: str, user_id: IdRule = short_user_id):
         self.spark = spark
         self.root = root
-        self.user_id = user_id
-        self.events = self.table(EVENTS)
+        self._id_rule = user_id
+        self.events = VersionedTable(spark, root, EVENTS)
         self.dau = self.table(DAU)
         self.mau = self.table(MAU)
         self.user_days = self.table(USER_DAYS)
@@ -117,6 +123,19 @@ class Warehouse:
         concurrently(spark, *copies)
         return warehouse
 
+    @cached_property
+    def user_id(self) -> IdRule:
+        """The rule for raw ids. Raises ``ValueError`` if another was used here, as each person would count twice."""
+        note, name = self.note("id_rule"), self._id_rule.__name__
+        if (used := note.read(name)) != name:
+            raise ValueError(f"the users in {self.root} come from the rule {used}, not {name}")
+        note.write(name)
+        return self._id_rule
+
+    def note(self, name: str) -> Note:
+        """The small stored value of that name."""
+        return Note(Location(self.spark, f"{self.root}/notes/{name}"))
+
     def table(self, layout: Layout) -> Table:
         """The table of that layout in this warehouse."""
         return Table(self.spark, self.root, layout)

@@ -1,49 +1,51 @@
 """Merging staged rows into the event table continuously."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.actions import concurrently
 from footfall.functions.times import following_midnight
 from footfall.operators.dedup import latest_per_key
-from footfall.operators.upsert import upsert
+from footfall.operators.lookup import broadcast_if_few
+from footfall.operators.upsert import insert_missing, upsert
 from footfall.plans.load import rejected_of
-from footfall.schemas import EVENT_KEY
-from footfall.sources.warehouse import MONTH_OF_TIME, REASON, Warehouse
+from footfall.schemas import EVENT_KEY, EVENT_TIME, USER
+from footfall.scratch import materialized
+from footfall.sources.warehouse import DAY_OF_TIME, MONTH_OF_TIME, REASON, Warehouse
 from footfall.streaming.job import StreamJob
 from footfall.streaming.replay import replay_staged_rows
-from footfall.streaming.state import Ledger, SideTable
-
-_BATCH_DATE = schemas.required("batch_date", T.DateType())
+from footfall.streaming.state import KeySet, SideTable
 
 
 class EventStream(StreamJob):
     """Keeps one row per user and instant: the first of the latest batch day, whatever the order of arrival.
 
-    The event table can't tell which staged row it holds, so the rows of every delivery are also kept
-    in a ledger. A key's winner is chosen among all its rows there, and replaces what is stored.
+    A delivered row replaces whatever was stored before the stream, but has to compete with a row that
+    the stream itself stored. That row's stamp tells its batch day, so the job remembers only keys.
     """
 
     name = "events"
 
     def __init__(self, warehouse: Warehouse):
-        columns = [_BATCH_DATE, *schemas.CLEAN_RECORD]
-        self.delivered = Ledger(warehouse, "delivered_rows", columns, EVENT_KEY, MONTH_OF_TIME)
+        self.delivered = KeySet(warehouse, "delivered_keys", [USER, EVENT_TIME], MONTH_OF_TIME, DAY_OF_TIME)
         self.rejected = SideTable(warehouse, "rejected_deliveries", [REASON, *schemas.STAGED_EVENT])
         super().__init__(warehouse, self.delivered)
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
-        days, key = self.delivered.days_of(batch), list(EVENT_KEY)
-        rivals = self.delivered.read_days(days).join(batch.select(key).distinct(), key, "left_semi")
-        winners = latest_per_key(batch.unionByName(rivals, allowMissingColumns=True))
-        stamped = winners.withColumn("dl_updated_at", following_midnight("batch_date"))
-        concurrently(
-            self.spark,
-            lambda: upsert(self.warehouse.events, stamped, days),
-            lambda: self.delivered.record(latest_per_key(batch), delivery),
-            lambda: self.rejected.record(rejected_of(batch), delivery),
-        )
+        concurrently(self.spark, lambda: self._merge(batch), lambda: self.rejected.record(rejected_of(batch), delivery))
+
+    def _merge(self, batch: DataFrame) -> None:
+        events, key = self.warehouse.events, list(EVENT_KEY)
+        events.restore()
+        with materialized(latest_per_key(batch), "delivery") as arrived:
+            days, keys = events.days_of(arrived), broadcast_if_few(arrived.select(key))
+            known = self.delivered.read_days(days).join(keys, key, "left_semi")
+            stored = events.read_days(days).join(keys, key, "left_semi").join(known, key, "left_semi")
+            rivals = stored.withColumn("batch_date", F.date_sub("load_date", 1)).select(arrived.columns)
+            winners = latest_per_key(arrived.union(rivals))
+            upsert(events, winners.withColumn("dl_updated_at", following_midnight("batch_date")))
+            insert_missing(self.delivered, arrived, days)
 
 
 def run_stream_event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,88 +1,191 @@
 """Streams over raw pull files."""
 
+import logging
+from collections.abc import Callable, Mapping
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.actions import cached, concurrently
 from footfall.functions.keys import has_key
-from footfall.operators.counting import active_users
-from footfall.operators.upsert import insert_missing, upsert_periods
+from footfall.functions.times import day_of, instant, pull_time_of
+from footfall.operators.dedup import latest_per_key
+from footfall.operators.lookup import broadcast_if_few
+from footfall.operators.upsert import insert_missing, upsert, upsert_periods
+from footfall.plans.gate import CheckFailed, Gate
 from footfall.plans.ingest import stage_files
-from footfall.schemas import EVENT_DATE, EVENT_MONTH, USER, USER_COUNT, USER_DAY
+from footfall.plans.metrics import admissible_time, restate_days
+from footfall.schemas import EVENT_DATE, EVENT_KEY, EVENT_MONTH, USER, USER_COUNT
+from footfall.scratch import materialized, new_folder
 from footfall.session import tuned_for_small_files
-from footfall.sources.extracts import with_periods
-from footfall.sources.pull_files import read_empty_files
+from footfall.sources.extracts import with_batch_date, with_periods
+from footfall.sources.pull_files import Folders, read_empty_files
 from footfall.sources.raw_records import classify_files, parse_files, records_of, skipped_of, unusable_of
-from footfall.sources.tables import Layout
+from footfall.sources.run_log import Run
+from footfall.sources.tables import Layout, Period, Table
 from footfall.sources.warehouse import MONTH_OF_DATE, YEAR_OF_MONTH, Warehouse, stack_metrics
 from footfall.streaming.job import StreamJob
 from footfall.streaming.replay import replay_raw_files
-from footfall.streaming.state import Ledger
+from footfall.streaming.state import KeySet, State
 
 LIVE_DAU = Layout("live_dau", T.StructType([EVENT_DATE, USER_COUNT]), ("event_date",), (MONTH_OF_DATE,))
 LIVE_MAU = Layout("live_mau", T.StructType([EVENT_MONTH, USER_COUNT]), ("event_month",), (YEAR_OF_MONTH,))
 
+_log = logging.getLogger(__name__)
+
+
+def _empty_files(spark: SparkSession, raw: str, folders: Folders) -> DataFrame:
+    return skipped_of(classify_files(read_empty_files(spark, raw, folders)))
+
+
+def quarantine_empty_files(warehouse: Warehouse, raw: str, folders: Folders = None) -> None:
+    """Set aside the pull files of zero bytes, in all folders or the given ones. A stream passes over them."""
+    with tuned_for_small_files(warehouse.spark), cached(_empty_files(warehouse.spark, raw, folders)) as empty:
+        if days := warehouse.quarantined_files.days_of(empty):
+            insert_missing(warehouse.quarantined_files, empty, days)
+
+
+class RawStreamJob(StreamJob):
+    """A job over raw files. If it knows their location, ``raw``, each delivery also finds its folders' empty files."""
+
+    def __init__(self, warehouse: Warehouse, raw: str | None = None, *states: State):
+        super().__init__(warehouse, *states)
+        self.raw = raw
+
+    def with_records(self, batch: DataFrame, use: Callable[[DataFrame, list[str]], None]) -> None:
+        """Parse a delivery, and ``use`` its records and pull days while what is unusable goes to quarantine."""
+        warehouse = self.warehouse
+        with cached(parse_files(batch, warehouse.user_id)) as parsed:
+            days, records, skipped = warehouse.staging.days_of(parsed), records_of(parsed), skipped_of(parsed)
+
+            def quarantine_files() -> None:
+                unreadable = skipped.union(_empty_files(self.spark, self.raw, days)) if self.raw else skipped
+                insert_missing(warehouse.quarantined_files, unreadable, days)
+
+            if days:
+                quarantine_records = partial(insert_missing, warehouse.rejected_records, unusable_of(records), days)
+                concurrently(self.spark, quarantine_files, quarantine_records, partial(use, records, days))
+
 
-class IngestStream(StreamJob):
+class IngestStream(RawStreamJob):
     """Stages the cleaned records of raw files as they appear, in the same tables as the batch ingest."""
 
     name = "ingest"
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
-        stage_files(self.warehouse, batch)
+        days = stage_files(self.warehouse, batch)
+        if self.raw:
+            quarantine_empty_files(self.warehouse, self.raw, days)
 
 
-class ActiveUserStream(StreamJob):
-    """Keeps daily and monthly active users current straight from raw files, however late a record is."""
+class ActiveUserStream(RawStreamJob):
+    """Keeps daily and monthly active users current straight from raw files, however late a record is.
+
+    It stores each user once per day and once per month, so a period's count is its number of rows.
+    """
 
     name = "active_users"
 
-    def __init__(self, warehouse: Warehouse):
-        self.user_days = Ledger(warehouse, "live_user_days", [EVENT_DATE, USER], USER_DAY, MONTH_OF_DATE)
+    def __init__(self, warehouse: Warehouse, raw: str | None = None):
+        month = Period("month", "month", "event_month")
+        self.user_days = KeySet(warehouse, "live_user_days", [EVENT_DATE, USER], MONTH_OF_DATE)
+        self.user_months = KeySet(warehouse, "live_user_months", [EVENT_MONTH, USER], month)
         self.dau = warehouse.table(LIVE_DAU)
         self.mau = warehouse.table(LIVE_MAU)
-        super().__init__(warehouse, self.user_days)
+        super().__init__(warehouse, raw, self.user_days, self.user_months)
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
-        with cached(parse_files(batch, self.warehouse.user_id)) as parsed:
-            pull_days = self.warehouse.quarantined_files.days_of(parsed)
-            records = records_of(parsed)
-            concurrently(
-                self.spark,
-                lambda: insert_missing(self.warehouse.quarantined_files, skipped_of(parsed), pull_days),
-                lambda: insert_missing(self.warehouse.rejected_records, unusable_of(records), pull_days),
-                lambda: self._count(with_periods(records.where(has_key())), delivery),
-            )
+        self.with_records(batch, lambda records, _: self._count(with_periods(records.where(has_key()))))
 
     def metrics(self) -> DataFrame:
         """Both tables as one: grain, period, cnt."""
         return stack_metrics(self.dau.rows(), self.mau.rows())
 
-    def _count(self, activity: DataFrame, delivery: int) -> None:
-        days = self.user_days.record(activity, delivery)
+    def _count(self, activity: DataFrame) -> None:
+        def update(users: KeySet, counts: Table, periods: set[str]) -> None:
+            insert_missing(users, activity.select(*users.layout.key).distinct(), periods)
+            upsert_periods(counts, users.read_days(periods).groupBy(*counts.layout.key).agg(F.count("*").alias("cnt")))
+
+        days = self.user_days.days_of(activity)
         concurrently(
             self.spark,
-            lambda: upsert_periods(self.dau, active_users(self.user_days.read_days(days), "event_date")),
-            lambda: upsert_periods(self.mau, active_users(self.user_days.read_partitions_of(days), "event_month")),
+            partial(update, self.user_days, self.dau, set(days)),
+            partial(update, self.user_months, self.mau, set(map(MONTH_OF_DATE.first_day, days))),
         )
 
 
-def quarantine_empty_files(warehouse: Warehouse, raw: str) -> None:
-    """Set aside the pull files of zero bytes, which a stream passes over without a row."""
-    with tuned_for_small_files(warehouse.spark), cached(read_empty_files(warehouse.spark, raw)) as empty:
-        insert_missing(warehouse.quarantined_files, skipped_of(classify_files(empty)))
+class RawToMetricsStream(RawStreamJob):
+    """Keeps the event table and the daily and monthly tables of the daily job current straight from raw files.
+
+    A key's row is the first of its latest pull day. A stored row's ``file`` names its pull day, so the job
+    needs no state of its own. With ``severities``, as for a ``Gate``, a failed check holds back a
+    delivery's metrics, and the next delivery that passes restates them too.
+    """
+
+    name = "raw_to_metrics"
+
+    def __init__(self, warehouse: Warehouse, raw: str | None = None, severities: Mapping[str, str] | None = None):
+        super().__init__(warehouse, raw)
+        self.severities = severities
+        self._counted_version = warehouse.note("stream_counted_version")
+
+    def apply(self, batch: DataFrame, delivery: int) -> None:
+        self.warehouse.create()
+        self.with_records(batch, self._load)
+
+    def events_with_counts(self) -> DataFrame:
+        """The stored events, each with the stored ``dau`` of its day and ``mau`` of its month."""
+        return (
+            self.warehouse.events.read()
+            .join(self.warehouse.dau.read().selectExpr("event_date", "cnt AS dau"), "event_date", "left")
+            .join(self.warehouse.mau.read().selectExpr("event_month", "cnt AS mau"), "event_month", "left")
+            .select(*EVENT_KEY, "event", "uuid", "file", "dl_updated_at", "dau", "mau")
+        )
+
+    def _load(self, records: DataFrame, pull_days: list[str]) -> None:
+        events = self.warehouse.events
+        events.restore()
+        self._counted_version.write(self._counted_version.read(events.version()))
+        run_time = admissible_time(self.warehouse, Run.scheduled(date.fromisoformat(pull_days[-1])).run_time)
+        with materialized(latest_per_key(with_batch_date(records)), "delivery") as arrived:
+            keys = broadcast_if_few(arrived.select(*EVENT_KEY))
+            stored = events.read_days(events.days_of(arrived)).join(keys, list(EVENT_KEY), "left_semi")
+            rivals = stored.withColumn("batch_date", day_of(pull_time_of("file"))).select(arrived.columns)
+            news = latest_per_key(arrived.union(rivals)).subtract(rivals)
+            upsert(events, news.withColumn("dl_updated_at", instant(run_time)))
+
+        gate = None if self.severities is None else Gate(self.warehouse, self.severities)
+        try:
+            if gate:
+                gate.check_keys(records, run_time)
+                gate.check_freshness(run_time)
+            restate_days(self.warehouse, events.days_changed_since(self._counted_version.read()), run_time, gate)
+            self._counted_version.write(events.version())
+        except CheckFailed as failure:
+            _log.error("metrics held back: %s", failure)
+
+
+def _replayed(job: type[RawStreamJob], spark: SparkSession, data_dir: str) -> RawStreamJob:
+    """A job on a new warehouse, after all of an extract's raw files."""
+    started = job(Warehouse.in_scratch(spark), new_folder(spark, "raw").uri)
+    replay_raw_files(started, data_dir, started.raw)
+    return started
 
 
 def run_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream an extract's raw files into staging, and list the staged records."""
-    warehouse = Warehouse.in_scratch(spark)
-    quarantine_empty_files(warehouse, replay_raw_files(IngestStream(warehouse), data_dir))
-    staged = warehouse.staging.read()
+    staged = _replayed(IngestStream, spark, data_dir).warehouse.staging.read()
     return staged.select("path", "position", "batch_start", "distinct_id", "event_time", "event", "uuid")
 
 
 def run_stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream an extract's raw files into daily and monthly active users, and return both tables."""
-    job = ActiveUserStream(Warehouse.in_scratch(spark))
-    quarantine_empty_files(job.warehouse, replay_raw_files(job, data_dir))
-    return job.metrics()
+    return _replayed(ActiveUserStream, spark, data_dir).metrics()
+
+
+def run_stream_raw_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream an extract's raw files into new tables, and list the stored events with their day's and month's counts."""
+    return _replayed(RawToMetricsStream, spark, data_dir).events_with_counts()

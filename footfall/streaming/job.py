@@ -19,7 +19,7 @@ from footfall.session import tuned_for_small_files
 from footfall.sources.extracts import with_batch_date, with_periods
 from footfall.sources.pull_files import FILE_STREAM_OPTIONS
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming.state import Ledger
+from footfall.streaming.state import State
 
 DELIVERIES_PER_COMPACTION = 100
 
@@ -29,20 +29,21 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
 
-    def __init__(self, warehouse: Warehouse, *ledgers: Ledger):
+    def __init__(self, warehouse: Warehouse, *states: State):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self._ledgers = ledgers
+        self._states = states
 
     @abstractmethod
     def apply(self, batch: DataFrame, delivery: int) -> None:
         """Bring the tables up to date with one delivery."""
 
     def deliver(self, batch: DataFrame, delivery: int) -> None:
-        """Apply a delivery. Now and then the ledgers are compacted first, so that their files stay few."""
-        if delivery and delivery % DELIVERIES_PER_COMPACTION == 0:
-            for ledger in self._ledgers:
-                ledger.compact(since=delivery - DELIVERIES_PER_COMPACTION)
+        """Apply a delivery. Now and then the job's state is compacted first, so that its files stay few."""
+        for state in self._states:
+            state.restore()
+            if delivery and delivery % DELIVERIES_PER_COMPACTION == 0:
+                state.compact(since=delivery - DELIVERIES_PER_COMPACTION)
         self.apply(batch, delivery)
 
     def start(self, source: DataFrame, interval: timedelta | None = None) -> StreamingQuery:

@@ -109,6 +109,7 @@ class DayCloseStream(StreamJob):
         super().__init__(warehouse, self.tallies, self.batches)
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
+        self.days.restore()
         rows, is_in_time = batch.where(has_key()), F.col("batch_start") < _closing_time()
         tallies = rows.groupBy("event_date", F.when(is_in_time, F.col("distinct_id")).alias("distinct_id"))
         touched, *_ = concurrently(

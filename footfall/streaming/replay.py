@@ -6,7 +6,7 @@ The job is stopped after every delivery and restarted from its saved progress fo
 from footfall.actions import calendar_values
 from footfall.scratch import new_folder
 from footfall.sources.extracts import read_extract, read_staged
-from footfall.sources.pull_files import new_raw_location, pull_folder, pull_time, stream_pull_files, write_pull_files
+from footfall.sources.pull_files import pull_folder, pull_time, stream_pull_files, write_pull_files
 from footfall.streaming.job import StreamJob, stream_staged_rows
 
 
@@ -27,11 +27,9 @@ def replay_staged_rows(job: StreamJob, data_dir: str, deliveries: int = 3) -> No
         job.drain(source)
 
 
-def replay_raw_files(job: StreamJob, data_dir: str, deliveries: int = 2) -> str:
-    """Deliver an extract's raw files to ``job``, some dated folders at a time, and return their location."""
-    files, raw = read_extract(job.spark, data_dir, "pull_files"), new_raw_location(job.spark)
-    source = stream_pull_files(job.spark, raw)
+def replay_raw_files(job: StreamJob, data_dir: str, raw: str, deliveries: int = 2) -> None:
+    """Deliver an extract's raw files to ``job`` through the empty folder ``raw``, some dated folders at a time."""
+    files, source = read_extract(job.spark, data_dir, "pull_files"), stream_pull_files(job.spark, raw)
     for folders in _split(calendar_values(files.where(pull_time().isNotNull()), pull_folder()), deliveries):
         write_pull_files(files.where(pull_folder().between(folders[0], folders[-1])), raw)
         job.drain(source)
-    return raw

@@ -1,18 +1,45 @@
-"""The two kinds of table in which a streaming job remembers its deliveries."""
+"""The kinds of table in which a streaming job remembers its deliveries."""
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.actions import concurrently
-from footfall.operators.upsert import restore_stranded
+from footfall.actions import calendar_values, concurrently
 from footfall.schemas import required
 from footfall.sources.tables import Layout, Period, Table
 from footfall.sources.warehouse import Warehouse
 
 _DELIVERY = required("delivery", T.LongType())
+_SMALL_BYTES = 8 << 20
+
+
+class State(Protocol):
+    """A table that deliveries add small files to."""
+
+    def restore(self) -> None:
+        """Make up for a compaction that was killed."""
+
+    def compact(self, since: int) -> None:
+        """Merge the files that were added from delivery ``since`` on."""
+
+
+class KeySet(Table):
+    """Keys that are each stored once, however often they are delivered. They are added by ``insert_missing``."""
+
+    def __init__(self, warehouse: Warehouse, name: str, columns: Sequence[T.StructField], *by: Period):
+        schema = T.StructType(list(columns))
+        layout = Layout(name, schema, key=tuple(schema.names), partitions=by, cluster_by=(by[0].source,))
+        super().__init__(warehouse.spark, warehouse.root, layout)
+
+    def compact(self, since: int) -> None:
+        """Rewrite the partitions that have several small files."""
+        small = self.read().withColumn("file", F.input_file_name()).where(F.input_file_block_length() < _SMALL_BYTES)
+        partitions = small.groupBy(self.layout.partition_columns[-1]).agg(F.count_distinct("file").alias("files"))
+        days = calendar_values(partitions.where("files > 1"), self.layout.partition_columns[-1])
+        self.replace_partitions(self.read_partitions_of(days))
 
 
 class Ledger(Table):
@@ -35,7 +62,6 @@ class Ledger(Table):
 
     def compact(self, since: int) -> None:
         """Merge the small files, and drop the repeats, of the partitions added to from delivery ``since`` on."""
-        restore_stranded(self)
         days = self.days_of(self.read().where(F.col("delivery") >= since))
         self.replace_partitions(self.read_partitions_of(days).distinct())
 
@@ -49,4 +75,5 @@ class SideTable(Table):
 
     def record(self, rows: DataFrame, delivery: int) -> None:
         """Store the rows of a delivery."""
+        self.restore()
         self.replace_partitions(rows.withColumn("delivery", F.lit(delivery)))

@@ -7,23 +7,18 @@ from pyspark.sql import types as T
 from footfall.functions.keys import has_key
 from footfall.functions.times import day_of
 from footfall.operators.sessions import SESSION_GAP, join_pieces, session_pieces
-from footfall.operators.upsert import restore_stranded
 from footfall.schemas import EVENT_DATE, EVENT_KEY, EVENT_TIME, USER, USER_DAY, counts, instants, optional, required
-from footfall.sources.tables import Layout
-from footfall.sources.warehouse import MONTH_OF_DATE, Warehouse
+from footfall.sources.tables import Layout, Table
+from footfall.sources.warehouse import DAY_OF_DATE, MONTH_OF_DATE, Warehouse
 from footfall.streaming.job import StreamJob
 from footfall.streaming.replay import replay_staged_rows
 from footfall.streaming.state import Ledger
 
-# Only the buckets of a delivery's users are rewritten. This must not change for an existing table.
-USER_BUCKETS = 16
-
 DAILY_SESSIONS = Layout(
     "daily_sessions",
     T.StructType([EVENT_DATE, USER, *instants("session_start", "session_end"), *counts("events")]),
     key=USER_DAY,
-    partitions=(MONTH_OF_DATE,),
-    cluster_by=("event_date",),
+    partitions=(MONTH_OF_DATE, DAY_OF_DATE),
 )
 USER_STATE = Layout(
     "user_state",
@@ -36,11 +31,11 @@ USER_STATE = Layout(
             optional("last_event_time", T.TimestampNTZType()),
             optional("last_country", T.StringType()),
             optional("last_country_time", T.TimestampNTZType()),
-            required("bucket", T.IntegerType()),
+            required("part", T.IntegerType()),
         ]
     ),
-    key=("distinct_id",),
-    partitions=("bucket",),
+    # All rows are in one partition, because only a partition can be replaced by rows that were read from it.
+    partitions=("part",),
     cluster_by=("distinct_id",),
 )
 
@@ -48,8 +43,8 @@ USER_STATE = Layout(
 class SessionStream(StreamJob):
     """Keeps every user's visits, extending and joining them when late events fill a gap.
 
-    Visits are stored cut at midnight. A delivery thus replaces just the visits of the user-days it
-    touches, even for an account that has been online for months.
+    Visits are stored cut at midnight. A delivery thus recomputes just the user-days it touches and
+    rewrites just their days, even for an account that has been online for months.
     """
 
     name = "sessions"
@@ -60,7 +55,7 @@ class SessionStream(StreamJob):
         super().__init__(warehouse, self.events)
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
-        restore_stranded(self.daily_sessions)
+        self.daily_sessions.restore()
         rows, user_day = batch.where(has_key()), list(USER_DAY)
         days, touched = self.events.record(rows, delivery), rows.select(user_day).distinct()
         events = self.events.read_days(days).select("event_date", *EVENT_KEY).distinct()
@@ -84,20 +79,47 @@ def _latest(value: str) -> list[Column]:
     return [latest.alias(value), F.max(time).alias(f"{value}_time")]
 
 
-class UserStateStream(StreamJob):
-    """Keeps one row per user with the first and last activity and the last known country.
+def _merged(states: DataFrame) -> DataFrame:
+    """One row per user from any number. It consists of minima, maxima and a set, so order and repeats don't matter."""
+    return states.groupBy("distinct_id").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("active_dates")))).alias("active_dates"),
+        *_latest("last_event"),
+        *_latest("last_country"),
+        F.lit(0).alias("part"),
+    )
 
-    A row is merged from minima, maxima and a set of dates, so order and repeats can't change it.
-    """
+
+class UserTable(Table):
+    """The users' rows. An upsert appends a row per user that readers merge in, so it costs only what it brings."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root, USER_STATE)
+
+    def upsert(self, states: DataFrame) -> None:
+        """Merge what is newly known about some users into their rows."""
+        self.append(_merged(states), rebalance=False)
+
+    def current(self) -> DataFrame:
+        """One row per user."""
+        return _merged(self.read())
+
+    def compact(self, since: int) -> None:
+        """Store just one row per user again."""
+        self.replace_partitions(self.current(), rebalance=False)
+
+
+class UserStateStream(StreamJob):
+    """Keeps one row per user with the first and last activity and the last known country."""
 
     name = "user_state"
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.state = warehouse.table(USER_STATE)
+        self.state = UserTable(warehouse)
+        super().__init__(warehouse, self.state)
 
     def apply(self, batch: DataFrame, delivery: int) -> None:
-        restore_stranded(self.state)
         news = batch.where(has_key()).selectExpr(
             "distinct_id",
             "event_time AS first_time",
@@ -107,25 +129,12 @@ class UserStateStream(StreamJob):
             "event_time AS last_event_time",
             "geoip_country_code AS last_country",
             "event_time AS last_country_time",
-            f"pmod(hash(distinct_id), {USER_BUCKETS}) AS bucket",
-        )
-        buckets = [row.bucket for row in news.select("bucket").distinct().collect()]
-        merged = (
-            news.unionByName(self.state.read().where(F.col("bucket").isin(buckets)))
-            .groupBy("distinct_id", "bucket")
-            .agg(
-                F.min("first_time").alias("first_time"),
-                F.max("last_time").alias("last_time"),
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set("active_dates")))).alias("active_dates"),
-                *_latest("last_event"),
-                *_latest("last_country"),
-            )
         )
-        self.state.replace_partitions(merged)
+        self.state.upsert(news)
 
     def users(self) -> DataFrame:
         """The current row of every user."""
-        return self.state.read().selectExpr(
+        return self.state.current().selectExpr(
             "distinct_id", "first_time", "last_time", "size(active_dates) AS active_days", "last_event", "last_country"
         )
 

@@ -142,6 +142,15 @@ def _pull_files(rng: random.Random) -> list[dict]:
     return [{"path": path, "content": content} for path, content in files.items()]
 
 
+def _late_files(rng: random.Random, known: list[dict]) -> list[dict]:
+    others, arrivals = _pull_files(rng), ["2022-12-01", "2022-12-01 12:00", "2022-12-02", "2022-12-02 23:59"]
+    return [
+        {"path": file["path"], "arrived_at": at(arrival), "content": rng.choice([file, rng.choice(others)])["content"]}
+        for file in {file["path"]: file for file in rng.sample(known + others, 20)}.values()
+        for arrival in rng.sample(arrivals, rng.randint(1, 3))
+    ]
+
+
 def _metrics(rng: random.Random, period: str, periods: list[date], newest: str) -> list[dict]:
     counts, stamps = [None, 0, -1, 2, 9], [at("2022-10-05"), at(newest)]
     rows = [{period: day, "cnt": rng.choice(counts), "dl_updated_at": rng.choice(stamps)} for day in periods]
@@ -154,7 +163,7 @@ def awkward_tables(seed: int, newest_daily_stamp: str = "2022-11-24 06:30") -> d
     events = _events(rng)
     staged = _staged(rng, events)
     every_other_day = [date(2022, 9, 1) + 2 * number * DAY for number in range(45)]
-    return {
+    tables = {
         "event_data": events,
         "staged_events": staged,
         "staged_files": _staged_files(rng, staged),
@@ -162,3 +171,4 @@ def awkward_tables(seed: int, newest_daily_stamp: str = "2022-11-24 06:30") -> d
         "dau_stored": _metrics(rng, "event_date", every_other_day, newest_daily_stamp),
         "mau_stored": _metrics(rng, "event_month", [date(2022, month, 1) for month in range(4, 11)], "2022-11-24"),
     }
+    return tables | {"late_files": _late_files(rng, tables["pull_files"])}

@@ -67,6 +67,15 @@ def test_full_ids_keep_apart_what_four_digits_merge(warehouse, footfall, tmp_pat
     assert warehouse.dau.read_days(["2022-10-01"]).first().cnt == users
 
 
+def test_checks_fail_the_command_only_when_asked_to(footfall):
+    footfall("check")
+    with pytest.raises(SystemExit, match="1 of the checks failed"):
+        footfall("check --gate")
+    with pytest.raises(SystemExit, match="freshness"):
+        footfall("run-day --day 2022-10-01 --gate")
+    footfall("run-day --day 2022-10-01 --gate --warn freshness")
+
+
 def test_a_report_says_which_option_it_lacks(footfall):
     with pytest.raises(SystemExit, match="pull_gaps needs --raw"):
         footfall("report pull_gaps")

@@ -6,7 +6,7 @@ import pytest
 
 from footfall.actions import concurrently
 from footfall.audits import events, lateness, quality, raw_files, raw_ids, staging
-from footfall.plans import daily, dashboard, drills, ingest, load, metrics, setup, user_days
+from footfall.plans import daily, dashboard, drills, erasure, ingest, load, metrics, setup, user_days
 from footfall.reports import active_users, activities, identities, places, retention, visits
 from footfall.sources import raw_records, staged_csv
 from footfall.streaming import late_events, users, windows
@@ -22,6 +22,10 @@ QUERIES = {
     "create_tables": setup.run_create_tables,
     "ingest_hour": ingest.run_ingest_hour,
     "ingest_catchup": ingest.run_ingest_catchup,
+    "late_file_reload": drills.run_late_file_reload,
+    "atomic_event_merge": drills.run_stopped_merge,
+    "gated_load": drills.run_gated_load,
+    "account_erasure": erasure.run_account_erasure,
     "load_day": load.run_load_day,
     "dau_refresh": metrics.run_dau_refresh,
     "mau_refresh": metrics.run_mau_refresh,

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from footfall import schemas
+from footfall.functions.ids import hashed_user_id
 from footfall.plans.daily import catch_up, open_runs, process_day, raw_to_metrics
+from footfall.plans.gate import CHECK_RESULTS, CheckFailed, Gate
 from footfall.plans.load import load_day
 from footfall.plans.metrics import rebuild_metrics
 from footfall.plans.user_days import add_staged_rows, build_user_days
@@ -87,6 +89,15 @@ def test_the_rollup_takes_in_a_load_that_no_refresh_followed(warehouse, staged):
     assert_rows(warehouse.metrics(), SENTINELS + [row for row in AFTER_BOTH if row[-1] == SECOND.run_time])
 
 
+def test_the_rollup_takes_in_rows_with_a_stamp_older_than_its_newest(spark, warehouse, staged):
+    warehouse.create()
+    build_user_days(warehouse.user_days, warehouse.events.read())
+    run(warehouse, staged, FIRST)
+    warehouse.events.append(event_frame(spark, [event(9, "2022-09-01")]))
+    run(warehouse, staged, SECOND)
+    assert warehouse.mau.read_days(["2022-09-01"]).first().cnt == 4
+
+
 def test_a_retry_changes_nothing(warehouse, staged):
     warehouse.create()
     tables = [warehouse.events, warehouse.dau, warehouse.mau, warehouse.rejected_rows]
@@ -116,7 +127,7 @@ def test_a_table_without_sentinel_admits_no_run_until_it_is_rebuilt(warehouse, s
 def test_a_failed_merge_writes_no_metrics_and_is_redone_with_its_own_run_time(warehouse, staged):
     warehouse.create()
     late_run = Run(FIRST.batch_day, at("2022-10-01 06:30:00.25"))
-    with failing_once(warehouse.events, "append"):
+    with failing_once(warehouse.events, "publish"):
         run(warehouse, staged, late_run)
     assert_rows(warehouse.metrics(), SENTINELS)
     catch_up(Warehouse(warehouse.spark, warehouse.root), TableFeed(staged), last_day=FIRST.batch_day)
@@ -198,6 +209,60 @@ def test_raw_files_become_metrics_and_a_rerun_leaves_them_alone(warehouse, tmp_p
     assert data_files(warehouse.root) == before
 
 
+def test_late_and_repaired_files_reach_the_metrics_on_the_next_ordinary_run(warehouse, tmp_path):
+    raw, days = tmp_path / "raw", (date(2022, 10, 1), date(2022, 10, 2))
+    write_pull(raw, "2022-10-01 08:00", [record("1", "2022-10-01T07:00:00Z"), record("1", "2022-09-30T07:00:00Z")])
+    # A made-up pull that was caught half-written.
+    write_pull(raw, "2022-10-01 09:00", '[{"distinct_id": "2", "time')
+    raw_to_metrics(warehouse, str(raw), *days)
+    for pulled, user in [("2022-10-01 09:00", "2"), ("2022-10-01 23:59:30", "3"), ("2022-10-02 08:00", "4")]:
+        write_pull(raw, pulled, [record(user, "2022-10-01T07:00:00Z")])
+
+    outcome = raw_to_metrics(warehouse, str(raw), *days)
+    assert (outcome.keys.inserted, outcome.keys.updated, outcome.days) == (3, 0, ["2022-10-01"])
+    restated = [(grain, days[0], 4, at("2022-10-03")) for grain in ("day", "month")]
+    assert_rows(warehouse.metrics().where("period = '2022-10-01'"), restated)
+    before = data_files(warehouse.root), warehouse.run_log.read()
+    raw_to_metrics(warehouse, str(raw), *days)
+    assert (data_files(warehouse.root), warehouse.run_log.read()) == before
+
+
+def test_a_day_that_gains_rows_is_loaded_again_at_a_time_that_the_guard_admits(warehouse, staged):
+    warehouse.create()
+    catch_up(warehouse, TableFeed(staged.where("distinct_id <> 2")))
+    assert open_runs(warehouse, TableFeed(staged)) == {Run(FIRST.batch_day, SECOND.run_time): None}
+    catch_up(warehouse, TableFeed(staged))
+    assert_rows(warehouse.metrics(), SENTINELS + [(*row[:3], SECOND.run_time) for row in AFTER_BOTH])
+
+
+def test_a_warehouse_refuses_another_id_rule(warehouse, tmp_path):
+    assert warehouse.user_id
+    with pytest.raises(ValueError, match="short_user_id, not hashed_user_id"):
+        raw_to_metrics(Warehouse(warehouse.spark, warehouse.root, hashed_user_id), str(tmp_path))
+
+
+def test_failed_checks_hold_back_what_lies_behind_them(spark, warehouse, staged):
+    impossible = {"event_month": date(2022, 8, 1), "cnt": 0, "dl_updated_at": at("2022-09-01")}
+    warehouse.mau.create(frame(spark, [impossible], schemas.MAU))
+    warehouse.create()
+    before = rows_of(warehouse.metrics())
+
+    def attempt(*warnings):
+        gate = Gate(warehouse, dict.fromkeys(warnings, "warn"))
+        catch_up(warehouse, TableFeed(staged), last_day=FIRST.batch_day, gate=gate)
+
+    for warnings, failed, events in [((), "keys", 0), (("keys",), "counts", 3)]:
+        with pytest.raises(CheckFailed, match=failed):
+            attempt(*warnings)
+        assert (warehouse.events.read().count(), rows_of(warehouse.metrics())) == (events, before)
+    attempt("counts")
+    assert_rows(warehouse.metrics(), before + AFTER_FIRST)
+    assert_rows(
+        warehouse.table(CHECK_RESULTS).read().where("status <> 'pass'").select("attempt", "check_name", "status"),
+        [(1, "keys", "error"), (2, "keys", "warn"), (2, "counts", "error"), (3, "counts", "warn")],
+    )
+
+
 def test_adding_a_batch_day_to_the_rollup_twice_changes_nothing(spark, warehouse, staged):
     table = warehouse.user_days
     build_user_days(table, event_frame(spark, [event(1, "2022-09-22 07:00")]))

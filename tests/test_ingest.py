@@ -2,11 +2,13 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from footfall.audits.raw_files import quarantine_files
 from footfall.plans.ingest import StagedBatch, hourly_report, ingest_interval, ingest_pending
+from footfall.sources import pull_files
 from footfall.sources.feeds import CsvFeed
 from footfall.sources.pull_files import read_pull_files
 from tests.builders import at, data_files, pull_path, record, write_pull
@@ -97,6 +99,16 @@ def test_catching_up_again_takes_only_files_that_have_appeared_since(warehouse,
     assert_rows(hourly_report(warehouse), [(at("2022-10-31 22:00"), 2, 0, 2, 0, 1, 1), *HOURS[1:]])
 
 
+def test_what_is_listed_for_an_hour_does_not_grow_with_history(warehouse, raw):
+    for day in range(1, 20):
+        write_pull(Path(raw), f"2022-09-{day:02}", [record("1", None)])
+    with patch.object(pull_files, "indexed_files", wraps=pull_files.indexed_files) as listing:
+        ingest_pending(warehouse, raw, at("2022-10-31 23:00"), at("2022-11-01"))
+    assert [len(call.args[0].inputFiles()) for call in listing.call_args_list] == [len(PULLS)]
+    ingest_pending(warehouse, raw)
+    assert len(warehouse.staging.read_days(["2022-09-05"]).inputFiles()) == 1
+
+
 def test_quarantining_twice_keeps_one_unchanged_copy_of_each_bad_file(spark, warehouse, raw):
     for _ in range(2):
         quarantine_files(warehouse, read_pull_files(spark, raw))

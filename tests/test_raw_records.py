@@ -42,6 +42,27 @@ def test_an_id_is_its_first_four_ascii_digits(spark):
     assert parsed(spark, [record(raw, None) for raw in ids], "distinct_id") == [(user,) for user in ids.values()]
 
 
+def test_numbers_stay_as_written_in_every_value_whatever_else_the_file_holds(spark):
+    members = {
+        '"event":1.50': ("event", "1.50"),
+        '"uuid" : 1e3': ("uuid", "1e3"),
+        '"distinct_id$":1e3': ("distinct_id", 13),
+        '"$geoip_city_name":-0': ("geoip_city_name", "-0"),
+        '"elements$":"[]"': ("elements", '"[]"'),
+        '"elements":[1e400]': ("elements", "[1e400]"),
+        '"elements":{"geoip_latitude":0.1234567890123456789}': ("elements", '{"geoip_latitude":0.1234567890123456789}'),
+        '"elements":["2.50", " \\u0022 b", 2.50]': ("elements", '["2.50"," \\" b",2.50]'),
+    }
+    records = parse_records(files_of(spark, *(f"{{{member}}}" for member in members))).orderBy("path").collect()
+    assert [(name, row[name]) for row, (name, _) in zip(records, members.values(), strict=True)] == [*members.values()]
+
+
+def test_valid_files_beyond_the_parsers_usual_limits_are_read(spark):
+    values = ['"' + "x" * 21_000_000 + '"', "7" * 5000, "[" * 900 + "]" * 900]
+    files = files_of(spark, *(f'[{{"flags": {value}}}, {{"distinct_id": "1"}}]' for value in values))
+    assert_rows(classify_files(files).select("status", F.size("objects")), [("ok", 2)] * len(values))
+
+
 def test_numbers_stay_as_written(spark):
     numbers = ["1.50", "1e3", "-0", "12E+2", "123456789012345678901234567890", "0.000000001"]
     for spacing in (":", " : ", ":\n"):
@@ -120,6 +141,6 @@ def test_folders_and_archives_hold_the_same_files(spark, tmp_path):
 
     expected = [(pull_path(pulled), content) for pulled, content in contents.items()]
     for location in (archive, str(unpacked)):
-        assert_rows(read_pull_files(spark, location), expected)
-        assert_rows(read_pull_files(spark, location, ["2022-10-02", "2022-10-03"]), expected[2:])
+        assert_rows(read_pull_files(spark, location).drop("version"), expected)
+        assert_rows(read_pull_files(spark, location, ["2022-10-02", "2022-10-03"]).drop("version"), expected[2:])
         assert_rows(read_pull_files(spark, location, []), [])

@@ -1,5 +1,6 @@
 """What keeps the jobs fast on large data: pruned scans, and shuffles that a hot key doesn't tilt."""
 
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from footfall.audits import events as event_audits
 from footfall.functions.times import is_among
 from footfall.models.automation import account_signals
 from footfall.models.next_activity import next_activity
+from footfall.operators.cooccurrence import cooccurrence
 from footfall.plans.compaction import append_by_load
 from footfall.reports import active_users, activities, places, retention, visits
 from footfall.scratch import CHECKPOINT_SETTING, materialized, shared_root
@@ -104,6 +106,15 @@ def test_a_key_sent_over_and_over_does_not_tilt_the_dedup(skewed, audit):
     assert_even_shuffles(audit(staged))
 
 
+def test_one_very_wide_group_is_paired_by_many_tasks_without_python(spark):
+    pairs = cooccurrence(spark.range(2000).selectExpr("0 AS user", "string(id) AS name"), ["user"], "name")
+    operators = list(executed_operators(pairs))
+    assert not [operator for operator in operators if re.search("Python|Arrow|Pandas", operator.nodeName())]
+    stages = [operator for operator in operators if operator.nodeName() == "ShuffleQueryStage"]
+    (dealing,) = [stage for stage in stages if "RoundRobin" in stage.outputPartitioning().toString()]
+    assert all(dealing.mapStats().get().bytesByPartitionId())
+
+
 def test_counting_users_reads_two_columns(spark, sample_extract):
     scan = scan_of(active_users.daily_active_users(read_events(spark, sample_extract)))
     assert list(scan.requiredSchema().fieldNames()) == ["distinct_id", "event_time"]
@@ -119,6 +130,7 @@ def test_a_refresh_skips_other_loads_and_other_days(spark, warehouse):
     one_load = scan_of(warehouse.events.read().where(is_among("load_date", ["2022-10-12"])))
     assert one_load.metrics().apply("numOutputRows").value() == 40
     one_day = scan_of(active_users.daily_active_users(warehouse.events.read_days(["2022-10-03"])))
+    assert len(warehouse.events.read_days(["2022-10-03"]).inputFiles()) == 5
     assert one_day.metrics().apply("numPartitions").value() == 1
     assert list(one_day.requiredSchema().fieldNames()) == ["distinct_id"]
 

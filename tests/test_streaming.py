@@ -10,12 +10,12 @@ from footfall.sources.extracts import read_events, read_extract, read_staged, wi
 from footfall.sources.pull_files import read_pull_files, stream_pull_files, write_pull_files
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.events import EventStream
-from footfall.streaming.ingest import ActiveUserStream, IngestStream, quarantine_empty_files
+from footfall.streaming.ingest import ActiveUserStream, IngestStream, RawToMetricsStream, run_stream_raw_to_metrics
 from footfall.streaming.job import stream_staged_rows
 from footfall.streaming.late_events import DayCloseStream, LateCorrectionStream
 from footfall.streaming.users import SessionStream, UserStateStream
 from footfall.streaming.windows import SlidingUserStream
-from tests.builders import at, record, staged_frame, staged_row, write_pull
+from tests.builders import at, data_files, record, staged_frame, staged_row, write_pull
 from tests.support import assert_matches_sql, assert_rows, failing_once
 
 
@@ -68,6 +68,48 @@ def test_order_and_repeats_do_not_matter_to_active_users(spark, warehouse, awkwa
     assert_matches_sql(rejected, awkward_extract, "raw_rejected_records")
 
 
+def test_order_and_repeats_do_not_matter_from_raw_files_to_metrics(spark, warehouse, awkward_extract):
+    job, files = RawToMetricsStream(warehouse), read_extract(spark, awkward_extract, "pull_files")
+    deliver_scrambled(job, files)
+    assert_matches_sql(job.events_with_counts().drop("dl_updated_at"), awkward_extract, "stream_raw_to_metrics")
+    before = [data_files(table.path) for table in (warehouse.events, warehouse.dau, warehouse.mau)]
+    job.deliver(files, 3)
+    assert [data_files(table.path) for table in (warehouse.events, warehouse.dau, warehouse.mau)] == before
+
+
+@pytest.mark.parametrize("extract", ["sample_extract", "empty_extract"])
+def test_raw_files_become_events_and_metrics_across_a_restart(spark, request, extract):
+    data_dir = request.getfixturevalue(extract)
+    events = run_stream_raw_to_metrics(spark, data_dir)
+    assert_matches_sql(events.dropna(subset="dl_updated_at").drop("dl_updated_at"), data_dir, "stream_raw_to_metrics")
+
+
+def test_metrics_that_a_check_held_back_follow_with_the_next_good_delivery(spark, warehouse, tmp_path):
+    job = RawToMetricsStream(warehouse, severities={})
+    write_pull(tmp_path, "2022-10-01", [record("1", "2022-10-01T00:00:00Z"), record("2", None)])
+    write_pull(tmp_path, "2022-10-02", [record("1", "2022-10-02T00:00:00Z")])
+    for delivery, days in enumerate([0, 2]):
+        job.deliver(read_pull_files(spark, str(tmp_path), [f"2022-10-0{delivery + 1}"]), delivery)
+        assert warehouse.dau.read().where("cnt = 1").count() == days
+
+
+def test_a_user_day_that_is_sent_again_and_again_is_stored_once(spark, warehouse, tmp_path):
+    job = ActiveUserStream(warehouse)
+    write_pull(tmp_path, "2022-10-01", [record("1", "2022-10-01T00:00:00Z")] * 100)
+    for delivery in range(3):
+        job.deliver(read_pull_files(spark, str(tmp_path)), delivery)
+    assert job.user_days.read().count() == job.user_months.read().count() == 1
+
+
+@pytest.mark.parametrize("stream", [SessionStream, UserStateStream, EventStream])
+def test_a_delivery_of_one_row_leaves_the_files_of_other_days_alone(spark, warehouse, stream):
+    job, rows = stream(warehouse), [staged_row(1, f"2022-10-0{day}", "2022-11-01") for day in (1, 2, 3)]
+    job.deliver(staged_frame(spark, rows), 0)
+    others = {file for file in data_files(warehouse.root) if "2022-10-03" not in file}
+    job.deliver(staged_frame(spark, [staged_row(1, "2022-10-03 00:10", "2022-11-02")]), 1)
+    assert others < data_files(warehouse.root)
+
+
 def test_a_late_event_joins_two_visits_across_midnight(spark, warehouse):
     job = SessionStream(warehouse)
     an_hour_apart = [staged_row(1, time, "2022-11-01") for time in ("2022-10-31 23:20", "2022-11-01 00:20")]
@@ -94,7 +136,7 @@ def test_a_running_ingest_picks_up_new_files_and_sets_bad_ones_aside(spark, ware
     # Made-up broken pulls.
     write_pull(raw, "2022-10-02 00:01", "<html>")
     write_pull(raw, "2022-10-02 00:02", "")
-    query = IngestStream(warehouse).start(stream_pull_files(spark, str(raw)), timedelta(milliseconds=200))
+    query = IngestStream(warehouse, str(raw)).start(stream_pull_files(spark, str(raw)), timedelta(milliseconds=200))
     try:
         query.processAllAvailable()
         write_pull(tmp_path, "2021-01-01", [record("2", None)])
@@ -102,7 +144,6 @@ def test_a_running_ingest_picks_up_new_files_and_sets_bad_ones_aside(spark, ware
         query.processAllAvailable()
     finally:
         query.stop()
-    quarantine_empty_files(warehouse, str(raw))
     assert_rows(warehouse.staging.read().select("distinct_id"), [(1,), (2,)])
     assert_rows(warehouse.quarantined_files.read().select("content"), [("<html>",), ("",)])
 

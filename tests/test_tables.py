@@ -3,6 +3,7 @@
 import shutil
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.operators.upsert import UpsertCounts, insert_missing, upsert, upsert_periods
 from footfall.plans.compaction import append_by_load, compact, run_event_table_compaction
+from footfall.plans.metrics import refresh_metrics
+from footfall.sources.tables import IncompleteTable
 from footfall.sources.warehouse import DAU, SENTINEL_ROW
 from tests.builders import at, data_files, event, event_frame, frame
-from tests.support import assert_rows, query_extract, rows_of
+from tests.support import assert_rows, failing_once, query_extract, rows_of
 
 STORED = [event(user, f"2022-10-0{day} 12:00", "old", uuid="u") for user in (1, 2, 3) for day in (1, 2, 3, 4)]
 
@@ -53,16 +56,32 @@ def test_upsert_replaces_whole_rows_and_rewrites_only_days_with_a_hit(spark, war
     keys += [(9, "2022-10-04"), (1, "1970-01-01")]
     incoming = [event(user, f"{day} 12:00", None, loaded="2022-10-09") for user, day in keys]
 
-    assert upsert(table, event_frame(spark, incoming), None, broadcast_keys) == UpsertCounts(inserted=3, updated=3)
+    assert upsert(table, event_frame(spark, incoming), broadcast_keys) == UpsertCounts(inserted=3, updated=3)
     expected = {(row["distinct_id"], row["event_time"]): row for row in STORED + incoming}.values()
     assert_rows(table.rows(), rows_of(frame(spark, expected, schemas.EVENT)))
     assert files_of(table, "2022-10-03") == untouched
     assert files_of(table, "2022-10-04") > only_added_to
 
-    assert upsert(table, event_frame(spark, incoming), None, broadcast_keys) == UpsertCounts(inserted=0, updated=6)
+    assert upsert(table, event_frame(spark, incoming), broadcast_keys) == UpsertCounts(inserted=0, updated=6)
     assert_rows(table.rows(), rows_of(frame(spark, expected, schemas.EVENT)))
 
 
+def test_one_resent_key_rewrites_one_file_and_a_stopped_merge_shows_nothing(spark, warehouse):
+    table = warehouse.events
+    rows, before = fragmented(spark, table), table.files()
+    resent = event_frame(spark, [event(0, "2022-10-01", "new", loaded="2022-10-20"), event(7, "2022-10-09")])
+    with failing_once(table, "publish"):
+        upsert(table, resent)
+    assert_rows(opened := table.rows(), rows)
+
+    assert upsert(table, resent) == UpsertCounts(inserted=1, updated=1)
+    assert [len({*names} - {*table.files()[day]}) for day, names in before.items()] == [1, 0, 0]
+    assert table.read().count() == len(rows) + 1 and table.days_loaded_since(date(2022, 10, 15)) == ["2022-10-01"]
+    assert_rows(opened, rows)
+    compact(table)
+    assert_rows(table.read_folder(), rows_of(table.read()))
+
+
 def test_clocks_beyond_the_usual_calendar_are_stored_and_found_again(spark, warehouse):
     times = F.explode(F.lit(["0000-06-01", "1500-02-28", "+10000-01-01"]).cast("array<timestamp_ntz>"))
     rows = event_frame(spark, STORED[:1]).withColumn("event_time", times)
@@ -126,18 +145,43 @@ def test_compaction_spreads_a_large_date_over_several_files(spark, warehouse):
     compact(table, target_bytes=size // 3 + 1)
     assert len(files_of(table, "2022-10-01")) == 3
     assert_rows(table.rows(), rows)
+    by_file = table.read_days(["2022-10-01"]).groupBy("_metadata.file_name")
+    spans = sorted(row[1:] for row in by_file.agg(F.min("dl_updated_at"), F.max("dl_updated_at")).collect())
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
 
 
-def test_a_kill_while_partitions_are_swapped_loses_and_doubles_nothing(spark, warehouse):
-    table = warehouse.events
-    rows = fragmented(spark, table)
-    # A made-up kill: two dates wait in Spark's staging folder, and the first has already left the table.
-    month, staging = Path(table.path, "event_month=2022-10-01"), Path(table.path, ".spark-staging-1")
-    shutil.copytree(month / "event_date=2022-10-02", staging / month.name / "event_date=2022-10-02")
-    (month / "event_date=2022-10-01").rename(staging / month.name / "event_date=2022-10-01")
-    compact(table)
+def test_a_kill_while_dates_are_swapped_fails_readers_until_a_job_restores_them(spark, warehouse, tmp_path):
+    table, month = warehouse.events, Path(warehouse.events.path, "event_month=2022-10-01")
+    warehouse.create()
+    fragmented(spark, table)
+    table.append(event_frame(spark, [event(2, "2022-10-03")]))
+    rows, old_month = rows_of(table.rows()), shutil.copytree(month, tmp_path / "old")
+    with failing_once(table, "restore"):
+        table.rewrite_partitions_of(list(table.files()), table.read())
+    # A made-up kill: the first date is swapped, the second has left the table, and the third is still the old one.
+    staging = Path(table.path, ".spark-staging-1", month.name)
+    staging.mkdir(parents=True)
+    for folder in ("event_date=2022-10-02", "event_date=2022-10-03"):
+        (month / folder).rename(staging / folder)
+    (old_month / "event_date=2022-10-03").rename(month / "event_date=2022-10-03")
+
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        table.read()
+    refresh_metrics(warehouse, [at("2022-10-14")])
     assert_rows(table.rows(), rows)
-    assert not list(table.stranded_rows())
+    assert_rows(warehouse.mau.rows(), [SENTINEL_ROW, (date(2022, 10, 1), 400, at("2022-10-14"))])
+
+
+def test_a_kill_while_metrics_are_swapped_fails_readers_until_a_job_restores_them(warehouse):
+    warehouse.create()
+    staging = Path(warehouse.dau.path, ".spark-staging-1")
+    staging.mkdir()
+    # A made-up kill: the month has left the table and waits in Spark's staging folder.
+    Path(warehouse.dau.path, "event_month=2022-01-01").rename(staging / "event_month=2022-01-01")
+    with pytest.raises(IncompleteTable):
+        warehouse.dau.read()
+    warehouse.dau.restore()
+    assert_rows(warehouse.dau.rows(), [SENTINEL_ROW])
 
 
 def test_compacting_an_extract_reports_each_date(spark, any_extract):
