@@ -5,16 +5,16 @@ prefixes of both. That holds for any order, so a candidate pair must pass under
 before it is verified (Rong et al., "Efficient and Scalable Processing of String Similarity Join", 2013).
 
 1. Equal sets collapse into one, named by its smallest doc_id, so copies are never paired.
-2. The order by hash needs no counts and sifts the whole corpus: a set whose prefix shares too little
-   with all other prefixes can't have a partner. Most documents end here.
+2. The order by hash needs no counts and sifts the whole corpus: a set can't have a partner if its prefix
+   has more shingles that no other set has than a partner may lack. Most documents end here.
 3. The further orders put rare shingles first and break ties by a hash of their own. One of them fills the
    buckets that propose pairs, and the others filter these pairs.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,15 +24,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import batch_udf, offsets_of, split_words, starts_of_runs, word_windows
+from footfall.llm.batches import batch_udf, offsets_of, scrambled, split_words, starts_of_runs, word_windows
 from footfall.llm.corpus import read_corpus
 from footfall.llm.expressions import whole_text
 from footfall.operators.components import connected_components
-from footfall.operators.lookup import broadcast_if_few
+from footfall.operators.lookup import BROADCAST_ROWS, broadcast_if_few
 from footfall.scratch import materialize, materialized
+from footfall.session import freeing_shuffles
 
-# A prefix in hash order is longer than needed by one in so many of its set's shingles.
-_EXTRA_EVERY = 16
+# Prefixes in hash order end at one hash for all sets, which makes them about so many times as long as needed.
+_SIFTING_STRETCH = 1.5
 # Shingles rank by the logarithm of their frequency to this base, which leaves each order ties to break.
 _FREQUENCY_BASE = 8
 # A bucket is joined with itself in tiles of about so many sets a side.
@@ -50,6 +51,10 @@ class Similarity:
     percent: int = 75
     orders: int = 3
 
+    def slack(self, size: Column) -> Column:
+        """How many of a set's shingles a partner may lack."""
+        return F.floor(size.cast("long") * (100 - self.percent) / 100)
+
     def reached(self, shared: Column, sizes: Column) -> Column:
         """Whether ``shared`` shingles link two sets whose ``sizes`` add up as given."""
         return (100 + self.percent) * shared.cast("long") >= self.percent * sizes.cast("long")
@@ -77,67 +82,79 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], np.bincount(owners[distinct], minlength=len(texts))
 
 
-def _shingled(docs: DataFrame, width: int, kept: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``doc_id``, the ``size`` and ``fingerprint`` of its set, and the first ``kept(size)`` ``shingles`` by hash."""
+def _shingled(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
+    """``doc_id``, the ``size`` and ``fingerprint`` of its set, and its ``shingles`` in the low ``share`` of hashes."""
+    last_hash = min(int(share * 2**64), 2**64 - 1) - 2**63
 
     def described(texts: pa.Array) -> pa.Array:
         shingles, sizes = _shingle_sets(texts, width)
-        offsets, lengths = offsets_of(sizes), np.minimum(kept(sizes), sizes)
+        offsets, kept = offsets_of(sizes), shingles <= last_hash
         fingerprints = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets)]
-        in_front = np.arange(len(shingles)) < np.repeat(offsets[:-1] + lengths, sizes)
-        fronts = pa.ListArray.from_arrays(offsets_of(lengths), shingles[in_front])
-        columns = pa.array(sizes, pa.int64()), pa.array(fingerprints, pa.binary()), fronts
+        lists = pa.ListArray.from_arrays(offsets_of(kept)[offsets], shingles[kept])
+        columns = pa.array(sizes, pa.int32()), pa.array(fingerprints, pa.binary()), lists
         return pa.StructArray.from_arrays(columns, ["size", "fingerprint", "shingles"])
 
-    sets = batch_udf(lambda: described, "size bigint, fingerprint binary, shingles array<bigint>", whole_text())
+    sets = batch_udf(lambda: described, "size int, fingerprint binary, shingles array<bigint>", whole_text())
     return docs.select("doc_id", sets.alias("set")).select("doc_id", "set.*")
 
 
 def _sifted(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``doc_id``, ``size`` and set ``id``; and as ``doc_id`` the ids of the sets that may have a partner.
-
-    If two prefixes are both e shingles longer than needed, linked sets have e + 1 shingles in both. A
-    partner has at least ``percent`` of a set's size, which bounds its e from below.
-    """
-    percent = similarity.percent
-
-    def extended_prefix(sizes: np.ndarray) -> np.ndarray:
-        return sizes * (100 - percent) // 100 + 1 + sizes // _EXTRA_EVERY
-
-    with materialized(_shingled(docs, similarity.width, extended_prefix), "hash-prefixes") as prefixes:
+    """Every row's ``doc_id``, ``size`` and set ``id``; and as ``doc_id`` the ids of sets that may have a partner."""
+    share = _SIFTING_STRETCH * (100 - similarity.percent) / 100
+    with materialized(_shingled(docs, similarity.width, share), "hash-prefixes") as prefixes:
         named = prefixes.where("doc_id IS NOT NULL AND size > 0")
-        nameless = prefixes.where("doc_id IS NULL OR size = 0").selectExpr("doc_id", "size", "doc_id AS id")
+        nameless = prefixes.where("doc_id IS NULL OR size = 0").drop("shingles").withColumn("id", F.col("doc_id"))
         names = materialize(named.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "set-names")
         members = materialize(named.join(names, "fingerprint").select(nameless.columns).union(nameless), "members")
 
-        postings = named.select("doc_id", F.explode("shingles").alias("shingle"))
-        holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("id"), F.count("*").alias("holders"))
-        unshared = holders.where("holders = 1").selectExpr("id", "-1 AS spare", "0 AS texts")
-        needed = f"1 + size * {percent} DIV {100 * _EXTRA_EVERY}"
-        allowed = named.selectExpr("doc_id AS id", f"size(shingles) - ({needed}) AS spare", "1 AS texts")
+        copies = broadcast_if_few(members.where("doc_id <> id").select("doc_id", "fingerprint"))
+        originals = named.join(copies, ["doc_id", "fingerprint"], "left_anti")
+        postings = originals.select("doc_id", F.explode("shingles").alias("shingle"))
+        holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        unshared = holders.where("holders = 1").selectExpr("doc_id", "-1 AS spare", "0 AS texts")
+        allowed = originals.select("doc_id", similarity.slack(F.col("size")), F.lit(1))
         has_hope = (F.sum("spare") >= 0) | (F.sum("texts") > 1)
-        hopeful = allowed.union(unshared).groupBy("id").agg(has_hope.alias("has_hope")).where("has_hope")
-        return members, materialize(hopeful.join(names, "id", "left_semi").selectExpr("id AS doc_id"), "hopeful")
+        hopeful = unshared.union(allowed).groupBy("doc_id").agg(has_hope.alias("has_hope")).where("has_hope")
+        return members, materialize(hopeful.select("doc_id"), "hopeful")
 
 
-def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per set its ``id``, ``size``, ``shingles`` and ``prefixes``: the first shingles under each frequency order."""
-    postings = sets.selectExpr("doc_id AS id", "size", "xxhash64(fingerprint) AS text", "explode(shingles) AS shingle")
-    frequent = postings.groupBy("shingle").count().where(F.col("count") >= _FREQUENCY_BASE)
-    level = F.floor(F.log(float(_FREQUENCY_BASE), "count")).cast("int")
-    levels = materialize(frequent.select("shingle", level.alias("level")), "shingle-levels")
-    ranked = postings.join(levels, "shingle", "left")
-    collected = ranked.groupBy("id", "size", "text").agg(F.collect_set(F.struct("level", "shingle")).alias("entries"))
+def _prefixes(sets: pa.StructArray, similarity: Similarity) -> pa.Array:
+    """Per set, its ``prefix`` under the first frequency order, and the ``further`` ones cut to 32 bits a shingle.
 
-    def prefix(order: int) -> Column:
-        def keyed(entry: Column) -> Column:
-            return F.struct(entry.level, F.xxhash64(entry.shingle, F.lit(order)), entry.shingle.alias("shingle"))
+    A prefix is one shingle longer than a partner may lack. ``frequent`` has the levels of the shingles above level 0.
+    """
+    first, further = [], []
+    for own, frequent in zip(sets.field("shingles"), sets.field("frequent"), strict=True):
+        shingles = own.values.to_numpy()
+        levels = np.zeros(len(shingles), np.uint64)
+        if frequent.is_valid:
+            known, known_levels = (column.to_numpy() for column in frequent.values.flatten())
+            levels[np.searchsorted(shingles, known)] = known_levels
+        ties = scrambled(shingles + np.arange(similarity.orders)[:, None])
+        length = len(shingles) * (100 - similarity.percent) // 100 + 1
+        prefixes = shingles[np.argsort(levels << np.uint64(60) | ties >> np.uint64(4), kind="stable")[:, :length]]
+        first.append(prefixes[0])
+        further.append(list(prefixes[1:].astype(np.int32)))
+    columns = pa.array(first, pa.list_(pa.int64())), pa.array(further, pa.list_(pa.list_(pa.int32())))
+    return pa.StructArray.from_arrays(columns, ["prefix", "further"])
 
-        length = F.expr(f"int(size * {100 - similarity.percent} DIV 100 + 1)")
-        return F.slice(F.sort_array(F.transform("entries", keyed)), 1, length)["shingle"]
 
-    prefixes = F.array(*map(prefix, range(similarity.orders)))
-    return collected.select("id", "size", F.col("entries.shingle").alias("shingles"), prefixes.alias("prefixes"))
+def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per distinct set its ``id``, ``size`` and ``shingles``, and its ``_prefixes``."""
+    postings = sets.select("doc_id", "fingerprint", F.explode("shingles").alias("shingle"))
+    counts = postings.groupBy("shingle").count().where(F.col("count") >= _FREQUENCY_BASE)
+    level = F.floor(F.log(float(_FREQUENCY_BASE), "count")).cast("int")
+    levels = broadcast_if_few(materialize(counts.select("shingle", level.alias("level")), "shingle-levels"))
+    key = ["doc_id", "fingerprint"]
+    listed = postings.join(levels, "shingle").groupBy(key)
+    frequent = listed.agg(F.collect_set(F.struct("shingle", "level")).alias("frequent"))
+    prefixes = batch_udf(
+        lambda: partial(_prefixes, similarity=similarity),
+        "prefix array<bigint>, further array<array<int>>",
+        F.struct("shingles", "frequent"),
+    )
+    described = sets.dropDuplicates(key).join(frequent, key, "left").withColumn("prefixes", prefixes)
+    return described.selectExpr("doc_id AS id", "size", "shingles", "prefixes.*")
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
@@ -146,6 +163,11 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str
     return joined.withColumn(name, F.coalesce("parent", node)).drop("parent")
 
 
+def _distinct_pairs(rows: DataFrame, partner: str) -> DataFrame:
+    pairs = rows.select(F.least("id", partner).alias("id_a"), F.greatest("id", partner).alias("id_b"))
+    return pairs.where("id_a < id_b").distinct()
+
+
 class _Index:
     """The stored sets of a corpus that may have a partner, with their prefixes and buckets.
 
@@ -156,7 +178,7 @@ class _Index:
         self.similarity = similarity
         self.members, hopeful = _sifted(docs, similarity)
         texts = docs.select("doc_id", "text").join(broadcast_if_few(hopeful), "doc_id", "left_semi")
-        with materialized(_shingled(texts, similarity.width, lambda sizes: sizes), "shingles") as sets:
+        with materialized(_shingled(texts, similarity.width), "shingles") as sets:
             self.sets = materialize(_with_prefixes(sets, similarity), "sets")
         self.postings = materialize(self._postings(), "postings")
 
@@ -164,12 +186,13 @@ class _Index:
         """The sets in each ``shingle``'s bucket under the first order, with the bucket's most central set as ``pivot``.
 
         If a shingle is the first that two sets share, they share at most the ``rest`` from there on.
-        A set is left out where that wouldn't be enough even with the bucket's smallest set.
+        A set is left out where that wouldn't be enough even with the bucket's smallest set. Ties for the
+        pivot go by a hash of the id, so that the buckets of one group agree on it.
         """
-        placed = self.sets.select("id", "size", F.posexplode(F.col("prefixes")[0]).alias("position", "shingle"))
+        placed = self.sets.select("id", "size", F.posexplode("prefix").alias("position", "shingle"))
         postings = placed.selectExpr("shingle", "id", "size", "size - position AS rest")
         buckets = postings.groupBy("shingle").agg(
-            F.min(F.struct((-F.col("rest") / F.col("size")).alias("rank"), "id", "size", "rest")).alias("pivot"),
+            F.max_by("id", F.col("rest") / F.col("size") + F.xxhash64("id") / 1e30).alias("pivot"),
             F.min("size").alias("smallest"),
             F.count("*").alias("sets"),
         )
@@ -177,16 +200,9 @@ class _Index:
         viable = self.similarity.reached(F.col("rest"), F.col("size") + F.col("smallest"))
         return postings.join(shared, "shingle").where(viable).drop("smallest")
 
-    def _proposed(self, rows: DataFrame, partner: str) -> DataFrame:
-        """The distinct pairs of a posting and the struct ``partner`` that their sizes and positions allow."""
-        other = F.col(partner)
-        possible = self.similarity.reached(F.least("rest", other.rest), F.col("size") + other["size"])
-        pairs = rows.where(possible & (F.col("id") != other.id))
-        return pairs.select(F.least("id", other.id).alias("id_a"), F.greatest("id", other.id).alias("id_b")).distinct()
-
     def pairs_with_pivots(self) -> DataFrame:
         """Every set with the pivots of its buckets: linear work that finds most of every group."""
-        return self._proposed(self.postings, "pivot")
+        return _distinct_pairs(self.postings, "pivot")
 
     def pairs_across(self, components: DataFrame | None) -> DataFrame:
         """All pairs that share a bucket, except those within one of the known ``components``.
@@ -217,19 +233,23 @@ class _Index:
         outsiders = tiled(contested.where("component <> largest"), "rows", "columns")
         everyone = tiled(contested, "columns", "rows")
         met = outsiders.join(everyone.select(*tile, F.struct("id", "size", "rest", "component").alias("other")), tile)
-        return self._proposed(met.where("other.component = largest OR other.component > component"), "other")
+        possible = self.similarity.reached(F.least("rest", "other.rest"), F.col("size") + F.col("other.size"))
+        once = met.where("other.component = largest OR other.component > component")
+        return _distinct_pairs(once.where(possible), "other.id")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` whose prefixes meet under every other order too and that prove to link, with ``jaccard``."""
 
-        def with_both(rows: DataFrame, value: Column) -> DataFrame:
-            for side in "ab":
-                rows = rows.join(self.sets.select("id", value).toDF(f"id_{side}", side), f"id_{side}")
-            return rows
+        def with_both(rows: DataFrame, column: str) -> DataFrame:
+            values = self.sets.select("id", column)
+            if 2 * rows.count() <= BROADCAST_ROWS:
+                needed = rows.select(F.explode(F.array("id_a", "id_b")).alias("id"))
+                values = values.join(F.broadcast(needed), "id", "left_semi")
+            return rows.join(values.toDF("id_a", "a"), "id_a").join(values.toDF("id_b", "b"), "id_b")
 
-        proposed = with_both(materialize(pairs, "proposed"), F.slice("prefixes", 2, self.similarity.orders))
+        proposed = with_both(materialize(pairs, "proposed"), "further")
         agreed = proposed.where(F.forall(F.zip_with("a", "b", F.arrays_overlap), lambda overlap: overlap))
-        compared = with_both(materialize(agreed.select("id_a", "id_b"), "candidates"), F.col("shingles"))
+        compared = with_both(materialize(agreed.select("id_a", "id_b"), "candidates"), "shingles")
         counted = compared.select("id_a", "id_b", F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b"))
         overlaps = materialize(counted.toDF("id_a", "id_b", "shared", "sizes"), "overlaps")
         links = overlaps.where(self.similarity.reached(F.col("shared"), F.col("sizes")))
@@ -243,8 +263,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> tupl
     the same set. A group of n near copies has up to n²/2 links; ``duplicate_groups`` avoids listing them,
     and describes the odd cases.
     """
-    index = _Index(docs, similarity)
-    return index.verified(index.pairs_across(None)), index.members.select("doc_id", "id")
+    with freeing_shuffles(docs.sparkSession):
+        index = _Index(docs, similarity)
+        return index.verified(index.pairs_across(None)), index.members.select("doc_id", "id")
 
 
 def duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
@@ -257,12 +278,13 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> D
     nothing. A row with a null id links with nothing and has a null component. Rows that share an id are one
     document, which links wherever one of its texts does. Other columns are ignored.
     """
-    index = _Index(docs, similarity)
-    around_pivots = connected_components(index.verified(index.pairs_with_pivots()).select("id_a", "id_b"))
-    remaining = index.verified(index.pairs_across(around_pivots)).select("id_a", "id_b")
-    components = connected_components(around_pivots.union(remaining).union(index.members.select("doc_id", "id")))
+    with freeing_shuffles(docs.sparkSession):
+        index = _Index(docs, similarity)
+        around_pivots = connected_components(index.verified(index.pairs_with_pivots()).select("id_a", "id_b"))
+        remaining = index.verified(index.pairs_across(around_pivots)).select("id_a", "id_b")
+        components = connected_components(around_pivots.union(remaining).union(index.members.select("doc_id", "id")))
     grouped = _with_component(index.members, components, "doc_id", "component_id")
-    return grouped.selectExpr("doc_id", "size AS n_shingles", "component_id")
+    return grouped.selectExpr("doc_id", "bigint(size) AS n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
