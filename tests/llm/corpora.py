@@ -18,6 +18,8 @@ from footfall.sources.extracts import extract_path
 from tests.builders import arrow_table
 
 ODD_TEXTS = [None, "", " \t\r\n", "\x00", "\ufeff", "İ ß Σ K \U0001f41f\u00a0e\u0301\u2028", "same", "same"]
+# Nonsense words made up to stand for insults.
+INSULTS = ["grumphwug", "Zyxquurg", "fuphwäck"]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -72,6 +74,17 @@ def prose(chance: random.Random, words: int) -> str:
     return "".join(parts[1:]).strip()
 
 
+def insulting(chance: random.Random, words: int) -> str:
+    """Prose in which about every thirtieth word is an insult."""
+    return " ".join(f"{prose(chance, 30)} {chance.choice(INSULTS)}" for _ in range(words // 30))
+
+
+def labelled_texts() -> list[tuple[str, int]]:
+    """Texts of which every fourth is insulting and has the label 1."""
+    chance, labels = random.Random(1), [1, 0, 0, 0] * 50
+    return [((insulting if label else prose)(chance, chance.randint(60, 400)), label) for label in labels]
+
+
 def lowered(text: str | None) -> str:
     """A text with A-Z lower-cased."""
     return (text or "").translate(_LOWER)

@@ -4,8 +4,7 @@ import random
 
 import corpus_pipeline
 from footfall.llm.corpus import read_corpus
-from tests.llm.corpora import document_rows, prose, table, with_extra_columns, write_corpus
-from tests.llm.test_toxicity import insulting, labelled_texts
+from tests.llm.corpora import document_rows, insulting, labelled_texts, prose, table, with_extra_columns, write_corpus
 from tests.support import assert_rows
 
 

@@ -11,6 +11,8 @@ from tests.llm.corpora import (
     ODD_TEXTS,
     document_rows,
     documents,
+    insulting,
+    labelled_texts,
     prose,
     read_rows,
     table,
@@ -19,19 +21,9 @@ from tests.llm.corpora import (
 )
 from tests.support import assert_rows, rows_of
 
-INSULTS = ["grumphwug", "Zyxquurg", "fuphwäck"]
 LABELS = "doc_id bigint, label int"
 
 
-def insulting(chance, words):
-    return " ".join(f"{prose(chance, 30)} {chance.choice(INSULTS)}" for _ in range(words // 30))
-
-
-def labelled_texts():
-    chance, labels = random.Random(1), [1, 0, 0, 0] * 50
-    return [((insulting if label else prose)(chance, chance.randint(60, 400)), label) for label in labels]
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     texts, labels = zip(*labelled_texts(), (None, 1), ("", 0), strict=True)
