@@ -288,10 +288,17 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each of their ``duplicate_groups``. Rows with a null id stay."""
-    copies = duplicate_groups(docs, similarity).where("doc_id <> component_id").select("doc_id")
-    unwanted = broadcast_if_few(materialize(copies, "copies"))
-    return docs.join(unwanted, docs.doc_id == unwanted.doc_id, "left_anti")
+    """``docs`` with only the smallest doc_id of each of their ``duplicate_groups``.
+
+    Of rows that are equal in id and text, one stays. Rows with a null id all stay.
+    """
+    ids = duplicate_groups(docs, similarity).dropna(subset="doc_id").groupBy("doc_id", "component_id").count()
+    affected = materialize(ids.where("doc_id <> component_id OR count > 1"), "copies")
+    unique = docs.join(broadcast_if_few(affected), docs.doc_id == affected.doc_id, "left_anti")
+    repeated = affected.where("doc_id = component_id")
+    if repeated.isEmpty():
+        return unique
+    return unique.union(docs.join(repeated, docs.doc_id == repeated.doc_id, "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def run_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,8 @@ def test_no_link_between_different_sets_is_lost(spark, texts, similarity):
 def test_odd_ids_very_long_texts_and_extra_columns(spark):
     chance = random.Random(3)
     start, one_end, other_end = (prose(chance, 100_000) for _ in range(3))
-    kept = [(1, start + one_end), (3, start + other_end), (None, "a b"), (None, "a b"), (4, "a b"), (4, "a b")]
-    dropped = [(2, f"new {start}{one_end}"), (5, "a b"), (5, "c d"), (6, "c d")]
+    kept = [(1, start + one_end), (3, start + other_end), (None, "a b"), (None, "a b"), (4, "a b")]
+    dropped = [(2, f"new {start}{one_end}"), (4, "a b"), (5, "a b"), (5, "c d"), (6, "c d")]
     rows = [(number, text, None, None, None) for number, text in kept + dropped]
     docs = with_extra_columns(table(spark, rows), "id", "size", "set", "component_id")
     assert_rows(drop_near_duplicates(docs), [(*row, "id", "size", "set", "component_id") for row in rows[: len(kept)]])
