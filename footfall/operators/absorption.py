@@ -1,8 +1,8 @@
 """The chance that a random walk along observed flows reaches a goal before it ends.
 
-Every state has an equation: its chance is the weighted sum of its successors' chances. A round picks the
+Every state has an equation: its chance is the weighted sum of its successors' chances. A pass picks the
 states that are cheapest to remove and puts their equations in their place, by a join. Rare states go first
-and add few terms, and along chains and within cycles the steps covered double with each round. In the end
+and add few terms, and along chains and within cycles the steps covered double with each pass. In the end
 every equation has only the goal and the end left. The method is the same at every size.
 """
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from footfall.scratch import Relay
 
-MAX_ROUNDS = 200
-# A round takes the states that cost at most this many times the median, so at least half of them.
+MAX_PASSES = 200
+# A pass takes the states that cost at most this many times the median, so at least half of them.
 _COST_SPREAD = 8
 # A term this much smaller than its equation's chance so far can't change that in double precision.
 _NEGLIGIBLE = 1e-18
@@ -42,17 +42,17 @@ def _substituted(terms: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
-def goal_probability(flows: DataFrame, goal: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def goal_probability(flows: DataFrame, goal: str, max_passes: int = MAX_PASSES) -> DataFrame:
     """The ``probability`` of reaching ``goal`` from every ``state``; exactly 0 where no flow leads there.
 
     ``flows`` has the ``count`` of each ``state`` and ``successor``, which is null where a walk ended.
     It is read twice, so it should be stored. Every walk in it must have an end. Raises ``RuntimeError``
-    rather than give a partial answer if ``max_rounds`` aren't enough.
+    rather than give a partial answer if ``max_passes`` aren't enough.
     """
     stored = Relay("equations")
     given = flows.where(F.col("state") != goal).selectExpr("state", "successor", "count AS weight")
     terms = stored.advance(_normalized(given, goal))
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         costs = _costs(terms, goal)
         median = costs.agg(F.percentile_approx("cost", 0.5)).first()[0]
         if median is None:
@@ -61,4 +61,4 @@ def goal_probability(flows: DataFrame, goal: str, max_rounds: int = MAX_ROUNDS)
             return reached.select("state", chance.alias("probability"))
         chosen = costs.where(F.col("cost") <= _COST_SPREAD * median)
         terms = stored.advance(_normalized(_substituted(terms, chosen), goal))
-    raise RuntimeError(f"the chances have not settled after {max_rounds} rounds")
+    raise RuntimeError(f"the chances have not settled after {max_passes} passes")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.scratch import materialized
-from footfall.sources.tables import Table
+from footfall.sources.tables import Table, with_file_details
 from footfall.sources.versioned import VersionedTable
 
 # The most keys that a merge broadcasts. They are counted first; the days beyond this are joined by shuffle.
@@ -53,10 +53,9 @@ def upsert(table: VersionedTable, rows: DataFrame, broadcast_keys: int = BROADCA
             """The rows of these files, with their ``file_name``, that have or lack an incoming key."""
 
             def among(days: set[str], hint: str) -> DataFrame:
-                stored = table.read_files({day: files[day] for day in days})
-                file_name = F.col("_metadata.file_name") if any(files[day] for day in days) else F.lit("")
+                stored = with_file_details(table.read_files({day: files[day] for day in days}))
                 keys = incoming.where(day_column.isin(days)).select(key).hint(hint)
-                return stored.withColumn("file_name", file_name).join(keys, key, how)
+                return stored.select(*incoming.columns, "details.file_name").join(keys, key, how)
 
             return among(files.keys() & quiet, "broadcast").unionByName(among(files.keys() - quiet, "merge"))
 
@@ -64,7 +63,7 @@ def upsert(table: VersionedTable, rows: DataFrame, broadcast_keys: int = BROADCA
         replaced = defaultdict(list)
         for day, name, _ in hits:
             replaced[day].append(name)
-        if not incoming.isEmpty():
+        if extent:
             survivors = joined(replaced, "left_anti").drop("file_name")
             table.exchange(replaced, table.rebalanced(incoming).unionByName(survivors), extent)
     updated = sum(count for _, _, count in hits)

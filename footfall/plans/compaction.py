@@ -10,6 +10,7 @@ from footfall.schemas import EVENT_KEY
 from footfall.scratch import materialize, materialized
 from footfall.session import tuned_for_small_files
 from footfall.sources.extracts import read_events
+from footfall.sources.tables import with_file_details
 from footfall.sources.versioned import VersionedTable
 from footfall.sources.warehouse import Warehouse
 
@@ -19,10 +20,8 @@ ROWS_PER_IMPORT_TASK = 2_000_000
 
 def file_inventory(events: DataFrame) -> DataFrame:
     """The data ``files`` of each date in a scan of the event table, and their ``bytes``. No column is read."""
-    # A file may be read in several blocks.
-    blocks = events.select("event_date", F.input_file_name(), F.input_file_block_start(), F.input_file_block_length())
-    distinct = blocks.toDF("event_date", "file", "start", "bytes").distinct().groupBy("event_date")
-    return distinct.agg(F.count_distinct("file").alias("files"), F.sum("bytes").alias("bytes"))
+    files = with_file_details(events).where("details.row_index = 0").select("event_date", "details.file_size")
+    return files.groupBy("event_date").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
 def _dealt(rows: DataFrame, shares: DataFrame, *group: str) -> DataFrame:

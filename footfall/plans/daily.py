@@ -90,15 +90,17 @@ def open_runs(
 
     These are all unfinished runs, with their original run times, and a run for every batch day in the range
     that was never loaded after it ended, or has changed since. The new runs are at ``run_time``. Without one,
-    a day's first run is at its regular time, and a reopened day's at the newest time that is in use.
+    a day after all loaded ones runs at its regular time, and any other at the newest time that is in use.
     """
     progress, consumed, marks = warehouse.run_log.read(), warehouse.run_log.consumed(), feed.marks(first_day, last_day)
     covered = {run.batch_day for run in progress if run.sees_whole_day}
     unmerged = {run.batch_day for run, step in progress.items() if step == Step.STARTED}
-    runs = [Run(day, in_utc(run_time)) if run_time else Run.scheduled(day) for day in marks if day not in covered]
-    if reopened := [day for day in marks if day in covered - unmerged and marks[day] != consumed.get(day)]:
+    waiting = [day for day in marks if day not in covered or day not in unmerged and marks[day] != consumed.get(day)]
+    overdue = [day for day in waiting if run_time or day <= max(covered, default=date.min)]
+    runs = [Run.scheduled(day) for day in waiting if day not in overdue]
+    if overdue:
         time = run_time or admissible_time(warehouse, max(run.run_time for run in [*progress, *runs]))
-        runs += [Run(day, in_utc(time)) for day in reopened]
+        runs += [Run(day, in_utc(time)) for day in overdue]
     return {run: step for run, step in progress.items() if step != Step.FINISHED} | dict.fromkeys(runs)
 
 

@@ -1,10 +1,12 @@
 WITH deliveries AS (
     SELECT 1 AS run_number, path, content FROM pull_files
     UNION ALL
-    SELECT if(arrived_at < TIMESTAMP '2022-12-02', 2, 3), path, arg_max(content, arrived_at) FROM late_files GROUP BY ALL
+    SELECT if(arrived_at < TIMESTAMP '2022-12-02', 2, 3), path, arg_max(content, arrived_at)
+    FROM late_files GROUP BY ALL
 ), accepted AS (
     FROM (
-        (WITH pull_files AS (FROM deliveries WHERE run_number = 1) SELECT 1 AS run_number, * FROM {{raw_records_by_grain}})
+        (WITH pull_files AS (FROM deliveries WHERE run_number = 1)
+         SELECT 1 AS run_number, * FROM {{raw_records_by_grain}})
         UNION ALL
         (WITH pull_files AS (FROM deliveries WHERE run_number = 2) SELECT 2, * FROM {{raw_records_by_grain}})
         UNION ALL

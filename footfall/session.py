@@ -43,10 +43,11 @@ def _unless_set(spark: SparkSession, wanted: Mapping[str, object]) -> Iterator[N
 def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """For the block, pack many small files into a task, unless the session has its own settings for that.
 
-    By default Spark reads only 32 small files per task, and looks each named one up in a task of its own.
+    By default Spark reads only 32 small files per task, and from 33 on looks each up in a task of its own.
     """
     wanted = {
         "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 256,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
     return _unless_set(spark, wanted)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -59,6 +60,17 @@ class Location:
         """What matches a glob pattern in this folder, ordered by name."""
         return [Location(self._spark, uri) for uri in self.glob(pattern)]
 
+    def last_number(self, name: str) -> int:
+        """The last of the entries that fill a format such as '{:03}.json' from 1 on, or 0. The folder isn't listed."""
+
+        def is_missing(number: int) -> bool:
+            return not (self / name.format(number)).exists()
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_missing) - 1
+
     def move_to(self, target: Location) -> None:
         """Give this another path on the same storage."""
         if not self._storage.rename(self._path, target._path):
@@ -112,20 +124,22 @@ class TemporaryFolder(Location):
 class Note:
     """A small JSON value that jobs keep between runs. Each value is a new file, so a stop can't spoil the last one."""
 
+    _NAME = "{:010}.json"
+
     def __init__(self, folder: Location):
         self._folder = folder
 
     def read(self, default: Any = None) -> Any:
         """The value written last, or ``default``."""
-        written = self._folder.glob("*.json")
-        return json.loads((self._folder / written[-1].rpartition("/")[2]).read_text()) if written else default
+        number = self._folder.last_number(self._NAME)
+        return json.loads((self._folder / self._NAME.format(number)).read_text()) if number else default
 
     def write(self, value: Any) -> None:
         """Make this the value."""
         if value != self.read():
             draft = self._folder / "draft"
             draft.write_text(json.dumps(value))
-            draft.move_to(self._folder / f"{self._folder.count('*.json'):010}.json")
+            draft.move_to(self._folder / self._NAME.format(self._folder.last_number(self._NAME) + 1))
 
 
 def any_of(names: Iterable[object]) -> str:

@@ -81,6 +81,12 @@ class Layout:
         return T.StructType([*self.schema, *[T.StructField(added.name, T.DateType()) for added in self.added_columns]])
 
 
+def with_file_details(scan: DataFrame) -> DataFrame:
+    """What a table's reader returned, with the ``details`` of each row's file: file_name, file_size and row_index."""
+    details = "CAST(NULL AS struct<file_name: string, file_size: bigint, row_index: bigint>)"
+    return scan.selectExpr("*", f"{details if scan.isLocal() else '_metadata'} AS details")
+
+
 class IncompleteTable(RuntimeError):
     """A table is in the middle of a swap of partitions, so a reader could miss some."""
 

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.filesystem import Location
+from footfall.sources.filesystem import Location, Note
 from footfall.sources.tables import Table
 
 Days = Collection[date | str]
@@ -54,10 +54,7 @@ class VersionedTable(Table):
         """The names of the files that count, for all days or the given ones."""
         changed_in = self._newest().changed_in
         wanted = changed_in.keys() if days is None else changed_in.keys() & map(str, days)
-        listings = {
-            number: json.loads((self.folder / f"_versions/{number:010}.files").read_text())
-            for number in {changed_in[day] for day in wanted}
-        }
+        listings = {n: json.loads(self._listing(n).read_text()) for n in {changed_in[day] for day in wanted}}
         return {day: listings[changed_in[day]][day] for day in sorted(wanted)}
 
     def stored_files(self, days: Days, under: Location | None = None) -> dict[str, set[str]]:
@@ -82,7 +79,7 @@ class VersionedTable(Table):
         """Per day that ``rows`` fall on: their number and their newest load date."""
         by_day = self.conform(rows).groupBy(F.col(self.layout.partition_columns[-1]).cast("string"))
         tallies = by_day.agg(F.count("*"), F.max("load_date").cast("string")).collect()
-        return {day: (count, newest) for day, count, newest in tallies if day}
+        return {str(day): (count, newest) for day, count, newest in tallies}
 
     def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         self.exchange({}, self.rebalanced(rows) if rebalance else rows, self.extent_of(rows))
@@ -102,10 +99,8 @@ class VersionedTable(Table):
         version = replace(last, number=number, swapping=sorted(map(str, swapping)))
         version.changed_in.update(dict.fromkeys(files, number))
         version.newest_load.update({day: max(load, last.newest_load.get(day, load)) for day, load in loads.items()})
-        listing, draft, final = (self.folder / f"_versions/{number:010}.{kind}" for kind in ("files", "draft", "json"))
-        listing.write_text(json.dumps({day: sorted(names) for day, names in files.items()}))
-        draft.write_text(json.dumps(asdict(version)))
-        draft.move_to(final)
+        self._listing(number).write_text(json.dumps({day: sorted(names) for day, names in files.items()}))
+        Note(self.folder / "_versions").write(asdict(version))
 
     def replace_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         self.rewrite_partitions_of(self.days_of(rows), rows, rebalance=rebalance)
@@ -145,5 +140,7 @@ class VersionedTable(Table):
         return self.version() > 0
 
     def _newest(self) -> _Version:
-        published = self.folder.glob("_versions/*.json")
-        return _Version(**json.loads(Location(self.spark, published[-1]).read_text())) if published else _Version()
+        return _Version(**Note(self.folder / "_versions").read({}))
+
+    def _listing(self, number: int) -> Location:
+        return self.folder / f"_versions/{number:010}.files"

@@ -5,5 +5,7 @@ SELECT distinct_id, event_time, event, uuid, file,
 FROM (
     FROM {{raw_records}}
     WHERE distinct_id IS NOT NULL AND event_time IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY distinct_id, event_time ORDER BY pull_time::DATE DESC, file, uuid, event) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY distinct_id, event_time ORDER BY pull_time::DATE DESC, file, uuid, event
+    ) = 1
 )

@@ -36,9 +36,11 @@ class KeySet(Table):
 
     def compact(self, since: int) -> None:
         """Rewrite the partitions that have several small files."""
-        small = self.read().withColumn("file", F.input_file_name()).where(F.input_file_block_length() < _SMALL_BYTES)
-        partitions = small.groupBy(self.layout.partition_columns[-1]).agg(F.count_distinct("file").alias("files"))
-        days = calendar_values(partitions.where("files > 1"), self.layout.partition_columns[-1])
+        if not self.folder.exists():
+            return
+        period = self.layout.partition_columns[-1]
+        small = self.read().where(f"_metadata.row_index = 0 AND _metadata.file_size < {_SMALL_BYTES}")
+        days = calendar_values(small.groupBy(period).count().where("count > 1"), period)
         self.replace_partitions(self.read_partitions_of(days))
 
 

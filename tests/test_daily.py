@@ -227,9 +227,10 @@ def test_late_and_repaired_files_reach_the_metrics_on_the_next_ordinary_run(ware
     assert (data_files(warehouse.root), warehouse.run_log.read()) == before
 
 
-def test_a_day_that_gains_rows_is_loaded_again_at_a_time_that_the_guard_admits(warehouse, staged):
+@pytest.mark.parametrize("in_time", ["distinct_id <> 2", "batch_date > '2022-09-30'"])
+def test_an_old_day_that_gains_rows_is_loaded_at_a_time_that_the_guard_admits(warehouse, staged, in_time):
     warehouse.create()
-    catch_up(warehouse, TableFeed(staged.where("distinct_id <> 2")))
+    catch_up(warehouse, TableFeed(staged.where(in_time)))
     assert open_runs(warehouse, TableFeed(staged)) == {Run(FIRST.batch_day, SECOND.run_time): None}
     catch_up(warehouse, TableFeed(staged))
     assert_rows(warehouse.metrics(), SENTINELS + [(*row[:3], SECOND.run_time) for row in AFTER_BOTH])

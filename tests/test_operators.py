@@ -114,10 +114,10 @@ def test_goal_probabilities_equal_a_direct_solution(spark):
     assert chances == pytest.approx(dict(zip(states, expected, strict=True)), abs=1e-11)
     assert (chances["dead"], chances["goal"]) == (0, 1)
     with pytest.raises(RuntimeError, match="not settled"):
-        goal_probability(stored, "goal", max_rounds=1)
+        goal_probability(stored, "goal", max_passes=1)
 
 
-def test_a_chain_of_twenty_thousand_states_takes_few_rounds(spark):
+def test_a_chain_of_twenty_thousand_states_takes_few_passes(spark):
     names = [*map(str, range(20_000, 0, -1)), "goal"]
     flows = [(*step, 9999) for step in pairwise(names)] + [(name, None, 1) for name in names]
     chances = goal_probability(local_frame(spark, flows, "state string, successor string, count bigint"), "goal", 20)

@@ -1,5 +1,6 @@
 """What keeps the jobs fast on large data: pruned scans, and shuffles that a hot key doesn't tilt."""
 
+import os
 import re
 from datetime import date
 from types import SimpleNamespace
@@ -18,8 +19,9 @@ from footfall.reports import active_users, activities, places, retention, visits
 from footfall.scratch import CHECKPOINT_SETTING, materialized, shared_root
 from footfall.session import tuned_for_small_files
 from footfall.sources.extracts import as_events, read_events
+from footfall.sources.pull_files import list_pull_files, read_listed_files
 from footfall.sources.warehouse import Warehouse
-from tests.builders import event, event_frame
+from tests.builders import event, event_frame, pull_path, write_pull
 
 
 def executed_operators(result):
@@ -135,6 +137,17 @@ def test_a_refresh_skips_other_loads_and_other_days(spark, warehouse):
     assert list(one_day.requiredSchema().fieldNames()) == ["distinct_id"]
 
 
+def test_a_late_file_is_read_without_opening_the_older_ones_of_its_folder(spark, tmp_path):
+    for minute in range(3):
+        write_pull(tmp_path, f"2022-10-01 00:0{minute}", [])
+        os.utime(tmp_path / pull_path(f"2022-10-01 00:0{minute}"), (minute + 1, minute + 1))
+    late = list_pull_files(spark, str(tmp_path)).where(f"path = '{pull_path('2022-10-01 00:02')}'")
+    with materialized(late, "late") as listed:
+        operators = executed_operators(read_listed_files(listed, str(tmp_path)))
+        (scan,) = [operator for operator in operators if operator.nodeName().startswith("Scan binaryFile")]
+    assert scan.metrics().apply("numFiles").value() == 1
+
+
 def test_scratch_space_lies_where_the_session_says_and_is_given_back(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)

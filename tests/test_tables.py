@@ -34,6 +34,13 @@ def test_setup_leaves_existing_tables_alone(spark, warehouse):
     assert_rows(warehouse.metrics(), [("day", *SENTINEL_ROW), ("month", *SENTINEL_ROW)])
 
 
+def test_a_note_gives_the_value_written_last(warehouse):
+    note = warehouse.note("counter")
+    for number in range(20):
+        assert note.read(default=0) == number
+        note.write(number + 1)
+
+
 def test_setup_refuses_a_table_of_another_schema(warehouse):
     warehouse.table(replace(DAU, schema=schemas.MAU, partitions=())).create()
     with pytest.raises(ValueError, match="another schema"):
