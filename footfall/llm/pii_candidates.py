@@ -90,6 +90,7 @@ GENERATORS = (
     Generator("ip", "digit", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?![\w:])"),
     Generator("card", "digit", r"(?<!\w)\d{4}([ .-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?!\w)"),
     Generator("phone", "digit", r"(?<![\w+])(?:\(\d{2,5}\) ?|\d{2,5}[ ./-]?)\d{2,8}(?:[ .-]\d{2,5}){0,3}(?!\w)"),
+    Generator("phone", "digit", r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})[ .-]?\d{3,8}(?:[.-]\d{2,5})?(?!\w)"),
     Generator("iban", "digit", r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?(?!\w)"),
     Generator("ssn", "digit", r"(?<![\w-])\d{3}([ -]?)\d\d\1\d{4}(?![\w-])"),
 )

@@ -35,8 +35,6 @@ _FORMS = {
 }
 # Forms that are personal data only where a word announces them.
 _BARE_FORMS = {"phone": ["%##%######", "%## ### ###", "%##-####"], "ssn": ["%########", "%## ## ####"]}
-# Kinds whose values can be told apart with only a space between them.
-_LISTED = ("email", "ip", "card", "ssn")
 _ANNOUNCEMENTS = {
     "email": ["Email:", "write to", "contact", "Kontakt:", "courriel :", "correo"],
     "ip": ["IP", "login from", "client address", "host", "Adresse"],
@@ -81,21 +79,22 @@ def _value(kind: str | None, announced: bool, chance: random.Random) -> str:
 
 
 def _example(chance: random.Random) -> tuple[str, list[dict]]:
-    """A sentence with one value, or now and then with a list of two."""
+    """A sentence with one value, or now and then with two side by side."""
     kind, announced = chance.choice([*_FORMS, "phone", "phone", *[None] * 9]), chance.random() < 0.5
     words, spans = [_word(chance) for _ in range(chance.randrange(5))], []
     if announced:
         words.append(chance.choice(_ANNOUNCEMENTS.get(kind, _OTHER_ANNOUNCEMENTS)))
-    for _ in range(2 if kind in _LISTED and chance.random() < 0.2 else 1):
-        start, value = sum(len(word) + 1 for word in words), _value(kind, announced, chance)
+    second = [(chance.choice(list(_FORMS)), False)] if kind and chance.random() < 0.3 else []
+    for own_kind, is_announced in [(kind, announced), *second]:
+        start, value = sum(len(word) + 1 for word in words), _value(own_kind, is_announced, chance)
         words.append(value + chance.choice(["", "", ",", "."]))
-        spans += [{"kind": kind, "start": start, "end": start + len(value)}] if kind else []
+        spans += [{"kind": own_kind, "start": start, "end": start + len(value)}] if own_kind else []
     if not kind and chance.random() < 0.15:
         words.append(chance.choice(_UNITS))
     return " ".join([*words, *(_word(chance) for _ in range(chance.randrange(4)))]), spans
 
 
-def generated_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
+def generated_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFrame:
     """``count`` sentences as ``text``, with the ``spans`` of their personal data. A seed always gives the same ones."""
     chance = random.Random(seed)
     return local_frame(spark, (_example(chance) for _ in range(count)), ANNOTATED)

@@ -83,6 +83,7 @@ def test_context_decides_where_the_format_does_not(spark, model):
         "on 2021-03-14 we sold 12 345 678 items": "on 2021-03-14 we sold 12 345 678 items",
         "ask kim [at] example [dot] org, or (415) 555-0132.": "ask [EMAIL], or [PHONE].",
         "4111111111111111 5500005555555559": "[CARD] [CARD]",
+        "+1 (415) 555-0132 4111111111111111 or 10.0.0.61 5500005555555559": "[PHONE] [CARD] or [IP] [CARD]",
         "\ufeff\U0001f41f a@b.example\ufeff 10.0.0.1@c.example!": "\ufeff\U0001f41f [EMAIL]\ufeff [EMAIL]!",
     }
     assert redacted(spark, model, [*sentences, *ODD_TEXTS]) == [*sentences.values(), *ODD_TEXTS]
