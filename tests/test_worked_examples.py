@@ -10,7 +10,7 @@ from footfall.audits import events as event_audits
 from footfall.audits import lateness, quality, raw_files, raw_ids, staging
 from footfall.plans import metrics
 from footfall.reports import active_users, activities, identities, places, retention
-from footfall.streaming import late_events, windows
+from footfall.streaming import late_events, users, windows
 from tests.builders import at, event, pull_path, record, staged_row, write_extract
 from tests.support import assert_rows
 
@@ -100,8 +100,8 @@ def test_anomalies_include_their_thresholds_and_a_full_outage(on):
     rows = [
         visit(100 * number + user, day, geoip_country_code=country)
         for number, (country, last) in enumerate(last_week.items())
-        for day, users in {1: 0, 8: 5, 15: 7, 22: 20, 29: last}.items()
-        for user in range(users)
+        for day, count in {1: 0, 8: 5, 15: 7, 22: 20, 29: last}.items()
+        for user in range(count)
     ]
     result = on(active_users.run_dau_anomalies, rows).where("event_date >= '2022-10-29'")
     expected = [(name, october(29), last, 6.0, name.replace("outage", "dip")) for name, last in last_week.items()]
@@ -313,3 +313,13 @@ def test_a_window_includes_its_start_but_not_its_end(on):
     result = on(windows.run_stream_sliding_users, staged_events=[staged_row(1, "2022-10-01 10:00", "2022-11-24")] * 2)
     starts = [at(f"2022-10-01 {time}") for time in ("09:15", "09:30", "09:45", "10:00")]
     assert_rows(result.drop("window_end"), [(start, 1, 1) for start in starts])
+
+
+def test_a_users_last_values_go_by_event_time_then_code_point_and_skip_nulls(on):
+    sent = [("10-02", "a", None, 24), ("10-02", "B", None, 25), ("10-03", None, None, 25), ("10-01", "late", "XA", 26)]
+    staged = [
+        staged_row(1, f"2022-{day}", f"2022-11-{batch}", name, geoip_country_code=country)
+        for day, name, country, batch in sent
+    ]
+    expected = [(1, at("2022-10-01"), at("2022-10-03"), 3, "B", "XA")]
+    assert_rows(on(users.run_stream_user_state, staged_events=staged), expected)
