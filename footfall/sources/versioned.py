@@ -3,6 +3,7 @@
 A write adds files and then publishes a *version*, a small JSON file that says which files count. Readers
 open the files of the newest version. So they never see a write that was stopped, and a reader that has
 started keeps its files while later versions appear. Replaced files stay until their day is rewritten.
+In a folder without a version all files count, and the first writing job publishes just that.
 """
 
 import json
@@ -52,15 +53,17 @@ class VersionedTable(Table):
 
     def files(self, days: Days | None = None) -> dict[str, list[str]]:
         """The names of the files that count, for all days or the given ones."""
+        if not self.version():
+            return {day: sorted(names) for day, names in self.stored_files(days).items()}
         changed_in = self._newest().changed_in
         wanted = changed_in.keys() if days is None else changed_in.keys() & map(str, days)
         listings = {n: json.loads(self._listing(n).read_text()) for n in {changed_in[day] for day in wanted}}
         return {day: listings[changed_in[day]][day] for day in sorted(wanted)}
 
-    def stored_files(self, days: Days, under: Location | None = None) -> dict[str, set[str]]:
+    def stored_files(self, days: Days | None, under: Location | None = None) -> dict[str, set[str]]:
         """The names of all files in the folders of ``days``, with those that were replaced or never published."""
-        found = defaultdict(set)
-        for uri in (under or self.folder).glob(f"{self._folders_of(days)}/part-*"):
+        found, every_day = defaultdict(set), "/".join(f"{level}=*" for level in self.layout.partition_columns)
+        for uri in (under or self.folder).glob(f"{every_day if days is None else self._folders_of(days)}/*.parquet"):
             day, name = re.search("=([^/]+)/([^/]+)$", uri).groups()
             found[day].add(name)
         return found
@@ -86,6 +89,7 @@ class VersionedTable(Table):
 
     def exchange(self, old: Mapping[str, Iterable[str]], rows: DataFrame, extent: Mapping[str, tuple]) -> None:
         """In one step, drop the ``old`` files and add ``rows``, which are dealt to tasks and lie within ``extent``."""
+        self.restore()
         current, before = self.files(extent), self.stored_files(extent)
         super().append(rows, rebalance=False)
         after = self.stored_files(extent)
@@ -103,11 +107,14 @@ class VersionedTable(Table):
         Note(self.folder / "_versions").write(asdict(version))
 
     def replace_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
-        self.rewrite_partitions_of(self.days_of(rows), rows, rebalance=rebalance)
+        self.restore()
+        extent = self.extent_of(rows)
+        self.exchange(self.files(extent), self.rebalanced(rows) if rebalance else rows, extent)
 
     def replace(self, rows: DataFrame) -> None:
-        extent = {day: (0, "") for day in self.files()} | self.extent_of(rows)
-        self.exchange(self.files(), self.rebalanced(rows), extent)
+        self.restore()
+        old = self.files()
+        self.exchange(old, self.rebalanced(rows), dict.fromkeys(old, (0, "")) | self.extent_of(rows))
 
     def rewrite_partitions_of(self, days: Days, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Give ``days`` new folders that hold just ``rows``, which is how replaced files leave storage.
@@ -115,12 +122,14 @@ class VersionedTable(Table):
         A reader that has opened those days, or comes during the swap, fails on a missing file. It never
         sees a part of the table.
         """
+        self._publish_first()
         self.publish({}, {}, swapping=days)
         Table(self.spark, self.root, self.layout).rewrite_partitions_of(days, rows, rebalance=rebalance)
         self.restore()
 
     def restore(self) -> None:
         """End a swap of folders, however far it came: a day that has lost any of its files gets its new ones."""
+        self._publish_first()
         days = self._newest().swapping
         if not days:
             return
@@ -137,7 +146,12 @@ class VersionedTable(Table):
             self._mark_restored(staging)
 
     def _has_data(self) -> bool:
-        return self.version() > 0
+        return any(self.files().values())
+
+    def _publish_first(self) -> None:
+        if not self.version():
+            found = self.files()
+            self.publish(found, dict.fromkeys(found, str(date.max)))
 
     def _newest(self) -> _Version:
         return _Version(**Note(self.folder / "_versions").read({}))

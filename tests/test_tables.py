@@ -89,6 +89,18 @@ def test_one_resent_key_rewrites_one_file_and_a_stopped_merge_shows_nothing(spar
     assert_rows(table.read_folder(), rows_of(table.read()))
 
 
+def test_a_folder_of_events_without_a_version_is_taken_over_as_it_is(spark, warehouse):
+    table = warehouse.events
+    warehouse.table(table.layout).append(event_frame(spark, STORED))
+    assert table.read().count() == len(STORED)
+    assert upsert(table, event_frame(spark, STORED[:1])) == UpsertCounts(inserted=0, updated=1)
+    assert table.read().count() == len(STORED)
+    table.replace_partitions(event_frame(spark, [event(1, "2022-10-01"), event(1, "2022-10-09")]))
+    assert table.read().count() == len(STORED) - 1
+    table.replace(event_frame(spark, STORED[:1]))
+    assert table.read().count() == 1
+
+
 def test_clocks_beyond_the_usual_calendar_are_stored_and_found_again(spark, warehouse):
     times = F.explode(F.lit(["0000-06-01", "1500-02-28", "+10000-01-01"]).cast("array<timestamp_ntz>"))
     rows = event_frame(spark, STORED[:1]).withColumn("event_time", times)
