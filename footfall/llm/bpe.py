@@ -1,13 +1,11 @@
 """Encoding documents into BPE token ids and decoding them again, for byte-level ``tokenizer.json`` files.
 
-Texts are cut at spaces, and a task encodes each distinct chunk only once. Normalizing and splitting
-a chunk is left to the steps that the file names, so their Unicode tables are the file's own. The tokens
-come from ``Vocabulary``. Neither direction needs a shuffle.
+Texts are cut at spaces, and a task encodes each distinct chunk only once: ``WordSplitter`` gives its
+words and ``Vocabulary`` their tokens. Neither direction needs a shuffle.
 """
 
 import json
 import os
-import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -15,12 +13,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import batch_udf, bytes_of, pieces_of
 from footfall.llm.bpe_vocabulary import Vocabulary
+from footfall.llm.bpe_words import WordSplitter, original_bytes
 from footfall.llm.corpus import read_corpus
 from footfall.llm.expressions import whole_text
 
@@ -30,8 +28,6 @@ MEMO_BYTES = 64 << 20
 _MEMO_ENTRY_BYTES = 130
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACES = [0x80, 0x81, 0x9A, 0xC2]
-# In a token, the printable bytes stand for themselves, and these for U+0100 onwards.
-_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -46,10 +42,6 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces_of(content, cuts), np.searchsorted(cuts, offsets)
 
 
-def _original_bytes(token: str) -> bytes:
-    return bytes(code if code < 0x100 else _UNPRINTABLE[code - 0x100] for code in map(ord, token))
-
-
 class BpeTokenizer:
     """A tokenizer file, ready to be sent to tasks. Truncation, padding and post-processing aren't applied.
 
@@ -59,40 +51,20 @@ class BpeTokenizer:
 
     def __init__(self, path: str):
         description = json.loads(Path(path).read_text(encoding="utf-8"))
-        splitter, added = description["pre_tokenizer"] or {}, description["added_tokens"]
-        last_step, decoder = splitter.get("pretokenizers", [splitter])[-1], (description["decoder"] or {}).get("type")
-        if last_step.get("type") != "ByteLevel" or last_step["add_prefix_space"] or decoder not in (None, "ByteLevel"):
-            raise ValueError("only byte-level tokenizers that add no prefix space are supported")
-        options = ("single_word", "lstrip", "rstrip", "normalized")
-        if any(" " in token["content"] or any(map(token.get, options)) for token in added):
-            raise ValueError(f"added tokens may have no spaces and none of {', '.join(options)}")
-
-        self._vocabulary = Vocabulary(description["model"])
-        self._added = {token["content"]: token["id"] for token in added}
-        steps = tokenizers.Tokenizer.from_file(path)
-        self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
-        spell, self._separator = (_original_bytes, b"") if decoder else (str.encode, b" ")
+        decoder = (description["decoder"] or {}).get("type")
+        if decoder not in (None, "ByteLevel"):
+            raise ValueError(f"the decoder {decoder} isn't supported")
+        self._words_of, self._vocabulary = WordSplitter(description), Vocabulary(description["model"])
+        spell, self._separator = (original_bytes, b"") if decoder else (str.encode, b" ")
         spelled = {number: spell(token) for token, number in description["model"]["vocab"].items()}
-        spelled |= {number: token.encode() for token, number in self._added.items()}
+        spelled |= {number: token.encode() for token, number in self._words_of.added.items()}
         self._spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary())
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        longest_first = sorted(self._added, key=len, reverse=True)
-        around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        normalize = self._normalizer.normalize_str if self._normalizer else str
-        split = self._splitter.pre_tokenize_str
-
-        def words_of(chunk: bytes) -> list[str | int]:
-            """The chunk's words, with added tokens as their ids."""
-            words = []
-            for part in around_added(chunk.decode()):
-                words += [self._added[part]] if part in self._added else [word for word, _ in split(normalize(part))]
-            return words
-
-        chunk_words = list(map(words_of, chunks))
-        distinct = [word for word in set(chain.from_iterable(chunk_words)) if isinstance(word, str)]
+        chunk_words = list(map(self._words_of, chunks))
+        distinct = [word for word in set(chain.from_iterable(chunk_words)) if isinstance(word, bytes)]
         tokens = dict(zip(distinct, self._vocabulary.encode_words(distinct), strict=True))
-        tokens |= {number: number.to_bytes(4, "little") for number in self._added.values()}
+        tokens |= {number: number.to_bytes(4, "little") for number in self._words_of.added.values()}
         return [b"".join(map(tokens.get, words)) for words in chunk_words]
 
     def encoder(self, memo_bytes: int = MEMO_BYTES) -> Callable[[pa.Array], pa.Array]:

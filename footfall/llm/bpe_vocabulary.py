@@ -7,27 +7,43 @@ at once. Only the words in which a pair fails are merged step by step.
 
 import heapq
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 
-from footfall.llm.batches import offsets_of
+from footfall.llm.batches import offsets_of, starts_of_runs
+from footfall.llm.bpe_words import original_bytes
 
 _NEVER = np.iinfo(np.int32).max
+# Words up to this length are merged side by side, one step at a time; a longer one is merged alone, with a heap.
+_SHORT_WORD_BYTES = 64
 
 
 class _PairTable:
-    """A map from pairs of small integers to integers that answers whole arrays."""
+    """A hash table from pairs of small integers to integers that answers whole arrays, by linear probing."""
 
     def __init__(self, entries: dict[tuple[int, int], int], missing: int):
-        pairs = sorted(entries)
-        self._keys = np.array([*(first << 32 | second for first, second in pairs), np.iinfo(np.int64).max])
-        self._values = np.array([*(entries[pair] for pair in pairs), missing], np.int32)
+        self._bits = (4 * len(entries) + 1).bit_length()
+        self._keys = np.full(2**self._bits + len(entries) + 1, -1)
+        self._values = np.full(len(self._keys), missing, np.int32)
+        keys = np.array([first << 32 | second for first, second in entries], np.int64)
+        for key, slot, value in zip(keys.tolist(), self._slots(keys).tolist(), entries.values(), strict=True):
+            while self._keys[slot] >= 0:
+                slot += 1
+            self._keys[slot], self._values[slot] = key, value
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self._bits)).view(np.int64)
 
     def get(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         keys = first.astype(np.int64) << 32 | second
-        places = np.searchsorted(self._keys, keys)
-        return self._values[np.where(self._keys[places] == keys, places, -1)]
+        slots = self._slots(keys)
+        found, probing = self._keys[slots], np.arange(len(keys))
+        while len(probing := probing[(found != keys[probing]) & (found >= 0)]):
+            slots[probing] += 1
+            found = self._keys[slots[probing]]
+        return self._values[slots]
 
 
 class Vocabulary:
@@ -44,7 +60,6 @@ class Vocabulary:
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32).reshape(-1, 3)
         self._ranks = _PairTable({(a, b): rank for rank, (a, b, _) in enumerate(self._merges.tolist())}, _NEVER)
-        self._rules: dict[tuple[int, int], tuple[int, int]] = {}
 
         # By token: the rank of the merge that makes it, or -1, and that merge's two parts.
         left, right, made = self._merges.T
@@ -54,10 +69,10 @@ class Vocabulary:
         if len(set(made.tolist())) < len(made) or not after_parts.all():
             raise ValueError("every token must have one merge, which comes after those of its parts")
 
-        # By code point: the token of that character inside a word and at its end.
+        # By byte: its token inside a word and at a word's end.
         letters = [token for token in ids if len(token) == 1]
-        self._letters = np.zeros((max(map(ord, letters)) + 1, 2), np.int32)
-        self._letters[list(map(ord, letters))] = [(ids[letter], ids[letter + suffix]) for letter in letters]
+        self._letters = np.zeros((256, 2), np.int32)
+        self._letters[list(original_bytes("".join(letters)))] = [(ids[own], ids[own + suffix]) for own in letters]
         self._children, self._token_at = self._trie()
 
     def _trie(self) -> tuple[_PairTable, np.ndarray]:
@@ -110,9 +125,30 @@ class Vocabulary:
             start = jumps[start]
         return longest[chosen], np.array(chosen, int)
 
-    def merge_exactly(self, letters: list[int]) -> list[int]:
-        """One word's tokens by applying the merges in order of rank, in n log n steps."""
-        self._rules = self._rules or {(a, b): (rank, made) for rank, (a, b, made) in enumerate(self._merges.tolist())}
+    def _merge_together(self, tokens: np.ndarray, words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Exact merging for many words: each step makes the best merge of every word. Gives tokens with their words."""
+        ranks = self._ranks.get(tokens, np.roll(tokens, -1))
+        ranks[np.roll(starts_of_runs(words), -1)] = _NEVER
+        finished = []
+        while len(tokens):
+            is_first = starts_of_runs(words)
+            best = np.minimum.reduceat(ranks.astype(np.int64) << 32 | np.arange(len(ranks)), np.flatnonzero(is_first))
+            can_merge = best >> 32 < _NEVER
+            kept, at = can_merge[is_first.cumsum() - 1], best[can_merge] & 0xFFFFFFFF
+            finished.append((tokens[~kept], words[~kept]))
+            tokens[at], kept[at + 1] = self._merges[ranks[at], 2], False
+            after = (at + 2) % len(tokens)
+            ranks[at] = np.where(is_first[after], _NEVER, self._ranks.get(tokens[at], tokens[after]))
+            ranks[at - 1] = np.where(is_first[at], _NEVER, self._ranks.get(tokens[at - 1], tokens[at]))
+            tokens, words, ranks = tokens[kept], words[kept], ranks[kept]
+        return finished
+
+    @cached_property
+    def _rules(self) -> dict[tuple[int, int], tuple[int, int]]:
+        return {(a, b): (rank, made) for rank, (a, b, made) in enumerate(self._merges.tolist())}
+
+    def _merge_alone(self, letters: list[int]) -> list[int]:
+        """Exact merging for one word, in n log n steps."""
         rules, tokens = self._rules, [*letters, None]
         following, preceding = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens)))
         queue = [(rules[pair], at) for at, pair in enumerate(pairwise(letters)) if pair in rules]
@@ -130,19 +166,25 @@ class Vocabulary:
                     heapq.heappush(queue, (rule, left))
         return [token for token in tokens if token is not None]
 
-    def encode_words(self, words: Sequence[str]) -> list[bytes]:
+    def encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         """The tokens of non-empty, pre-tokenized words, each as little-endian unsigned 32-bit integers."""
-        offsets = offsets_of(np.fromiter(map(len, words), int))
-        is_last = np.zeros(offsets[-1], bool)
-        is_last[offsets[1:] - 1] = True
-        letters = self._letters[np.frombuffer("".join(words).encode("utf-32-le"), "<u4"), is_last.astype(int)]
-
-        tokens, starts = self._speculate(letters, is_last)
-        packed = tokens.astype("<u4").tobytes()
-        encoded = [packed[start:end] for start, end in pairwise((4 * np.searchsorted(starts, offsets)).tolist())]
+        sizes = np.fromiter(map(len, words), int)
+        offsets, word_at = offsets_of(sizes), np.repeat(np.arange(len(words)), sizes)
+        is_last = np.roll(starts_of_runs(word_at), -1)
+        letters = self._letters[np.frombuffer(b"".join(words), np.uint8), is_last.astype(int)]
+
+        guessed, starts = self._speculate(letters, is_last)
         inner = np.flatnonzero(~is_last[starts[1:] - 1])
-        failed = starts[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]
-        for word in set((np.searchsorted(offsets, failed, side="right") - 1).tolist()):
-            merged = self.merge_exactly(letters[offsets[word] : offsets[word + 1]].tolist())
-            encoded[word] = np.array(merged, "<u4").tobytes()
-        return encoded
+        failed = np.zeros(len(words), bool)
+        failed[word_at[starts[inner[~self.compatible(guessed[inner], guessed[inner + 1])]]]] = True
+
+        is_right, is_short = ~failed[word_at[starts]], (failed & (sizes <= _SHORT_WORD_BYTES))[word_at]
+        parts = [(guessed[is_right], word_at[starts[is_right]])]
+        parts += self._merge_together(letters[is_short], word_at[is_short])
+        for word in np.flatnonzero(failed & (sizes > _SHORT_WORD_BYTES)):
+            merged = self._merge_alone(letters[offsets[word] : offsets[word + 1]].tolist())
+            parts.append((np.array(merged), np.full(len(merged), word)))
+
+        tokens, owners = map(np.concatenate, zip(*parts, strict=True))
+        packed = tokens[np.argsort(owners, kind="stable")].astype("<u4").tobytes()
+        return [packed[start:end] for start, end in pairwise((4 * offsets_of(np.bincount(owners))).tolist())]
