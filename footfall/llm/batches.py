@@ -16,17 +16,19 @@ def batch_udf(start: Callable[[], Callable[[pa.Array], pa.Array]], returns: str,
     """A column computed batch by batch, by the function that ``start`` makes once in each task.
 
     Work on a batch takes tens of times its size in memory. So unless the session has its own limit,
-    this lowers Spark's default of 64 MB a batch to 2 MB. A longer text still arrives whole.
+    this lowers Spark's default of 64 MB a batch to 1 MB. A longer text still arrives whole.
     """
     settings = SparkSession.active().conf
     if settings.get(_BATCH_SIZE_SETTING, None) is None:
-        settings.set(_BATCH_SIZE_SETTING, "2m")
+        settings.set(_BATCH_SIZE_SETTING, "1m")
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for batch in batches:
             compute = compute or start()
             yield compute(batch)
+            # Arrow would keep what it has freed, and the worker lives on after the task.
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from computing the column once more for each filter on it.
     return F.arrow_udf(computed, returns).asNondeterministic()(values)

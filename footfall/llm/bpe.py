@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import batch_udf, bytes_of, pieces_of
@@ -24,7 +24,7 @@ from footfall.llm.expressions import whole_text
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # A task forgets the chunks that it has encoded once they take about so much memory.
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 32 << 20
 _MEMO_ENTRY_BYTES = 130
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACES = [0x80, 0x81, 0x9A, 0xC2]
@@ -107,6 +107,10 @@ def default_tokenizer(folder: str | None = None) -> BpeTokenizer:
     return BpeTokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
 
 
+def _count_of(packed: Column) -> Column:
+    return (F.octet_length(packed) / 4).cast("long")
+
+
 def encode_documents(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """``docs`` with ``token_ids`` and ``n_tokens``, which replace columns of those names.
 
@@ -115,7 +119,7 @@ def encode_documents(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     only ``text`` is read. A null or empty text has no tokens. Texts and words of any length are encoded whole.
     """
     encoded = docs.withColumn("token_ids", batch_udf(tokenizer.encoder, "binary", whole_text()))
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    return encoded.withColumn("n_tokens", _count_of(F.col("token_ids")))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -128,9 +132,25 @@ def decode_documents(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     return encoded.withColumn("decoded", batch_udf(lambda: decode, "string", F.coalesce("token_ids", F.lit(b""))))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, with one Python worker a task instead of two."""
+
+    def start() -> Callable[[pa.Array], pa.Array]:
+        encode, decode = tokenizer.encoder(), tokenizer.decoder()
+
+        def both(texts: pa.Array) -> pa.Array:
+            packed = encode(texts)
+            return pa.StructArray.from_arrays([packed, decode(packed)], ["packed", "decoded"])
+
+        return both
+
+    results = docs.withColumn("token_ids", batch_udf(start, "packed binary, decoded string", whole_text()))
+    packed, decoded = F.col("token_ids.packed"), F.col("token_ids.decoded")
+    return results.withColumns({"token_ids": packed, "n_tokens": _count_of(packed), "decoded": decoded})
+
+
 def run_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the text that these decode to."""
-    tokenizer = default_tokenizer()
-    both = decode_documents(encode_documents(read_corpus(spark, data_dir), tokenizer), tokenizer)
+    both = encode_and_decode(read_corpus(spark, data_dir), default_tokenizer())
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return both.select("doc_id", "n_tokens", *digests)

@@ -13,7 +13,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from footfall.llm.bpe import DEFAULT_TOKENIZER, BpeTokenizer, decode_documents, encode_documents, run_bpe_round_trip
+from footfall.llm.bpe import (
+    DEFAULT_TOKENIZER,
+    BpeTokenizer,
+    decode_documents,
+    encode_and_decode,
+    encode_documents,
+    run_bpe_round_trip,
+)
 from footfall.llm.bpe_vocabulary import Vocabulary
 from tests.llm.corpora import ODD_TEXTS, jumbles, read_rows, table, with_extra_columns
 from tests.support import assert_rows
@@ -92,8 +99,10 @@ def test_the_report_equals_the_librarys_digests(spark, sample_extract):
 def test_odd_rows_and_extra_columns(spark, both, texts):
     own, library = both
     docs = table(spark, [(None, text, None, None, None) for text in texts])
-    result = decode_documents(encode_documents(with_extra_columns(docs, "token_ids", "decoded", "ids"), own), own)
-    assert_rows(result.select("ids", "token_ids", "decoded"), [("ids", *by_library(library, text)) for text in texts])
+    docs = with_extra_columns(docs, "token_ids", "n_tokens", "decoded", "packed")
+    expected = [("packed", len(ids) // 4, ids, text) for ids, text in (by_library(library, text) for text in texts)]
+    for result in (decode_documents(encode_documents(docs, own), own), encode_and_decode(docs, own)):
+        assert_rows(result.select("packed", "n_tokens", "token_ids", "decoded"), expected)
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
