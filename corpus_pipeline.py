@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.bpe import decode_documents, default_tokenizer, encode_documents
+from footfall.llm.bpe import default_tokenizer, encode_and_decode
 from footfall.llm.corpus import read_corpus
 from footfall.llm.decontamination import drop_contaminated, find_contamination
 from footfall.llm.jaccard import drop_near_duplicates
@@ -43,8 +43,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's packed ``token_ids``, their number, and the text that they decode to."""
-    tokenizer = default_tokenizer()
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer)
+    return encode_and_decode(docs, default_tokenizer())
 
 
 STAGES = [
