@@ -71,23 +71,22 @@ CHATML = ChatTemplate()
 
 def _in_sequence(turns: DataFrame, block_turns: int) -> DataFrame:
     """Each turn with its ``position`` from 0, the ``previous`` turn's role, and whether it ``is_last``."""
-    block = F.coalesce(F.expr(f"turn DIV {block_turns}"), F.lit(2**63 - 1)).alias("block")
-    rows = turns.select("conv_id", block, "turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    summaries = rows.groupBy("conv_id", "block").agg(
-        F.count("*").alias("turns"), F.max(F.struct("turn", "role")).alias("last")
-    )
-    across = Window.partitionBy("conv_id").orderBy("block")
+    number = F.coalesce(F.expr(f"turn DIV {block_turns}"), F.lit(2**63 - 1))
+    # As one struct, the key matches null ids too, and the join can reuse the window's shuffle.
+    block = F.struct("conv_id", number.alias("number")).alias("block")
+    rows = turns.select(block, "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    summaries = rows.groupBy("block").agg(F.count("*").alias("turns"), F.max(F.struct("turn", "role")).alias("last"))
+    conversation = Window.partitionBy("block.conv_id")
     edges = summaries.select(
-        F.col("conv_id").alias("edge_conv_id"),
-        F.col("block").alias("edge_block"),
-        (F.sum("turns").over(across) - F.col("turns")).alias("turns_before"),
-        F.lag("last.role").over(across).alias("role_before"),
-        F.sum("turns").over(Window.partitionBy("conv_id")).alias("all_turns"),
+        "block",
+        (F.sum("turns").over(conversation.orderBy("block.number")) - F.col("turns")).alias("turns_before"),
+        F.lag("last.role").over(conversation.orderBy("block.number")).alias("role_before"),
+        F.sum("turns").over(conversation).alias("all_turns"),
     )
-    within = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
+    within = Window.partitionBy("block").orderBy("turn", "role", "text")
     local = rows.withColumns({"number": F.row_number().over(within), "previous": F.lag("role").over(within)})
-    return local.join(edges, F.expr("conv_id <=> edge_conv_id AND block = edge_block")).selectExpr(
-        "conv_id",
+    return local.join(edges, "block").selectExpr(
+        "block.conv_id",
         "role",
         "text",
         "turns_before + number - 1 AS position",

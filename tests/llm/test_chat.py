@@ -7,6 +7,7 @@ import pytest
 from footfall.llm.chat import CHATML, ChatTemplate, format_conversations, valid_conversations
 from tests.llm.corpora import ODD_TEXTS, jumbles, table, with_extra_columns
 from tests.support import assert_rows
+from tests.test_scale import assert_even_shuffles
 
 BRACKETS = ChatTemplate("[turn]", "[/turn]", learned_roles=["user"], learned_parts=["body", "footer"])
 
@@ -69,6 +70,13 @@ def test_violations_equal_walking_the_machine_turn_by_turn(spark, block_turns):
     ] == expected
 
 
+def test_a_conversation_with_a_third_of_all_turns_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    columns = "IF(id % 3 = 0, -1, id DIV 9) AS conv_id", "id DIV 3 AS turn", "'user' AS role", "md5(string(id)) AS text"
+    assert_even_shuffles(format_conversations(session.range(150_000).selectExpr(*columns)))
+
+
 def test_invalid_conversations_can_be_left_out_whole(spark):
     roles = {1: ["system", "user", "assistant"], 2: ["user", "user", "assistant"], None: ["user"]}
     rows = [(number, turn, role, "") for number, spoken in roles.items() for turn, role in enumerate(spoken)]
