@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents, and removing the passages or the documents.
 
-The hashes of all benchmark windows are broadcast. Every window of every document is looked up where
-it is read, and a hit counts only if its words are equal too. Only hits and a row per document are
-shuffled, never the windows. All of it is built-in functions.
+The hashes of all benchmark windows are broadcast. Documents are scanned where they are read: each
+word that opens some benchmark window is looked up with the words after it, and a hit counts only if the
+words are equal too. Only hits and a row per document are shuffled. All of it is built-in functions.
 """
 
 import math
@@ -35,7 +35,7 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFr
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
     windows = items.withColumn("start", starts).select("item_id", F.slice("words", "start", width).alias("words"))
     distinct = windows.groupBy("words").agg(F.collect_set("item_id").alias("items"))
-    return distinct.selectExpr("xxhash64(words) AS hash", "array_join(words, ' ') AS window", "items")
+    return distinct.selectExpr("xxhash64(words) AS hash", "words AS window", "items")
 
 
 def _fingerprint() -> Column:
@@ -43,20 +43,23 @@ def _fingerprint() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _hits(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
+def _hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """The verified occurrences of ``windows`` as ``span`` and ``items``, and for every document a row without."""
     words = _with_words(docs, "doc_id", _fingerprint().alias("fingerprint"))
     starts = words.select("*", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("start"))
-    probes = starts.select("*", F.explode(F.lit(widths)).alias("width"))
+    at_end, window = F.col("start") == F.size("words"), F.col("window")
+    openings = windows.groupBy(F.xxhash64(window[0]).alias("first")).agg(F.collect_set(F.size(window)).alias("widths"))
+    opened = starts.join(F.broadcast(openings), F.xxhash64(F.get("words", "start")) == F.col("first"), "left")
+    probes = opened.where(F.isnotnull("widths") | at_end).select("*", F.explode_outer("widths").alias("width"))
+
     passage = F.slice("words", F.col("start") + 1, "width")
-    verified = F.col("window").isNotNull() & (F.col("window") == F.array_join(passage, " "))
-    span = F.struct("start", (F.col("start") + F.size(passage)).alias("end"))
+    span = F.struct("start", (F.col("start") + F.size(window)).alias("end"))
     looked_up = probes.join(F.broadcast(windows), F.xxhash64(passage) == F.col("hash"), "left")
-    return looked_up.where(verified | (F.col("start") == F.size("words"))).select(
+    return looked_up.where((window == passage) | at_end).select(
         "doc_id",
         "fingerprint",
         F.size("words").cast("long").alias("n_words"),
-        F.when(F.col("window").isNotNull(), span).alias("span"),
+        F.when(~at_end, span).alias("span"),
         "items",
     )
 
@@ -95,10 +98,9 @@ def find_contamination(
     hits words but isn't listed. An empty benchmark hits nothing. Other columns are ignored.
     """
     windows = materialize(benchmark_windows(benchmark, width), "benchmark-windows")
-    size = F.sum(F.octet_length("window") + 8 * F.size("items") + 64)
-    total_bytes, widths = windows.agg(size, F.collect_set(F.size(F.split("window", " ")))).first()
-    parts, widths = math.ceil((total_bytes or 1) / broadcast_bytes), sorted(widths) or [width]
-    scans = (_hits(docs, windows.where(F.pmod("hash", parts) == part), widths) for part in range(parts))
+    row_bytes = "octet_length(array_join(window, '')) + 16 * size(window) + 8 * size(items) + 64"
+    parts = math.ceil((windows.agg(F.sum(F.expr(row_bytes))).first()[0] or 1) / broadcast_bytes)
+    scans = (_hits(docs, windows.where(F.pmod("hash", parts) == part)) for part in range(parts))
     hits = reduce(DataFrame.union, (materialize(scan, "benchmark-hits") for scan in scans))
 
     found = hits.groupBy("doc_id", "fingerprint", "n_words").agg(
