@@ -53,6 +53,14 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, wanted)
 
 
+def spreading_small_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the block, keep even a tiny shuffle on several tasks, unless the session has its own least size for them.
+
+    A few late rows can touch a hundred dates. By default one task would write all their files, one after the other.
+    """
+    return _unless_set(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
+
+
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """For a block that stores each result, let Spark free a query's shuffle when it ends, not at some later time."""
     return _unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})

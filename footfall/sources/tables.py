@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from footfall.actions import calendar_values, local_frame
 from footfall.functions.times import day_of, is_among
-from footfall.session import tuned_for_small_files
+from footfall.session import spreading_small_writes, tuned_for_small_files
 from footfall.sources.filesystem import Location, any_of
 
 _SCHEMA_FILE = "_schema.json"
@@ -169,28 +169,30 @@ class Table:
 
     def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Add ``rows`` as new files. Callers that have already dealt the rows to tasks don't ``rebalance``."""
-        self._writer(rows, rebalance).mode("append").parquet(self.path)
+        self._write(rows, rebalance, "append")
 
     def replace_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into, and no others. ``rows`` may read this table."""
         if not self.layout.partitions:
             raise ValueError(f"{self.layout.name} has no partitions")
-        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(rows, rebalance, "overwrite", partitionOverwriteMode="dynamic")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole content. ``rows`` must not read this table."""
-        writer = self._writer(rows, rebalance=True).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(rows, rebalance=True, mode="overwrite", partitionOverwriteMode="static")
         self.create()
 
     def rewrite_partitions_of(self, days: Collection[date | str], rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Make ``rows`` the content of the partitions that ``days`` fall into, even of those that get none."""
-        emptied = set(map(self._folder_of, days)) - set(map(self._folder_of, self.days_of(rows)))
+        """Make ``rows`` the content of the partitions that ``days`` fall into, even of those that get none.
+
+        Those are known by still having their old files after the write, so ``rows`` are computed only once.
+        """
+        files = f"{self._folders_of(days)}/*.parquet"
+        old = set(self.folder.glob(files))
         self.replace_partitions(rows, rebalance=rebalance)
         no_rows = self._scan([]).drop(*self.layout.partition_columns)
-        for folder in emptied:
-            no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        for emptied in {uri.rpartition("/")[0] for uri in old.intersection(self.folder.glob(files))}:
+            no_rows.write.mode("overwrite").parquet(emptied)
 
     def restore(self) -> None:
         """Put back the rows of partitions that a job was just replacing when it was killed. Writers call this first."""
@@ -229,14 +231,16 @@ class Table:
         with tuned_for_small_files(self.spark):
             return self.spark.read.schema(self.layout.stored_schema).option("basePath", self.path).parquet(*paths)
 
-    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
-        """A writer that refuses nulls in required columns and clusters each file."""
+    def _write(self, rows: DataFrame, rebalance: bool, mode: str, **options: str) -> None:
+        """Write clustered files, and refuse nulls in required columns."""
         folders = self.layout.partition_columns
         arranged = self.rebalanced(rows) if rebalance else self.conform(rows)
         checked = arranged.selectExpr(*map(self._checked, self.layout.stored_schema))
         order = [*folders, *self.layout.cluster_by]
         writer = (checked.sortWithinPartitions(*order) if order else checked).write.partitionBy(folders)
-        return writer.options(**{f"parquet.enable.dictionary#{column}": False for column in _RARELY_REPEATED})
+        options |= {f"parquet.enable.dictionary#{column}": "false" for column in _RARELY_REPEATED}
+        with spreading_small_writes(rows.sparkSession):
+            writer.options(**options).parquet(self.path, mode=mode)
 
     def _checked(self, field: T.StructField) -> str:
         if field.nullable:
