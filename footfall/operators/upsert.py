@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.times import is_among
 from footfall.scratch import materialized
 from footfall.sources.tables import Table, with_file_details
 from footfall.sources.versioned import VersionedTable
@@ -41,7 +42,7 @@ def upsert(table: VersionedTable, rows: DataFrame, broadcast_keys: int = BROADCA
     broadcast, so nothing stored there is shuffled.
     """
     table.restore()
-    key, day_column = list(table.layout.key), F.col(table.layout.partition_columns[-1]).cast("string")
+    key, day_column = list(table.layout.key), table.layout.partition_columns[-1]
     with materialized(table.conform(rows), "merge") as incoming:
         extent = table.extent_of(incoming)
         quiet, budget = set(), broadcast_keys
@@ -54,12 +55,14 @@ def upsert(table: VersionedTable, rows: DataFrame, broadcast_keys: int = BROADCA
 
             def among(days: set[str], hint: str) -> DataFrame:
                 stored = with_file_details(table.read_files({day: files[day] for day in days}))
-                keys = incoming.where(day_column.isin(days)).select(key).hint(hint)
-                return stored.select(*incoming.columns, "details.file_name").join(keys, key, how)
+                keys = incoming.where(is_among(day_column, days)).selectExpr(*key).hint(hint)
+                return stored.selectExpr(*incoming.columns, "details.file_name").join(keys, key, how)
 
-            return among(files.keys() & quiet, "broadcast").unionByName(among(files.keys() - quiet, "merge"))
+            found, busy = among(files.keys() & quiet, "broadcast"), files.keys() - quiet
+            return found.unionByName(among(busy, "merge")) if busy else found
 
-        hits = joined(table.files(extent), "left_semi").groupBy(day_column, "file_name").count().collect()
+        matched = joined(table.files(extent), "left_semi")
+        hits = matched.groupBy(F.col(day_column).cast("string"), "file_name").count().collect()
         replaced = defaultdict(list)
         for day, name, _ in hits:
             replaced[day].append(name)

@@ -22,14 +22,15 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        given = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self._spark = spark
+        self._path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(path)
         self._storage = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._storage.makeQualified(given)
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.uri}/{name}")
+        return self._at(f"{self.uri.removesuffix('/')}/{name}")
 
     @property
     def escaped_uri(self) -> str:
@@ -58,7 +59,7 @@ class Location:
 
     def find(self, pattern: str) -> list[Location]:
         """What matches a glob pattern in this folder, ordered by name."""
-        return [Location(self._spark, uri) for uri in self.glob(pattern)]
+        return [self._at(uri) for uri in self.glob(pattern)]
 
     def last_number(self, name: str) -> int:
         """The last of the entries that fill a format such as '{:03}.json' from 1 on, or 0. The folder isn't listed."""
@@ -101,6 +102,12 @@ class Location:
         finally:
             stream.close()
 
+    def _at(self, uri: str) -> Location:
+        """Another place on the same storage, which needn't be looked up again."""
+        other = object.__new__(Location)
+        vars(other).update(vars(self), uri=uri, _path=self._path_class(uri))
+        return other
+
     def _matches(self, pattern: str) -> Sequence:
         return self._storage.globStatus((self / pattern)._path) or []
 

@@ -53,9 +53,10 @@ class VersionedTable(Table):
 
     def files(self, days: Days | None = None) -> dict[str, list[str]]:
         """The names of the files that count, for all days or the given ones."""
-        if not self.version():
+        newest = self._newest()
+        if not newest.number:
             return {day: sorted(names) for day, names in self.stored_files(days).items()}
-        changed_in = self._newest().changed_in
+        changed_in = newest.changed_in
         wanted = changed_in.keys() if days is None else changed_in.keys() & map(str, days)
         listings = {n: json.loads(self._listing(n).read_text()) for n in {changed_in[day] for day in wanted}}
         return {day: listings[changed_in[day]][day] for day in sorted(wanted)}
