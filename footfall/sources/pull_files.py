@@ -6,10 +6,15 @@ the folder above the dated folders, or an archive that holds one file per row.
 
 The version tells deliveries of one path apart. It is a hash of the file's size and modification time,
 or in an archive of its content.
+
+Spark's file index looks at every file on the driver, one after the other. It serves a few folders, and
+storage that needs Hadoop's clients. Many folders on mounted storage are listed and read by the tasks.
 """
 
+import os
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -33,6 +38,11 @@ _ANY_DAY = "????-??-??"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SCANNED_FILE = "path string, content string, version bigint, modified bigint"
 
+# An hour's ingest looks into at most so many folders.
+_FEW_FOLDERS = 4
+_FILES_PER_TASK = 5000
+_BATCH_BYTES = 4 << 20
+
 Folders = Iterable[date | str] | None
 
 
@@ -65,6 +75,12 @@ def folders_between(spark: SparkSession, location: str, start: datetime | None,
     return [name for name in names if str(first) <= name <= str(last)]
 
 
+def mounted_root(spark: SparkSession, location: str) -> str | None:
+    """The path by which tasks can open a location's dated folders. ``None`` for an archive or remote storage."""
+    scheme, _, path = Location(spark, location).uri.partition(":")
+    return path if scheme == "file" and not is_archive(location) else None
+
+
 def with_version(files: DataFrame) -> DataFrame:
     """Files with a ``version``, which is made from their content if they have none."""
     return files if "version" in files.columns else files.withColumn("version", F.xxhash64("content"))
@@ -83,7 +99,10 @@ def list_pull_files(spark: SparkSession, location: str, folders: Folders = None)
     """The ``path``, ``version`` and ``modified`` time of files, without opening any in a folder."""
     if is_archive(location):
         return read_pull_files(spark, location, folders).selectExpr("path", "version", "0L AS modified")
-    return _listing(_scan(spark, location, folders))
+    names = [uri.rpartition("/")[2] for uri in _existing(spark, location, folders)]
+    if len(names) > _FEW_FOLDERS and (root := mounted_root(spark, location)):
+        return _listed_in_tasks(spark, root, names)
+    return _listing(_scan(spark, location, names))
 
 
 def read_listed_files(listed: DataFrame, location: str) -> DataFrame:
@@ -92,6 +111,9 @@ def read_listed_files(listed: DataFrame, location: str) -> DataFrame:
     oldest = dict(listed.dropna().groupBy(pull_folder()).agg(F.min("modified")).collect())
     if is_archive(location):
         return read_pull_files(spark, location, oldest).join(listed, "path", "left_semi")
+    if len(oldest) > _FEW_FOLDERS and (root := mounted_root(spark, location)):
+        tasks = max(spark.sparkContext.defaultParallelism, listed.count() // _FILES_PER_TASK)
+        return _read_in_tasks(listed.dropna(), root, tasks).unionByName(_empty_among(listed))
     recent = _scan(spark, location, oldest).where(_modified_since(oldest)).drop("modified")
     return recent.join(listed, "path", "left_semi").unionByName(_empty_among(listed))
 
@@ -124,10 +146,11 @@ def write_pull_files(files: DataFrame, location: str) -> None:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                folder = f"{root}/{path.partition('/')[0]}"
-                partial = f"{folder}/.attempt-{TaskContext.get().taskAttemptId()}"
-                storage.create_dir(folder)
+            paths = batch["path"].to_pylist()
+            for folder in {path.partition("/")[0] for path in paths}:
+                storage.create_dir(f"{root}/{folder}")
+            for path, content in zip(paths, batch["content"], strict=True):
+                partial = f"{root}/{path.partition('/')[0]}/.attempt-{TaskContext.get().taskAttemptId()}"
                 with storage.open_output_stream(partial, compression=None) as stream:
                     stream.write(content.as_buffer())
                 storage.move(partial, f"{root}/{path}")
@@ -151,11 +174,62 @@ def _modified_since(times: Mapping[str, int]) -> Column:
     return F.col("modified") >= F.expr(f"map({by_folder})")[pull_folder()] if times else F.lit(False)
 
 
-def _scan(spark: SparkSession, root: str, folders: Folders) -> DataFrame:
-    """The files that have content, in the given folders or in all."""
+def _existing(spark: SparkSession, root: str, folders: Folders) -> list[str]:
+    """The URIs of those of the given dated folders that exist, or of all."""
     if not Location(spark, root).exists():
         raise FileNotFoundError(root)
-    if found := Location(spark, root).glob(_ANY_DAY if folders is None else any_of(folders)):
+    return Location(spark, root).glob(_ANY_DAY if folders is None else any_of(folders))
+
+
+def _listed_in_tasks(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """The rows that ``_listing`` gives for these folders, with the same versions. The driver sees no file."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = pyarrow.fs.LocalFileSystem()
+        for batch in batches:
+            for folder in batch["folder"].to_pylist():
+                found = [
+                    {"path": f"{folder}/{entry.base_name}", "size": entry.size, "millis": entry.mtime_ns // 10**6}
+                    for entry in storage.get_file_info(pyarrow.fs.FileSelector(f"{root}/{folder}"))
+                    if entry.is_file and not entry.base_name.startswith((".", "_"))
+                ]
+                if found:
+                    yield pa.RecordBatch.from_pylist(found)
+
+    names = local_frame(spark, [[folder] for folder in folders], "folder string")
+    return names.mapInArrow(list_folders, "path string, size bigint, millis bigint").selectExpr(
+        "path",
+        "IF(size > 0, xxhash64(size, timestamp_millis(millis)), 0) AS version",
+        "IF(size > 0, millis * 1000, NULL) AS modified",
+    )
+
+
+def _read_in_tasks(listed: DataFrame, root: str, tasks: int) -> DataFrame:
+    """Listed files with their content. Only their names are shuffled, and one that has gone since is left out."""
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not os.path.isdir(root):
+            raise FileNotFoundError(root)
+        files, size = [], 0
+        for batch in batches:
+            for path, version in zip(batch["path"].to_pylist(), batch["version"].to_pylist(), strict=True):
+                with suppress(FileNotFoundError), open(f"{root}/{path}", "rb", buffering=0) as stream:
+                    files.append({"path": path, "content": stream.read(), "version": version})
+                    size += len(files[-1]["content"])
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(files)
+                    files, size = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+    dealt = listed.select("path", "version").repartition(tasks, "path")
+    files = dealt.mapInArrow(read_files, "path string, content binary, version bigint")
+    return files.withColumn("content", F.col("content").cast("string"))
+
+
+def _scan(spark: SparkSession, root: str, folders: Folders) -> DataFrame:
+    """The files that have content, in the given folders or in all."""
+    if found := _existing(spark, root, folders):
         return _described(spark.read.format("binaryFile").schema(_BINARY_FILE).load(found))
     return local_frame(spark, [], _SCANNED_FILE)
 

@@ -10,7 +10,7 @@ from footfall.audits.raw_files import quarantine_files
 from footfall.plans.ingest import StagedBatch, hourly_report, ingest_interval, ingest_pending
 from footfall.sources import pull_files
 from footfall.sources.feeds import CsvFeed
-from footfall.sources.pull_files import read_pull_files
+from footfall.sources.pull_files import list_pull_files, read_listed_files, read_pull_files
 from tests.builders import at, data_files, pull_path, record, write_pull
 from tests.support import assert_rows, failing_once
 
@@ -113,3 +113,16 @@ def test_quarantining_twice_keeps_one_unchanged_copy_of_each_bad_file(spark, war
     for _ in range(2):
         quarantine_files(warehouse, read_pull_files(spark, raw))
     assert_rows(quarantined(warehouse), QUARANTINED)
+
+
+def test_many_folders_are_listed_and_read_alike_without_an_index_on_the_driver(spark, raw):
+    for day in range(1, 7):
+        write_pull(Path(raw), f"2022-09-{day:02}", [record("1", None)])
+    Path(raw, pull_path("2022-09-01 01:00")).write_bytes(b"\xff\x00 no UTF-8")
+    Path(raw, "2022-09-01/.attempt-1").write_text("[")
+    Path(raw, "2022-09-07").mkdir()
+    columns = ("path", "hex(content)", "version")
+    indexed = read_pull_files(spark, raw).selectExpr(*columns).collect()
+    with patch.object(pull_files, "_scan", side_effect=AssertionError("listed on the driver")):
+        assert_rows(read_listed_files(list_pull_files(spark, raw), raw).selectExpr(*columns), indexed)
+    assert len(indexed) == len(PULLS) + 7
