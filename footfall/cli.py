@@ -31,7 +31,7 @@ from footfall.plans.gate import CHECKS, CheckFailed, Gate
 from footfall.reports import active_users, activities, estimates, identities, places, retention, visits
 from footfall.session import build_session, tuned_for_small_files
 from footfall.sources.feeds import CsvFeed, Feed, StagingFeed
-from footfall.sources.pull_files import read_pull_files, stream_pull_files
+from footfall.sources.pull_files import read_pull_files
 from footfall.sources.raw_records import parse_records
 from footfall.sources.run_log import Run
 from footfall.sources.warehouse import Warehouse
@@ -325,9 +325,12 @@ def stream(warehouse: Warehouse, options: Options) -> None:
         quarantine_empty_files(warehouse, options.source)
         checks = {"severities": dict.fromkeys(options.warn, "warn")} if options.gate else {}
         job = RAW_STREAMS[options.name](warehouse, options.source, **checks)
-        source = stream_pull_files(warehouse.spark, options.source)
-    else:
-        job, source = STAGED_STREAMS[options.name](warehouse), stream_staged_rows(warehouse.spark, options.source)
+        if options.every:
+            job.follow(timedelta(seconds=options.every))
+        else:
+            job.catch_up()
+        return
+    job, source = STAGED_STREAMS[options.name](warehouse), stream_staged_rows(warehouse.spark, options.source)
     with tuned_for_small_files(warehouse.spark):
         job.start(source, timedelta(seconds=options.every) if options.every else None).awaitTermination()
 

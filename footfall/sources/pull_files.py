@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.actions import local_frame
 from footfall.functions.times import DAY, in_utc, pull_time_of
+from footfall.scratch import materialized
 from footfall.sources.archives import is_archive, read_archive
 from footfall.sources.filesystem import Location, any_of, indexed_files
 
@@ -36,11 +37,13 @@ _IN_DATED_FOLDER = r"^\d{4}-\d\d-\d\d/\w[\w.-]{0,200}\z"
 _FILE_NAME = "substring_index(path, '/', -1)"
 _ANY_DAY = "????-??-??"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED_FILE = "path string, version bigint, modified bigint"
 _SCANNED_FILE = "path string, content string, version bigint, modified bigint"
 
 # An hour's ingest looks into at most so many folders.
 _FEW_FOLDERS = 4
 _FILES_PER_TASK = 5000
+_TASKS_PER_CORE = 3
 _BATCH_BYTES = 4 << 20
 
 Folders = Iterable[date | str] | None
@@ -123,11 +126,28 @@ def read_empty_files(spark: SparkSession, location: str, folders: Folders = None
     return _empty_among(list_pull_files(spark, location, folders))
 
 
-def stream_pull_files(spark: SparkSession, location: str) -> DataFrame:
-    """The files at a location as they appear, however old they are. A path is delivered only once."""
+def note_arrivals(spark: SparkSession, location: str, arrivals: str) -> None:
+    """Add the files that have content to the list in the folder ``arrivals``, unless their path is in it."""
+    found = list_pull_files(spark, location).dropna()
+    if Location(spark, arrivals).exists():
+        found = found.join(spark.read.schema(_LISTED_FILE).parquet(arrivals).hint("merge"), "path", "left_anti")
+    with materialized(found, "arrivals") as new:
+        if not new.isEmpty():
+            new.write.parquet(arrivals, mode="append")
+
+
+def stream_pull_files(spark: SparkSession, location: str, arrivals: str | None = None) -> DataFrame:
+    """The files at a location as they appear, however old they are. A path is delivered only once.
+
+    Spark's file source sends the status of every file to the driver. Given ``arrivals``, a stream of
+    mounted folders follows the list that ``note_arrivals`` keeps there, and only tasks see the files.
+    """
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
     if is_archive(location):
         return with_version(reader.schema(schemas.PULL_FILE).parquet(f"{location}/*.parquet"))
+    if arrivals and (root := mounted_root(spark, location)):
+        listed = reader.schema(_LISTED_FILE).parquet(f"{arrivals}/*.parquet")
+        return _read_in_tasks(listed, root, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     return _described(reader.format("binaryFile").schema(_BINARY_FILE).load(f"{location}/{_ANY_DAY}")).drop("modified")
 
 

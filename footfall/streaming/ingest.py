@@ -1,8 +1,9 @@
 """Streams over raw pull files."""
 
 import logging
+import time
 from collections.abc import Callable, Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from footfall.schemas import EVENT_DATE, EVENT_KEY, EVENT_MONTH, USER, USER_COUN
 from footfall.scratch import materialized, new_folder
 from footfall.session import tuned_for_small_files
 from footfall.sources.extracts import with_batch_date, with_periods
-from footfall.sources.pull_files import Folders, read_empty_files
+from footfall.sources.pull_files import Folders, mounted_root, note_arrivals, read_empty_files, stream_pull_files
 from footfall.sources.raw_records import classify_files, parse_files, records_of, skipped_of, unusable_of
 from footfall.sources.run_log import Run
 from footfall.sources.tables import Layout, Period, Table
@@ -55,6 +56,25 @@ class RawStreamJob(StreamJob):
         super().__init__(warehouse, *states)
         self.raw = raw
 
+    def catch_up(self) -> None:
+        """Apply all files that have appeared at ``raw`` since the last run, then stop."""
+        arrivals = f"{self.warehouse.root}/progress/{self.name}/arrivals"
+        if mounted_root(self.spark, self.raw):
+            with tuned_for_small_files(self.spark):
+                note_arrivals(self.spark, self.raw, arrivals)
+        self.drain(stream_pull_files(self.spark, self.raw, arrivals))
+
+    def follow(self, interval: timedelta) -> None:
+        """Apply the files that appear at ``raw``, every ``interval``, until the job is stopped."""
+        if not mounted_root(self.spark, self.raw):
+            with tuned_for_small_files(self.spark):
+                self.start(stream_pull_files(self.spark, self.raw), interval).awaitTermination()
+            return
+        while True:
+            due = time.monotonic() + interval.total_seconds()
+            self.catch_up()
+            time.sleep(max(0, due - time.monotonic()))
+
     def with_records(self, batch: DataFrame, use: Callable[[DataFrame, list[str]], None]) -> None:
         """Parse a delivery, and ``use`` its records and pull days while what is unusable goes to quarantine."""
         warehouse = self.warehouse
@@ -171,7 +191,7 @@ class RawToMetricsStream(RawStreamJob):
 def _replayed(job: type[RawStreamJob], spark: SparkSession, data_dir: str) -> RawStreamJob:
     """A job on a new warehouse, after all of an extract's raw files."""
     started = job(Warehouse.in_scratch(spark), new_folder(spark, "raw").uri)
-    replay_raw_files(started, data_dir, started.raw)
+    replay_raw_files(spark, data_dir, started.raw, started.catch_up)
     return started
 
 

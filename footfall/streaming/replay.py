@@ -3,10 +3,14 @@
 The job is stopped after every delivery and restarted from its saved progress for the next.
 """
 
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
 from footfall.actions import calendar_values
 from footfall.scratch import new_folder
 from footfall.sources.extracts import read_extract, read_staged
-from footfall.sources.pull_files import pull_folder, pull_time, stream_pull_files, write_pull_files
+from footfall.sources.pull_files import pull_folder, pull_time, write_pull_files
 from footfall.streaming.job import StreamJob, stream_staged_rows
 
 
@@ -27,9 +31,11 @@ def replay_staged_rows(job: StreamJob, data_dir: str, deliveries: int = 3) -> No
         job.drain(source)
 
 
-def replay_raw_files(job: StreamJob, data_dir: str, raw: str, deliveries: int = 2) -> None:
-    """Deliver an extract's raw files to ``job`` through the empty folder ``raw``, some dated folders at a time."""
-    files, source = read_extract(job.spark, data_dir, "pull_files"), stream_pull_files(job.spark, raw)
+def replay_raw_files(
+    spark: SparkSession, data_dir: str, raw: str, catch_up: Callable[[], None], deliveries: int = 2
+) -> None:
+    """Put an extract's raw files into the empty folder ``raw``, some dated folders at a time, and ``catch_up``."""
+    files = read_extract(spark, data_dir, "pull_files")
     for folders in _split(calendar_values(files.where(pull_time().isNotNull()), pull_folder()), deliveries):
         write_pull_files(files.where(pull_folder().between(folders[0], folders[-1])), raw)
-        job.drain(source)
+        catch_up()

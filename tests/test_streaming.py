@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the order, grouping or repetition of their deliveries."""
 
+import json
 from datetime import date, timedelta
 from unittest.mock import patch
 
@@ -15,7 +16,7 @@ from footfall.streaming.job import stream_staged_rows
 from footfall.streaming.late_events import DayCloseStream, LateCorrectionStream
 from footfall.streaming.users import SessionStream, UserStateStream
 from footfall.streaming.windows import SlidingUserStream
-from tests.builders import at, data_files, record, staged_frame, staged_row, write_pull
+from tests.builders import at, data_files, pull_path, record, staged_frame, staged_row, write_extract, write_pull
 from tests.support import assert_matches_sql, assert_rows, failing_once
 
 
@@ -155,3 +156,17 @@ def test_an_archive_can_be_streamed_like_folders(spark, warehouse, tmp_path):
     write_pull_files(read_pull_files(spark, str(tmp_path / "raw")), archive)
     IngestStream(warehouse).drain(source)
     assert_rows(warehouse.staging.read().select("distinct_id"), [(1,)])
+
+
+@pytest.fixture
+def unindexed_extract(tmp_path):
+    """Ten days of made-up pulls, for a test that fails if Spark's file index is asked for any raw file."""
+    days = [f"2022-10-{day}" for day in range(10, 20)]
+    pulls = [{"path": pull_path(day), "content": json.dumps([record("1", f"{day}T00:00:00Z")])} for day in days]
+    with patch("footfall.sources.pull_files._described", side_effect=AssertionError("indexed on the driver")):
+        yield write_extract(tmp_path, pull_files=pulls)
+
+
+def test_a_backlog_becomes_metrics_without_an_index_of_its_files(spark, unindexed_extract):
+    events = run_stream_raw_to_metrics(spark, unindexed_extract)
+    assert_matches_sql(events.drop("dl_updated_at"), unindexed_extract, "stream_raw_to_metrics")
