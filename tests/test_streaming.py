@@ -11,7 +11,13 @@ from footfall.sources.extracts import read_events, read_extract, read_staged, wi
 from footfall.sources.pull_files import read_pull_files, stream_pull_files, write_pull_files
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.events import EventStream
-from footfall.streaming.ingest import ActiveUserStream, IngestStream, RawToMetricsStream, run_stream_raw_to_metrics
+from footfall.streaming.ingest import (
+    ActiveUserStream,
+    IngestStream,
+    RawToMetricsStream,
+    run_stream_active_users,
+    run_stream_raw_to_metrics,
+)
 from footfall.streaming.job import stream_staged_rows
 from footfall.streaming.late_events import DayCloseStream, LateCorrectionStream
 from footfall.streaming.users import SessionStream, UserStateStream
@@ -170,3 +176,7 @@ def unindexed_extract(tmp_path):
 def test_a_backlog_becomes_metrics_without_an_index_of_its_files(spark, unindexed_extract):
     events = run_stream_raw_to_metrics(spark, unindexed_extract)
     assert_matches_sql(events.drop("dl_updated_at"), unindexed_extract, "stream_raw_to_metrics")
+
+
+def test_a_backlog_becomes_active_users_without_an_index_of_its_files(spark, unindexed_extract):
+    assert_matches_sql(run_stream_active_users(spark, unindexed_extract), unindexed_extract, "stream_active_users")
