@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the order, grouping or repetition of their deliveries."""
 
 import json
+import os
 from datetime import date, timedelta
 from unittest.mock import patch
 
@@ -180,3 +181,26 @@ def test_a_backlog_becomes_metrics_without_an_index_of_its_files(spark, unindexe
 
 def test_a_backlog_becomes_active_users_without_an_index_of_its_files(spark, unindexed_extract):
     assert_matches_sql(run_stream_active_users(spark, unindexed_extract), unindexed_extract, "stream_active_users")
+
+
+def test_arrivals_are_staged_once_across_a_stop_however_old_they_look(warehouse, tmp_path):
+    raw = tmp_path / "raw"
+    for day in range(1, 6):
+        write_pull(raw, f"2022-10-0{day}", [record(str(day), None)])
+    write_pull(raw, "2022-10-01 00:01", "")
+    job = IngestStream(warehouse, str(raw))
+    with patch("footfall.sources.pull_files._described", side_effect=AssertionError("indexed on the driver")):
+        with failing_once(warehouse.ingested_files, "append"):
+            job.catch_up()
+
+    write_pull(raw, "2022-10-02 00:01", [record("6", None)])
+    os.utime(raw / pull_path("2022-10-02 00:01"), (1, 1))
+    with patch("footfall.streaming.ingest.time") as clock, failing_once(clock, "sleep"):
+        clock.monotonic.return_value = 0
+        job.follow(timedelta(minutes=1))
+    assert_rows(warehouse.staging.read().select("distinct_id"), [(user,) for user in range(1, 7)])
+    assert_rows(warehouse.quarantined_files.read().select("content"), [("",)])
+
+    before = data_files(warehouse.root)
+    job.catch_up()
+    assert data_files(warehouse.root) == before
