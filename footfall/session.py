@@ -1,7 +1,9 @@
 """The Spark session for the command line and for local runs, and the settings that help some jobs."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,26 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# What one writing task may take from a shuffle or from files. Its sort holds the rows unpacked, ten times as large.
+WRITE_TASK_BYTES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20,
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    # In proportion, so that a task still takes up to 32 small files.
+    "spark.sql.files.openCostInBytes": 512 << 10,
+}
+
+
+@dataclass
+class _Hold:
+    """A setting that some ``blocks`` rely on, with the session's ``own`` value from before the first."""
+
+    own: str | None
+    blocks: int = 0
+
+
+_holds: dict[tuple[str, str], _Hold] = {}
+_holds_lock = Lock()
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, on ``local_cores`` threads of this machine or else wherever ``spark-submit`` says.
@@ -28,16 +50,47 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, wanted: Mapping[str, object]) -> Iterator[None]:
-    """For the block, use those of the wanted settings for which the session has no value of its own."""
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, wanted[key])
+def _holding(spark: SparkSession, key: str, value: object, stands: Callable[[str], bool]) -> Iterator[None]:
+    """For the block, use a value unless the session's own ``stands``. Of blocks side by side, the last restores it."""
+    setting = (spark._jsparkSession.sessionUUID(), key)
+    with _holds_lock:
+        if setting not in _holds:
+            own = spark.conf.get(key, None)
+            if own is None or not stands(own):
+                spark.conf.set(key, value)
+            _holds[setting] = _Hold(own)
+        hold = _holds[setting]
+        hold.blocks += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holds_lock:
+            hold.blocks -= 1
+            if not hold.blocks:
+                del _holds[setting]
+                if hold.own is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, hold.own)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, wanted: Mapping[str, object]) -> Iterator[None]:
+    """For the block, use those of the wanted settings for which the session has no value of its own."""
+    with ExitStack() as held:
+        for key, value in wanted.items():
+            held.enter_context(_holding(spark, key, value, lambda _: True))
+        yield
+
+
+@contextmanager
+def bounding_write_tasks(spark: SparkSession) -> Iterator[None]:
+    """For the block, make more tasks of more rows, not larger ones. Smaller sizes of the session's own stand."""
+    as_bytes = getattr(spark.sparkContext._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    with ExitStack() as held:
+        for key, most in WRITE_TASK_BYTES.items():
+            held.enter_context(_holding(spark, key, most, lambda own, most=most: as_bytes(own) <= most))
+        yield
 
 
 def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from footfall.actions import calendar_values, local_frame
 from footfall.functions.times import day_of, is_among
-from footfall.session import spreading_small_writes, tuned_for_small_files
+from footfall.session import bounding_write_tasks, spreading_small_writes, tuned_for_small_files
 from footfall.sources.filesystem import Location, any_of
 
 _SCHEMA_FILE = "_schema.json"
@@ -239,7 +239,9 @@ class Table:
         order = [*folders, *self.layout.cluster_by]
         writer = (checked.sortWithinPartitions(*order) if order else checked).write.partitionBy(folders)
         options |= {f"parquet.enable.dictionary#{column}": "false" for column in _RARELY_REPEATED}
-        with spreading_small_writes(rows.sparkSession):
+        # A micro-batch has a session of its own, while stored files are split as the table's session says.
+        session = rows.sparkSession
+        with spreading_small_writes(session), bounding_write_tasks(session), bounding_write_tasks(self.spark):
             writer.options(**options).parquet(self.path, mode=mode)
 
     def _checked(self, field: T.StructField) -> str:
