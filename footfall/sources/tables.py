@@ -23,6 +23,8 @@ _RESTORED_FILE = "_RESTORED"
 
 # Parquet would build a dictionary for these columns in every file, only to give it up again.
 _RARELY_REPEATED = ("event_time", "raw_timestamp", "uuid")
+# A file is split only between row groups, so this decides how much of a large one a task of a merge has to sort.
+ROW_GROUP_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -239,6 +241,7 @@ class Table:
         order = [*folders, *self.layout.cluster_by]
         writer = (checked.sortWithinPartitions(*order) if order else checked).write.partitionBy(folders)
         options |= {f"parquet.enable.dictionary#{column}": "false" for column in _RARELY_REPEATED}
+        options["parquet.block.size"] = str(ROW_GROUP_BYTES)
         # A micro-batch has a session of its own, while stored files are split as the table's session says.
         session = rows.sparkSession
         with spreading_small_writes(session), bounding_write_tasks(session), bounding_write_tasks(self.spark):

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from footfall import schemas
+from footfall.operators.upsert import UpsertCounts, upsert
 from footfall.sources.warehouse import Warehouse
+from tests.builders import event, event_frame
 
 ROWS = 20_000
 
@@ -43,3 +45,10 @@ def test_a_busy_day_is_written_by_several_tasks(warehouse, busy_day):
     warehouse.events.create(busy_day)
     assert_written_in_parts(warehouse.events)
     assert warehouse.spark.conf.getAll == before
+
+
+def test_a_merge_rewrites_one_large_file_in_several_tasks(warehouse, busy_day):
+    warehouse.events.append(busy_day.repartition(1), rebalance=False)
+    counts = upsert(warehouse.events, event_frame(warehouse.spark, [event(7, "2022-10-01")]))
+    assert counts == UpsertCounts(inserted=0, updated=1)
+    assert_written_in_parts(warehouse.events)
