@@ -1,11 +1,13 @@
 """A writing task sorts all that it writes, so the size of its files shows how much it had to hold."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from footfall import schemas
 from footfall.operators.upsert import UpsertCounts, upsert
+from footfall.session import bounding_write_tasks
 from footfall.sources.warehouse import Warehouse
 from tests.builders import event, event_frame
 
@@ -52,3 +54,14 @@ def test_a_merge_rewrites_one_large_file_in_several_tasks(warehouse, busy_day):
     counts = upsert(warehouse.events, event_frame(warehouse.spark, [event(7, "2022-10-01")]))
     assert counts == UpsertCounts(inserted=0, updated=1)
     assert_written_in_parts(warehouse.events)
+
+
+def test_a_write_keeps_its_bounds_when_one_beside_it_ends_first(warehouse):
+    session = warehouse.spark
+    before = session.conf.getAll
+    with ExitStack() as long_write:
+        with bounding_write_tasks(session):
+            long_write.enter_context(bounding_write_tasks(session))
+            bounded = session.conf.getAll
+        assert session.conf.getAll == bounded != before
+    assert session.conf.getAll == before
