@@ -1,15 +1,19 @@
 """A writing task sorts all that it writes, so the size of its files shows how much it had to hold."""
 
 from contextlib import ExitStack
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from footfall import schemas
 from footfall.operators.upsert import UpsertCounts, upsert
+from footfall.plans.daily import process_day
+from footfall.plans.gate import Gate
 from footfall.session import bounding_write_tasks
+from footfall.sources.feeds import TableFeed
 from footfall.sources.warehouse import Warehouse
-from tests.builders import event, event_frame
+from tests.builders import at, event, event_frame, staged_frame, staged_row
 
 ROWS = 20_000
 
@@ -65,3 +69,12 @@ def test_a_write_keeps_its_bounds_when_one_beside_it_ends_first(warehouse):
             bounded = session.conf.getAll
         assert session.conf.getAll == bounded != before
     assert session.conf.getAll == before
+
+
+def test_a_gated_load_that_hits_every_file_rewrites_them_in_several_tasks(warehouse, busy_day):
+    warehouse.events.create(busy_day)
+    resent = [staged_row(user, "2022-10-01", "2022-10-05") for user in range(0, ROWS, 1000)]
+    feed = TableFeed(staged_frame(warehouse.spark, resent))
+    outcome = process_day(warehouse, feed, date(2022, 10, 5), at("2022-10-06"), Gate(warehouse))
+    assert outcome.keys == UpsertCounts(inserted=0, updated=len(resent))
+    assert_written_in_parts(warehouse.events)
