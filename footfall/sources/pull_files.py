@@ -8,7 +8,8 @@ The version tells deliveries of one path apart. It is a hash of the file's size
 or in an archive of its content.
 
 Spark's file index looks at every file on the driver, one after the other. It serves a few folders, and
-storage that needs Hadoop's clients. Many folders on mounted storage are listed and read by the tasks.
+storage that needs Hadoop's clients. Many folders on mounted storage are listed and read by the tasks,
+as are all of a stream's, since it looks at them again with every delivery.
 """
 
 import os
@@ -98,12 +99,17 @@ def read_pull_files(spark: SparkSession, location: str, folders: Folders = None)
     return files.drop("modified").unionByName(_empty_among(_listing(files)))
 
 
-def list_pull_files(spark: SparkSession, location: str, folders: Folders = None) -> DataFrame:
-    """The ``path``, ``version`` and ``modified`` time of files, without opening any in a folder."""
+def list_pull_files(
+    spark: SparkSession, location: str, folders: Folders = None, most_indexed: int = _FEW_FOLDERS
+) -> DataFrame:
+    """The ``path``, ``version`` and ``modified`` time of files, without opening any in a folder.
+
+    Tasks list mounted folders if there are more than ``most_indexed``.
+    """
     if is_archive(location):
         return read_pull_files(spark, location, folders).selectExpr("path", "version", "0L AS modified")
     names = [uri.rpartition("/")[2] for uri in _existing(spark, location, folders)]
-    if len(names) > _FEW_FOLDERS and (root := mounted_root(spark, location)):
+    if len(names) > most_indexed and (root := mounted_root(spark, location)):
         return _listed_in_tasks(spark, root, names)
     return _listing(_scan(spark, location, names))
 
@@ -128,7 +134,7 @@ def read_empty_files(spark: SparkSession, location: str, folders: Folders = None
 
 def note_arrivals(spark: SparkSession, location: str, arrivals: str) -> None:
     """Add the files that have content to the list in the folder ``arrivals``, unless their path is in it."""
-    found = list_pull_files(spark, location).dropna()
+    found = list_pull_files(spark, location, most_indexed=0).dropna()
     if Location(spark, arrivals).exists():
         found = found.join(spark.read.schema(_LISTED_FILE).parquet(arrivals).hint("merge"), "path", "left_anti")
     with materialized(found, "arrivals") as new:

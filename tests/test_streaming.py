@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.sources.extracts import read_events, read_extract, read_staged, with_periods
-from footfall.sources.pull_files import read_pull_files, stream_pull_files, write_pull_files
+from footfall.sources.pull_files import note_arrivals, read_pull_files, stream_pull_files, write_pull_files
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.events import EventStream
 from footfall.streaming.ingest import (
@@ -204,3 +204,14 @@ def test_arrivals_are_staged_once_across_a_stop_however_old_they_look(warehouse,
     before = data_files(warehouse.root)
     job.catch_up()
     assert data_files(warehouse.root) == before
+
+
+def test_the_arrivals_of_a_single_day_are_counted_without_an_index_of_its_files(spark, warehouse, tmp_path):
+    raw, arrivals, job = tmp_path / "raw", str(tmp_path / "arrivals"), ActiveUserStream(warehouse)
+    with patch("footfall.sources.pull_files._described", side_effect=AssertionError("files were indexed")):
+        for user in (1, 2):
+            write_pull(raw, f"2022-10-05 00:0{user}", [record(str(user), "2022-10-05T00:00:00Z")])
+            note_arrivals(spark, str(raw), arrivals)
+        job.drain(stream_pull_files(spark, str(raw), arrivals))
+    assert spark.read.parquet(arrivals).count() == 2
+    assert_rows(job.metrics(), [("day", date(2022, 10, 5), 2), ("month", date(2022, 10, 1), 2)])
