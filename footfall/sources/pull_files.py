@@ -129,7 +129,7 @@ def read_listed_files(listed: DataFrame, location: str) -> DataFrame:
 
 def read_empty_files(spark: SparkSession, location: str, folders: Folders = None) -> DataFrame:
     """The files of zero bytes, which a stream never delivers. An archive has none."""
-    return _empty_among(list_pull_files(spark, location, folders))
+    return _empty_among(list_pull_files(spark, location, folders, most_indexed=0))
 
 
 def note_arrivals(spark: SparkSession, location: str, arrivals: str) -> None:

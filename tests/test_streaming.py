@@ -215,3 +215,14 @@ def test_the_arrivals_of_a_single_day_are_counted_without_an_index_of_its_files(
         job.drain(stream_pull_files(spark, str(raw), arrivals))
     assert spark.read.parquet(arrivals).count() == 2
     assert_rows(job.metrics(), [("day", date(2022, 10, 5), 2), ("month", date(2022, 10, 1), 2)])
+
+
+def test_a_delivery_of_a_single_day_finds_empty_files_without_an_index(warehouse, tmp_path):
+    raw = tmp_path / "raw"
+    write_pull(raw, "2022-10-05", [record("1", None)])
+    # A made-up pull that broke off before its first byte.
+    write_pull(raw, "2022-10-05 00:01", "")
+    with patch("footfall.sources.pull_files._described", side_effect=AssertionError("files were indexed")):
+        IngestStream(warehouse, str(raw)).catch_up()
+    assert_rows(warehouse.staging.read().select("distinct_id"), [(1,)])
+    assert_rows(warehouse.quarantined_files.read().select("path", "content"), [(pull_path("2022-10-05 00:01"), "")])
