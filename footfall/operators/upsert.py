@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import is_among
 from footfall.scratch import materialized
+from footfall.session import bounding_write_tasks
 from footfall.sources.tables import Table, with_file_details
 from footfall.sources.versioned import VersionedTable
 
@@ -43,7 +44,8 @@ def upsert(table: VersionedTable, rows: DataFrame, broadcast_keys: int = BROADCA
     """
     table.restore()
     key, day_column = list(table.layout.key), table.layout.partition_columns[-1]
-    with materialized(table.conform(rows), "merge") as incoming:
+    # Picking one row per key sorts all that a task reads, so computing the rows needs the bounds of a write.
+    with bounding_write_tasks(rows.sparkSession), materialized(table.conform(rows), "merge") as incoming:
         extent = table.extent_of(incoming)
         quiet, budget = set(), broadcast_keys
         for count, day in sorted((count, day) for day, (count, _) in extent.items()):

@@ -3,14 +3,17 @@
 from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.operators.upsert import UpsertCounts, upsert
-from footfall.plans.daily import process_day
+from footfall.plans.daily import catch_up, process_day
 from footfall.plans.gate import Gate
 from footfall.session import bounding_write_tasks
+from footfall.sources.extracts import with_batch_date
 from footfall.sources.feeds import TableFeed
 from footfall.sources.warehouse import Warehouse
 from tests.builders import at, event, event_frame, staged_frame, staged_row
@@ -78,3 +81,15 @@ def test_a_gated_load_that_hits_every_file_rewrites_them_in_several_tasks(wareho
     outcome = process_day(warehouse, feed, date(2022, 10, 5), at("2022-10-06"), Gate(warehouse))
     assert outcome.keys == UpsertCounts(inserted=0, updated=len(resent))
     assert_written_in_parts(warehouse.events)
+
+
+def test_a_catch_up_picks_the_rows_of_a_large_backlog_in_several_tasks(warehouse, busy_day):
+    backlog = f"{warehouse.root}/backlog"
+    busy_day.withColumnRenamed("dl_updated_at", "batch_start").to(schemas.STAGED_EVENT).write.parquet(backlog)
+    # Each row notes the task that read it, which is the first to sort it.
+    staged = warehouse.spark.read.parquet(backlog).withColumn("file", F.spark_partition_id().cast("string"))
+    # One step after the other, so that the merge can't borrow the bounds of the quarantine's write.
+    with patch("footfall.plans.load.concurrently", lambda _, *steps: [step() for step in steps]):
+        outcome = catch_up(warehouse, TableFeed(with_batch_date(staged)))
+    assert outcome.keys == UpsertCounts(inserted=ROWS, updated=0)
+    assert warehouse.events.read().groupBy("file").count().agg(F.max("count")).first()[0] < ROWS / 2
