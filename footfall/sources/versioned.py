Read only stored rows that can still win, in stream_event_upsert

Symptom: Every delivery after the first read all columns of each event day it touched to look for rivals, and every delivery ranked its rows twice.
Evidence: On 1.9 million stored events the two rival lookups read 3,957,322 event rows, of 24,586,308 rows read in all.
Fix: Look for rivals only in days and row groups loaded from the delivery's oldest batch day on, and skip the second ranking when there are none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1036 -> 978 s, shuffle 2.84 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 5.55 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5476 -> 4225 s, shuffle 51.04 -> 15.55 GB, spill 0.00 -> 0.00 GB, read 44.56 -> 33.50 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 389 -> 336 MB; with hot keys, at 1 GB of input CPU 1313 -> 1021 s, shuffle 2.91 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 5.56 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -47,7 +47,7 @@ class VersionedTable(Table):
         """The days whose files have changed after that version."""
         return sorted(day for day, number in self._newest().changed_in.items() if number > version)
 
-    def days_loaded_since(self, load_date: date) -> list[str]:
+    def days_loaded_since(self, load_date: date | str) -> list[str]:
         """The days that may hold a row loaded on that date or later."""
         return sorted(day for day, newest in self._newest().newest_load.items() if newest >= str(load_date))
 

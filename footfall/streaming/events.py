@@ -36,17 +36,31 @@ class EventStream(StreamJob):
         concurrently(self.spark, lambda: self._merge(batch), lambda: self.rejected.record(rejected_of(batch), delivery))
 
     def _merge(self, batch: DataFrame) -> None:
-        events, key = self.warehouse.events, list(EVENT_KEY)
+        events = self.warehouse.events
         events.restore()
         with materialized(latest_per_key(batch), "delivery") as arrived:
-            days, keys = events.days_of(arrived), broadcast_if_few(arrived.select(key))
-            known = self.delivered.read_days(days).join(keys, key, "left_semi")
-            stored = events.read_days(days).join(keys, key, "left_semi").join(known, key, "left_semi")
-            rivals = stored.withColumn("batch_date", F.date_sub("load_date", 1)).select(arrived.columns)
-            winners = latest_per_key(arrived.union(rivals))
-            upsert(events, winners.withColumn("dl_updated_at", following_midnight("batch_date")))
+            days = events.days_of(arrived)
+            upsert(events, self._winners(arrived, days).withColumn("dl_updated_at", following_midnight("batch_date")))
             insert_missing(self.delivered, arrived, days)
 
+    def _winners(self, arrived: DataFrame, days: list[str]) -> DataFrame:
+        """For each key that arrived, its new row, or the one that the stream stored if that comes first.
+
+        A stored row whose batch day is before all of the delivery's can't win, so the days and row groups
+        that hold only such loads aren't read. A row without a batch day loses to any load.
+        """
+        events, key = self.warehouse.events, list(EVENT_KEY)
+        (since,) = arrived.selectExpr("string(min(coalesce(date_add(batch_date, 1), DATE '0001-01-01')))").first()
+        contested = set(days).intersection(events.days_loaded_since(since)) if days else set()
+        if not contested:
+            return arrived
+        keys = broadcast_if_few(arrived.select(key))
+        known = self.delivered.read_days(contested).join(keys, key, "left_semi")
+        recent = events.read_days(contested).where(f"load_date >= DATE '{since}'")
+        stored = recent.join(keys, key, "left_semi").join(known, key, "left_semi")
+        rivals = stored.withColumn("batch_date", F.date_sub("load_date", 1)).select(arrived.columns)
+        return latest_per_key(arrived.union(rivals))
+
 
 def run_stream_event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream an extract's staged rows into a copy of its event table, and return that table."""

@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators.upsert import upsert
 from footfall.sources.extracts import read_events, read_extract, read_staged, with_periods
 from footfall.sources.pull_files import note_arrivals, read_pull_files, stream_pull_files, write_pull_files
 from footfall.sources.warehouse import Warehouse
@@ -68,6 +69,47 @@ def test_order_and_repeats_do_not_matter_to_the_event_table(spark, awkward_extra
     assert job.rejected.read().count() == staged.where("distinct_id IS NULL OR event_time IS NULL").count()
 
 
+def test_a_delivery_looks_for_rivals_only_among_loads_that_can_win(spark, warehouse):
+    job = EventStream(warehouse)
+
+    def deliver(delivery, batch_day, days):
+        """The days of the event table that the winners are read from, and their plan."""
+        with patch("footfall.streaming.events.upsert", wraps=upsert) as merge:
+            job.deliver(staged_frame(spark, [staged_row(1, day, batch_day) for day in days]), delivery)
+        winners = merge.call_args.args[1]
+        stored = [file for file in winners.inputFiles() if warehouse.events.path in file]
+        read = [day for day in days if any(f"event_date={day}" in file for file in stored)]
+        return read, winners._jdf.queryExecution().optimizedPlan().toString()
+
+    days = ["2022-10-01", "2022-10-02"]
+    deliver(0, "2022-11-01", days)
+    read, plan = deliver(1, "2022-11-02", days[1:])
+    assert not read and "Window" not in plan
+    read, plan = deliver(2, "2022-11-02", days)
+    assert read == days[1:] and ">= 2022-11-03" in plan
+    assert_rows(warehouse.events.read().select("dl_updated_at"), [(at("2022-11-03"),)] * 2)
+
+
+def test_a_streamed_row_stays_unless_a_later_delivery_has_one_that_comes_first(spark, warehouse):
+    def row(user, batch_day, uuid):
+        return staged_row(user, "2022-10-01", batch_day) | {"uuid": uuid}
+
+    job = EventStream(warehouse)
+    job.deliver(staged_frame(spark, [row(user, "2022-11-02", "b") for user in (1, 2, 3, 4)]), 0)
+    resent = [row(1, "2022-11-02", "a"), row(2, "2022-11-02", None), row(3, "2022-11-03", None)]
+    job.deliver(staged_frame(spark, [*resent, *resent, row(None, "2022-11-02", "a")]), 1)
+    older = staged_frame(spark, [row(4, "2022-11-01", "a"), row(5, "2022-11-09", "a")])
+    job.deliver(older.withColumn("batch_date", F.expr("IF(distinct_id = 4, NULL, batch_date)")), 2)
+    job.deliver(older, 3)
+    job.deliver(staged_frame(spark, []), 4)
+    kept = [(1, "a", "03"), (2, "b", "03"), (3, None, "04"), (4, "b", "03"), (5, "a", "10")]
+    assert_rows(
+        warehouse.events.read().select("distinct_id", "uuid", "dl_updated_at"),
+        [(user, uuid, at(f"2022-11-{day}")) for user, uuid, day in kept],
+    )
+    assert job.rejected.read().count() == 1
+
+
 def test_order_and_repeats_do_not_matter_to_active_users(spark, warehouse, awkward_extract):
     job = ActiveUserStream(warehouse)
     deliver_scrambled(job, read_extract(spark, awkward_extract, "pull_files"))
