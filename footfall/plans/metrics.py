@@ -16,6 +16,7 @@ from footfall.operators.upsert import upsert_periods
 from footfall.plans.gate import Gate
 from footfall.plans.user_days import catch_up_user_days
 from footfall.scratch import materialized
+from footfall.session import bounding_write_tasks
 from footfall.sources.extracts import read_events
 from footfall.sources.tables import Table
 from footfall.sources.warehouse import MONTH_OF_DATE, Warehouse
@@ -62,6 +63,20 @@ def _touched_days(events: DataFrame, run_times: Collection[datetime]) -> dict[st
     return dict(loaded.groupBy(F.col("event_date").cast("string")).agg(F.max("load_date")).collect())
 
 
+def _recount(activity: Activity, wanted: Mapping[str, Collection[str]]) -> DataFrame:
+    """The ``period``, ``first_day`` and ``cnt`` of the days and months that are ``wanted``, by period column.
+
+    Each row is read once, even if both its day and its month are wanted.
+    """
+    days, months = wanted.get("event_date", ()), wanted.get("event_month", ())
+    other_days = [day for day in days if MONTH_OF_DATE.first_day(day) not in months]
+    rows = activity("event_month", months).unionByName(activity("event_date", other_days))
+    is_day = F.col("period") == "event_date"
+    is_wanted = F.when(is_day, is_among("first_day", days)).otherwise(is_among("first_day", months))
+    by_period = rows.unpivot("distinct_id", list(wanted), "period", "first_day")
+    return active_users(by_period.where(is_wanted), "period", "first_day")
+
+
 def _restate(
     tables: Sequence[Table],
     activity: Activity,
@@ -76,22 +91,28 @@ def _restate(
     """
     spark = tables[0].spark
     days, *admitted = concurrently(spark, touched, *[partial(admitted_runs, table, run_times) for table in tables])
-    periods, counts = [], {}
+    stamps = {}
     for table, times in zip(tables, admitted, strict=True):
         (period,), run_on = table.layout.key, {time.date(): time for time in times}
         first_day = str if period == "event_date" else MONTH_OF_DATE.first_day
-        stamps = {first_day(day): run_on[days[day]] for day in sorted(days, key=days.get) if days[day] in run_on}
-        periods.append(sorted(stamps))
-        if stamps:
-            recounted = active_users(activity(period, stamps), period)
-            counts[table] = recounted.withColumn("dl_updated_at", instant_for(period, stamps))
-
-    with ExitStack() as scratch:
+        by_load = sorted(days, key=days.get)
+        stamps[period] = {first_day(day): run_on[days[day]] for day in by_load if days[day] in run_on}
+    due = {period: table for period, table in zip(stamps, tables, strict=True) if stamps[period]}
+
+    # The recount is split into tasks like a table write, whether it is stored first or goes straight to its table.
+    with bounding_write_tasks(spark), ExitStack() as scratch:
+        counts = {}
+        if due:
+            recounted = _recount(activity, {period: stamps[period] for period in due})
+            if gate or len(due) > 1:
+                recounted = scratch.enter_context(materialized(recounted, "recount"))
+            for period, table in due.items():
+                rows = recounted.where(F.col("period") == period).selectExpr(f"first_day AS {period}", "cnt")
+                counts[table] = rows.withColumn("dl_updated_at", instant_for(period, stamps[period]))
         if gate:
-            counts = {table: scratch.enter_context(materialized(rows, "recount")) for table, rows in counts.items()}
             gate.check_counts(*(_upserted(table, counts.get(table)) for table in tables), max(run_times))
         concurrently(spark, *[partial(upsert_periods, *change) for change in counts.items()])
-    return periods
+    return [sorted(first_days) for first_days in stamps.values()]
 
 
 def _upserted(table: Table, counts: DataFrame | None) -> DataFrame:
