@@ -6,13 +6,14 @@ metric refresh later finds the days and months to recount.
 
 from collections.abc import Collection, Mapping
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.actions import concurrently
 from footfall.functions.keys import has_key, missing_key_reason
-from footfall.functions.times import in_utc, instant_for
+from footfall.functions.times import in_utc, instant_for, is_among
 from footfall.operators.dedup import latest_per_key
 from footfall.operators.upsert import UpsertCounts, upsert
 from footfall.plans.gate import Gate
@@ -28,6 +29,16 @@ def rejected_of(staged: DataFrame) -> DataFrame:
     return staged.where(~has_key()).withColumns(absent).withColumn("reason", F.coalesce("reason", missing_key_reason()))
 
 
+def _staged_since(staged: DataFrame, marks: Mapping[date, int]) -> DataFrame:
+    """The rows that some days have gained since their ``marks``.
+
+    A scan can't use the lookup of each day's mark, so the lowest is given too. That skips the files of older intakes.
+    """
+    by_day = ", ".join(f"DATE '{day}', {mark}L" for day, mark in marks.items())
+    is_beyond = f"intake > {min(marks.values())}L AND intake > map({by_day})[batch_date]"
+    return staged.where(is_among("batch_date", marks)).where(is_beyond)
+
+
 def load_runs(
     warehouse: Warehouse,
     feed: Feed,
@@ -43,8 +54,10 @@ def load_runs(
     stamps = {run.batch_day: run.run_time for run in sorted(runs)}
     staged = unloaded = feed.rows(stamps)
     if consumed and "intake" in staged.columns:
-        marks = ", ".join(f"DATE '{day}', {consumed.get(day, 0)}L" for day in stamps)
-        unloaded = staged.where(f"intake > map({marks})[batch_date]")
+        # Days that were never loaded are scanned apart, or their mark of 0 would let no file of the others be skipped.
+        reopened = {day: consumed[day] for day in stamps if day in consumed}
+        new = {day: 0 for day in stamps if day not in consumed}
+        unloaded = reduce(DataFrame.union, [_staged_since(staged, marks) for marks in (reopened, new) if marks])
     if gate:
         gate.check_keys(unloaded, max(stamps.values()))
     winners = latest_per_key(unloaded).withColumn("dl_updated_at", instant_for("batch_date", stamps))

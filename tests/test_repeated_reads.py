@@ -7,9 +7,11 @@ import pytest
 
 from footfall import schemas
 from footfall.operators.counting import active_users
+from footfall.operators.dedup import latest_per_key
 from footfall.operators.upsert import upsert_periods
+from footfall.plans.daily import raw_to_metrics
 from footfall.plans.metrics import refresh_metrics, refresh_tables
-from tests.builders import at, event, event_frame, frame
+from tests.builders import at, event, event_frame, frame, record, write_pull
 from tests.support import assert_rows
 from tests.test_scale import executed_operators
 
@@ -50,3 +52,23 @@ def test_each_metric_table_gets_the_periods_of_just_the_runs_that_it_admits(spar
     of_first = [("day", date(2022, 10, 2), 1), ("day", date(2022, 9, 1), 0), ("month", date(2022, 9, 1), 0)]
     expected = of_second + [(*row, first) for row in of_first if row[0] != ahead]
     assert_rows(warehouse.metrics().where("period > '2022-08-01'"), expected)
+
+
+def test_a_reload_merges_late_files_without_reading_what_their_day_had_before(warehouse, tmp_path):
+    raw, time = tmp_path / "raw", "2022-10-01T07:00:00Z"
+    first, second, third = (at(f"2022-10-0{day}") for day in (3, 4, 5))
+
+    def reload(run_time, pulls):
+        """The number of staged rows that are read for the merge."""
+        for pulled, users in pulls.items():
+            write_pull(raw, pulled, [record(user, time) for user in users])
+        with patch("footfall.plans.load.latest_per_key", wraps=latest_per_key) as ranking:
+            raw_to_metrics(warehouse, str(raw), run_time=run_time)
+        return rows_read(ranking.call_args.args[0])
+
+    assert reload(first, {"2022-10-01 08:00": ["1", "2", None]}) == 3
+    assert reload(second, {"2022-10-01 09:00": ["2", "2", None], "2022-10-02 08:00": ["3"]}) == 4
+    assert reload(third, {"2022-10-01 10:00": [], "2022-10-02 09:00": ["4"]}) == 1
+    stamps = [(1, first), (2, second), (3, second), (4, third)]
+    assert_rows(warehouse.events.read().select("distinct_id", "dl_updated_at"), stamps)
+    assert warehouse.rejected_rows.read().count() == 2
