@@ -39,12 +39,17 @@ def merge_step(
     runs: Collection[Run],
     gate: Gate | None = None,
     consumed: Mapping[date, int] | None = None,
+    marks: Mapping[date, int] | None = None,
 ) -> UpsertCounts:
-    """The first half of ``runs``: their staged rows, or those beyond the ``consumed`` marks, into the event table."""
+    """The first half of ``runs``: their staged rows, or those beyond the ``consumed`` marks, into the event table.
+
+    A caller that has just taken the feed's ``marks`` for all these days saves a pass over the feed.
+    """
     if not runs:
         return UpsertCounts(inserted=0, updated=0)
     warehouse.run_log.record(runs, Step.STARTED)
-    marks = feed.marks(min(runs).batch_day, max(runs).batch_day)
+    if marks is None or any(run.batch_day not in marks for run in runs):
+        marks = feed.marks(min(runs).batch_day, max(runs).batch_day)
     counts = load_runs(warehouse, feed, runs, gate, consumed)
     warehouse.run_log.record(runs, Step.MERGED, marks)
     return counts
@@ -85,14 +90,18 @@ def open_runs(
     first_day: date = date.min,
     last_day: date = date.max,
     run_time: datetime | None = None,
+    marks: Mapping[date, int] | None = None,
 ) -> dict[Run, Step | None]:
     """The runs still to do, with the step each has reached.
 
     These are all unfinished runs, with their original run times, and a run for every batch day in the range
     that was never loaded after it ended, or has changed since. The new runs are at ``run_time``. Without one,
     a day after all loaded ones runs at its regular time, and any other at the newest time that is in use.
+    The feed's ``marks`` for the range are taken here unless they are given.
     """
-    progress, consumed, marks = warehouse.run_log.read(), warehouse.run_log.consumed(), feed.marks(first_day, last_day)
+    progress, consumed = warehouse.run_log.read(), warehouse.run_log.consumed()
+    if marks is None:
+        marks = feed.marks(first_day, last_day)
     covered = {run.batch_day for run in progress if run.sees_whole_day}
     unmerged = {run.batch_day for run, step in progress.items() if step == Step.STARTED}
     waiting = [day for day in marks if day not in covered or day not in unmerged and marks[day] != consumed.get(day)]
@@ -113,9 +122,10 @@ def catch_up(
     gate: Gate | None = None,
 ) -> Outcome:
     """Complete all open runs. The tables end as after one run per day, but are merged and recounted only once."""
-    runs = open_runs(warehouse, feed, first_day, last_day, run_time)
+    marks = feed.marks(first_day, last_day)
+    runs = open_runs(warehouse, feed, first_day, last_day, run_time, marks)
     unmerged = [run for run, step in runs.items() if step != Step.MERGED]
-    keys = merge_step(warehouse, feed, unmerged, gate, warehouse.run_log.consumed())
+    keys = merge_step(warehouse, feed, unmerged, gate, warehouse.run_log.consumed(), marks)
     periods = refresh_metrics(warehouse, [run.run_time for run in runs], gate)
     warehouse.run_log.record(runs, Step.FINISHED)
     return Outcome(keys, *periods)

@@ -55,7 +55,8 @@ def run_restart(spark: SparkSession, data_dir: str, stop_on: date = date(2022, 1
     """Stop the run for ``stop_on`` between its merge and its metrics, restart, and return the final state."""
     warehouse, feed = Warehouse.from_extract(spark, data_dir), TableFeed(read_staged(spark, data_dir))
     catch_up(warehouse, feed, last_day=stop_on - DAY)
-    merge_step(warehouse, feed, open_runs(warehouse, feed, last_day=stop_on))
+    marks = feed.marks(last_day=stop_on)
+    merge_step(warehouse, feed, open_runs(warehouse, feed, last_day=stop_on, marks=marks), marks=marks)
 
     restarted = Warehouse(spark, warehouse.root)
     catch_up(restarted, feed)

@@ -9,9 +9,11 @@ from footfall import schemas
 from footfall.operators.counting import active_users
 from footfall.operators.dedup import latest_per_key
 from footfall.operators.upsert import upsert_periods
-from footfall.plans.daily import raw_to_metrics
+from footfall.plans.daily import catch_up, raw_to_metrics
 from footfall.plans.metrics import refresh_metrics, refresh_tables
-from tests.builders import at, event, event_frame, frame, record, write_pull
+from footfall.sources.feeds import TableFeed
+from footfall.sources.run_log import Run, Step
+from tests.builders import at, event, event_frame, frame, record, staged_frame, staged_row, write_pull
 from tests.support import assert_rows
 from tests.test_scale import executed_operators
 
@@ -72,3 +74,22 @@ def test_a_reload_merges_late_files_without_reading_what_their_day_had_before(wa
     stamps = [(1, first), (2, second), (3, second), (4, third)]
     assert_rows(warehouse.events.read().select("distinct_id", "dl_updated_at"), stamps)
     assert warehouse.rejected_rows.read().count() == 2
+
+
+@pytest.fixture
+def feed(spark):
+    rows = [staged_row(user, "2022-10-01", "2022-10-01") for user in (1, 1, None)]
+    return TableFeed(staged_frame(spark, [*rows, staged_row(2, "2022-10-01", "2022-10-02")]))
+
+
+def test_a_catch_up_takes_the_marks_of_its_feed_once(warehouse, feed):
+    with patch.object(TableFeed, "marks", autospec=True, side_effect=TableFeed.marks) as marking:
+        catch_up(warehouse, feed)
+    assert marking.call_count == 1
+    assert warehouse.run_log.consumed() == {date(2022, 10, 1): 3, date(2022, 10, 2): 1}
+
+
+def test_an_unfinished_run_outside_the_range_of_a_catch_up_gets_its_mark_too(warehouse, feed):
+    warehouse.run_log.record([Run.scheduled(date(2022, 10, 1))], Step.STARTED)
+    catch_up(warehouse, feed, first_day=date(2022, 10, 2))
+    assert warehouse.run_log.consumed() == {date(2022, 10, 1): 3, date(2022, 10, 2): 1}
